@@ -1,0 +1,210 @@
+"""Fitting many logistic regressions in the same passes over the data.
+
+MLlib fits one model per call, in some fifty passes. A backtest has a model per year, and a model
+per economy can mean thousands. Here all models advance together by Newton's method, which needs
+about ten passes, and their state is a DataFrame, so their number is not limited by one machine.
+
+A group small enough for one task is fitted there. The rows of larger groups stay spread out: each
+pass sums their derivatives by model, and only those sums are shuffled.
+"""
+
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from warnpanel.functions.arrow import as_matrix
+from warnpanel.functions.numbers import finite, sigmoid
+from warnpanel.models import newton
+from warnpanel.operators.joins import Lookup
+from warnpanel.session import cached
+from warnpanel.sources.storage import materialize
+
+# About 50 MB with 126 indicators.
+MAX_TASK_ROWS = 50_000
+MAX_ITERATIONS = 50
+
+_MODEL = ["group_id", "label_no"]
+# The rows handed to NumPy at a time; this many stay in the processor's cache.
+_CHUNK_ROWS = 1_024
+_SUMMARIES_PER_MERGE = 512
+_BLOCK_SCHEMA = pa.schema(
+    {"group_id": pa.int64(), "rows": pa.int32(), "features": pa.binary(), "labels": pa.binary()}
+)
+_SUMMARY_SCHEMA = pa.schema(
+    {"group_id": pa.int64(), "label_no": pa.int32(), "summary": pa.binary()}
+)
+
+
+def fit_logistic_models(
+    rows: DataFrame, label_count: int, penalty: float = 0.0, *, regroup: bool = False
+) -> DataFrame:
+    """Fit one model per ``group_id`` and position in the array ``labels``.
+
+    ``rows`` also has ``indicators`` and ``group_rows``, which bounds the training rows of each of
+    the group's models. A row trains the models for which its label is 0 or 1, not null. Each model
+    fills gaps with its own rows' finite means and scales by their deviations.
+
+    With many groups, set ``regroup`` and supply ``row_id``: large groups are then shuffled into
+    task-sized pieces first, so that a task sums for a few models rather than for all.
+
+    Returns one stored row per model that has training rows: ``group_id``, ``label_no``,
+    ``train_rows``, ``train_positives``, ``fill_values``, ``std_devs``, ``coefficients`` (per
+    deviation, uncentred), ``intercept``, ``iterations`` and ``converged``.
+    """
+    advance = partial(newton.advance, penalty=penalty, max_iterations=MAX_ITERATIONS)
+    is_small = F.col("group_rows") <= MAX_TASK_ROWS
+    fits = _fit_in_one_task(rows.where(is_small), advance)
+    large = rows.where(~is_small)
+    if not large.isEmpty():
+        if regroup:
+            piece = F.pmod(F.xxhash64("row_id"), F.ceil(F.col("group_rows") / MAX_TASK_ROWS))
+            large = large.repartition("group_id", piece).sortWithinPartitions("group_id")
+        fits = fits.unionByName(_fit_in_passes(large, label_count, advance))
+
+    at_means = F.expr("""
+        aggregate(
+            transform(std_devs, (spread, i) -> if(spread > 0, weights[i] * fill_values[i] / spread, 0)),
+            0D, (total, term) -> total + term)""")
+    models = fits.select(
+        *_MODEL,
+        "train_rows",
+        "train_positives",
+        "fill_values",
+        "std_devs",
+        F.slice("weights", 1, F.size("std_devs")).alias("coefficients"),
+        (F.element_at("weights", -1) - at_means).alias("intercept"),
+        "iterations",
+        "converged",
+    )
+    return materialize(models)
+
+
+def model_lookup(models: DataFrame, key: str, width: int) -> Lookup:
+    """Stored models of ``width`` indicators, ready to be joined to the rows they score."""
+    return Lookup(models, [key], row_bytes=_model_bytes(width), count=models.count())
+
+
+def fitted_probability() -> Column:
+    """The probability of a row's ``indicators`` under the model that was joined to it."""
+
+    def term(value: Column, position: Column) -> Column:
+        filled = F.coalesce(finite(value), F.get("fill_values", position))
+        scaled = F.try_divide(filled, F.get("std_devs", position))
+        return F.coalesce(F.get("coefficients", position) * scaled, F.lit(0.0))
+
+    terms = F.transform("indicators", term)
+    return sigmoid(F.aggregate(terms, F.col("intercept"), lambda total, each: total + each))
+
+
+def _fit_in_one_task(rows: DataFrame, advance) -> DataFrame:
+    def fit_whole(key: tuple, table: pa.Table) -> pa.Table:
+        features, labels = as_matrix(table["indicators"]), table["label"].to_numpy()
+        fit = {"group_id": key[0].as_py(), "label_no": key[1].as_py(), "done": False}
+        while not fit["done"]:
+            fit = advance(fit, _summarise(fit, features, labels))
+        return pa.Table.from_pylist([fit], newton.FIT_SCHEMA)
+
+    return (
+        rows.select("group_id", "indicators", F.posexplode("labels").alias("label_no", "label"))
+        .where(F.col("label").isNotNull())
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *_MODEL)
+        .groupBy(*_MODEL)
+        .applyInArrow(fit_whole, from_arrow_schema(newton.FIT_SCHEMA))
+    )
+
+
+def _fit_in_passes(rows: DataFrame, label_count: int, advance) -> DataFrame:
+    """Rows are cached as matrices, so a pass copies memory instead of converting each value."""
+    blocks = (
+        rows.select("group_id", "indicators", "labels")
+        .mapInArrow(_pack_blocks, from_arrow_schema(_BLOCK_SCHEMA))
+        .withColumn("task", F.spark_partition_id())
+    )
+    with cached(blocks):
+        sizes = blocks.selectExpr("max(task) + 1", "max(length(features) div (8 * rows))")
+        tasks, width = sizes.first()
+        fits = blocks.select("group_id").distinct()
+        fits = materialize(fits.withColumn("label_no", F.explode(F.lit(list(range(label_count))))))
+        active, first_pass = fits, True
+        while count := active.count():
+            by_group = active.groupBy("group_id").agg(F.collect_list(F.struct("*")).alias("fits"))
+            lookup = Lookup(by_group, ["group_id"], _model_bytes(width), count)
+            summaries = lookup.join_to(blocks, ["task"]).mapInArrow(
+                partial(_summarise_blocks, first_pass), from_arrow_schema(_SUMMARY_SCHEMA)
+            )
+            fits = materialize(_advance_all(fits, summaries, tasks, first_pass, advance))
+            active, first_pass = fits.where(~F.col("done")), False
+    return fits
+
+
+def _advance_all(
+    fits: DataFrame, summaries: DataFrame, tasks: int, first_pass: bool, advance
+) -> DataFrame:
+    """Merge each model's summaries, in two levels if many tasks made them, and take its step."""
+
+    def merged(table: pa.Table) -> np.ndarray:
+        return _merge(first_pass, (np.frombuffer(each.as_buffer()) for each in table["summary"]))
+
+    def merge_lane(table: pa.Table) -> pa.Table:
+        return table.select(_MODEL)[:1].append_column("summary", [[merged(table).tobytes()]])
+
+    def advance_model(fit: pa.Table, table: pa.Table) -> pa.Table:
+        (state,) = fit.to_pylist()
+        state = advance(state, merged(table)) if table.num_rows else state
+        return pa.Table.from_pylist([state], newton.FIT_SCHEMA)
+
+    if tasks > _SUMMARIES_PER_MERGE:
+        lanes = summaries.withColumn("lane", F.floor(F.spark_partition_id() / _SUMMARIES_PER_MERGE))
+        summaries = lanes.groupBy(*_MODEL, "lane").applyInArrow(merge_lane, summaries.schema)
+    together = fits.groupBy(*_MODEL).cogroup(summaries.groupBy(*_MODEL))
+    return together.applyInArrow(advance_model, from_arrow_schema(newton.FIT_SCHEMA))
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups = batch["group_id"].to_numpy()
+        features, labels = as_matrix(batch["indicators"]), as_matrix(batch["labels"])
+        for group in np.unique(groups):
+            own = groups == group
+            block = [group, own.sum(), features[own].tobytes(), labels[own].tobytes()]
+            yield pa.record_batch([[value] for value in block], schema=_BLOCK_SCHEMA)
+
+
+def _summarise_blocks(
+    first_pass: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One summary per model for all the blocks of a task."""
+    totals: dict[tuple[int, int], np.ndarray] = {}
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        features = np.frombuffer(block["features"]).reshape(block["rows"], -1)
+        labels = np.frombuffer(block["labels"]).reshape(block["rows"], -1)
+        for fit in block["fits"]:
+            model, own_labels = (fit["group_id"], fit["label_no"]), labels[:, fit["label_no"]]
+            if np.isnan(own_labels).all():
+                continue
+            summary = _summarise(fit, features, own_labels)
+            earlier = totals.get(model)
+            totals[model] = summary if earlier is None else _merge(first_pass, [earlier, summary])
+    for (group, label_no), summary in totals.items():
+        yield pa.record_batch([[group], [label_no], [summary.tobytes()]], schema=_SUMMARY_SCHEMA)
+
+
+def _summarise(fit: dict, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The summary of the rows that have a label."""
+    labelled = np.flatnonzero(~np.isnan(labels))
+    chunks = np.split(labelled, range(_CHUNK_ROWS, len(labelled), _CHUNK_ROWS))
+    summaries = (newton.summarise(fit, features[chunk], labels[chunk]) for chunk in chunks)
+    return _merge(fit.get("weights") is None, summaries)
+
+
+def _merge(first_pass: bool, summaries: Iterable[np.ndarray]) -> np.ndarray:
+    return reduce(partial(newton.merge, first_pass), summaries)
+
+
+def _model_bytes(width: int) -> int:
+    return 4 * 8 * (width + 1) + 256
