@@ -5,7 +5,7 @@ one takes about a second, more than most jobs need to run on a small input.
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ def constant(values: Iterable, array_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), array_type)
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing ``value`` once per row however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def columns_ddl(names: Iterable[str], data_type: str) -> str:
     """Schema text for columns of one type."""
     return ", ".join(f"{quoted(name)} {data_type}" for name in names)

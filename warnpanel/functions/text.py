@@ -7,6 +7,8 @@ Text is matched against a pattern before it is cast. Spark's casts alone accept
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from warnpanel.functions.columns import evaluated_once
+
 # What statistics offices write in a cell that has no value. Case matters.
 MISSING_MARKERS = ("", ".", "NA", "#N/A")
 # The date field of the row of transformation codes that follows an indicator file's header.
@@ -16,6 +18,9 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER = rf"^ *+(?:[+-]?+(?:{_DECIMAL}|(?i:inf(?:inity)?))|(?i:nan)) *+\z"
+# The characters of ordinary numbers and markers. On text made of them a cast accepts exactly what
+# `_NUMBER` does, and they are much cheaper to check.
+_PLAIN_TEXT = r"^[-+.0-9eE #/NA]*+\z"
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -35,7 +40,18 @@ def parse_indicator_date(text: Column) -> Column:
 
 def parse_number(cell: Column) -> Column:
     """A cell's double, NaN and infinities included; null if it is missing or rejected."""
-    return F.when(cell.rlike(_NUMBER), cell.cast("double"))
+    return F.when(cell.rlike(_PLAIN_TEXT) | cell.rlike(_NUMBER), _cast_number(cell))
+
+
+def parse_numbers(cells: Column) -> Column:
+    """`parse_number` of every cell in an array. Most rows pass on one check of all their text."""
+
+    def parse(texts: Column) -> Column:
+        is_plain = F.array_join(texts, "").rlike(_PLAIN_TEXT)
+        one_by_one = F.transform(texts, parse_number)
+        return F.when(is_plain, F.transform(texts, _cast_number)).otherwise(one_by_one)
+
+    return evaluated_once(cells, parse)
 
 
 def parse_flag(text: Column) -> Column:
@@ -48,9 +64,14 @@ def is_missing(cell: Column) -> Column:
     return cell.isNull() | F.trim(cell).isin(*MISSING_MARKERS)
 
 
-def is_rejected(cell: Column) -> Column:
-    """Whether a cell holds text that is neither a number nor a missing marker."""
-    return cell.isNotNull() & ~cell.rlike(_NUMBER) & ~is_missing(cell)
+def is_rejected(cell: Column, number: Column) -> Column:
+    """Whether a cell, whose parsed value is ``number``, is neither a number nor missing."""
+    return number.isNull() & ~is_missing(cell)
+
+
+def are_rejected(cells: Column) -> Column:
+    """`is_rejected` of every cell in an array."""
+    return evaluated_once(cells, lambda texts: F.zip_with(texts, parse_numbers(texts), is_rejected))
 
 
 def is_transform_row(date_text: Column) -> Column:
@@ -77,3 +98,8 @@ def split_fields(line: Column, separator: str = ",") -> Column:
     fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field_then_separator), 1)
     unquoted = F.transform(fields, lambda field: F.regexp_replace(field, r'^"([^"]*)"\z', "$1"))
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, separator))
+
+
+def _cast_number(cell: Column) -> Column:
+    starts_with_digit = (cell >= "0") & (cell < ":")
+    return F.when(starts_with_digit | ~is_missing(cell), cell.try_cast("double"))

@@ -23,13 +23,15 @@ from warnpanel.functions.columns import double_sql, quoted
 from warnpanel.functions.numbers import finite, sample_deviation
 from warnpanel.operators.panel import melt, pack
 from warnpanel.schema import FOREST, LOGISTIC, TARGET
-from warnpanel.session import cached, run_together
-from warnpanel.sources.storage import child, read_text, write_text
+from warnpanel.session import run_together
+from warnpanel.sources.storage import child, materialize, read_text, write_text
 
 MODEL_FOLDERS = {FOREST: "random_forest", LOGISTIC: "logistic_regression"}
 
 _FEATURES_FILE = "features.json"
-_MIN_TASK_ROWS = 1_000
+# With fewer rows, starting a task takes longer than its share of one pass.
+_MIN_FOREST_TASK_ROWS = 1_000
+_MIN_LOGISTIC_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 200_000
 
 
@@ -43,6 +45,7 @@ def forest(max_depth: int = 6) -> RandomForestClassifier:
         impurity="gini",
         featureSubsetStrategy="sqrt",
         seed=42,
+        cacheNodeIds=True,
     )
 
 
@@ -130,7 +133,7 @@ def fit_forecasters(
     row_id: Sequence[str],
     count: int,
 ) -> list[Forecaster]:
-    """Fit several classifiers side by side on one cached copy of the ``count`` scaled rows.
+    """Fit several classifiers side by side on one stored copy of the ``count`` scaled rows.
 
     A forest draws its bootstrap samples by partition and row order. Arranging the rows by
     ``row_id`` makes the fit repeatable whatever the files look like, and after a task is retried.
@@ -141,20 +144,24 @@ def fit_forecasters(
     scaling = FeatureScaling.learn(train, names)
     stages = scaling.stages()
     weights = {each.getWeightCol() for each in classifiers if each.isSet("weightCol")}
-    vectors = (
+    vectors = materialize(
         PipelineModel(stages)
         .transform(train)
         .select(*row_id, "features", TARGET, *weights)
-        .repartition(_task_count(spark, count), *row_id)
+        .repartition(_task_count(spark, count, _MIN_FOREST_TASK_ROWS), *row_id)
         .sortWithinPartitions(*row_id)
     )
-    with cached(vectors):
-        vectors.count()
-        fitted = run_together(spark, *(partial(each.fit, vectors) for each in classifiers))
-    return [Forecaster(PipelineModel([*stages, model]), scaling) for model in fitted]
 
+    def fit(classifier: Estimator) -> Forecaster:
+        rows = vectors
+        if isinstance(classifier, LogisticRegression):
+            rows = vectors.coalesce(_task_count(spark, count, _MIN_LOGISTIC_TASK_ROWS))
+        return Forecaster(PipelineModel([*stages, classifier.fit(rows)]), scaling)
 
-def _task_count(spark: SparkSession, rows: int) -> int:
+    return run_together(spark, *(partial(fit, classifier) for classifier in classifiers))
+
+
+def _task_count(spark: SparkSession, rows: int, min_task_rows: int) -> int:
     """Enough tasks to use every core, and more where partitions would get too large."""
-    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _MIN_TASK_ROWS))
+    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_task_rows))
     return max(for_cores, math.ceil(rows / _MAX_TASK_ROWS))

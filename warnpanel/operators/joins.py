@@ -1,4 +1,8 @@
-"""Joining many rows to a lookup table when one key may hold a large share of them."""
+"""Joining many rows to a lookup table, by its measured size and safe from hot keys.
+
+Spark's own choice of join goes by estimates, which count an array as a single element. It takes a
+table of packed indicators for a hundredth of its size, and would broadcast it.
+"""
 
 from collections.abc import Sequence
 
@@ -29,19 +33,22 @@ class Lookup:
         self.keys = list(keys)
         self.size = row_bytes * (self.table.count() if count is None else count)
 
-    def join_to(self, rows: DataFrame, row_id: Sequence[str], how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)``, inner or left. ``row_id`` tells a key's rows apart."""
+    def join_to(self, rows: DataFrame, row_id: Sequence[str] = (), how: str = "inner") -> DataFrame:
+        """``rows.join(table, keys, how)``, inner or left.
+
+        ``row_id`` tells the rows of one key apart. Leave it out if no two rows share a key.
+        """
         if self.size <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
 
         salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
-        hot = self._hot_key_hashes(rows, salts)
+        hot = self._hot_key_hashes(rows, salts) if row_id else []
         if not hot:
-            return rows.join(self.table, self.keys, how)
+            return rows.join(self.table.hint("merge"), self.keys, how)
         copies = F.when(F.xxhash64(*self.keys).isin(hot), salts).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), copies))
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return salted.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def _hot_key_hashes(self, rows: DataFrame, tasks: int) -> list[int]:
         """The keys with over half of a task's fair share of rows: about ``2 * tasks`` at most."""

@@ -5,6 +5,7 @@ compiles once, where the same expression over a hundred columns outgrows Spark's
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from warnpanel.functions.columns import column_array, constant, quoted
 from warnpanel.functions.numbers import finite
 
+_COLUMNS_PER_SCAN = 16
+
 
 def pack(rows: DataFrame, names: Sequence[str], element_type: str = "double") -> DataFrame:
     """Replace the named columns by the array ``indicators``, in the place of the first."""
@@ -38,9 +41,27 @@ def melt(rows: DataFrame, *keep: str | Column) -> DataFrame:
     return values.where(F.col("position").isNotNull())
 
 
-def finite_values(rows: DataFrame, *keep: str | Column) -> DataFrame:
-    """`melt` without the null, NaN and infinite values."""
-    return melt(rows, *keep).where(finite(F.col("value")).isNotNull())
+def melt_columns(rows: DataFrame, names: Sequence[str], *keep: str | Column) -> DataFrame:
+    """`melt` for a columnar table that has one column, all of one type, per indicator.
+
+    Each group of columns gets a scan of its own. These are narrow enough to be read in compiled
+    batches, and they let several tasks share a file that cannot be split by rows.
+    """
+
+    def group(start: int) -> DataFrame:
+        columns = ", ".join(map(quoted, names[start : start + _COLUMNS_PER_SCAN]))
+        return rows.select(
+            *keep, F.lit(start).alias("_start"), F.expr(f"array({columns})").alias("indicators")
+        )
+
+    groups = reduce(DataFrame.union, map(group, range(0, len(names), _COLUMNS_PER_SCAN)))
+    values = melt(groups, *groups.columns[:-1])
+    return values.withColumn("position", F.col("_start") + F.col("position")).drop("_start")
+
+
+def finite_values(rows: DataFrame, names: Sequence[str], *keep: str | Column) -> DataFrame:
+    """`melt_columns` without the null, NaN and infinite values."""
+    return melt_columns(rows, names, *keep).where(finite(F.col("value")).isNotNull())
 
 
 def name_at(names: Sequence[str], position: str = "position") -> Column:

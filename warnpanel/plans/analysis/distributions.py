@@ -22,10 +22,11 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     values beyond the training range, where a forest cannot tell values apart.
     """
     data = TrainingSet.read(spark, data_dir)
-    rows = data.packed.withColumn("is_test", (~data.split.is_train).cast("int"))
+    is_test = (~data.split.is_train).cast("int").alias("is_test")
+    values = finite_values(data.rows, data.names, is_test)
     count = (data.split.train_rows + data.split.test_rows) * len(data.names)
     # Test values are the positives, so ``tp`` and ``fp`` count each period from the top down.
-    counts = threshold_counts(finite_values(rows, "is_test"), ["position"], "value", "is_test", count)
+    counts = threshold_counts(values, ["position"], "value", "is_test", count)
     test_share, train_share = ratio("tp", "total_positives"), ratio("fp", "total_negatives")
     above_training = F.col("fp") == 0
     below_training = F.col("fp") - F.col("negatives") == F.col("total_negatives")
@@ -47,7 +48,7 @@ def approx_indicator_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     data = TrainingSet.read(spark, data_dir)
     shares = double_array(cut / BINS for cut in range(1, BINS))
     cuts = (
-        finite_values(data.packed)
+        finite_values(data.rows, data.names)
         .groupBy("position")
         .agg(
             F.count("*").alias("finite_values"),

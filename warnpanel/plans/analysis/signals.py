@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.numbers import ratio, sample_deviation
 from warnpanel.operators.correlation import pairwise_correlations
+from warnpanel.operators.joins import Lookup
 from warnpanel.operators.monthly import flags_ahead
 from warnpanel.operators.panel import every_position, finite_values, list_every_indicator, name_at
 from warnpanel.operators.ranking import roc_areas
-from warnpanel.plans.inputs import AREA_DATE, current_rows, read_current_flags, read_panel
+from warnpanel.plans.inputs import AREA_DATE, read_current_flags, read_current_row_ids, read_panel
 from warnpanel.plans.training.dataset import TrainingSet
 from warnpanel.schema import TARGET
 
@@ -31,7 +32,7 @@ def indicator_recession_contrast(spark: SparkSession, data_dir: str) -> DataFram
 
     pooled = F.sqrt(ratio(squares(calm) + squares(before), F.count(calm) + F.count(before) - 2))
     contrast = (
-        finite_values(data.packed, TARGET)
+        finite_values(data.rows, data.names, TARGET)
         .groupBy("position")
         .agg(
             F.count(calm).alias("count_0"),
@@ -50,8 +51,8 @@ def indicator_roc_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     ``strength`` ignores the direction: an indicator that falls before recessions also warns.
     """
     data = TrainingSet.read(spark, data_dir)
-    values, count = finite_values(data.packed, TARGET), data.rows.count() * len(data.names)
-    areas = roc_areas(values, ["position"], "value", TARGET, count)
+    values = finite_values(data.rows, data.names, TARGET)
+    areas = roc_areas(values, ["position"], "value", TARGET, data.rows.count() * len(data.names))
     listed = list_every_indicator(areas, data.names, "positives", "negatives")
     return listed.withColumn("strength", F.greatest("auc", 1 - F.col("auc")))
 
@@ -65,7 +66,8 @@ def indicator_lead_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, names = read_panel(spark, data_dir)
     leads = range(MAX_LEAD_MONTHS + 1)
     ahead = flags_ahead(read_current_flags(spark, data_dir), leads)
-    paired = current_rows(rows.drop("economy_id")).join(ahead, AREA_DATE)
+    flags = read_current_row_ids(spark, data_dir).join(ahead.hint("merge"), AREA_DATE)
+    paired = Lookup(flags.select("row_id", "flags"), ["row_id"], row_bytes=128).join_to(rows)
     correlations = pairwise_correlations(paired, "indicators", "flags")
     return _list_every_pair(correlations, names, F.lit(list(leads))).select(
         name_at(names, "position_a"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warnpanel.functions.text import parse_flag, parse_indicator_date, parse_iso_date, parse_number
+from warnpanel.functions.text import parse_flag, parse_indicator_date, parse_iso_date, parse_numbers
 from warnpanel.operators.latest import latest
 from warnpanel.operators.panel import pack
 from warnpanel.schema import TARGET
@@ -31,7 +31,7 @@ def dated_rows(raw: DataFrame) -> DataFrame:
 
 def parse_indicators(rows: DataFrame) -> DataFrame:
     """Turn the text array ``indicators`` into numbers, null for missing and rejected cells."""
-    return rows.withColumn("indicators", F.transform("indicators", parse_number))
+    return rows.withColumn("indicators", parse_numbers(F.col("indicators")))
 
 
 def type_rows(raw: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -44,12 +44,6 @@ def read_row_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return dated_rows(read_table(spark, data_dir, "indicator_rows"))
 
 
-def read_text_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """The dated indicator rows with unparsed ``indicators``, and the indicators' names."""
-    raw, names = read_wide_table(spark, data_dir, "indicator_rows", spread=True)
-    return dated_rows(pack(raw, names, "string")), names
-
-
 def read_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
     """The dated indicator rows, typed, and the indicators' names."""
     raw, names = read_wide_table(spark, data_dir, "indicator_rows", spread=True)
@@ -61,6 +55,11 @@ def current_rows(rows: DataFrame) -> DataFrame:
     return latest(rows, AREA_DATE, ROW_ARRIVAL)
 
 
+def read_current_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``area_id``, ``date`` and ``row_id`` of the current indicator rows; no cell is read."""
+    return latest(read_row_dates(spark, data_dir), AREA_DATE, ROW_ARRIVAL, ["row_id"])
+
+
 def type_flags(raw: DataFrame) -> DataFrame:
     """Raw flag rows with ``date`` and ``recession``, each null where its text is unreadable."""
     return raw.select(

@@ -7,7 +7,7 @@ from warnpanel.functions.text import (
     parse_flag,
     parse_indicator_date,
     parse_iso_date,
-    parse_number,
+    parse_numbers,
     split_fields,
 )
 from warnpanel.operators.imputation import fill_null_and_nan, group_means
@@ -65,8 +65,8 @@ def prepare_csv_deliveries(
     headers = deliveries.select("delivery_id", header_titles(F.col("indicator_csv")).alias("titles"))
     means = group_means(labelled, ["delivery_id"], finite_only=False)
     # A header that has only the date has no means.
-    per_delivery = headers.join(means, "delivery_id", "left")
-    prepared = labelled.join(per_delivery, "delivery_id").select(
+    per_delivery = headers.join(means.hint("merge"), "delivery_id", "left")
+    prepared = labelled.join(per_delivery.hint("merge"), "delivery_id").select(
         "delivery_id",
         "row_no",
         "area_id",
@@ -88,7 +88,7 @@ def _indicator_lines(deliveries: DataFrame) -> DataFrame:
     date_text = F.get(split_fields(F.substring_index("line", ",", 1)), 0)
     cells = F.slice(split_fields(F.col("line")), 2, F.size("titles"))
     # zip_with pads a short line with nulls.
-    numbers = F.zip_with(cells, "titles", lambda cell, _: parse_number(cell))
+    numbers = F.zip_with(parse_numbers(cells), "titles", lambda number, _: number)
     return (
         lines.withColumns({"date": parse_indicator_date(date_text), "indicators": numbers})
         .where(F.col("date").isNotNull())

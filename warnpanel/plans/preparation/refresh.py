@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import columns_ddl
+from warnpanel.operators.joins import Lookup
 from warnpanel.operators.panel import pack, unpack
 from warnpanel.plans.inputs import AREA_DATE, dated_rows, readable_flags, type_flags, type_rows
 from warnpanel.schema import HORIZON, TARGET
 from warnpanel.sources.keyed_table import KeyedTable
-from warnpanel.sources.storage import child, materialize, output_folder
+from warnpanel.sources.storage import child, output_folder
 from warnpanel.sources.tables import read_table, read_wide_table
 
 FIRST_LOAD_BEFORE = "2025-01-01"
@@ -47,12 +48,13 @@ class LabelledPanel:
         rows written, only for the dates that changed.
         """
         stored = pack(self.table.read(), self.names)
-        changed = materialize(_changed_dates(stored, _arrivals(raw_rows, raw_flags)))
-        new_cells = type_rows(raw_rows, self.names).select("row_id", "indicators")
-        stored_cells = stored.select(*AREA_DATE, "indicators")
-        keeps_row = F.col("keeps_row")
-        rows = changed.where(~keeps_row).join(new_cells, "row_id", "left")
-        rows = rows.unionByName(changed.where(keeps_row).join(stored_cells, AREA_DATE))
+        changed = Lookup(
+            _changed_dates(stored, _arrivals(raw_rows, raw_flags)), ["row_id", "keeps_row"], 96
+        )
+        new_cells = type_rows(raw_rows, self.names).select("row_id", "indicators", F.lit(False))
+        cells = stored.select("row_id", "indicators", F.lit(True).alias("keeps_row")).union(new_cells)
+        flags_only = changed.table.where(F.col("row_id").isNull())
+        rows = changed.join_to(cells).unionByName(flags_only, allowMissingColumns=True)
         self.table.upsert(unpack(rows.select(*AREA_DATE, *_STATE, "indicators"), self.names))
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import columns_ddl, constant
 from warnpanel.functions.text import is_rejected, parse_number
+from warnpanel.operators.joins import Lookup
 from warnpanel.operators.latest import latest
 from warnpanel.operators.panel import pack, unpack
-from warnpanel.plans.inputs import AREA_DATE, current_rows, read_panel
+from warnpanel.plans.inputs import AREA_DATE, read_current_row_ids, read_panel
 from warnpanel.session import run_together
 from warnpanel.sources.keyed_table import KeyedTable
 from warnpanel.sources.storage import child, output_folder, store_parquet
@@ -22,17 +23,18 @@ _STAMPS_TYPE = "MAP<INT, STRUCT<published_at: TIMESTAMP_NTZ, revision_id: BIGINT
 
 
 def type_revisions(raw: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Revisions with ``date``, ``position``, ``value`` and, if they are unusable, the ``reason``."""
+    """Revisions with ``date``, ``position``, ``value`` and, if unusable, the ``reason``."""
     place = F.array_position(constant(names, "array<string>"), F.col("indicator_name"))
     reason = (
         F.when(F.col("date").isNull(), "no_date")
         .when(F.col("position") < 0, "unknown_indicator")
-        .when(is_rejected(F.col("new_value")), "rejected_value")
+        .when(is_rejected(F.col("new_value"), F.col("value")), "rejected_value")
     )
     return (
         raw.withColumnRenamed("obs_date", "date")
         .withColumn("position", (F.zeroifnull(place) - 1).cast("int"))
-        .withColumns({"value": parse_number(F.col("new_value")), "reason": reason})
+        .withColumn("value", parse_number(F.col("new_value")))
+        .withColumn("reason", reason)
     )
 
 
@@ -55,11 +57,9 @@ class RevisedPanel:
         return pack(self.table.read(), self.names)
 
     def load(self, rows: DataFrame) -> None:
-        """Store the current ones of typed indicator rows, unrevised, over their dates."""
+        """Store typed indicator rows, one per area and date, unrevised, over their dates."""
         unrevised = F.create_map().cast(_STAMPS_TYPE).alias("revised")
-        panel = current_rows(rows.drop("economy_id")).select(
-            *AREA_DATE, "row_id", "received_at", unrevised, "indicators"
-        )
+        panel = rows.select(*AREA_DATE, "row_id", "received_at", unrevised, "indicators")
         self.table.upsert(unpack(panel, self.names))
 
     def merge(self, revisions: DataFrame) -> None:
@@ -68,7 +68,9 @@ class RevisedPanel:
         A cell's last published revision applies if it is later than both the row and the revision
         that the cell already holds.
         """
-        winners = latest(revisions, [*AREA_DATE, "position"], REVISION_ORDER, [*REVISION_ORDER, "value"])
+        winners = latest(
+            revisions, [*AREA_DATE, "position"], REVISION_ORDER, [*REVISION_ORDER, "value"]
+        )
         entry = F.struct("position", F.struct(F.struct(*REVISION_ORDER).alias("stamp"), "value"))
         offered = winners.groupBy(*AREA_DATE).agg(
             F.map_from_entries(F.collect_list(entry)).alias("offered")
@@ -89,8 +91,9 @@ class RevisedPanel:
             return F.coalesce(revision["stamp"], held)
 
         positions = F.sequence(F.lit(0), F.lit(len(self.names) - 1))
+        concerned = Lookup(revisions.select(*AREA_DATE).distinct(), AREA_DATE).join_to(self.read())
         changed = (
-            offered.join(self.read(), AREA_DATE, "left")
+            offered.join(concerned.hint("merge"), AREA_DATE, "left")
             .withColumn("applied", F.map_filter("offered", applies))
             .where(F.size("applied") > 0)
             .select(
@@ -114,13 +117,14 @@ def merge_indicator_revisions(
     with the reason. Returns the merged ``panel/`` and how many of each row's cells were revised.
     """
     rows, names = read_panel(spark, data_dir)
+    current_ids = read_current_row_ids(spark, data_dir).select("row_id")
     revisions = type_revisions(read_table(spark, data_dir, "indicator_revisions"), names)
     folder = output_folder(spark, output_dir, "merge_indicator_revisions")
     panel = RevisedPanel(spark, child(folder, "panel"), names)
     ignored = revisions.where(F.col("reason").isNotNull()).drop("position", "value")
     run_together(
         spark,
-        lambda: panel.load(rows),
+        lambda: panel.load(Lookup(current_ids, ["row_id"], row_bytes=32).join_to(rows)),
         lambda: store_parquet(ignored, child(folder, "ignored_revisions")),
     )
     panel.merge(revisions.where(F.col("reason").isNull()))

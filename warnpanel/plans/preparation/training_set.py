@@ -38,7 +38,8 @@ def prepare_training_set(
     folder = output_folder(spark, output_dir, "prepare_training_set")
     panel, names = read_panel(spark, data_dir)
     cells = panel.select("row_id", "economy_id", "indicators")
-    labelled = labelled_pairs(spark, data_dir).join(cells, "row_id")
+    # Without the hint Spark would take the packed cells for small and broadcast them.
+    labelled = labelled_pairs(spark, data_dir).join(cells.hint("merge"), "row_id")
     # Parsed and sorted once; the means and both copies are read from this in its order.
     ordered = materialize(
         labelled.select(*ID_COLUMNS, "indicators", *LABEL_COLUMNS).orderBy(*PAIR_ORDER)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import column_array, constant
 from warnpanel.functions.numbers import finite, sample_deviation
-from warnpanel.functions.text import is_missing, is_rejected, is_transform_row, parse_number
-from warnpanel.operators.panel import melt, name_at
-from warnpanel.plans.inputs import AREA_DATE, read_panel, read_text_panel, with_row_date
+from warnpanel.functions.text import are_rejected, is_rejected, is_transform_row, parse_number
+from warnpanel.operators.panel import melt, melt_columns, name_at
+from warnpanel.plans.inputs import AREA_DATE, dated_rows, read_panel, with_row_date
 from warnpanel.sources.storage import child, output_folder, store_parquet
 from warnpanel.sources.tables import read_wide_table
 
@@ -29,9 +29,9 @@ def quarantine_indicator_rows(
     """
     raw, names = read_wide_table(spark, data_dir, "indicator_rows", spread=True)
     rejected_names = F.zip_with(
-        column_array(names, "string"),
+        are_rejected(column_array(names, "string")),
         constant(names, "array<string>"),
-        lambda cell, name: F.when(is_rejected(cell), name),
+        lambda rejected, name: F.when(rejected, name),
     )
     reason = (
         F.when(F.col("sasdate").isNull(), "no_date")
@@ -59,13 +59,14 @@ def indicator_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts the missing, rejected, non-finite and finite cells, and gives the range, mean and sample
     deviation of the finite ones.
     """
-    rows, names = read_text_panel(spark, data_dir)
-    cells = melt(rows, "economy_id").withColumn("number", parse_number(F.col("value")))
-    blank = F.col("number").isNull()
+    raw, names = read_wide_table(spark, data_dir, "indicator_rows")
+    texts = melt_columns(dated_rows(raw), names, "economy_id")
+    cells = texts.withColumn("number", parse_number(F.col("value")))
+    rejected = F.count_if(is_rejected(F.col("value"), F.col("number")))
     value = finite(F.col("number"))
     figures = {
-        "missing_cells": F.count_if(blank & is_missing(F.col("value"))),
-        "rejected_cells": F.count_if(blank & ~is_missing(F.col("value"))),
+        "missing_cells": F.count("*") - F.count("number") - rejected,
+        "rejected_cells": rejected,
         "non_finite_cells": F.count("number") - F.count(value),
         "finite_cells": F.count(value),
         "min_value": F.min(value),

@@ -41,7 +41,8 @@ def forecast_latest_month(
 
 def _newest_rows(spark: SparkSession, data_dir: str, data: TrainingSet) -> DataFrame:
     """The rows are chosen on ids and dates, so only one row per area has its cells parsed."""
-    chosen = latest(read_row_dates(spark, data_dir), ["area_id"], ["date", *ROW_ARRIVAL], ["row_id"])
+    dates = read_row_dates(spark, data_dir)
+    chosen = latest(dates, ["area_id"], ["date", *ROW_ARRIVAL], ["row_id"])
     raw, _ = read_wide_table(spark, data_dir, "indicator_rows")
-    newest = Lookup(chosen.select("row_id"), ["row_id"], row_bytes=32).join_to(raw, ["row_id"])
+    newest = Lookup(chosen.select("row_id"), ["row_id"], row_bytes=32).join_to(raw)
     return unpack(materialize(type_rows(newest, data.names).select(*_IDS, "indicators")), data.names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import double_array
 from warnpanel.functions.numbers import finite, sample_deviation
-from warnpanel.operators.panel import list_every_indicator, melt
+from warnpanel.operators.panel import list_every_indicator, melt_columns
 from warnpanel.operators.split import split_name
 from warnpanel.plans.training.dataset import TrainingSet
 from warnpanel.schema import TARGET
@@ -39,7 +39,8 @@ def scale_features(spark: SparkSession, data_dir: str, output_dir: str | None =
     data = TrainingSet.read(spark, data_dir)
     value = finite(F.col("value"))
     deviation = F.when(F.count(value) < F.count("*"), math.nan).otherwise(sample_deviation(value))
-    per_column = melt(data.train.packed).groupBy("position").agg(deviation.alias("std_dev"))
+    values = melt_columns(data.train.rows, data.names)
+    per_column = values.groupBy("position").agg(deviation.alias("std_dev"))
     listed = list_every_indicator(per_column, data.names)
     folder = output_folder(spark, output_dir, "scale_features")
     stored = store_parquet(

@@ -10,6 +10,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warnpanel.functions.columns import quoted
 from warnpanel.models.pipelines import Forecaster, fit_forecasters, forest, logistic
 from warnpanel.plans.training.dataset import (
     TrainingSet,
@@ -87,13 +88,11 @@ def reload_models_and_score(
     loaded = load_models(spark, folder)
 
     def both_scores(name: str) -> DataFrame:
-        def score(model: Forecaster, column: str) -> DataFrame:
-            return data.forecasts(model).select("sample_id", TARGET, F.col("prob_recession").alias(column))
-
-        before = score(fitted[name], "fitted_probability")
-        after = score(loaded[name], "loaded_probability")
-        joined = before.join(after.hint("merge"), ["sample_id", TARGET])
-        return joined.select(F.lit(name).alias("model_name"), "*")
+        scored = fitted[name].score(data.test, "sample_id", TARGET, *map(quoted, data.names))
+        rows = scored.drop("prediction").withColumnRenamed("prob_recession", "fitted_probability")
+        kept = [F.lit(name).alias("model_name"), "sample_id", TARGET, "fitted_probability"]
+        rescored = loaded[name].score(rows, *kept).drop("prediction", "prob_no_recession")
+        return rescored.withColumnRenamed("prob_recession", "loaded_probability")
 
     return reduce(DataFrame.unionByName, map(both_scores, fitted))
 

@@ -1,6 +1,7 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, in a data folder."""
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warnpanel.schema import TABLE_COLUMNS
@@ -8,6 +9,8 @@ from warnpanel.sources.storage import child, footprint
 
 # A table with less than this per core is too small for Spark to split among all cores by size.
 _SMALL_BYTES_PER_CORE = 64 << 20
+# Shuffling this much is cheaper than finding out whether it is needed.
+_TINY_BYTES = 8 << 20
 # Catalogs and stored models do not grow with the data; anything longer than this is not one.
 MAX_FIXED_ROWS = 1_000_000
 
@@ -47,7 +50,7 @@ def declared_schema(name: str) -> StructType:
 
 
 def spread_small_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
-    """Deal the rows of a table of a few small files out to all cores, ahead of costly parsing.
+    """Deal the rows of a table that few tasks would read out to all cores, ahead of costly parsing.
 
     Larger tables already arrive in enough splits and are not shuffled.
     """
@@ -56,4 +59,9 @@ def spread_small_table(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
     files, size, _ = footprint(spark, table_path(data_dir, name))
     if files >= cores or size >= cores * _SMALL_BYTES_PER_CORE:
         return rows
+    if size > _TINY_BYTES:
+        # A file splits only between row groups, and its size does not tell how many it has.
+        readers = read_table(spark, data_dir, name).select(F.spark_partition_id()).distinct()
+        if 2 * readers.count() >= cores:
+            return rows
     return rows.repartition(cores, declared_schema(name).names[0])

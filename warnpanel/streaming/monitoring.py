@@ -4,13 +4,13 @@ These are streaming aggregations. Their state is one small row per group, and ea
 the groups that it changed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import accuracy
-from warnpanel.functions.text import is_missing, is_rejected
+from warnpanel.functions.text import are_rejected, is_missing
 from warnpanel.operators.panel import pack
 from warnpanel.plans.inputs import is_graded, with_row_date
 from warnpanel.plans.reporting.tables import summarise
@@ -42,8 +42,8 @@ def stream_feed_health(
     raw, names = stream_wide_table(spark, data_dir, "indicator_rows", "STRING")
     received, dated = F.col("received_at").cast("date"), F.col("date").isNotNull()
 
-    def cells(of_kind: Callable[[Column], Column]) -> Column:
-        return F.when(dated, F.size(F.filter("indicators", of_kind))).otherwise(0)
+    def count_cells(verdicts: Column) -> Column:
+        return F.sum(F.when(dated, F.size(F.array_remove(verdicts, False))).otherwise(0))
 
     keys = ["economy_id", "week_start"]
     weekly = (
@@ -54,8 +54,8 @@ def stream_feed_health(
             F.count("*").alias("records"),
             F.count_if(~dated).alias("undated_rows"),
             F.count_if(F.datediff(received, "date") > LATE_AFTER_DAYS).alias("late_rows"),
-            F.sum(cells(is_missing)).alias("missing_cells"),
-            F.sum(cells(is_rejected)).alias("rejected_cells"),
+            count_cells(F.transform("indicators", is_missing)).alias("missing_cells"),
+            count_cells(are_rejected(F.col("indicators"))).alias("rejected_cells"),
         )
     )
     return _keep_current(weekly, keys, output_folder(spark, output_dir, "stream_feed_health"))
