@@ -1,71 +1,56 @@
-"""The command line: one sub-command per job, and two for files outside the input tables."""
+"""The command line: a sub-command for each job, whose options are the job's parameters."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from warnpanel.jobs import JOBS
-from warnpanel.plans.reporting.exports import dashboard_from_folder
+from warnpanel.jobs import FILE_JOBS, JOBS
 from warnpanel.session import start_session
-from warnpanel.sources.raw_csv import import_csv_files
-from warnpanel.sources.storage import child, log, store_parquet
+from warnpanel.sources.storage import log, store_parquet
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    arguments = _parser().parse_args(argv)
+    options = vars(_parser().parse_args(argv))
+    job, result_dir, show = (options.pop(name) for name in ("job", "result_dir", "show"))
     logging.basicConfig(format="%(message)s")
     log.setLevel(logging.INFO)
-    spark = start_session(f"warnpanel {arguments.command}")
-
-    if arguments.command == "import_csv_files":
-        import_csv_files(spark, arguments.indicators, arguments.labels, arguments.data)
-    elif arguments.command == "dashboard_from_folder":
-        try:
-            dashboard_from_folder(spark, arguments.export, arguments.output).show()
-        except FileNotFoundError as error:
-            raise SystemExit(str(error)) from error
-    else:
-        job = JOBS[arguments.command]
-        if _stores_output(job):
-            result = job(spark, arguments.data, arguments.output)
-        else:
-            result = job(spark, arguments.data)
-            if arguments.output:
-                result = store_parquet(result, child(arguments.output, arguments.command))
-        result.show(arguments.show)
+    try:
+        result = job(start_session(f"warnpanel {job.__name__}"), **options)
+    except FileNotFoundError as error:
+        raise SystemExit(str(error)) from error
+    if result_dir:
+        result = store_parquet(result, result_dir)
+    result.show(show)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="warnpanel", description="Recession early warning.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-
-    def add_command(function: Callable) -> argparse.ArgumentParser:
-        description = inspect.getdoc(function)
-        return commands.add_parser(
-            function.__name__,
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in (FILE_JOBS | JOBS).items():
+        description = inspect.getdoc(job)
+        command = commands.add_parser(
+            name,
             help=description.splitlines()[0].replace("%", "%%"),
             description=description,
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
-
-    command = add_command(import_csv_files)
-    command.add_argument("--indicators", required=True, help="CSV file of indicators by month")
-    command.add_argument("--labels", required=True, help="CSV file of recession flags by month")
-    command.add_argument("--data", required=True, help="folder in which to create the tables")
-
-    command = add_command(dashboard_from_folder)
-    command.add_argument("--export", required=True, help="folder of exported forecasts")
-    command.add_argument("--output", required=True, help="folder for the dashboard tables")
-
-    for job in JOBS.values():
-        command = add_command(job)
-        command.add_argument("--data", required=True, help="folder of the input tables")
-        command.add_argument("--output", required=_stores_output(job), help="folder for the results")
-        command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+        _add_options(command, job)
     return parser
 
 
-def _stores_output(job: Callable) -> bool:
-    return "output_dir" in inspect.signature(job).parameters
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """Locations are required, and keyword-only parameters optional."""
+    _, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        option = "--" + parameter.name.replace("_", "-")
+        if parameter.kind is not parameter.KEYWORD_ONLY:
+            command.add_argument(option, required=True, metavar="PATH")
+        elif parameter.annotation is bool:
+            command.add_argument(option, action="store_true")
+        else:
+            command.add_argument(option, type=parameter.annotation, default=parameter.default)
+    command.add_argument("--result-dir", metavar="PATH", help="replace it by the returned rows")
+    command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
+    command.set_defaults(job=job)

@@ -1,4 +1,4 @@
-"""Every job under one import. `JOBS` maps their names to them, for the command line."""
+"""Every job under one import, and by name for the command line."""
 
 from warnpanel.plans.analysis.distributions import approx_indicator_bins, train_test_drift
 from warnpanel.plans.analysis.signals import (
@@ -34,7 +34,12 @@ from warnpanel.plans.preparation.filling import fill_with_economy_means, fill_wi
 from warnpanel.plans.preparation.labels import label_ahead_horizons, label_ahead_single_series
 from warnpanel.plans.preparation.refresh import refresh_labelled_months
 from warnpanel.plans.preparation.revisions import merge_indicator_revisions
-from warnpanel.plans.preparation.training_set import prepare_training_set, publish_training_set
+from warnpanel.plans.preparation.stationary import detrend_indicators
+from warnpanel.plans.preparation.training_set import (
+    prepare_from_csv_files,
+    prepare_training_set,
+    publish_training_set,
+)
 from warnpanel.plans.quality.cells import (
     approx_reporting_areas,
     indicator_coverage_by_area,
@@ -43,6 +48,7 @@ from warnpanel.plans.quality.cells import (
 )
 from warnpanel.plans.quality.dates import calendar_gaps, horizon_audit, join_coverage_audit
 from warnpanel.plans.quality.headers import header_drift
+from warnpanel.plans.quality.restatements import flag_restatements, indicator_revision_sizes
 from warnpanel.plans.reporting.charts import (
     actual_vs_predicted_series,
     confusion_matrix,
@@ -53,6 +59,7 @@ from warnpanel.plans.reporting.charts import (
 )
 from warnpanel.plans.reporting.exports import (
     build_dashboard,
+    dashboard_from_folder,
     export_forecasts_for_bi,
     load_forecast_exports,
 )
@@ -69,6 +76,7 @@ from warnpanel.plans.training.fitting import (
     reload_models_and_score,
     train_and_compare_models,
     train_and_export_forecasts,
+    train_from_folder,
 )
 from warnpanel.plans.training.forest_studies import forest_indicator_importance, tune_forest_depth
 from warnpanel.plans.training.logistic_studies import (
@@ -90,6 +98,12 @@ from warnpanel.streaming.labels import stream_label_maturity
 from warnpanel.streaming.monitoring import stream_feed_health, stream_forecast_kpis
 from warnpanel.streaming.retraining import stream_retrain_and_promote
 
+# The three steps from downloaded files to a dashboard, each reading the files of the one before.
+FILE_JOBS = {
+    job.__name__: job for job in (prepare_from_csv_files, train_from_folder, dashboard_from_folder)
+}
+
+# The jobs on a folder of input tables.
 JOBS = {
     job.__name__: job
     for job in (
@@ -100,6 +114,7 @@ JOBS = {
         prepare_csv_deliveries,
         fill_with_training_means,
         fill_with_economy_means,
+        detrend_indicators,
         label_ahead_horizons,
         label_ahead_single_series,
         refresh_labelled_months,
@@ -114,6 +129,8 @@ JOBS = {
         calendar_gaps,
         horizon_audit,
         header_drift,
+        indicator_revision_sizes,
+        flag_restatements,
         assemble_feature_vectors,
         scale_features,
         train_and_export_forecasts,

@@ -21,7 +21,9 @@ _CELLS_PER_LOG_ODDS = 64
 _SMALLEST_ODDS = 1e-16
 
 
-def fit_calibration(rows: DataFrame, keys: Sequence[str], probability: str, label: str) -> DataFrame:
+def fit_calibration(
+    rows: DataFrame, keys: Sequence[str], probability: str, label: str
+) -> DataFrame:
     """Per key, the steps of the correction.
 
     Probabilities from ``lower`` up to, but not including, ``upper`` become

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from warnpanel.functions.arrow import as_matrix
-from warnpanel.functions.numbers import finite, sigmoid
+from warnpanel.functions.numbers import ratio, sigmoid
 from warnpanel.models import newton
+from warnpanel.operators.imputation import fill_non_finite
 from warnpanel.operators.joins import Lookup
 from warnpanel.session import cached
 from warnpanel.sources.storage import materialize
@@ -66,10 +67,8 @@ def fit_logistic_models(
             large = large.repartition("group_id", piece).sortWithinPartitions("group_id")
         fits = fits.unionByName(_fit_in_passes(large, label_count, advance))
 
-    at_means = F.expr("""
-        aggregate(
-            transform(std_devs, (spread, i) -> if(spread > 0, weights[i] * fill_values[i] / spread, 0)),
-            0D, (total, term) -> total + term)""")
+    # The fit centres the features; the stored intercept is the one for uncentred features.
+    at_means = _weighted_sum(F.col("fill_values"), "weights")
     models = fits.select(
         *_MODEL,
         "train_rows",
@@ -91,14 +90,14 @@ def model_lookup(models: DataFrame, key: str, width: int) -> Lookup:
 
 def fitted_probability() -> Column:
     """The probability of a row's ``indicators`` under the model that was joined to it."""
+    filled = fill_non_finite("indicators", "fill_values")
+    return sigmoid(F.col("intercept") + _weighted_sum(filled, "coefficients"))
 
-    def term(value: Column, position: Column) -> Column:
-        filled = F.coalesce(finite(value), F.get("fill_values", position))
-        scaled = F.try_divide(filled, F.get("std_devs", position))
-        return F.coalesce(F.get("coefficients", position) * scaled, F.lit(0.0))
 
-    terms = F.transform("indicators", term)
-    return sigmoid(F.aggregate(terms, F.col("intercept"), lambda total, each: total + each))
+def _weighted_sum(values: Column, weights: str) -> Column:
+    """The sum of weight * value / deviation over the indicators that vary."""
+    terms = F.zip_with(F.zip_with(values, "std_devs", ratio), weights, lambda x, weight: x * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.coalesce(term, F.lit(0.0)))
 
 
 def _fit_in_one_task(rows: DataFrame, advance) -> DataFrame:

@@ -109,7 +109,7 @@ def _moments(values: np.ndarray) -> np.ndarray:
 
 
 def _start(counts: np.ndarray, means: np.ndarray, squares: np.ndarray) -> dict:
-    """The intercept-only model, which is final if there is one class. The label's column is last."""
+    """The intercept-only model, final if there is one class. The label's column is last."""
     rows, share = int(counts[-1]), means[-1]
     one_class = share in (0.0, 1.0)
     weights = np.zeros(len(means))

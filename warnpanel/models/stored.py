@@ -14,7 +14,8 @@ from warnpanel.functions.columns import constant
 from warnpanel.functions.numbers import finite
 from warnpanel.sources.tables import collect_fixed_table
 
-_TERMS_TYPE = "array<struct<term:string,position:int,fill_value:double,std_dev:double,weight:double>>"
+_TERMS_TYPE = """ARRAY<STRUCT<
+    term: STRING, position: INT, fill_value: DOUBLE, std_dev: DOUBLE, weight: DOUBLE>>"""
 # The rows that descend the forest at a time; this many stay in the processor's cache.
 _CHUNK_ROWS = 256
 
@@ -98,7 +99,7 @@ def _value(term: Column) -> Column:
 
 
 def _node_arrays(nodes: Sequence[Row], names: Sequence[str]) -> dict:
-    """The forest as parallel arrays, in which a step that cannot be taken leads to the same node."""
+    """The forest as parallel arrays. A step that cannot be taken leads to the same node."""
     nodes = sorted(nodes, key=lambda node: (node.tree_no, node.node_no))
     places = {(node.tree_no, node.node_no): place for place, node in enumerate(nodes)}
     roots = [place for (_, node_no), place in places.items() if node_no == 1]

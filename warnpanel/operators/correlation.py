@@ -39,7 +39,8 @@ def pairwise_correlations(rows: DataFrame, left: str, right: str | None = None)
             yield pa.record_batch(columns, names=["position_a", "position_b", *_MOMENTS])
 
     schema = f"position_a INT, position_b INT, {columns_ddl(_MOMENTS, 'DOUBLE')}"
-    per_task = rows.select([left] if with_itself else [left, right]).mapInArrow(task_moments, schema)
+    arrays = rows.select([left] if with_itself else [left, right])
+    per_task = arrays.mapInArrow(task_moments, schema)
 
     pair = Window.partitionBy("position_a", "position_b")
     weight = F.col("rows")

@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from warnpanel.models.pipelines import Forecaster
-from warnpanel.plans.preparation.training_set import (
-    ID_COLUMNS,
-    LABEL_COLUMNS,
-    TRAINING_SET,
-    prepare_training_set,
-)
+from warnpanel.plans.preparation.training_set import TRAINING_SET, prepare_training_set
 from warnpanel.plans.reporting.exports import dashboard_from_folder
 from warnpanel.plans.training.dataset import TrainingSet, model_path
 from warnpanel.plans.training.fitting import save_and_compare
 from warnpanel.schema import FOREST, TARGET
 from warnpanel.sources.csv_files import read_csv, write_csv
-from warnpanel.sources.storage import child, exists, footprint, log, output_folder, read_text, write_text
+from warnpanel.sources.storage import (
+    child,
+    exists,
+    footprint,
+    log,
+    output_folder,
+    read_text,
+    write_text,
+)
 from warnpanel.sources.tables import table_path
 
 _EXPORT_SCHEMA = f"""
@@ -60,29 +63,28 @@ class _Run:
     folder: str
     forest: Forecaster | None = None
 
+    def path(self, *names: str) -> str:
+        return child(self.folder, *names)
+
     @cached_property
     def training_set(self) -> TrainingSet:
-        rows = self.spark.read.parquet(child(self.folder, "preparation", TRAINING_SET))
-        names = [column for column in rows.columns if column not in ID_COLUMNS + LABEL_COLUMNS]
-        return TrainingSet(rows, names, ["row_id", "flag_id"])
+        return TrainingSet.read_prepared(self.spark, self.path("preparation", TRAINING_SET))
 
     def prepare(self) -> None:
-        output = child(self.folder, "preparation")
-        prepare_training_set(self.spark, self.data_dir, output, finite_means=True)
+        prepare_training_set(self.spark, self.data_dir, self.path("preparation"), finite_means=True)
 
     def train(self) -> None:
         models = self.training_set.fit_both()
-        save_and_compare(self.training_set, models, child(self.folder, "training"))
+        save_and_compare(self.training_set, models, self.path("training"))
         self.forest = models[FOREST]
 
     def export(self) -> None:
-        saved = model_path(child(self.folder, "training"), FOREST)
+        saved = model_path(self.path("training"), FOREST)
         forest = self.forest or Forecaster.load(self.spark, saved)
-        write_csv(self.training_set.forecasts(forest), child(self.folder, "export"))
+        write_csv(self.training_set.forecasts(forest), self.path("export"))
 
     def build_dashboard(self) -> None:
-        export, output = child(self.folder, "export"), child(self.folder, "dashboard")
-        dashboard_from_folder(self.spark, export, output)
+        dashboard_from_folder(self.spark, self.path("export"), self.path("dashboard"))
 
 
 def _run_unfinished(

@@ -18,7 +18,8 @@ classes AS (
     FROM (SELECT *, unnest([0, 1]) AS class FROM graded)
     GROUP BY model_name, class
 )
-SELECT overall.*, sum(actual * p) / sum(actual) AS precision, sum(actual * r) / sum(actual) AS recall,
+SELECT overall.*, sum(actual * p) / sum(actual) AS precision,
+       sum(actual * r) / sum(actual) AS recall,
        sum(actual * coalesce(2 * p * r / nullif(p + r, 0), 0)) / sum(actual) AS f1
 FROM overall JOIN classes USING (model_name)
 GROUP BY ALL

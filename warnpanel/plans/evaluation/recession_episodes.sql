@@ -8,4 +8,5 @@ WITH episodes AS (
 )
 SELECT e.*, f.recession IS NOT NULL AS ended
 FROM episodes e
-LEFT JOIN current_flags f ON f.area_id = e.area_id AND f.date = (e.end_date + INTERVAL 1 MONTH)::DATE
+LEFT JOIN current_flags f
+    ON f.area_id = e.area_id AND f.date = (e.end_date + INTERVAL 1 MONTH)::DATE

@@ -24,7 +24,8 @@ ROLLING_MONTHS = 12
 
 def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each model's exact ROC area, accuracy, and class-weighted precision, recall and F1."""
-    return evaluate(read_graded_forecasts(spark, data_dir)).select("model_name", "records", *METRICS)
+    graded = read_graded_forecasts(spark, data_dir)
+    return evaluate(graded).select("model_name", "records", *METRICS)
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def regrade_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     forecasts = (
         read_usable_forecasts(spark, data_dir)
         .where(F.col("date").isNotNull())
-        .groupBy(*groups, "area_id", F.add_months("date", HORIZON).alias("due"), TARGET, "prediction")
+        .withColumn("due", F.add_months("date", HORIZON))
+        .groupBy(*groups, "area_id", "due", TARGET, "prediction")
         .count()
     )
     truths = read_current_flags(spark, data_dir).toDF("area_id", "due", "truth")

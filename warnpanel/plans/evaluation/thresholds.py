@@ -69,5 +69,6 @@ def approx_roc_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _curves(spark: SparkSession, data_dir: str, keys: list[str]) -> DataFrame:
-    counts = threshold_counts(read_graded_forecasts(spark, data_dir), keys, "prob_recession", TARGET)
+    graded = read_graded_forecasts(spark, data_dir)
+    counts = threshold_counts(graded, keys, "prob_recession", TARGET)
     return counts.withColumn("precision", ratio("tp", F.col("tp") + F.col("fp")))

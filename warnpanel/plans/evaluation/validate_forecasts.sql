@@ -8,7 +8,8 @@ WITH tested AS (
 )
 FROM (SELECT forecast_id, unnest([
           CASE WHEN obs_date IS NULL THEN 'date' END,
-          CASE WHEN (recession IN (0, 1) AND target_recession_3m IN (0, 1)) IS NOT TRUE THEN 'label' END,
+          CASE WHEN (recession IN (0, 1) AND target_recession_3m IN (0, 1)) IS NOT TRUE
+               THEN 'label' END,
           CASE WHEN NOT has_prediction THEN 'prediction' END,
           CASE WHEN NOT in_range THEN 'range' END,
           CASE WHEN in_range AND abs(prob_no_recession + prob_recession - 1) > 1e-9 THEN 'sum' END,

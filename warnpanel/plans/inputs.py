@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.text import parse_flag, parse_indicator_date, parse_iso_date, parse_numbers
+from warnpanel.operators.joins import Lookup
 from warnpanel.operators.latest import latest
 from warnpanel.operators.panel import pack
 from warnpanel.schema import TARGET
@@ -60,6 +61,13 @@ def read_current_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest(read_row_dates(spark, data_dir), AREA_DATE, ROW_ARRIVAL, ["row_id"])
 
 
+def read_current_panel(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """The current rows of `read_panel`. They are chosen on ids and dates, without sorting cells."""
+    rows, names = read_panel(spark, data_dir)
+    current = read_current_row_ids(spark, data_dir).select("row_id")
+    return Lookup(current, ["row_id"], row_bytes=32).join_to(rows), names
+
+
 def type_flags(raw: DataFrame) -> DataFrame:
     """Raw flag rows with ``date`` and ``recession``, each null where its text is unreadable."""
     return raw.select(

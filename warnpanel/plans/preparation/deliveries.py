@@ -62,7 +62,8 @@ def prepare_csv_deliveries(
         .withColumn(TARGET, F.lead("recession", HORIZON).over(in_order))
         .where(F.col(TARGET).isNotNull())
     )
-    headers = deliveries.select("delivery_id", header_titles(F.col("indicator_csv")).alias("titles"))
+    titles = header_titles(F.col("indicator_csv")).alias("titles")
+    headers = deliveries.select("delivery_id", titles)
     means = group_means(labelled, ["delivery_id"], finite_only=False)
     # A header that has only the date has no means.
     per_delivery = headers.join(means.hint("merge"), "delivery_id", "left")

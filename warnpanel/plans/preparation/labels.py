@@ -66,4 +66,4 @@ def label_ahead_single_series(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     layout = BlockLayout.of(events, [], ["ts", "event_id", "flag_nulls_last", "copy"])
     labelled = with_lead(with_row_numbers(events, layout), layout, F.col("flag"), HORIZON, "target")
-    return labelled.where(F.col("target").isNotNull()).select("row_no", "event_id", "flag", "target")
+    return labelled.dropna(subset="target").select("row_no", "event_id", "flag", "target")

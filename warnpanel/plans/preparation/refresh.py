@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import columns_ddl
@@ -51,8 +51,9 @@ class LabelledPanel:
         changed = Lookup(
             _changed_dates(stored, _arrivals(raw_rows, raw_flags)), ["row_id", "keeps_row"], 96
         )
-        new_cells = type_rows(raw_rows, self.names).select("row_id", "indicators", F.lit(False))
-        cells = stored.select("row_id", "indicators", F.lit(True).alias("keeps_row")).union(new_cells)
+        kept = stored.select("row_id", "indicators", F.lit(True).alias("keeps_row"))
+        arrived = type_rows(raw_rows, self.names).select("row_id", "indicators", F.lit(False))
+        cells = kept.union(arrived)
         flags_only = changed.table.where(F.col("row_id").isNull())
         rows = changed.join_to(cells).unionByName(flags_only, allowMissingColumns=True)
         self.table.upsert(unpack(rows.select(*AREA_DATE, *_STATE, "indicators"), self.names))
@@ -94,23 +95,24 @@ def refresh_labelled_months(
 def _arrivals(raw_rows: DataFrame, raw_flags: DataFrame) -> DataFrame:
     """New rows and flags as candidates for their date, in the columns of the stored state."""
     rows = dated_rows(raw_rows).withColumnRenamed("received_at", "row_received_at")
-    flags = readable_flags(type_flags(raw_flags)).withColumnRenamed("received_at", "flag_received_at")
+    readable = readable_flags(type_flags(raw_flags))
+    flags = readable.withColumnRenamed("received_at", "flag_received_at")
     return rows.select(*AREA_DATE, *_ROW).unionByName(flags, allowMissingColumns=True)
 
 
 def _changed_dates(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The new state of the dates that differ from the stored one, and whether it ``keeps_row``."""
-
-    def newest(columns: list[str]) -> Column:
-        return F.max(F.struct(*columns))
-
     known = stored.join(arrivals.select("area_id").distinct(), "area_id", "left_semi").select(
         *AREA_DATE, *_ROW, *_FLAG, F.struct(*_STATE).alias("before")
     )
     current = (
         known.unionByName(arrivals, allowMissingColumns=True)
         .groupBy(*AREA_DATE)
-        .agg(newest(_ROW).alias("row"), newest(_FLAG).alias("flag"), F.max("before").alias("before"))
+        .agg(
+            F.max(F.struct(*_ROW)).alias("row"),
+            F.max(F.struct(*_FLAG)).alias("flag"),
+            F.max("before").alias("before"),
+        )
         .select(*AREA_DATE, "row.*", "flag.*", "before")
     )
     paired = F.col("row_id").isNotNull() & F.col("flag_id").isNotNull()

@@ -1,5 +1,6 @@
 WITH loads AS (
-    SELECT *, unnest(if(received_at < TIMESTAMP '2025-01-01', ['first', 'final'], ['final'])) AS stage
+    SELECT *,
+           unnest(if(received_at < TIMESTAMP '2025-01-01', ['first', 'final'], ['final'])) AS stage
     FROM (SELECT area_id, date, received_at, row_id FROM dated_rows
           UNION ALL BY NAME
           FROM typed_flags WHERE date IS NOT NULL AND recession IS NOT NULL)
@@ -19,7 +20,8 @@ panels AS (
 )
 SELECT area_id, date, f.newest_row AS row_id, f.flag AS recession, f.target AS target_recession_3m,
        CASE WHEN e.stage IS NULL THEN 'inserted'
-            WHEN (e.newest_row, e.flag, e.target) = (f.newest_row, f.flag, f.target) THEN 'unchanged'
+            WHEN (e.newest_row, e.flag, e.target) = (f.newest_row, f.flag, f.target)
+            THEN 'unchanged'
             ELSE 'updated' END AS change
 FROM (FROM panels WHERE stage = 'final') f
 LEFT JOIN (FROM panels WHERE stage = 'first') e USING (area_id, date)

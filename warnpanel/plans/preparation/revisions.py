@@ -10,7 +10,7 @@ from warnpanel.functions.text import is_rejected, parse_number
 from warnpanel.operators.joins import Lookup
 from warnpanel.operators.latest import latest
 from warnpanel.operators.panel import pack, unpack
-from warnpanel.plans.inputs import AREA_DATE, read_current_row_ids, read_panel
+from warnpanel.plans.inputs import AREA_DATE, read_current_panel
 from warnpanel.session import run_together
 from warnpanel.sources.keyed_table import KeyedTable
 from warnpanel.sources.storage import child, output_folder, store_parquet
@@ -38,6 +38,11 @@ def type_revisions(raw: DataFrame, names: Sequence[str]) -> DataFrame:
     )
 
 
+def last_revisions(usable: DataFrame) -> DataFrame:
+    """The last published of the usable typed revisions of each area, date and ``position``."""
+    return latest(usable, [*AREA_DATE, "position"], REVISION_ORDER, [*REVISION_ORDER, "value"])
+
+
 class RevisedPanel:
     """The typed current rows, one column per indicator, with the revisions applied so far.
 
@@ -68,9 +73,7 @@ class RevisedPanel:
         A cell's last published revision applies if it is later than both the row and the revision
         that the cell already holds.
         """
-        winners = latest(
-            revisions, [*AREA_DATE, "position"], REVISION_ORDER, [*REVISION_ORDER, "value"]
-        )
+        winners = last_revisions(revisions)
         entry = F.struct("position", F.struct(F.struct(*REVISION_ORDER).alias("stamp"), "value"))
         offered = winners.groupBy(*AREA_DATE).agg(
             F.map_from_entries(F.collect_list(entry)).alias("offered")
@@ -116,15 +119,14 @@ def merge_indicator_revisions(
     Revisions without a date, a known indicator or a readable value go to ``ignored_revisions/``
     with the reason. Returns the merged ``panel/`` and how many of each row's cells were revised.
     """
-    rows, names = read_panel(spark, data_dir)
-    current_ids = read_current_row_ids(spark, data_dir).select("row_id")
+    rows, names = read_current_panel(spark, data_dir)
     revisions = type_revisions(read_table(spark, data_dir, "indicator_revisions"), names)
     folder = output_folder(spark, output_dir, "merge_indicator_revisions")
     panel = RevisedPanel(spark, child(folder, "panel"), names)
     ignored = revisions.where(F.col("reason").isNotNull()).drop("position", "value")
     run_together(
         spark,
-        lambda: panel.load(Lookup(current_ids, ["row_id"], row_bytes=32).join_to(rows)),
+        lambda: panel.load(rows),
         lambda: store_parquet(ignored, child(folder, "ignored_revisions")),
     )
     panel.merge(revisions.where(F.col("reason").isNull()))

@@ -9,22 +9,25 @@ from warnpanel.operators.imputation import column_means, fill_non_finite, fill_n
 from warnpanel.operators.panel import list_every_indicator, melt, pack, unpack
 from warnpanel.plans.inputs import read_panel
 from warnpanel.plans.preparation.labels import PAIR_ORDER, labelled_pairs
-from warnpanel.schema import TARGET
+from warnpanel.schema import LABELS, PREPARED_IDS
 from warnpanel.session import run_together
 from warnpanel.sources.csv_files import store_csv, write_csv
+from warnpanel.sources.raw_csv import import_csv_files
 from warnpanel.sources.storage import child, materialize, output_folder, store_parquet, write_report
 from warnpanel.sources.tables import collect_fixed_table, read_wide_table
 
 TRAINING_SET = "training_set"
 TRAINING_SET_CSV = "training_set_csv"
 PREVIEW_ROWS = 10
-# The columns of the stored training set before and after its indicators.
-ID_COLUMNS = ["row_id", "flag_id", "economy_id", "area_id", "date"]
-LABEL_COLUMNS = ["recession", TARGET]
 
 
 def prepare_training_set(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, finite_means: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    finite_means: bool = False,
+    single_csv_file: bool = False,
 ) -> DataFrame:
     """Clean the raw indicators, join the flags, label three rows ahead and fill gaps with means.
 
@@ -42,7 +45,7 @@ def prepare_training_set(
     labelled = labelled_pairs(spark, data_dir).join(cells.hint("merge"), "row_id")
     # Parsed and sorted once; the means and both copies are read from this in its order.
     ordered = materialize(
-        labelled.select(*ID_COLUMNS, "indicators", *LABEL_COLUMNS).orderBy(*PAIR_ORDER)
+        labelled.select(*PREPARED_IDS, "indicators", *LABELS).orderBy(*PAIR_ORDER)
     )
 
     means = column_means(ordered, len(names), finite_only=finite_means)
@@ -51,15 +54,35 @@ def prepare_training_set(
     else:
         filled = fill_null_and_nan("indicators", double_array(means))
     training_set = unpack(ordered.withColumn("indicators", filled), names)
+    csv_copy = child(folder, TRAINING_SET_CSV)
     stored, _ = run_together(
         spark,
         lambda: store_parquet(training_set, child(folder, TRAINING_SET)),
-        lambda: write_csv(training_set, child(folder, TRAINING_SET_CSV)),
+        lambda: write_csv(training_set, csv_copy, single_file=single_csv_file),
     )
     write_report(spark, folder, _describe(stored))
     return pack(stored, names)
 
 
+def prepare_from_csv_files(
+    spark: SparkSession,
+    indicator_csv: str,
+    label_csv: str,
+    output_dir: str,
+    *,
+    single_csv_file: bool = False,
+) -> DataFrame:
+    """Prepare the training set straight from CSV files of indicators and of recession flags.
+
+    Each source is a file or a folder of files. A line has the month and then the indicators, or
+    the flag. Several areas need an ``area_id`` field or ``area_id=<n>`` folders. The lines are
+    kept in ``tables/``, which can serve as the data folder of other jobs.
+    """
+    tables = child(output_dir, "tables")
+    import_csv_files(spark, indicator_csv, label_csv, tables)
+    return prepare_training_set(spark, tables, output_dir, single_csv_file=single_csv_file)
+
+
 def publish_training_set(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -83,7 +106,7 @@ def publish_training_set(
 
 
 def _describe(training_set: DataFrame) -> list[str]:
-    shown = ["date", "area_id", *LABEL_COLUMNS]
+    shown = ["date", "area_id", *LABELS]
     earliest = training_set.orderBy(*PAIR_ORDER).select(*shown).take(PREVIEW_ROWS)
     return [
         f"rows: {training_set.count()}",

@@ -7,7 +7,8 @@ WITH successions AS (
     QUALIFY previous_delivery_id IS NOT NULL
 ),
 positions AS (
-    SELECT s.*, title, field_no AS new_field FROM successions s JOIN delivery_titles USING (delivery_id)
+    SELECT s.*, title, field_no AS new_field
+    FROM successions s JOIN delivery_titles USING (delivery_id)
     UNION ALL BY NAME
     SELECT s.*, title, field_no AS old_field
     FROM successions s JOIN delivery_titles t ON t.delivery_id = s.previous_delivery_id

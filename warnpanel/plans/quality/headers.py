@@ -28,7 +28,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old_position"), F.col("new_position")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
     return (
-        headers.join(previous, "delivery_id")
+        headers.join(previous.hint("merge"), "delivery_id")
         .where(F.col("titles") != F.col("old_titles"))
         .withColumn("title", F.explode(F.array_union("old_titles", "titles")))
         .withColumns({"old_position": _field_no("old_titles"), "new_position": _field_no("titles")})

@@ -1,4 +1,5 @@
-SELECT export_id, source, count(*) FILTER (valid) AS records, count(*) FILTER (NOT valid) AS bad_lines,
+SELECT export_id, source, count(*) FILTER (valid) AS records,
+       count(*) FILTER (NOT valid) AS bad_lines,
        count(*) FILTER (valid AND numbers[3] = 1) AS actual_recessions,
        count(*) FILTER (valid AND numbers[4] = 1) AS predicted_recessions,
        avg(numbers[6]) FILTER (valid) AS mean_probability,

@@ -113,5 +113,5 @@ def dashboard_from_folder(spark: SparkSession, export_dir: str, output_dir: str)
 def _report_missing(sources: DataFrame, folder: str) -> None:
     missing = sources.where(F.col("source") == "missing").select("export_id")
     path = child(folder, "missing_exports")
-    count = store_parquet(missing, path).count()
-    write_report(sources.sparkSession, folder, [f"exports without a forecast file: {count} ({path})"])
+    line = f"exports without a forecast file: {store_parquet(missing, path).count()} ({path})"
+    write_report(sources.sparkSession, folder, [line])

@@ -22,7 +22,7 @@ def summarise(forecasts: DataFrame, keys: Sequence[str], *more) -> DataFrame:
 
 
 def confusion_grid(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Confusion counts as a full two-by-two grid: a row per actual class, a column per predicted."""
+    """Confusion counts as a full grid: a row per actual class, a column per predicted one."""
     grid = "stack(2, 0, tn, fp, 1, fn, tp) AS (actual, predicted_0, predicted_1)"
     return counts.selectExpr(*keys, grid)
 

@@ -45,4 +45,5 @@ def _newest_rows(spark: SparkSession, data_dir: str, data: TrainingSet) -> DataF
     chosen = latest(dates, ["area_id"], ["date", *ROW_ARRIVAL], ["row_id"])
     raw, _ = read_wide_table(spark, data_dir, "indicator_rows")
     newest = Lookup(chosen.select("row_id"), ["row_id"], row_bytes=32).join_to(raw)
-    return unpack(materialize(type_rows(newest, data.names).select(*_IDS, "indicators")), data.names)
+    typed = type_rows(newest, data.names).select(*_IDS, "indicators")
+    return unpack(materialize(typed), data.names)

@@ -13,7 +13,7 @@ from warnpanel.models.pipelines import MODEL_FOLDERS, Forecaster, fit_forecaster
 from warnpanel.operators.panel import pack
 from warnpanel.operators.ranking import roc_areas
 from warnpanel.operators.split import TimeSplit, split_by_time
-from warnpanel.schema import FOREST, LOGISTIC, TARGET
+from warnpanel.schema import FOREST, LABELS, LOGISTIC, PREPARED_IDS, TARGET
 from warnpanel.session import run_together
 from warnpanel.sources.storage import child, materialize
 from warnpanel.sources.tables import read_wide_table
@@ -35,6 +35,13 @@ class TrainingSet:
         rows, names = read_wide_table(spark, data_dir, "training_rows", spread=spread)
         return cls(rows.withColumnRenamed("obs_date", "date"), names, ["sample_id"])
 
+    @classmethod
+    def read_prepared(cls, spark: SparkSession, path: str) -> "TrainingSet":
+        """The Parquet folder that the preparation job wrote."""
+        rows = spark.read.parquet(str(path))
+        names = [column for column in rows.columns if column not in PREPARED_IDS + LABELS]
+        return cls(rows, names, ["row_id", "flag_id"])
+
     @cached_property
     def split(self) -> TimeSplit:
         """The cut after the first 80% of the rows by date and id."""
@@ -118,7 +125,8 @@ def describe_metrics(metrics: DataFrame) -> list[str]:
     for model in sorted(metrics.collect()):
         lines.append(f"{model.model_name}:")
         for name in METRICS:
-            lines.append(f"  {name}: {'undefined' if model[name] is None else f'{model[name]:.4f}'}")
+            figure = "undefined" if model[name] is None else f"{model[name]:.4f}"
+            lines.append(f"  {name}: {figure}")
         for cell, (actual, predicted) in CONFUSION_CELLS.items():
             lines.append(f"  actual {actual}, predicted {predicted}: {model[cell]}")
     return lines

@@ -22,12 +22,31 @@ from warnpanel.plans.training.dataset import (
 )
 from warnpanel.schema import FOREST, LOGISTIC, TARGET
 from warnpanel.session import run_together
-from warnpanel.sources.csv_files import store_csv
+from warnpanel.sources.csv_files import store_csv, write_csv
 from warnpanel.sources.storage import child, output_folder, store_parquet, write_report
 
 FORECASTS = "forecasts"
 
 
+def train_from_folder(
+    spark: SparkSession, training_set_dir: str, output_dir: str, *, single_csv_file: bool = False
+) -> DataFrame:
+    """Fit, compare and save both models on a prepared training set, and export the forest's tests.
+
+    The forecasts go to the CSV folder ``forecasts/`` whichever model scores better. Returns each
+    model's confusion counts and metrics on the test rows.
+    """
+    data = TrainingSet.read_prepared(spark, training_set_dir)
+    models = data.fit_both()
+    forecasts = data.forecasts(models[FOREST])
+    metrics, _ = run_together(
+        spark,
+        lambda: save_and_compare(data, models, output_dir),
+        lambda: write_csv(forecasts, child(output_dir, FORECASTS), single_file=single_csv_file),
+    )
+    return metrics
+
+
 def train_and_export_forecasts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -102,8 +121,9 @@ def save_and_compare(data: TrainingSet, models: dict[str, Forecaster], folder: s
     spark = data.rows.sparkSession
 
     def compare() -> DataFrame:
-        figures = evaluate(score_all(models, data.test), len(models) * data.split.test_rows)
-        figures = figures.withColumnsRenamed({"records": "test_rows", "positives": "test_positives"})
+        scored, count = score_all(models, data.test), len(models) * data.split.test_rows
+        names = {"records": "test_rows", "positives": "test_positives"}
+        figures = evaluate(scored, count).withColumnsRenamed(names)
         train_rows = F.lit(data.split.train_rows).cast("bigint").alias("train_rows")
         metrics = figures.select("model_name", train_rows, *figures.columns[1:])
         return store_parquet(metrics, child(folder, "metrics"))

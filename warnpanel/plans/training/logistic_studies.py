@@ -157,9 +157,8 @@ def models_by_economy(
         model_lookup(models, "economy_id", len(data.names))
         .join_to(rows.where(~is_train), data.ids, "left")
         .withColumn("prob_recession", fitted_probability())
-        .select(
-            "sample_id", "economy_id", "date", TARGET, alarm(F.col("prob_recession")), "prob_recession"
-        )
+        .withColumn("prediction", alarm(F.col("prob_recession")))
+        .select("sample_id", "economy_id", "date", TARGET, "prediction", "prob_recession")
     )
 
 

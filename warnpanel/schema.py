@@ -6,6 +6,10 @@ TARGET = "target_recession_3m"
 FOREST = "Random Forest"
 LOGISTIC = "Logistic Regression"
 
+# The columns of a prepared training set before and after its indicators.
+PREPARED_IDS = ["row_id", "flag_id", "economy_id", "area_id", "date"]
+LABELS = ["recession", TARGET]
+
 # The fixed columns of each table. In ``indicator_rows`` (text) and ``training_rows`` (doubles)
 # every further column is an indicator.
 TABLE_COLUMNS = {

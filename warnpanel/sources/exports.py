@@ -55,6 +55,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of one export on the file system: ``valid`` and, if it is, the six typed fields.
 
     Fields are found by header name. An ``area_id`` field is kept, and any others are ignored.
+    ``recession`` may be empty, since the training job also exports months with an unreadable flag.
     """
     names = list_names(spark, folder)
     fields = column_array(FORECAST_FIELDS, "string")
@@ -66,24 +67,28 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     else:
         raise FileNotFoundError(f"{folder} holds neither {PART_FILES} nor {LOCALE_FILE}.")
     area = [F.col("area_id").try_cast("bigint")] if "area_id" in text.columns else []
-    return _type_fields(text.select(*area, fields.alias("fields")))
+    return _type_fields(text.select(*area, fields.alias("fields")), optional="recession")
 
 
-def _type_fields(lines: DataFrame) -> DataFrame:
-    """Replace the text array ``fields`` by ``valid`` and the typed fields, null if not valid."""
+def _type_fields(lines: DataFrame, optional: str | None = None) -> DataFrame:
+    """Replace the text array ``fields`` by ``valid`` and the typed fields, null if not valid.
+
+    ``optional`` names a class field that may be empty.
+    """
     kept = [column for column in lines.columns if column != "fields"]
     parsed = lines.select(
         *kept,
-        F.size("fields").alias("field_count"),
+        "fields",
         parse_iso_date(F.get("fields", 0)).alias("date"),
         *(
             parse_number(F.get("fields", index)).alias(name)
             for index, name in enumerate(FORECAST_FIELDS[1:], start=1)
         ),
     )
-    sound = (F.col("field_count") == len(FORECAST_FIELDS)) & F.col("date").isNotNull()
-    for name in _CLASS_FIELDS:
-        sound &= F.col(name).isin(0.0, 1.0)
+    sound = (F.size("fields") == len(FORECAST_FIELDS)) & F.col("date").isNotNull()
+    for index, name in enumerate(_CLASS_FIELDS, start=1):
+        is_class = F.col(name).isin(0.0, 1.0)
+        sound &= (is_class | F.get("fields", index).isNull()) if name == optional else is_class
     for name in _PROBABILITY_FIELDS:
         sound &= F.col(name).between(0, 1)
     valid = F.col("valid")

@@ -32,8 +32,8 @@ class KeyedTable:
     readable, and replaying a version does nothing. There is one writer at a time.
 
     By default a key's newest row replaces the others. ``combine`` instead reduces any rows to one
-    per key in an order-free way, such as by adding counts. Rows that fail ``live`` count as deleted.
-    Without ``keys`` rows are only ever added, and never rewritten into snapshots.
+    per key in an order-free way, such as by adding counts. Rows that fail ``live`` count as
+    deleted. Without ``keys`` rows are only ever added, and never rewritten into snapshots.
     """
 
     spark: SparkSession

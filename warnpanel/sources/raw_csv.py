@@ -1,43 +1,52 @@
 """Loading downloaded indicator and label files into the raw input tables."""
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import quoted
+from warnpanel.session import run_together
 from warnpanel.sources.csv_files import read_text_csv
-from warnpanel.sources.tables import table_path
+from warnpanel.sources.storage import store_parquet
+from warnpanel.sources.tables import declared_schema, table_path
 
 
 def import_csv_files(
-    spark: SparkSession,
-    indicator_csv: str,
-    label_csv: str,
-    data_dir: str,
-    economy_id: int = 1,
-    area_id: int = 1,
+    spark: SparkSession, indicator_csv: str, label_csv: str, data_dir: str
 ) -> None:
-    """Create ``indicator_rows`` and ``recession_flags`` in ``data_dir`` from one area's files.
+    """Replace ``indicator_rows`` and ``recession_flags`` in ``data_dir`` by the lines of CSV files.
 
-    The indicator file has the month and then one column per indicator; the label file has the
-    month and the flag, under any titles. All fields stay text. Existing tables are an error.
+    Each source is a file, or a folder of files with equal headers. A line has the month and then
+    the indicators, or the flag; the month and the flag may have any title. All of these stay text.
+
+    The ids and ``received_at`` come from fields or ``name=value`` folders of those names. Without
+    them the lines are numbered, belong to economy 1 and area 1, and take their file's time.
     """
 
-    def loader_columns(row_id: str) -> list[Column]:
-        return [
-            F.monotonically_increasing_id().alias(row_id),
-            F.lit(economy_id).cast("bigint").alias("economy_id"),
-            F.lit(area_id).cast("bigint").alias("area_id"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
-        ]
-
-    indicators = read_text_csv(spark, indicator_csv)
-    month, *cells = map(quoted, indicators.columns)
-    rows = indicators.select(*loader_columns("row_id"), F.col(month).alias("sasdate"), *cells)
-    rows.write.parquet(table_path(data_dir, "indicator_rows"))
-
-    labels = read_text_csv(spark, label_csv)
-    month, flag = (F.col(quoted(title)) for title in labels.columns[:2])
-    flags = labels.select(
-        *loader_columns("flag_id"), month.alias("observation_date"), flag.alias("rec_flag")
+    def load(path: str, table: str) -> None:
+        store_parquet(_as_table(read_text_csv(spark, path), table), table_path(data_dir, table))
+
+    run_together(
+        spark,
+        lambda: load(indicator_csv, "indicator_rows"),
+        lambda: load(label_csv, "recession_flags"),
     )
-    flags.write.parquet(table_path(data_dir, "recession_flags"))
+
+
+def _as_table(lines: DataFrame, table: str) -> DataFrame:
+    schema = declared_schema(table)
+    defaults = {
+        schema.names[0]: F.monotonically_increasing_id(),
+        "economy_id": F.lit(1),
+        "area_id": F.lit(1),
+        "received_at": F.col("_metadata.file_modification_time"),
+    }
+    set_by_loader = [
+        (F.col(name) if name in lines.columns else default).cast(schema[name].dataType).alias(name)
+        for name, default in defaults.items()
+    ]
+    fields = [quoted(title) for title in lines.columns if title not in defaults]
+    declared = schema.names[len(defaults) :]
+    if len(fields) < len(declared):
+        raise ValueError(f"The files for {table} need a field for each of {', '.join(declared)}.")
+    renamed = [F.col(field).alias(name) for field, name in zip(fields, declared)]
+    return lines.select(*set_by_loader, *renamed, *fields[len(declared) :])

@@ -65,7 +65,9 @@ def stream_latest_revisions(
     def follow(batch: DataFrame, batch_id: int) -> None:
         revision = F.struct(*REVISION_ORDER, "value")
         unseen = batch.distinct().join(seen.read(before=batch_id), "revision_id", "left_anti")
-        counted = unseen.withColumns({"revisions": F.lit(1), "earliest": revision, "latest": revision})
+        counted = unseen.withColumns(
+            {"revisions": F.lit(1), "earliest": revision, "latest": revision}
+        )
         with cached(unseen):
             cells.upsert(_combine_revisions(counted), batch_id)
             seen.upsert(unseen.select("revision_id"), batch_id)
@@ -84,12 +86,13 @@ def stream_latest_revisions(
 
 
 def _combine_versions(rows: DataFrame) -> DataFrame:
-    row = F.struct("row_id", "economy_id", "received_at", "indicators")
+    ids = ["row_id", "economy_id", "received_at"]
+    newest = F.max_by("row", F.struct(*ROW_ARRIVAL))
     return (
-        rows.select(*AREA_DATE, "versions", *ROW_ARRIVAL, row.alias("row"))
+        rows.select(*AREA_DATE, "versions", *ROW_ARRIVAL, F.struct(*ids, "indicators").alias("row"))
         .groupBy(*AREA_DATE)
-        .agg(F.max_by("row", F.struct(*ROW_ARRIVAL)).alias("row"), F.sum("versions").alias("versions"))
-        .select(*AREA_DATE, "row.row_id", "row.economy_id", "row.received_at", "versions", "row.indicators")
+        .agg(newest.alias("row"), F.sum("versions").alias("versions"))
+        .select(*AREA_DATE, *(f"row.{name}" for name in ids), "versions", "row.indicators")
     )
 
 

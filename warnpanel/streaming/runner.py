@@ -13,7 +13,9 @@ from warnpanel.sources.tables import read_wide_table, spread_small_table, table_
 _BATCH_BYTES_PER_CORE = 1 << 30
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, more_columns: str = "") -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, more_columns: str = ""
+) -> DataFrame:
     """The files of a table as they arrive, with its declared columns and ``more_columns``."""
     # Given a plain path, the file source insists on a folder. A pattern also finds a single file.
     escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", table_path(data_dir, name))

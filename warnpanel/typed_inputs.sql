@@ -11,15 +11,18 @@ raw_rows AS (
                 THEN try_strptime(sasdate, '%Y-%m-%d')
                 WHEN regexp_full_match(sasdate, '\d\d?/\d\d?/\d{4}')
                 THEN try_strptime(sasdate, '%m/%d/%Y') END::DATE AS date,
-           list_value(*COLUMNS(* EXCLUDE (row_id, economy_id, area_id, received_at, sasdate))) AS texts
+           list_value(*COLUMNS(* EXCLUDE (row_id, economy_id, area_id, received_at, sasdate)))
+               AS texts
     FROM indicator_rows
 ),
 raw_cells AS (
     SELECT *, coalesce(trim(text, ' ') IN ('', '.', 'NA', '#N/A'), true) AS missing,
-           CASE WHEN regexp_full_match(text, $number) THEN try_cast(trim(text) AS DOUBLE) END AS value,
+           CASE WHEN regexp_full_match(text, $number)
+                THEN try_cast(trim(text) AS DOUBLE) END AS value,
            value IS NULL AND NOT missing AS rejected,
            CASE WHEN isfinite(value) THEN value END AS finite
-    FROM (SELECT * EXCLUDE (texts), unnest(texts) AS text, generate_subscripts(texts, 1) AS column_no
+    FROM (SELECT * EXCLUDE (texts), unnest(texts) AS text,
+                 generate_subscripts(texts, 1) AS column_no
           FROM raw_rows)
     JOIN raw_names USING (column_no)
 ),
@@ -28,7 +31,8 @@ dated_cells AS (FROM raw_cells WHERE date IS NOT NULL),
 current_rows AS (
     SELECT *, count(*) OVER (PARTITION BY area_id, date) AS versions
     FROM dated_rows
-    QUALIFY row_number() OVER (PARTITION BY area_id, date ORDER BY received_at DESC, row_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY area_id, date
+                               ORDER BY received_at DESC, row_id DESC) = 1
 ),
 typed_flags AS (
     SELECT flag_id, area_id, received_at,
@@ -40,7 +44,8 @@ typed_flags AS (
 current_flags AS (
     FROM typed_flags
     WHERE date IS NOT NULL AND recession IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY area_id, date ORDER BY received_at DESC, flag_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY area_id, date
+                               ORDER BY received_at DESC, flag_id DESC) = 1
 ),
 labelled_pairs AS (
     SELECT row_id, flag_id, economy_id, area_id, date, recession,
@@ -114,7 +119,8 @@ delivery_lines AS (
           WHERE text <> '')
 ),
 delivery_titles AS (
-    FROM (SELECT delivery_id, unnest(fields) AS title, generate_subscripts(fields, 1)::INT AS field_no
+    FROM (SELECT delivery_id, unnest(fields) AS title,
+                 generate_subscripts(fields, 1)::INT AS field_no
           FROM delivery_lines
           WHERE file = 'indicator_csv' AND line_no = 1)
     WHERE field_no > 1
@@ -148,7 +154,8 @@ export_fields AS (
 export_lines AS (
     SELECT *, coalesce(len(fields) = 6 AND date IS NOT NULL
                        AND numbers[2] IN (0, 1) AND numbers[3] IN (0, 1) AND numbers[4] IN (0, 1)
-                       AND numbers[5] BETWEEN 0 AND 1 AND numbers[6] BETWEEN 0 AND 1, false) AS valid
+                       AND numbers[5] BETWEEN 0 AND 1
+                       AND numbers[6] BETWEEN 0 AND 1, false) AS valid
     FROM (SELECT *, CASE WHEN regexp_full_match(fields[1], '\d{4}-\d\d-\d\d')
                          THEN try_cast(fields[1] AS DATE) END AS date,
                  list_transform(fields, lambda field:
