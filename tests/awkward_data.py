@@ -20,7 +20,14 @@ _ODD_CELLS = [
     *(" 2 ", "+.5", "5.", "1E+2", "-0"),
 ]
 _NON_FINITE_CELLS = ["NaN", "nan", "inf", "-Infinity", "1e999"]
-_BAD_DATES = [None, "", "Transform:", " TRANSFORM: ", "2/30/2021", "2020-1-01", " 1/1/2020", "4/1/23"]
+_BAD_DATES = [
+    *(None, "", "Transform:", " TRANSFORM: "),
+    *("2/30/2021", "2020-1-01", " 1/1/2020", "4/1/23"),
+]
+_FILE_NAMES = [
+    *("part-0.csv", "part-.csv", "forecasts_bi.csv"),
+    *("Part-1.csv", "part-2.csv.tmp", "_SUCCESS"),
+]
 _PROBABILITIES = [0.0, 0.5, 1.0, 0.25, 0.3, 0.07125, 0.01015, 1e-300, 1.5, -0.1, math.nan, None]
 
 
@@ -28,7 +35,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     """The rows of every input table."""
     make = _Maker(seed)
     return {
-        "indicator_rows": [make.indicator_row() for _ in range(400)],
+        "indicator_rows": [make.indicator_row() for _ in range(400)] + _code_rows(),
         "recession_flags": [make.flag_row() for _ in range(300)],
         "csv_deliveries": [make.delivery() for _ in range(200)],
         "indicator_revisions": make.with_copies([make.revision() for _ in range(300)]),
@@ -36,20 +43,33 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         "past_forecasts": [make.forecast() for _ in range(1500)],
         "export_files": [file for export_id in range(25) for file in make.export(export_id)],
         "indicator_catalog": [
-            {"indicator_name": name, "column_no": number, "title": f' {name}, "net" (é%) '.replace('"', "")}
+            {"indicator_name": name, "column_no": number, "title": f" {name}, net (é%) "}
             for number, name in enumerate(INDICATORS, start=1)
         ],
         "logistic_terms": [
             {"term": "intercept", "fill_value": 1.0, "std_dev": 1.0, "weight": 0.137},
             {"term": "retired", "fill_value": 2.0, "std_dev": 4.0, "weight": -0.5},
             {"term": "constant", "fill_value": 0.1, "std_dev": 0.0, "weight": 9.0},
-            *({"term": n, "fill_value": 0.0, "std_dev": 2.0, "weight": 1.0} for n in INDICATORS[:4]),
+            *(
+                {"term": name, "fill_value": 0.0, "std_dev": 2.0, "weight": 1.0}
+                for name in INDICATORS[:4]
+            ),
         ],
         "forest_nodes": [node for tree_no in range(7) for node in make.tree(tree_no)],
         "events": [make.event() for _ in range(900)],
     }
 
 
+def _code_rows() -> list[dict]:
+    """The newest ``Transform:`` rows of some areas, which between them use every code."""
+    received_at = datetime.datetime(2026, 1, 1)
+    return [
+        {"row_id": area, "area_id": area, "received_at": received_at, "sasdate": "Transform:"}
+        | {name: str((2 * area + number) % 8) for number, name in enumerate(INDICATORS)}
+        for area in (1, 2, 3)
+    ]
+
+
 class _Maker(random.Random):
     def sometimes(self, share: float, odd: list, usual):
         return self.choice(odd) if self.random() < share else usual
@@ -108,7 +128,8 @@ class _Maker(random.Random):
         body = [self.sometimes(0.1, [line[:-1], line[:1], [*line, "9"], []], line) for line in body]
         ending = self.choice(["\n", "\r\n"])
         texts = [separator.join(map(field, line)) for line in (header, *body)]
-        return self.sometimes(0.1, [None, "", texts[0]], ending.join(texts) + self.choice([ending, ""]))
+        whole = ending.join(texts) + self.choice([ending, ""])
+        return self.sometimes(0.1, [None, "", texts[0]], whole)
 
     def delivery(self) -> dict:
         names = self.choices(INDICATORS, k=self.randint(0, 5))
@@ -147,7 +168,9 @@ class _Maker(random.Random):
         labels = [self.sometimes(0.1, [None, 2], self.randint(0, 1)) for _ in range(2)]
         alarm = float((probability or 0) > 0.5)
         return self.keys("forecast_id", "scored_at", areas=self.choice([6, 60])) | {
-            "model_name": self.sometimes(0.02, ["random forest", ""], self.choice([FOREST, LOGISTIC])),
+            "model_name": self.sometimes(
+                0.02, ["random forest", ""], self.choice([FOREST, LOGISTIC])
+            ),
             "obs_date": self.sometimes(0.03, [None], self.date()),
             "recession": labels[0],
             "target_recession_3m": labels[1],
@@ -157,19 +180,20 @@ class _Maker(random.Random):
         }
 
     def export(self, export_id: int) -> list[dict]:
-        names = ["part-0.csv", "part-.csv", "forecasts_bi.csv", "Part-1.csv", "part-2.csv.tmp", "_SUCCESS"]
         files = []
-        for name in self.sample(names, self.randint(1, 3)):
+        for name in self.sample(_FILE_NAMES, self.randint(1, 3)):
             mark, separator = (",", ";") if name == "forecasts_bi.csv" else (".", ",")
-            lines = [["date", "recession", "target", "prediction", "no", "yes"]]
-            for _ in range(12):
-                numbers = [*self.choices(["0", "1", "1.0", " 0e0 "], k=3), "0.25", repr(self.random())]
-                numbers = [self.sometimes(0.04, ["", "NaN", "2", "1e-7", "inf"], n) for n in numbers]
-                lines.append([self.date_text(iso_only=True), *(n.replace(".", mark) for n in numbers)])
-            text = self.file_text(lines, separator)
-            files.append(self.keys("file_id") | {"export_id": export_id, "file_name": name, "file_text": text})
+            header = ["date", "recession", "target", "prediction", "no", "yes"]
+            lines = [self.export_line(mark) for _ in range(12)]
+            file = {"file_name": name, "file_text": self.file_text([header, *lines], separator)}
+            files.append(self.keys("file_id") | {"export_id": export_id} | file)
         return files
 
+    def export_line(self, decimal_mark: str) -> list:
+        numbers = [*self.choices(["0", "1", "1.0", " 0e0 "], k=3), "0.25", repr(self.random())]
+        numbers = [self.sometimes(0.04, ["", "NaN", "2", "1e-7", "inf"], n) for n in numbers]
+        return [self.date_text(iso_only=True), *(n.replace(".", decimal_mark) for n in numbers)]
+
     def tree(self, tree_no: int) -> list[dict]:
         return [
             {
@@ -185,8 +209,9 @@ class _Maker(random.Random):
 
     def event(self) -> dict:
         second = self.sometimes(0.4, [30], self.randrange(60))
+        time = datetime.datetime(2024, 9, 8, 0, 30, second, 123456)
         return {
             "event_id": second % 7,
-            "ts": self.sometimes(0.05, [None], datetime.datetime(2024, 9, 8, 0, 30, second, 123456)),
+            "ts": self.sometimes(0.05, [None], time),
             "event_type": self.choice(["error", "click", "click", "Error", "error ", None]),
         }

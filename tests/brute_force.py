@@ -47,15 +47,15 @@ def isotonic(scores: list[float], labels: list[int]) -> dict[float, float]:
     """The best non-decreasing fit, by the max-min formula over all ranges of scores."""
     groups = pd.Series(labels).groupby(pd.Series(scores)).agg(["sum", "count"])
     hits, rows = (np.append(0, groups[column].cumsum()) for column in groups)
-    size = len(groups)
-    return {
-        score: max(
+
+    def fitted(place: int) -> float:
+        ends = range(place + 1, len(groups) + 1)
+        return max(
             min((hits[end] - hits[start]) / (rows[end] - rows[start]) for end in ends)
             for start in range(place + 1)
         )
-        for place, score in enumerate(groups.index)
-        for ends in [range(place + 1, size + 1)]
-    }
+
+    return {score: fitted(place) for place, score in enumerate(groups.index)}
 
 
 class Logistic:

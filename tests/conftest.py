@@ -6,21 +6,25 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_data import INDICATORS, awkward_rows
 from tests.tables import Tables
 
+_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Tests run many short plans, for which the optimising compiler never pays off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Far from UTC and with daylight saving, so that a result depending on the zone shows.
+    "spark.sql.session.timeZone": "America/Santiago",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # Far from UTC and with daylight saving, so that a result depending on the zone shows.
-        .config("spark.sql.session.timeZone", "America/Santiago")
-        .getOrCreate()
-    )
+    session = SparkSession.builder.master("local[*]").config(map=_SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -32,6 +36,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """The awkward data set, each table in two files."""
+    tables = Tables(tmp_path_factory.mktemp("awkward"))
+    for name, rows in awkward_rows().items():
+        tables.add(name, rows[::2], INDICATORS)
+        tables.add(name, rows[1::2], INDICATORS)
+    return tables.dir
+
+
 @pytest.fixture
 def tables(tmp_path) -> Tables:
     """An empty data folder for rows that the test builds."""

@@ -4,30 +4,55 @@ import pytest
 
 from tests.awkward_data import INDICATORS, awkward_rows
 from tests.compare import assert_matches_sql
+from tests.plans import hazards
 from tests.tables import Tables
 from warnpanel.equivalent_sql import equivalent_sql
 from warnpanel.jobs import JOBS
 from warnpanel.operators import joins
 
 STATED = [pytest.param(job, id=name) for name, job in JOBS.items() if equivalent_sql(job)]
+FIXED_TABLES = ("indicator_catalog", "logistic_terms", "forest_nodes")
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory) -> str:
-    tables = Tables(tmp_path_factory.mktemp("awkward"))
+def empty_dir(tmp_path_factory) -> str:
+    tables = Tables(tmp_path_factory.mktemp("empty"))
     for name, rows in awkward_rows().items():
-        tables.add(name, rows[::2], INDICATORS)
-        tables.add(name, rows[1::2], INDICATORS)
+        tables.add(name, rows if name in FIXED_TABLES else [], INDICATORS)
     return tables.dir
 
 
+@pytest.fixture
+def stored_frames(spark, monkeypatch) -> list:
+    """Every frame that is written or checkpointed during the test."""
+    frames, frame_type = [], type(spark.range(0))
+
+    def recording(method):
+        def record(frame):
+            frames.append(frame)
+            return method(frame)
+
+        return record
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return frames
+
+
 @pytest.mark.parametrize("job", STATED)
-def test_generated_data(spark, data_root, job):
+def test_generated_data_with_plans_that_scale(spark, data_root, job, stored_frames):
     data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(job(spark, data_dir), job, data_dir)
+    result = job(spark, data_dir)
+    assert_matches_sql(result, job, data_dir)
+    assert not hazards([result, *stored_frames])
 
 
 @pytest.mark.parametrize("job", STATED)
 def test_awkward_data_with_lookups_too_large_to_broadcast(spark, awkward_dir, job, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+
+
+@pytest.mark.parametrize("job", STATED)
+def test_empty_tables(spark, empty_dir, job):
+    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
