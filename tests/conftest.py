@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import INDICATORS, awkward_rows
 from tests.tables import Tables
+from warnpanel.session import RECOMMENDED_SETTINGS
 
-_SETTINGS = {
+_SETTINGS = RECOMMENDED_SETTINGS | {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     # Tests run many short plans, for which the optimising compiler never pays off.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Far from UTC and with daylight saving, so that a result depending on the zone shows.

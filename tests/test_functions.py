@@ -65,10 +65,11 @@ def test_every_short_text_reads_as_the_number_grammar_says(apply):
 
 
 def test_markers_are_missing_and_other_text_is_rejected(apply):
-    kept = [None, "", " ", ".", " NA ", "#N/A", "1.5", "NaN", "-inf"]
-    rejected = ["na", "N/A", "1,204.5", "1d", "..", "-"]
-    (verdicts,) = apply(are_rejected, [kept + rejected], "array<string>")
-    assert verdicts == [False] * len(kept) + [True] * len(rejected)
+    numbers = dict.fromkeys(["1.5", "NaN", "-inf"], None)
+    missing = dict.fromkeys([None, "", " ", ".", " NA ", "#N/A"], False)
+    rejected = dict.fromkeys(["na", "N/A", "1,204.5", "1d", "..", "-"], True)
+    cells = numbers | missing | rejected
+    assert apply(are_rejected, [list(cells)], "array<string>") == [list(cells.values())]
 
 
 def test_quoted_fields_keep_their_separators(apply):

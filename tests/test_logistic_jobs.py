@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.brute_force import Logistic, filled, read_training_rows, roc_area, split
 from tests.tables import month
 from warnpanel import jobs
-from warnpanel.models import many_logistic
+from warnpanel.models import per_group, per_label
 from warnpanel.operators import joins
 from warnpanel.schema import TARGET
 
@@ -20,12 +20,9 @@ def rows(awkward_dir) -> pd.DataFrame:
     return read_training_rows(awkward_dir)
 
 
-@pytest.fixture(params=["in one task", "in passes"])
-def either_method(request, monkeypatch):
-    """The second takes the paths of groups, lookups and task counts too large for the first."""
-    if request.param == "in passes":
-        monkeypatch.setattr(many_logistic, "MAX_TASK_ROWS", 100)
-        monkeypatch.setattr(many_logistic, "_SUMMARIES_PER_MERGE", 1)
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request, monkeypatch):
+    if request.param == "shuffled":
         monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
 
 
@@ -65,7 +62,9 @@ def test_class_weights_act_like_copies_of_the_rare_class(spark, tables):
     assert forecasts.prob_recession.values == pytest.approx(expected, abs=1e-4)
 
 
-def test_coefficients(spark, awkward_dir, rows, output, either_method):
+@pytest.mark.parametrize("tasks_per_merge", [64, 2])
+def test_coefficients(spark, awkward_dir, rows, output, tasks_per_merge, monkeypatch):
+    monkeypatch.setattr(per_label, "_TASKS_PER_MERGE", tasks_per_merge)
     train, _ = split(rows)
     (features,) = filled(train)
     exact = Logistic(features, train[TARGET])
@@ -89,7 +88,7 @@ def test_separable_classes_give_finite_coefficients(spark, tables, output):
     assert [row.prediction for row in forecasts] == [row[TARGET] for row in forecasts]
 
 
-def test_each_year_is_tested_on_outcomes_known_before_it(spark, tables, rows, either_method):
+def test_each_year_is_tested_on_outcomes_known_before_it(spark, tables, rows, either_join):
     spread_out = rows.assign(obs_date=[month(n // 8) for n in range(len(rows))])
     tables.add("training_rows", spread_out.drop(columns="recession").to_dict("records"))
     expected = []
@@ -104,7 +103,7 @@ def test_each_year_is_tested_on_outcomes_known_before_it(spark, tables, rows, ei
     assert result == [pytest.approx(row, abs=1e-5) for row in expected]
 
 
-def test_horizons_count_calendar_months(spark, awkward_dir, rows, either_method):
+def test_horizons_count_calendar_months(spark, awkward_dir, rows, either_join):
     flagged = rows[rows.recession.isin([0, 1])].sort_values("sample_id")
     flags = dict(zip(zip(flagged.area_id, flagged.obs_date), flagged.recession))
     expected = []
@@ -118,7 +117,13 @@ def test_horizons_count_calendar_months(spark, awkward_dir, rows, either_method)
     assert result == [pytest.approx(row, abs=1e-5) for row in expected]
 
 
-def test_each_economy_gets_its_own_penalised_model(spark, awkward_dir, rows, output, either_method):
+@pytest.mark.parametrize(("task_rows", "pieces_per_merge"), [(20_000, 9), (100, 9), (30, 2)])
+def test_each_economy_gets_its_own_penalised_model_whether_whole_or_in_pieces(
+    spark, awkward_dir, rows, output, task_rows, pieces_per_merge, either_join, monkeypatch
+):
+    monkeypatch.setattr(per_group, "MAX_TASK_ROWS", task_rows)
+    monkeypatch.setattr(per_group, "_PIECES_PER_MERGE", pieces_per_merge)
+    monkeypatch.setattr(per_group, "_BLOCK_ROWS", 16)
     parts = [split(economy) for _, economy in rows.groupby("economy_id")]
     result = jobs.models_by_economy(spark, awkward_dir, output)
     forecasts = in_order_of(pd.concat(test for _, test in parts), result)

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.stops import stopped_before_commit
 from warnpanel import jobs
-from warnpanel.plans.inputs import read_current_panel
+from warnpanel.plans.inputs import read_current_panel, read_flags, read_panel
 from warnpanel.plans.preparation.refresh import LabelledPanel
 from warnpanel.plans.preparation.revisions import RevisedPanel, type_revisions
 from warnpanel.sources.keyed_table import KeyedTable
-from warnpanel.sources.tables import read_table, read_wide_table
+from warnpanel.sources.tables import read_table
 
 SCHEMA = "key INT, value BIGINT"
 
@@ -44,8 +44,8 @@ def test_a_stopped_upsert_is_invisible(spark, output):
 
 
 def test_labelled_panel_keeps_its_cells_through_stops_and_repeats(spark, awkward_dir, output):
-    rows, names = read_wide_table(spark, awkward_dir, "indicator_rows")
-    flags = read_table(spark, awkward_dir, "recession_flags")
+    rows, names = read_panel(spark, awkward_dir)
+    flags = read_flags(spark, awkward_dir)
     panel = LabelledPanel(spark, output, names)
     panel.merge(rows.where("row_id < 0"), flags.where("flag_id < 0"))
     first = panel.labelled().collect()

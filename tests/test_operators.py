@@ -89,9 +89,10 @@ def test_a_row_keeps_its_block_however_the_input_is_partitioned(skewed):
     assert_same_rows(first.collect(), again.collect())
 
 
-def test_a_large_lookup_salts_hot_keys(spark, skewed, monkeypatch, fixed_partitions):
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_large_lookup_salts_hot_keys(spark, skewed, key_type, monkeypatch, fixed_partitions):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    table = spark.range(150).selectExpr("id % 100 AS key", "id AS found")
+    table = spark.range(150).selectExpr(f"{key_type}(id % 100) AS key", "id AS found")
     joined = Lookup(table, ["key"]).join_to(skewed, ["id"], "left")
     assert_same_rows(joined.collect(), skewed.join(table, "key", "left").collect())
     assert largest_task_share(joined) < 0.25

@@ -18,7 +18,7 @@ def test_each_hazard_is_recognised(spark):
     rows = spark.range(9).withColumn("indicators", F.shuffle(F.array("id")))
     hazardous = [
         rows.select("id").join(spark.range(3)),
-        rows.select(F.udf(str)("id")),
+        rows.select(F.udf(lambda value: value)("id")),
         spark.range(99).join(F.broadcast(rows), "id"),
         rows.select(F.row_number().over(Window.orderBy("id"))),
     ]

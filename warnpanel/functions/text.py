@@ -70,8 +70,12 @@ def is_rejected(cell: Column, number: Column) -> Column:
 
 
 def are_rejected(cells: Column) -> Column:
-    """`is_rejected` of every cell in an array."""
-    return evaluated_once(cells, lambda texts: F.zip_with(texts, parse_numbers(texts), is_rejected))
+    """For every cell in an array: null if it is a number, false if missing, true if rejected."""
+
+    def verdict(cell: Column, number: Column) -> Column:
+        return F.when(number.isNull(), ~is_missing(cell))
+
+    return evaluated_once(cells, lambda texts: F.zip_with(texts, parse_numbers(texts), verdict))
 
 
 def is_transform_row(date_text: Column) -> Column:

@@ -1,20 +1,26 @@
-"""One step of Newton's method for a logistic regression, as a sum over blocks of rows.
+"""Newton's method for a logistic regression, as sums over blocks of rows.
 
-A fit alternates between `summarise` (per block), `merge` (any order) and `advance`. Its first pass
-learns the fill values and deviations; each later pass sums the loss, gradient and Hessian. The
-state is a dict with the fields of `FIT_SCHEMA`, so that Spark can hold it as a row.
+MLlib fits one model per call, in some fifty passes. This method needs about ten, and any number of
+models can share them. A fit alternates between `summarise` (per block), `merge` (in any order) and
+`advance`. Its first pass learns the fill values and deviations; each later pass sums the loss,
+gradient and Hessian. The state is a dict with the fields of `FIT_SCHEMA`, so that Spark can hold it
+as a row, and it starts empty.
 """
 
+from collections.abc import Iterable
+from functools import partial, reduce
+
 import numpy as np
 import pyarrow as pa
 
+MAX_ITERATIONS = 50
+
 _DOUBLES = pa.list_(pa.float64())
-# ``weights`` apply to centred, scaled features and end with the intercept. ``step`` is the last
-# move taken from them, and ``objective`` the value before it.
+# ``weights`` apply to centred, scaled features and end with the intercept. ``step`` is the move
+# that led to them, and ``objective`` the value before it.
 FIT_SCHEMA = pa.schema(
     {
-        "group_id": pa.int64(),
-        "label_no": pa.int32(),
+        "model_id": pa.int64(),
         "train_rows": pa.int64(),
         "train_positives": pa.int64(),
         "fill_values": _DOUBLES,
@@ -28,48 +34,35 @@ FIT_SCHEMA = pa.schema(
     }
 )
 
+# The rows handed to NumPy at a time; this many stay in the processor's cache.
+_CHUNK_ROWS = 1_024
 # Finite log-odds whose probability is exactly 0 or 1 in double precision.
 _CERTAIN = 750.0
 # The fit ends once a step promises less than this fall in mean log loss.
 _TOLERANCE = 1e-8
-# A loss this small means separable classes: there is no finite optimum to converge to.
-_SEPARATED = 1e-6
+# One row on the wrong side costs at least log 2. A total loss below this therefore means that the
+# classes are separable, and that there is no finite optimum to converge to.
+_SEPARATED = 0.01
 # Keeps the step defined when indicators are constant or copies of each other.
-_DAMPING = 1e-12
+_DAMPING = 1e-9
 
 
 def summarise(fit: dict, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """What the next `advance` needs to know about a block of rows."""
-    if fit.get("weights") is None:
-        return _moments(np.column_stack([features, labels])).ravel()
-    spread = np.asarray(fit["std_devs"])
-    design = np.ones((len(labels), len(spread) + 1))
-    np.subtract(features, fit["fill_values"], out=design[:, :-1])
-    design[~np.isfinite(design)] = 0.0
-    design[:, :-1] *= np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
-
-    log_odds = design @ fit["weights"]
-    loss_if_0, loss_if_1 = np.logaddexp(0, log_odds), np.logaddexp(0, -log_odds)
-    loss = np.where(labels == 1, loss_if_1, loss_if_0).sum()
-    gradient = (np.exp(-loss_if_1) - labels) @ design
-    design *= np.exp(-(loss_if_0 + loss_if_1) / 2)[:, None]
-    return np.concatenate([[loss], gradient, (design.T @ design).ravel()])
+    """What the next `advance` needs to know about the rows of a block whose label is not NaN."""
+    of_chunk = _moments if _is_new(fit) else partial(_derivatives, fit)
+    labelled = np.flatnonzero(~np.isnan(labels))
+    chunks = np.split(labelled, range(_CHUNK_ROWS, len(labelled), _CHUNK_ROWS))
+    return merge(fit, (of_chunk(features[chunk], labels[chunk]) for chunk in chunks))
 
 
-def merge(first_pass: bool, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The summary of two blocks together."""
-    if not first_pass:
-        return first + second
-    count_1, mean_1, squares_1 = first.reshape(3, -1)
-    count_2, mean_2, squares_2 = second.reshape(3, -1)
-    share, delta = count_2 / np.maximum(count_1 + count_2, 1), mean_2 - mean_1
-    squares = squares_1 + squares_2 + count_1 * share * delta**2
-    return np.concatenate([count_1 + count_2, mean_1 + share * delta, squares])
+def merge(fit: dict, summaries: Iterable[np.ndarray]) -> np.ndarray:
+    """The summary of several blocks together."""
+    return reduce(_pool_moments if _is_new(fit) else np.add, summaries)
 
 
-def advance(fit: dict, summary: np.ndarray, penalty: float, max_iterations: int) -> dict:
+def advance(fit: dict, summary: np.ndarray, penalty: float = 0.0) -> dict:
     """The fit after a pass. It minimises mean log loss + ``penalty`` * sum of squared weights."""
-    if fit.get("weights") is None:
+    if _is_new(fit):
         return fit | _start(*summary.reshape(3, -1))
     weights = np.asarray(fit["weights"])
     size = len(weights)
@@ -77,39 +70,71 @@ def advance(fit: dict, summary: np.ndarray, penalty: float, max_iterations: int)
     ridge = np.append(np.full(size - 1, 2 * penalty), 0.0)
     objective = means[0] + ridge @ weights**2 / 2
     iterations = fit["iterations"] + 1
-    fit = fit | {"iterations": iterations, "done": iterations >= max_iterations}
+    fit = fit | {"iterations": iterations, "done": iterations >= MAX_ITERATIONS}
 
+    if not penalty and summary[0] < _SEPARATED:
+        return fit | {"done": True}
     if objective > fit["objective"]:
         half = np.asarray(fit["step"]) / 2
         return fit | {"weights": weights - half, "step": half}
     gradient = means[1 : size + 1] + ridge * weights
     hessian = means[size + 1 :].reshape(size, size) + np.diag(ridge + _DAMPING)
     step = -np.linalg.solve(hessian, gradient)
-    settled = bool(-gradient @ step < _TOLERANCE)
+    converged = bool(-gradient @ step < _TOLERANCE)
     return fit | {
         "weights": weights + step,
         "step": step,
         "objective": objective,
-        "converged": settled and bool(objective > _SEPARATED),
-        "done": settled or fit["done"],
+        "converged": converged,
+        "done": converged or fit["done"],
     }
 
 
-def _moments(values: np.ndarray) -> np.ndarray:
-    """Count, mean and sum of squared deviations of each column's finite values.
+def _is_new(fit: dict) -> bool:
+    return fit.get("weights") is None
+
+
+def _derivatives(fit: dict, features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The summed log loss, its gradient and its Hessian, in one vector."""
+    spread = np.asarray(fit["std_devs"])
+    design = np.ones((len(labels), len(spread) + 1))
+    np.subtract(features, fit["fill_values"], out=design[:, :-1])
+    design[~np.isfinite(design)] = 0.0
+    design[:, :-1] *= np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
+
+    log_odds = design @ fit["weights"]
+    loss_if_0, loss_if_1 = np.logaddexp(0, log_odds), np.logaddexp(0, -log_odds)
+    loss = np.where(labels == 1, loss_if_1, loss_if_0).sum()
+    gradient = (np.exp(-loss_if_1) - labels) @ design
+    design *= np.exp(-(loss_if_0 + loss_if_1) / 2)[:, None]
+    return np.concatenate([[loss], gradient, (design.T @ design).ravel()])
+
+
+def _moments(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Count, mean and sum of squared deviations of each column's finite values, the label's last.
 
     Values are measured from one of their own, which keeps a constant column's deviation exactly 0.
     """
+    values = np.column_stack([features, labels])
     present = np.isfinite(values)
     count = present.sum(axis=0)
     origin = np.where(count > 0, values[present.argmax(axis=0), np.arange(values.shape[1])], 0.0)
     offsets = np.where(present, values - origin, 0.0)
     mean = offsets.sum(axis=0) / np.maximum(count, 1)
-    return np.stack([count, origin + mean, np.sum((offsets - mean) ** 2, axis=0, where=present)])
+    squares = np.sum((offsets - mean) ** 2, axis=0, where=present)
+    return np.concatenate([count, origin + mean, squares])
+
+
+def _pool_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    count_1, mean_1, squares_1 = first.reshape(3, -1)
+    count_2, mean_2, squares_2 = second.reshape(3, -1)
+    share, delta = count_2 / np.maximum(count_1 + count_2, 1), mean_2 - mean_1
+    squares = squares_1 + squares_2 + count_1 * share * delta**2
+    return np.concatenate([count_1 + count_2, mean_1 + share * delta, squares])
 
 
 def _start(counts: np.ndarray, means: np.ndarray, squares: np.ndarray) -> dict:
-    """The intercept-only model, final if there is one class. The label's column is last."""
+    """The intercept-only model, which is final if there is one class."""
     rows, share = int(counts[-1]), means[-1]
     one_class = share in (0.0, 1.0)
     weights = np.zeros(len(means))

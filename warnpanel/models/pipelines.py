@@ -1,20 +1,19 @@
 """The two MLlib models of the training job: a random forest and a logistic regression.
 
-A fitted model is a plain ``PipelineModel`` that fills gaps, assembles, scales and classifies. So
+A fitted model is a plain ``PipelineModel`` that fills gaps, scales, assembles and classifies. So
 any Spark application can load it and score rows that have had no preparation.
 """
 
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, astuple, dataclass
 from functools import partial
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import ElementwiseProduct, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ _FEATURES_FILE = "features.json"
 # With fewer rows, starting a task takes longer than its share of one pass.
 _MIN_FOREST_TASK_ROWS = 1_000
 _MIN_LOGISTIC_TASK_ROWS = 10_000
-_MAX_TASK_ROWS = 200_000
+_MAX_TASK_ROWS = 500_000
 
 
 def forest(max_depth: int = 6) -> RandomForestClassifier:
@@ -82,17 +81,15 @@ class FeatureScaling:
         return cls(list(names), list(means), list(deviations))
 
     def stages(self) -> list[Transformer]:
-        """Fill, assemble, and scale to unit variance without centring; constants become 0."""
-        filled = [f"_filled_{position}" for position in range(len(self.names))]
-        fills = ", ".join(
-            f"if(abs({name}) < double('inf'), {name}, {double_sql(fill)}) AS {alias}"
-            for name, fill, alias in zip(map(quoted, self.names), self.fill_values, filled)
-        )
-        factors = Vectors.dense([1 / spread if spread else 0.0 for spread in self.std_devs])
+        """Fill, scale to unit variance without centring, and assemble; constants become 0."""
+        features = {
+            f"_feature_{position}": _scaled_sql(quoted(name), fill, spread)
+            for position, (name, fill, spread) in enumerate(zip(*astuple(self)))
+        }
+        columns = ", ".join(f"{sql} AS {alias}" for alias, sql in features.items())
         return [
-            SQLTransformer(statement=f"SELECT *, {fills} FROM __THIS__"),
-            VectorAssembler(inputCols=filled, outputCol="_unscaled"),
-            ElementwiseProduct(scalingVec=factors, inputCol="_unscaled", outputCol="features"),
+            SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"),
+            VectorAssembler(inputCols=list(features), outputCol="features"),
         ]
 
 
@@ -161,7 +158,15 @@ def fit_forecasters(
     return run_together(spark, *(partial(fit, classifier) for classifier in classifiers))
 
 
+def _scaled_sql(column: str, fill_value: float, std_dev: float) -> str:
+    if not std_dev:
+        return double_sql(0.0)
+    filled = f"if(abs({column}) < {double_sql(math.inf)}, {column}, {double_sql(fill_value)})"
+    return f"{filled} * {double_sql(1 / std_dev)}"
+
+
 def _task_count(spark: SparkSession, rows: int, min_task_rows: int) -> int:
-    """Enough tasks to use every core, and more where partitions would get too large."""
-    for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / min_task_rows))
-    return max(for_cores, math.ceil(rows / _MAX_TASK_ROWS))
+    """A task per core, or several where partitions would get too large."""
+    cores = spark.sparkContext.defaultParallelism
+    waves = math.ceil(rows / (cores * _MAX_TASK_ROWS))
+    return min(cores * waves, math.ceil(rows / min_task_rows))

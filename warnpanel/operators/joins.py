@@ -6,7 +6,7 @@ table of packed indicators for a hundredth of its size, and would broadcast it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warnpanel.session import shuffle_partitions
@@ -26,12 +26,12 @@ class Lookup:
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], row_bytes: int = 64, count: int | None = None
+        self, table: DataFrame, keys: Sequence[str], row_bytes: int = 64, *, stored: bool = False
     ):
-        """``row_bytes`` bounds one row's size. Give ``count`` if ``table`` is already stored."""
-        self.table = materialize(table) if count is None else table
+        """``row_bytes`` bounds one row's size. A ``stored`` table is not stored again."""
+        self.table = table if stored else materialize(table)
         self.keys = list(keys)
-        self.size = row_bytes * (self.table.count() if count is None else count)
+        self.size = row_bytes * self.table.count()
 
     def join_to(self, rows: DataFrame, row_id: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)``, inner or left.
@@ -45,14 +45,19 @@ class Lookup:
         hot = self._hot_key_hashes(rows, salts) if row_id else []
         if not hot:
             return rows.join(self.table.hint("merge"), self.keys, how)
-        copies = F.when(F.xxhash64(*self.keys).isin(hot), salts).otherwise(1)
+        copies = F.when(self._key_hash().isin(hot), salts).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), copies))
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
         return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
+    def _key_hash(self) -> Column:
+        """Equal keys of different types join, but only hash alike once they have the same type."""
+        types = dict(self.table.dtypes)
+        return F.xxhash64(*(F.col(key).try_cast(types[key]) for key in self.keys))
+
     def _hot_key_hashes(self, rows: DataFrame, tasks: int) -> list[int]:
         """The keys with over half of a task's fair share of rows: about ``2 * tasks`` at most."""
         fraction = min(1.0, tasks * _SAMPLES_PER_TASK / max(rows.count(), 1))
-        sample = rows.select(F.xxhash64(*self.keys).alias("key")).sample(fraction, seed=0)
+        sample = rows.select(self._key_hash().alias("key")).sample(fraction, seed=0)
         hot = sample.groupBy("key").count().where(F.col("count") > _SAMPLES_PER_TASK // 2)
         return [row["key"] for row in hot.collect()]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from warnpanel.functions.columns import column_array, constant, quoted
 from warnpanel.functions.numbers import finite
 
-_COLUMNS_PER_SCAN = 16
+_COLUMNS_PER_SCAN = 32
 
 
 def pack(rows: DataFrame, names: Sequence[str], element_type: str = "double") -> DataFrame:

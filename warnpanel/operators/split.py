@@ -10,7 +10,7 @@ from warnpanel.operators.blocks import BlockLayout
 from warnpanel.operators.series import with_row_numbers
 
 TRAIN_PERCENT = 80
-_ID_BINS = 65_536
+_ID_BINS = 4_096
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def split_by_time(rows: DataFrame, order: Sequence[str]) -> TimeSplit:
 
     The last training row is found without sorting. Counts per date show on which date it lies,
     and counts per range of ids then close in on it. A pass reads only the order columns and
-    returns one row per date or range: two passes for dense ids, at most four more per id column.
+    returns one row per date or range; each narrows the ids in question some 4,000 times.
     """
     keys = rows.select(*order)
     bins = _histogram(keys, F.col(order[0]), order)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from warnpanel.functions.columns import columns_ddl
 from warnpanel.operators.joins import Lookup
 from warnpanel.operators.panel import pack, unpack
-from warnpanel.plans.inputs import AREA_DATE, dated_rows, readable_flags, type_flags, type_rows
+from warnpanel.plans.inputs import AREA_DATE, read_flags, read_panel, readable_flags
 from warnpanel.schema import HORIZON, TARGET
+from warnpanel.session import run_together
 from warnpanel.sources.keyed_table import KeyedTable
-from warnpanel.sources.storage import child, output_folder
-from warnpanel.sources.tables import read_table, read_wide_table
+from warnpanel.sources.storage import child, materialize, output_folder
 
 FIRST_LOAD_BEFORE = "2025-01-01"
 
@@ -41,18 +41,18 @@ class LabelledPanel:
         """The dates that have a row, a flag and a target."""
         return self.table.read().where(F.col(TARGET).isNotNull())
 
-    def merge(self, raw_rows: DataFrame, raw_flags: DataFrame) -> None:
-        """Merge raw indicator and flag rows. Merging the same rows again changes nothing.
+    def merge(self, new_rows: DataFrame, new_flags: DataFrame) -> None:
+        """Merge typed indicator and flag rows. Merging the same rows again changes nothing.
 
         The areas concerned are relabelled on ids and dates alone. Indicators are then fetched, and
         rows written, only for the dates that changed.
         """
         stored = pack(self.table.read(), self.names)
         changed = Lookup(
-            _changed_dates(stored, _arrivals(raw_rows, raw_flags)), ["row_id", "keeps_row"], 96
+            _changed_dates(stored, _arrivals(new_rows, new_flags)), ["row_id", "keeps_row"], 96
         )
         kept = stored.select("row_id", "indicators", F.lit(True).alias("keeps_row"))
-        arrived = type_rows(raw_rows, self.names).select("row_id", "indicators", F.lit(False))
+        arrived = new_rows.select("row_id", "indicators", F.lit(False))
         cells = kept.union(arrived)
         flags_only = changed.table.where(F.col("row_id").isNull())
         rows = changed.join_to(cells).unionByName(flags_only, allowMissingColumns=True)
@@ -72,16 +72,20 @@ def refresh_labelled_months(
     ``updated`` its row, flag or target, or left it ``unchanged``. A late month also updates the
     dates before it, because targets count rows. The panel is kept in ``labelled_panel/``.
     """
-    rows, names = read_wide_table(spark, data_dir, "indicator_rows", spread=True)
-    flags = read_table(spark, data_dir, "recession_flags")
+    rows, names = read_panel(spark, data_dir)
+    flags = read_flags(spark, data_dir)
     folder = output_folder(spark, output_dir, "refresh_labelled_months")
     panel = LabelledPanel(spark, child(folder, "labelled_panel"), names)
     early = F.col("received_at") < F.lit(first_load_before).cast("timestamp_ntz")
     shown = ["row_id", "recession", TARGET]
 
-    panel.merge(rows.where(early), flags.where(early))
+    late_rows, _ = run_together(
+        spark,
+        lambda: materialize(rows.where(~early)),
+        lambda: panel.merge(rows.where(early), flags.where(early)),
+    )
     first = panel.labelled().select(*AREA_DATE, F.struct(*shown).alias("before"))
-    panel.merge(rows.where(~early), flags.where(~early))
+    panel.merge(late_rows, flags.where(~early))
 
     change = (
         F.when(F.col("before").isNull(), "inserted")
@@ -92,11 +96,10 @@ def refresh_labelled_months(
     return compared.select(*AREA_DATE, *shown, change.alias("change"))
 
 
-def _arrivals(raw_rows: DataFrame, raw_flags: DataFrame) -> DataFrame:
+def _arrivals(new_rows: DataFrame, new_flags: DataFrame) -> DataFrame:
     """New rows and flags as candidates for their date, in the columns of the stored state."""
-    rows = dated_rows(raw_rows).withColumnRenamed("received_at", "row_received_at")
-    readable = readable_flags(type_flags(raw_flags))
-    flags = readable.withColumnRenamed("received_at", "flag_received_at")
+    rows = new_rows.withColumnRenamed("received_at", "row_received_at")
+    flags = readable_flags(new_flags).withColumnRenamed("received_at", "flag_received_at")
     return rows.select(*AREA_DATE, *_ROW).unionByName(flags, allowMissingColumns=True)
 
 

@@ -1,6 +1,6 @@
 """What the cells of the raw indicator rows hold, and what cleaning would blank."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from warnpanel.functions.columns import column_array, constant
 from warnpanel.functions.numbers import finite, sample_deviation
 from warnpanel.functions.text import are_rejected, is_rejected, is_transform_row, parse_number
-from warnpanel.operators.panel import melt, melt_columns, name_at
+from warnpanel.operators.panel import melt_columns, name_at
 from warnpanel.plans.inputs import AREA_DATE, dated_rows, read_panel, with_row_date
+from warnpanel.session import shuffle_partitions
 from warnpanel.sources.storage import child, output_folder, store_parquet
 from warnpanel.sources.tables import read_wide_table
 
 _BITS_PER_WORD = 63
-# 2^14 registers give a standard error of 0.8%; small counts are exact.
-_SKETCH_BITS = 14
 
 
 def quarantine_indicator_rows(
@@ -92,11 +91,8 @@ def indicator_coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows, names = read_panel(spark, data_dir)
     words = _reported_bits(names)
-    merged = F.array(*(F.bit_or(word) for word in words)).alias("words")
-    dates = rows.withColumns(words).groupBy(*AREA_DATE).agg(merged).repartition("area_id")
-
-    bit = F.expr(f"getbit(words[int(position div {_BITS_PER_WORD})], position % {_BITS_PER_WORD})")
-    reported = F.when(bit == 1, F.col("date"))
+    dates = rows.withColumns(words).groupBy(*AREA_DATE).agg(_merged_bits(words))
+    reported = F.when(F.col("reported"), F.col("date"))
     status = (
         F.when(F.count(reported) == 0, "empty")
         .when(F.max(reported) < F.max("date"), "stale")
@@ -105,7 +101,7 @@ def indicator_coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("complete")
     )
     return (
-        dates.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))))
+        _with_reported(dates.repartition(shuffle_partitions(spark), "area_id"), names)
         .groupBy("area_id", "position")
         .agg(
             F.count(reported).alias("reported_dates"),
@@ -118,30 +114,30 @@ def indicator_coverage_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reporting_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many areas report each indicator in each year, with the exact count of values.
+    """Count the areas that report each indicator in each year, and its finite values.
 
-    This shows from when an indicator is common enough to train on. Each task keeps one small
-    sketch per year and indicator, so the shuffle does not grow with the number of areas.
+    This shows from when an indicator is common enough to train on. An estimate would do, but an
+    area's year is shuffled as one bit per indicator, which is both exact and smaller than a sketch
+    for every indicator and year in every task.
     """
     rows, names = read_panel(spark, data_dir)
-    reporters = F.transform(
-        "indicators", lambda value: F.when(finite(value).isNotNull(), F.col("area_id"))
-    )
-    # A sketch per column rather than per exploded row: with more than a few groups Spark would
-    # sort all values before updating their sketches.
-    per_indicator = ", ".join(
-        f"named_struct('finite_cells', count(reporters[{position}]),"
-        f" 'sketch', hll_sketch_agg(reporters[{position}], {_SKETCH_BITS}))"
-        for position in range(len(names))
+    words = _reported_bits(names)
+    # One pass gives what each area reports in a year, and how many rows have each set of gaps.
+    groups = (
+        rows.withColumns(words | {"year": F.year("date")})
+        .groupingSets([["year", "area_id"], ["year", *words]], "year", "area_id", *words)
+        .agg(_merged_bits(words), F.count("*").alias("rows"))
     )
-    years = (
-        rows.select(F.year("date").alias("year"), reporters.alias("reporters"))
-        .groupBy("year")
-        .agg(F.expr(f"array({per_indicator})").alias("indicators"))
+    return (
+        _with_reported(groups, names)
+        .where("reported")
+        .groupBy("position", "year")
+        .agg(
+            F.sum(F.when(F.col("area_id").isNull(), F.col("rows"))).alias("finite_cells"),
+            F.count("area_id").alias("areas"),
+        )
+        .select(name_at(names), "year", "finite_cells", "areas")
     )
-    areas = F.hll_sketch_estimate("value.sketch").alias("areas")
-    reported = melt(years, "year").where(F.col("value.finite_cells") > 0)
-    return reported.select(name_at(names), "year", "value.finite_cells", areas)
 
 
 def _reported_bits(names: Sequence[str]) -> dict[str, Column]:
@@ -158,3 +154,15 @@ def _reported_bits(names: Sequence[str]) -> dict[str, Column]:
         )
         for start in range(0, len(names), _BITS_PER_WORD)
     }
+
+
+def _merged_bits(words: Iterable[str]) -> Column:
+    """Aggregate: the array ``words``, with the bits that any row of the group has."""
+    return F.array(*map(F.bit_or, words)).alias("words")
+
+
+def _with_reported(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Expand ``words`` to one row per ``position``, with whether it is ``reported``."""
+    word, bit = f"words[int(position div {_BITS_PER_WORD})]", f"position % {_BITS_PER_WORD}"
+    positions = rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1))))
+    return positions.withColumn("reported", F.expr(f"getbit({word}, {bit}) = 1"))

@@ -74,9 +74,7 @@ def build_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     folder = output_folder(spark, output_dir, "build_dashboard")
     files = read_table(spark, data_dir, "export_files")
-    lines = materialize(
-        forecast_lines(files).select("export_id", "area_id", "valid", *FORECAST_FIELDS)
-    )
+    lines = materialize(forecast_lines(files).drop("line"))
     figures = summarise(lines, ["export_id"], F.count_if(~F.col("valid")).alias("bad_lines"))
     counts = ["records", "bad_lines", "actual_recessions", "predicted_recessions"]
     summary = (
@@ -85,10 +83,9 @@ def build_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
         .fillna(0, [*counts, *CONFUSION_CELLS])
         .select("export_id", "source", *counts, "mean_probability", *CONFUSION_CELLS)
     )
+    in_order = lines.where("valid").orderBy("export_id", "date", "file_id", "line_no")
     summary, forecasts = run_together(
-        spark,
-        partial(materialize, summary),
-        partial(materialize, lines.where("valid").orderBy("export_id", "date")),
+        spark, partial(materialize, summary), partial(materialize, in_order)
     )
     run_together(
         spark,

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import alarm, squared_error
 from warnpanel.functions.columns import constant
-from warnpanel.models.many_logistic import fit_logistic_models, fitted_probability, model_lookup
+from warnpanel.models.logistic_table import fitted_probability, model_lookup
+from warnpanel.models.per_group import fit_per_group
+from warnpanel.models.per_label import fit_per_label
 from warnpanel.operators.joins import Lookup
 from warnpanel.operators.monthly import flags_ahead
 from warnpanel.operators.ranking import roc_areas
@@ -32,10 +34,11 @@ def logistic_coefficients(
     An indicator's ``coefficient`` is per ``std_dev``, so indicators in any unit compare. The report
     gives the iterations used and whether the fit converged; separable classes never do.
     """
-    data = TrainingSet.read(spark, data_dir)
-    if not data.split.train_rows:
+    split = split_by_time(read_samples(spark, data_dir), TIME_ORDER)
+    if not split.train_rows:
         raise ValueError("There are no training rows to fit a model on.")
-    model = _fit_per_label(data.train.packed, [F.col(TARGET)], data.split.train_rows)
+    data = TrainingSet.read(spark, data_dir, spread=True)
+    model = fit_per_label(data.packed.where(split.is_train), [F.col(TARGET)])
     iterations, converged = model.select("iterations", "converged").first()
     folder = output_folder(spark, output_dir, "logistic_coefficients")
     write_report(spark, folder, [f"iterations: {iterations}", f"converged: {converged}"])
@@ -59,9 +62,9 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     known_in = F.year(F.add_months("date", HORIZON))
     labels = [F.when(known_in < year, F.col(TARGET)) for year in years]
     models = (
-        _fit_per_label(data.packed, labels, total)
+        fit_per_label(data.packed, labels)
         .where(_has_both_classes())
-        .withColumn("year", F.get(constant(years, "array<int>"), F.col("label_no")))
+        .withColumn("year", F.get(constant(years, "array<int>"), F.col("model_id").cast("int")))
     )
     tests = model_lookup(models, "year", len(data.names)).join_to(
         data.packed.withColumn("year", F.year("date")), data.ids
@@ -98,14 +101,14 @@ def compare_forecast_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = ahead.join_to(data.packed, data.ids)
     train_labels = [F.when(split.is_train, label) for split, label in zip(splits, labels)]
     test_labels = [F.when(~split.is_train, label) for split, label in zip(splits, labels)]
-    models = _fit_per_label(rows, train_labels, max(split.train_rows for split in splits))
+    models = fit_per_label(rows, train_labels)
     tests = rows.select(
-        *data.ids, "indicators", F.posexplode(F.array(*test_labels)).alias("label_no", "label")
+        *data.ids, "indicators", F.posexplode(F.array(*test_labels)).alias("model_id", "label")
     ).where(F.col("label").isNotNull())
-    lookup = model_lookup(models.where(_has_both_classes()), "label_no", len(data.names))
+    lookup = model_lookup(models.where(_has_both_classes()), "model_id", len(data.names))
     scored = materialize(
         lookup.join_to(tests, data.ids, "left").select(
-            "label_no",
+            "model_id",
             "label",
             F.col("intercept").isNotNull().alias("fitted"),
             fitted_probability().alias("probability"),
@@ -113,13 +116,13 @@ def compare_forecast_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     test_rows = sum(split.test_rows for split in splits)
-    areas = roc_areas(scored, ["label_no", "fitted"], "probability", "label", test_rows)
+    areas = roc_areas(scored, ["model_id", "fitted"], "probability", "label", test_rows)
     horizons = spark.createDataFrame(
         [(no, FORECAST_HORIZONS[no], split.train_rows) for no, split in enumerate(splits)],
-        "label_no INT, months_ahead INT, train_rows BIGINT",
+        "model_id INT, months_ahead INT, train_rows BIGINT",
     )
     auc = F.when(F.col("fitted"), F.col("auc")).alias("auc")
-    compared = horizons.join(areas, "label_no", "left")
+    compared = horizons.join(areas, "model_id", "left")
     return compared.select("months_ahead", "train_rows", *_test_counts(), auc)
 
 
@@ -141,17 +144,16 @@ def models_by_economy(
     rows = Lookup(cuts, ["economy_id"]).join_to(data.packed, data.ids)
     is_train = F.struct(*TIME_ORDER) < F.col("first_test")
     train = rows.where(is_train).select(
-        F.col("economy_id").alias("group_id"),
+        F.col("economy_id").alias("model_id"),
         F.col("sample_id").alias("row_id"),
         "group_rows",
         "indicators",
-        F.array(TARGET).alias("labels"),
+        F.col(TARGET).alias("label"),
     )
-    fitted = fit_logistic_models(train, 1, ECONOMY_PENALTY, regroup=True)
+    fitted = fit_per_group(train, len(data.names), ECONOMY_PENALTY)
     folder = output_folder(spark, output_dir, "models_by_economy")
     models = store_parquet(
-        fitted.withColumnRenamed("group_id", "economy_id").drop("label_no"),
-        child(folder, "economy_models"),
+        fitted.withColumnRenamed("model_id", "economy_id"), child(folder, "economy_models")
     )
     return (
         model_lookup(models, "economy_id", len(data.names))
@@ -162,17 +164,6 @@ def models_by_economy(
     )
 
 
-def _fit_per_label(rows: DataFrame, labels: list[Column], most_rows: int) -> DataFrame:
-    """One unpenalised model per label, none of which has more than ``most_rows`` training rows."""
-    group = rows.select(
-        F.lit(0).cast("bigint").alias("group_id"),
-        F.lit(most_rows).alias("group_rows"),
-        "indicators",
-        F.array(*labels).cast("array<int>").alias("labels"),
-    )
-    return fit_logistic_models(group, len(labels))
-
-
 def _has_both_classes() -> Column:
     return F.col("train_positives").between(1, F.col("train_rows") - 1)
 

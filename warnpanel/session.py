@@ -8,17 +8,22 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# No job depends on these; they only save time and space.
+RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One class loader for all sessions, so that streams reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Rows go to "accepted" and "quarantined" folders without being sorted by verdict first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+}
+
 
 def start_session(app_name: str = "warnpanel") -> SparkSession:
     """The session of the command line. Master, memory and folders come from ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Recording the Python call site of every expression slows the building of plans.
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import columns_ddl
+from warnpanel.functions.text import parse_numbers
 from warnpanel.operators.panel import pack, unpack
-from warnpanel.plans.inputs import AREA_DATE, ROW_ARRIVAL, parse_indicators, with_row_date
+from warnpanel.plans.inputs import AREA_DATE, ROW_ARRIVAL, with_row_date
 from warnpanel.plans.preparation.revisions import REVISION_ORDER, type_revisions
 from warnpanel.schema import TABLE_COLUMNS
 from warnpanel.session import cached
@@ -37,15 +38,19 @@ def stream_ingest_indicators(
     panel = KeyedTable(spark, child(folder, "panel"), _PANEL_SCHEMA, AREA_DATE, _combine_versions)
     raw_schema = f"{TABLE_COLUMNS['indicator_rows']}, {columns_ddl(names, 'STRING')}"
     undated = KeyedTable(spark, child(folder, "undated_rows"), raw_schema, keys=[])
+    has_date, cells = F.col("date").isNotNull(), F.col("indicators")
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        has_date = F.col("date").isNotNull()
-        typed = parse_indicators(batch.where(has_date)).withColumn("versions", F.lit(1))
+        typed = batch.where(has_date).withColumn("versions", F.lit(1))
+        as_sent = batch.where(~has_date).withColumn("indicators", F.col("text"))
         with cached(batch):
             panel.upsert(_combine_versions(typed), batch_id)
-            undated.upsert(unpack(batch.where(~has_date).drop("date"), names), batch_id)
+            undated.upsert(unpack(as_sent.drop("date", "text"), names), batch_id)
 
-    process_available(with_row_date(pack(raw, names, "string")), folder, ingest)
+    rows = with_row_date(pack(raw, names, "string")).withColumns(
+        {"text": F.when(~has_date, cells), "indicators": F.when(has_date, parse_numbers(cells))}
+    )
+    process_available(rows, folder, ingest)
     return panel.read()
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import accuracy
-from warnpanel.functions.text import are_rejected, is_missing
+from warnpanel.functions.text import are_rejected
 from warnpanel.operators.panel import pack
 from warnpanel.plans.inputs import is_graded, with_row_date
 from warnpanel.plans.reporting.tables import summarise
@@ -42,20 +42,22 @@ def stream_feed_health(
     raw, names = stream_wide_table(spark, data_dir, "indicator_rows", "STRING")
     received, dated = F.col("received_at").cast("date"), F.col("date").isNotNull()
 
-    def count_cells(verdicts: Column) -> Column:
-        return F.sum(F.when(dated, F.size(F.array_remove(verdicts, False))).otherwise(0))
+    def count_blanks(*, rejected: bool) -> Column:
+        blanks = F.size(F.filter("blanks", lambda is_rejected: is_rejected == rejected))
+        return F.sum(F.when(dated, blanks).otherwise(0))
 
     keys = ["economy_id", "week_start"]
     weekly = (
         with_row_date(pack(raw, names, "string"))
+        .withColumn("blanks", F.array_compact(are_rejected(F.col("indicators"))))
         .withColumn("week_start", F.date_sub(received, F.weekday(received)))
         .groupBy(*keys)
         .agg(
             F.count("*").alias("records"),
             F.count_if(~dated).alias("undated_rows"),
             F.count_if(F.datediff(received, "date") > LATE_AFTER_DAYS).alias("late_rows"),
-            count_cells(F.transform("indicators", is_missing)).alias("missing_cells"),
-            count_cells(are_rejected(F.col("indicators"))).alias("rejected_cells"),
+            count_blanks(rejected=False).alias("missing_cells"),
+            count_blanks(rejected=True).alias("rejected_cells"),
         )
     )
     return _keep_current(weekly, keys, output_folder(spark, output_dir, "stream_feed_health"))
