@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame
 _HAZARDS = {
     "a join of all pairs": r"CartesianProduct|BroadcastNestedLoopJoin",
     "a Python function per row": r"BatchEvalPython",
-    "a broadcast of arrays or texts, whose size Spark underestimates": (
-        r"BroadcastExchange\nInput.*\b(indicators|titles|old_titles|file_text|\w+_csv)#"
-    ),
     "a window over the whole table": r"Arguments: SinglePartition.*\n\n\(\d+\) (Sort|Window)\n",
 }
 
@@ -26,4 +23,15 @@ def plan_of(frame: DataFrame) -> str:
 def hazards(frames: list[DataFrame]) -> set[str]:
     """The kinds of hazard in the plans of these frames."""
     plans = "\n".join(map(plan_of, frames))
-    return {name for name, pattern in _HAZARDS.items() if re.search(pattern, plans)}
+    found = {name for name, pattern in _HAZARDS.items() if re.search(pattern, plans)}
+    if plans.count("BroadcastExchange") > sum(map(_requested_broadcasts, frames)):
+        found.add("a broadcast that rests on an estimated size")
+    return found
+
+
+def _requested_broadcasts(frame: DataFrame) -> int:
+    frame.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return plan_of(frame).count("BroadcastExchange")
+    finally:
+        frame.sparkSession.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -15,11 +15,11 @@ def scan_detail(frame, detail: str) -> str:
 
 
 def test_each_hazard_is_recognised(spark):
-    rows = spark.range(9).withColumn("indicators", F.shuffle(F.array("id")))
+    rows = spark.range(9)
     hazardous = [
-        rows.select("id").join(spark.range(3)),
+        rows.join(F.broadcast(spark.range(3))),
         rows.select(F.udf(lambda value: value)("id")),
-        spark.range(99).join(F.broadcast(rows), "id"),
+        rows.join(spark.range(3), "id"),
         rows.select(F.row_number().over(Window.orderBy("id"))),
     ]
     assert [len(hazards([frame])) for frame in hazardous] == [1, 1, 1, 1]

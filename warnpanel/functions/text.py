@@ -15,7 +15,7 @@ MISSING_MARKERS = ("", ".", "NA", "#N/A")
 TRANSFORM_MARKER = "transform:"
 
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_MONTH_FIRST_DATE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+_MONTH_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER = rf"^ *+(?:[+-]?+(?:{_DECIMAL}|(?i:inf(?:inity)?))|(?i:nan)) *+\z"
 # The characters of ordinary numbers and markers. On text made of them a cast accepts exactly what
@@ -30,9 +30,10 @@ def parse_iso_date(text: Column) -> Column:
 
 def parse_indicator_date(text: Column) -> Column:
     """A real day written ``yyyy-MM-dd`` or ``M/d/yyyy``; null for any other text."""
-    year_first = F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
     return (
-        F.when(text.rlike(_MONTH_FIRST_DATE), year_first)
+        F.when(text.contains("/"), F.when(text.rlike(_MONTH_FIRST_DATE), year_first))
         .when(text.rlike(_ISO_DATE), text)
         .try_cast("date")
     )

@@ -141,13 +141,10 @@ def fit_forecasters(
     scaling = FeatureScaling.learn(train, names)
     stages = scaling.stages()
     weights = {each.getWeightCol() for each in classifiers if each.isSet("weightCol")}
-    vectors = materialize(
-        PipelineModel(stages)
-        .transform(train)
-        .select(*row_id, "features", TARGET, *weights)
-        .repartition(_task_count(spark, count, _MIN_FOREST_TASK_ROWS), *row_id)
-        .sortWithinPartitions(*row_id)
-    )
+    tasks = _task_count(spark, count, _MIN_FOREST_TASK_ROWS)
+    arranged = train.repartition(tasks, *row_id).sortWithinPartitions(*row_id)
+    assembled = PipelineModel(stages).transform(arranged)
+    vectors = materialize(assembled.select("features", TARGET, *weights))
 
     def fit(classifier: Estimator) -> Forecaster:
         rows = vectors

@@ -1,7 +1,8 @@
-"""Joining many rows to a lookup table, by its measured size and safe from hot keys.
+"""Join strategies that do not rest on estimates.
 
-Spark's own choice of join goes by estimates, which count an array as a single element. It takes a
-table of packed indicators for a hundredth of its size, and would broadcast it.
+Spark guesses a frame's size from its compressed files, and counts an array as one element. It can
+take a table for a hundredth of what it is, and broadcast it. So every join says what it wants:
+``broadcast`` for a side of fixed size, `shuffled` for two that grow, and a `Lookup` in between.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,11 @@ _MAX_SALTS = 2_048
 _SAMPLES_PER_TASK = 64
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Mark one side of a join so that neither is broadcast."""
+    return side.hint("merge")
+
+
 class Lookup:
     """A table with a few rows per key, computed once and measured.
 
@@ -34,9 +40,9 @@ class Lookup:
         self.size = row_bytes * self.table.count()
 
     def join_to(self, rows: DataFrame, row_id: Sequence[str] = (), how: str = "inner") -> DataFrame:
-        """``rows.join(table, keys, how)``, inner or left.
+        """``rows.join(table, keys, how)``, inner or of a left kind.
 
-        ``row_id`` tells the rows of one key apart. Leave it out if no two rows share a key.
+        ``row_id`` tells the rows of one key apart. Leave it out if no key can have many rows.
         """
         if self.size <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), self.keys, how)
@@ -44,11 +50,11 @@ class Lookup:
         salts = min(shuffle_partitions(rows.sparkSession), _MAX_SALTS)
         hot = self._hot_key_hashes(rows, salts) if row_id else []
         if not hot:
-            return rows.join(self.table.hint("merge"), self.keys, how)
+            return rows.join(shuffled(self.table), self.keys, how)
         copies = F.when(self._key_hash().isin(hot), salts).otherwise(1)
         salted = rows.withColumn("_salt", F.pmod(F.hash(*row_id), copies))
         repeated = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-        return salted.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+        return salted.join(shuffled(repeated), [*self.keys, "_salt"], how).drop("_salt")
 
     def _key_hash(self) -> Column:
         """Equal keys of different types join, but only hash alike once they have the same type."""

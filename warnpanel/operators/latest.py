@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import quoted
+from warnpanel.operators.joins import Lookup
 
 
 def latest(
@@ -14,7 +15,7 @@ def latest(
     """The keys and ``columns`` (default: all) of each key's last row by ``order``.
 
     This is an aggregate rather than a window, so each task passes on only its own newest copy,
-    however many copies a key has.
+    however many copies a key has. It sorts fastest with the most varied key first.
     """
     others = ", ".join(quoted(column) for column in columns or rows.columns if column not in keys)
     packed = rows.select(
@@ -24,15 +25,20 @@ def latest(
     return newest.select(*keys, "_row.*")
 
 
-def mark_latest(
+def mark_superseded(
     rows: DataFrame, candidates: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add ``is_latest``: whether the row is the last of its key among ``candidates``.
+    """Add ``superseded``: for the rows among ``candidates``, whether a later one has their key.
 
-    The last ``order`` column must be the unique row id. Winners are joined back on it, not on the
-    key, so that the copies of one key stay spread over all tasks.
+    The last ``order`` column must be the unique row id. Only keys that repeat are joined back.
     """
     row_id = order[-1]
-    winners = latest(candidates, keys, order, [row_id])
-    marked = rows.join(winners.select(row_id, F.lit(True).alias("is_latest")), row_id, "left")
-    return marked.withColumn("is_latest", F.col("is_latest").isNotNull())
+    repeated = (
+        candidates.groupBy(*keys)
+        .agg(F.max_by(row_id, F.struct(*order)).alias("_winner"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
+        .drop("copies")
+    )
+    marked = Lookup(repeated, keys, row_bytes=96).join_to(rows, [row_id], "left")
+    superseded = F.col(row_id) != F.coalesce("_winner", row_id)
+    return marked.select(*rows.columns, superseded.alias("superseded"))

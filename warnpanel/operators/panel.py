@@ -78,6 +78,7 @@ def every_position(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 
 def list_every_indicator(per_position: DataFrame, names: Sequence[str], *counts: str) -> DataFrame:
     """Name the rows of a per-position report and add the absent ones, with ``counts`` of 0."""
-    listed = every_position(per_position.sparkSession, names).join(per_position, "position", "left")
+    positions = every_position(per_position.sparkSession, names)
+    listed = positions.join(F.broadcast(per_position), "position", "left")
     figures = [column for column in per_position.columns if column != "position"]
     return listed.select(name_at(names), *figures).fillna(0, list(counts))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.numbers import ratio, sample_deviation
 from warnpanel.operators.correlation import pairwise_correlations
-from warnpanel.operators.joins import Lookup
+from warnpanel.operators.joins import Lookup, shuffled
 from warnpanel.operators.monthly import flags_ahead
 from warnpanel.operators.panel import every_position, finite_values, list_every_indicator, name_at
 from warnpanel.operators.ranking import roc_areas
@@ -66,7 +66,7 @@ def indicator_lead_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, names = read_panel(spark, data_dir)
     leads = range(MAX_LEAD_MONTHS + 1)
     ahead = flags_ahead(read_current_flags(spark, data_dir), leads)
-    flags = read_current_row_ids(spark, data_dir).join(ahead.hint("merge"), AREA_DATE)
+    flags = read_current_row_ids(spark, data_dir).join(shuffled(ahead), AREA_DATE)
     paired = Lookup(flags.select("row_id", "flags"), ["row_id"], row_bytes=128).join_to(rows)
     correlations = pairwise_correlations(paired, "indicators", "flags")
     return _list_every_pair(correlations, names, F.lit(list(leads))).select(
@@ -98,4 +98,5 @@ def _list_every_pair(correlations: DataFrame, names: list[str], partners: Column
         .toDF("position_a")
         .withColumn("position_b", F.explode(partners))
     )
-    return wanted.join(correlations, ["position_a", "position_b"], "left").fillna(0, ["pairs"])
+    listed = wanted.join(shuffled(correlations), ["position_a", "position_b"], "left")
+    return listed.fillna(0, ["pairs"])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.months import is_month_start
+from warnpanel.operators.joins import shuffled
 from warnpanel.operators.monthly import consecutive_runs, value_in_month
 from warnpanel.plans.inputs import (
     AREA_DATE,
@@ -68,7 +69,7 @@ def warning_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("date", F.add_months("onset_date", -F.col("lead")))
     is_alarm = F.col("prediction") == 1
     return (
-        months_before.join(_monthly_forecasts(spark, data_dir, "prediction"), AREA_DATE)
+        months_before.join(shuffled(_monthly_forecasts(spark, data_dir, "prediction")), AREA_DATE)
         .groupBy("area_id", "onset_date", "model_name")
         .agg(
             F.count("*").alias("forecasts"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from warnpanel.functions.classification import accuracy, confusion_cells, squared_error
 from warnpanel.functions.months import month_number
 from warnpanel.functions.numbers import ratio
+from warnpanel.operators.joins import shuffled
 from warnpanel.plans.inputs import (
     read_current_flags,
     read_forecasts,
@@ -80,7 +81,7 @@ def regrade_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     truth, count = F.col("truth"), F.col("count")
     changed = truth.isNotNull() & ~truth.eqNullSafe(F.col(TARGET))
     return (
-        forecasts.join(truths, ["area_id", "due"], "left")
+        forecasts.join(shuffled(truths), ["area_id", "due"], "left")
         .groupBy(*groups)
         .agg(
             F.sum(F.when(truth.isNull(), count).otherwise(0)).alias("unmatched"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import alarm
 from warnpanel.operators.joins import Lookup
-from warnpanel.operators.latest import mark_latest
+from warnpanel.operators.latest import mark_superseded
 from warnpanel.plans.inputs import (
     AREA_DATE,
     FORECAST_ARRIVAL,
@@ -35,10 +35,10 @@ def validate_forecasts(
     dated = forecasts.where(F.col("date").isNotNull())
     broken = F.array(*(F.when(breaks, rule) for rule, breaks in _rules().items()))
     judged = (
-        mark_latest(forecasts, dated, FORECAST_KEY, FORECAST_ARRIVAL)
+        mark_superseded(forecasts, dated, FORECAST_KEY, FORECAST_ARRIVAL)
         .withColumn("rules", F.array_compact(broken))
         .withColumn("verdict", F.when(F.size("rules") > 0, "broken").otherwise("sound"))
-        .drop("is_latest")
+        .drop("superseded")
     )
     folder = output_folder(spark, output_dir, "validate_forecasts")
     return (
@@ -96,7 +96,7 @@ def forecasts_outdated_by_revisions(spark: SparkSession, data_dir: str) -> DataF
         Lookup(forecasts, AREA_DATE, row_bytes=96)
         .join_to(revisions, ["revision_id"])
         .where(F.col("published_at") > F.col("scored_at"))
-        .groupBy("forecast_id", *FORECAST_KEY)
+        .groupBy("forecast_id", "model_name", *AREA_DATE)
         .agg(
             F.count("*").alias("revisions"),
             F.count_distinct("indicator_name").alias("indicators"),
@@ -121,5 +121,5 @@ def _rules() -> dict[str, Column]:
         "range": ~in_range,
         "sum": in_range & (F.abs(no + yes - 1) > SUM_TOLERANCE),
         "decision": in_range & has_prediction & (F.col("prediction") != alarm(yes)),
-        "superseded": F.col("date").isNotNull() & ~F.col("is_latest"),
+        "superseded": F.col("superseded"),
     }

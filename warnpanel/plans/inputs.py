@@ -13,7 +13,7 @@ from warnpanel.schema import TARGET
 from warnpanel.sources.tables import read_table, read_wide_table
 
 AREA_DATE = ["area_id", "date"]
-FORECAST_KEY = ["model_name", "area_id", "date"]
+FORECAST_KEY = ["area_id", "date", "model_name"]
 # Of several rows for one area and date, the last in these orders is the current one.
 ROW_ARRIVAL = ["received_at", "row_id"]
 FLAG_ARRIVAL = ["received_at", "flag_id"]

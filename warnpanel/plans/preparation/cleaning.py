@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from warnpanel.operators.latest import mark_latest
+from warnpanel.operators.latest import mark_superseded
 from warnpanel.operators.panel import pack, unpack
 from warnpanel.plans.inputs import AREA_DATE, FLAG_ARRIVAL, read_flags, read_panel, readable_flags
 from warnpanel.sources.storage import child, output_folder, store_parquet
@@ -33,8 +33,8 @@ def type_recession_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     status = (
         F.when(F.col("date").isNull(), "bad_date")
         .when(F.col("recession").isNull(), "bad_flag")
-        .when(F.col("is_latest"), "current")
-        .otherwise("superseded")
+        .when(F.col("superseded"), "superseded")
+        .otherwise("current")
     )
-    marked = mark_latest(flags, readable_flags(flags), AREA_DATE, FLAG_ARRIVAL)
+    marked = mark_superseded(flags, readable_flags(flags), AREA_DATE, FLAG_ARRIVAL)
     return marked.select("flag_id", "area_id", "date", "recession", status.alias("status"))

@@ -11,11 +11,13 @@ from warnpanel.functions.text import (
     split_fields,
 )
 from warnpanel.operators.imputation import fill_null_and_nan, group_means
+from warnpanel.operators.joins import shuffled
 from warnpanel.operators.panel import melt
 from warnpanel.schema import HORIZON, TARGET
+from warnpanel.session import small_frame
 from warnpanel.sources.file_text import body_lines, header_titles
 from warnpanel.sources.storage import child, output_folder, store_parquet
-from warnpanel.sources.tables import read_table
+from warnpanel.sources.tables import collect_fixed_table, read_table
 
 
 def read_indicator_files(
@@ -30,12 +32,11 @@ def read_indicator_files(
     cells = melt(lines, "delivery_id", "line_no", "area_id", "date", "titles").withColumns(
         {"title": F.get("titles", "position"), "field_no": F.col("position") + 2}
     )
-    catalog = (
-        read_table(spark, data_dir, "indicator_catalog")
-        .groupBy("title")
-        .agg(F.min_by("indicator_name", "column_no").alias("indicator_name"))
-    )
-    observations = cells.join(catalog, "title", "left").select(
+    entries = collect_fixed_table(spark, data_dir, "indicator_catalog")
+    # Should two indicators share a title, the one of the earlier column gets it.
+    name_of = {e.title: e.indicator_name for e in sorted(entries, key=lambda e: -e.column_no)}
+    catalog = small_frame(spark, name_of.items(), "title STRING, indicator_name STRING")
+    observations = cells.join(F.broadcast(catalog), "title", "left").select(
         "delivery_id", "line_no", "field_no", "area_id", "date", "title", "indicator_name", "value"
     )
     folder = output_folder(spark, output_dir, "read_indicator_files")
@@ -57,7 +58,7 @@ def prepare_csv_deliveries(
     labelled = (
         _indicator_lines(deliveries)
         .drop("titles")
-        .join(_label_lines(deliveries).hint("merge"), ["delivery_id", "date"])
+        .join(shuffled(_label_lines(deliveries)), ["delivery_id", "date"])
         .withColumn("row_no", F.row_number().over(in_order).cast("bigint"))
         .withColumn(TARGET, F.lead("recession", HORIZON).over(in_order))
         .where(F.col(TARGET).isNotNull())
@@ -66,8 +67,8 @@ def prepare_csv_deliveries(
     headers = deliveries.select("delivery_id", titles)
     means = group_means(labelled, ["delivery_id"], finite_only=False)
     # A header that has only the date has no means.
-    per_delivery = headers.join(means.hint("merge"), "delivery_id", "left")
-    prepared = labelled.join(per_delivery.hint("merge"), "delivery_id").select(
+    per_delivery = headers.join(shuffled(means), "delivery_id", "left")
+    prepared = labelled.join(shuffled(per_delivery), "delivery_id").select(
         "delivery_id",
         "row_no",
         "area_id",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import columns_ddl
-from warnpanel.operators.joins import Lookup
+from warnpanel.operators.joins import Lookup, shuffled
 from warnpanel.operators.panel import pack, unpack
 from warnpanel.plans.inputs import AREA_DATE, read_flags, read_panel, readable_flags
 from warnpanel.schema import HORIZON, TARGET
@@ -92,7 +92,7 @@ def refresh_labelled_months(
         .when(F.col("before") == F.struct(*shown), "unchanged")
         .otherwise("updated")
     )
-    compared = panel.labelled().join(first, AREA_DATE, "left")
+    compared = panel.labelled().join(shuffled(first), AREA_DATE, "left")
     return compared.select(*AREA_DATE, *shown, change.alias("change"))
 
 
@@ -105,7 +105,8 @@ def _arrivals(new_rows: DataFrame, new_flags: DataFrame) -> DataFrame:
 
 def _changed_dates(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The new state of the dates that differ from the stored one, and whether it ``keeps_row``."""
-    known = stored.join(arrivals.select("area_id").distinct(), "area_id", "left_semi").select(
+    areas = Lookup(arrivals.select("area_id").distinct(), ["area_id"], row_bytes=32)
+    known = areas.join_to(stored).select(
         *AREA_DATE, *_ROW, *_FLAG, F.struct(*_STATE).alias("before")
     )
     current = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import columns_ddl, constant
 from warnpanel.functions.text import is_rejected, parse_number
-from warnpanel.operators.joins import Lookup
+from warnpanel.operators.joins import Lookup, shuffled
 from warnpanel.operators.latest import latest
 from warnpanel.operators.panel import pack, unpack
 from warnpanel.plans.inputs import AREA_DATE, read_current_panel
@@ -96,7 +96,7 @@ class RevisedPanel:
         positions = F.sequence(F.lit(0), F.lit(len(self.names) - 1))
         concerned = Lookup(revisions.select(*AREA_DATE).distinct(), AREA_DATE).join_to(self.read())
         changed = (
-            offered.join(concerned.hint("merge"), AREA_DATE, "left")
+            offered.join(shuffled(concerned), AREA_DATE, "left")
             .withColumn("applied", F.map_filter("offered", applies))
             .where(F.size("applied") > 0)
             .select(

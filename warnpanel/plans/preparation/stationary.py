@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from warnpanel.functions.months import is_month_start
 from warnpanel.functions.numbers import finite, ratio
 from warnpanel.functions.text import is_transform_row
+from warnpanel.operators.joins import shuffled
 from warnpanel.operators.latest import latest
 from warnpanel.operators.monthly import value_in_month
 from warnpanel.operators.panel import pack
@@ -32,7 +33,7 @@ def detrend_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.where(is_month_start("date"))
         .withColumn("indicators", F.transform("indicators", finite))
         .withColumns(earlier)
-        .join(codes.toDF("area_id", "codes").hint("merge"), "area_id", "left")
+        .join(shuffled(codes.toDF("area_id", "codes")), "area_id", "left")
         .select(*AREA_DATE, "row_id", F.transform("indicators", _detrended).alias("indicators"))
     )
 

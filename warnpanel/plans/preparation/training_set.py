@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from warnpanel.functions.columns import double_array
 from warnpanel.functions.numbers import finite
 from warnpanel.operators.imputation import column_means, fill_non_finite, fill_null_and_nan
+from warnpanel.operators.joins import shuffled
 from warnpanel.operators.panel import list_every_indicator, melt, pack, unpack
 from warnpanel.plans.inputs import read_panel
 from warnpanel.plans.preparation.labels import PAIR_ORDER, labelled_pairs
@@ -41,8 +42,7 @@ def prepare_training_set(
     folder = output_folder(spark, output_dir, "prepare_training_set")
     panel, names = read_panel(spark, data_dir)
     cells = panel.select("row_id", "economy_id", "indicators")
-    # Without the hint Spark would take the packed cells for small and broadcast them.
-    labelled = labelled_pairs(spark, data_dir).join(cells.hint("merge"), "row_id")
+    labelled = labelled_pairs(spark, data_dir).join(shuffled(cells), "row_id")
     # Parsed and sorted once; the means and both copies are read from this in its order.
     ordered = materialize(
         labelled.select(*PREPARED_IDS, "indicators", *LABELS).orderBy(*PAIR_ORDER)

@@ -43,7 +43,7 @@ def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("source", "area_id", F.trunc("date", "month").alias("month"))
         .distinct()
     )
-    series = Window.partitionBy("source", "area_id").orderBy("month")
+    series = Window.partitionBy("area_id", "source").orderBy("month")
     return (
         present.withColumn("next_month", F.lead("month").over(series))
         .select(

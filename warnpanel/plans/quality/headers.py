@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.operators.blocks import BlockLayout
+from warnpanel.operators.joins import shuffled
 from warnpanel.operators.series import with_lead
 from warnpanel.sources.file_text import header_titles
 from warnpanel.sources.storage import materialize
@@ -28,7 +29,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = F.col("old_position"), F.col("new_position")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("moved")
     return (
-        headers.join(previous.hint("merge"), "delivery_id")
+        headers.join(shuffled(previous), "delivery_id")
         .where(F.col("titles") != F.col("old_titles"))
         .withColumn("title", F.explode(F.array_union("old_titles", "titles")))
         .withColumns({"old_position": _field_no("old_titles"), "new_position": _field_no("titles")})

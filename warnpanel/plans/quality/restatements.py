@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.numbers import finite, ratio
-from warnpanel.operators.joins import Lookup
+from warnpanel.operators.joins import Lookup, shuffled
 from warnpanel.operators.panel import list_every_indicator
 from warnpanel.plans.inputs import (
     AREA_DATE,
@@ -33,7 +33,7 @@ def indicator_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     revisions = type_revisions(read_table(spark, data_dir, "indicator_revisions"), names)
     by_row = (
         last_revisions(revisions.where(F.col("reason").isNull()))
-        .join(read_current_row_ids(spark, data_dir), AREA_DATE)
+        .join(shuffled(read_current_row_ids(spark, data_dir)), AREA_DATE)
         .groupBy("row_id")
         .agg(F.collect_list(F.struct("position", "published_at", "value")).alias("_revisions"))
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import confusion_cells, headline_figures
 from warnpanel.operators.blocks import BlockLayout
+from warnpanel.operators.joins import shuffled
 from warnpanel.operators.series import with_row_numbers
 from warnpanel.plans.inputs import current_forecasts, read_graded_forecasts, read_usable_forecasts
 from warnpanel.plans.reporting.tables import comparison_series, confusion_grid, forecast_table
@@ -86,6 +87,6 @@ def top_risk_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = current.selectExpr(
         "area_id", "date AS month_before", "prob_recession AS previous_probability"
     )
-    return listed.join(earlier, ["area_id", "month_before"], "left").select(
+    return listed.join(shuffled(earlier), ["area_id", "month_before"], "left").select(
         "economy_id", "date", "place", "area_id", "prob_recession", "previous_probability"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import CONFUSION_CELLS
+from warnpanel.operators.joins import shuffled
 from warnpanel.plans.inputs import read_forecasts
 from warnpanel.plans.reporting.tables import summarise, write_dashboard
 from warnpanel.schema import FOREST
@@ -79,7 +80,7 @@ def build_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     counts = ["records", "bad_lines", "actual_recessions", "predicted_recessions"]
     summary = (
         export_sources(files)
-        .join(figures, "export_id", "left")
+        .join(shuffled(figures), "export_id", "left")
         .fillna(0, [*counts, *CONFUSION_CELLS])
         .select("export_id", "source", *counts, "mean_probability", *CONFUSION_CELLS)
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import CONFUSION_CELLS, confusion_cells, weighted_metrics
 from warnpanel.models.pipelines import MODEL_FOLDERS, Forecaster, fit_forecasters, forest, logistic
+from warnpanel.operators.joins import shuffled
 from warnpanel.operators.panel import pack
 from warnpanel.operators.ranking import roc_areas
 from warnpanel.operators.split import TimeSplit, split_by_time
@@ -114,7 +115,7 @@ def evaluate(forecasts: DataFrame, count: int | None = None) -> DataFrame:
     """Per ``model_name`` of about ``count`` graded forecasts: confusion counts and `METRICS`."""
     cells = forecasts.groupBy("model_name").agg(F.count("*").alias("records"), *confusion_cells())
     areas = roc_areas(forecasts, ["model_name"], "prob_recession", TARGET, count)
-    return cells.join(areas, "model_name").select(
+    return cells.join(shuffled(areas), "model_name").select(
         "model_name", "records", "positives", *CONFUSION_CELLS, "auc", *weighted_metrics()
     )
 

@@ -6,7 +6,7 @@ from warnpanel.models.pipelines import Forecaster, forest
 from warnpanel.operators.ranking import roc_areas
 from warnpanel.plans.training.dataset import TrainingSet, save_models, score_all
 from warnpanel.schema import FOREST, TARGET
-from warnpanel.session import run_together
+from warnpanel.session import run_together, small_frame
 from warnpanel.sources.storage import output_folder
 
 DEPTHS = (4, 6, 8)
@@ -32,7 +32,8 @@ def tune_forest_depth(
         lambda: save_models(spark, folder, {FOREST: model}),
     )
     sizes = (tuning.split.train_rows, tuning.split.test_rows)
-    return spark.createDataFrame(
+    return small_frame(
+        spark,
         [(depth, *sizes, validation[depth], depth == best, tested.get(depth)) for depth in DEPTHS],
         "max_depth INT, fit_rows BIGINT, validation_rows BIGINT, validation_auc DOUBLE,"
         " chosen BOOLEAN, test_auc DOUBLE",
@@ -48,7 +49,8 @@ def forest_indicator_importance(spark: SparkSession, data_dir: str) -> DataFrame
     (model,) = data.fit(forest())
     importances = model.classifier.featureImportances.toArray().tolist()
     ranking = sorted(zip(data.names, importances), key=lambda entry: -entry[1])
-    return spark.createDataFrame(
+    return small_frame(
+        spark,
         [(*entry, place) for place, entry in enumerate(ranking, start=1)],
         "indicator_name STRING, importance DOUBLE, place INT",
     )

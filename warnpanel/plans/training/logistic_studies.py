@@ -10,7 +10,7 @@ from warnpanel.functions.columns import constant
 from warnpanel.models.logistic_table import fitted_probability, model_lookup
 from warnpanel.models.per_group import fit_per_group
 from warnpanel.models.per_label import fit_per_label
-from warnpanel.operators.joins import Lookup
+from warnpanel.operators.joins import Lookup, shuffled
 from warnpanel.operators.monthly import flags_ahead
 from warnpanel.operators.ranking import roc_areas
 from warnpanel.operators.split import number_and_split, split_by_time
@@ -18,7 +18,7 @@ from warnpanel.plans.inputs import AREA_DATE
 from warnpanel.plans.training.dataset import TrainingSet
 from warnpanel.plans.training.splits import TIME_ORDER, read_samples
 from warnpanel.schema import HORIZON, TARGET
-from warnpanel.session import run_together
+from warnpanel.session import run_together, small_frame
 from warnpanel.sources.storage import child, materialize, output_folder, store_parquet, write_report
 
 FORECAST_HORIZONS = (0, 3, 6, 12)
@@ -74,7 +74,8 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     errors = scored.groupBy("year", "train_rows").agg(F.avg(squared_error()).alias("brier"))
     areas = roc_areas(scored, ["year"], "prob_recession", TARGET, total)
-    return errors.join(areas, "year").select("year", "train_rows", *_test_counts(), "auc", "brier")
+    tested = errors.join(shuffled(areas), "year")
+    return tested.select("year", "train_rows", *_test_counts(), "auc", "brier")
 
 
 def compare_forecast_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,12 +118,13 @@ def compare_forecast_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
     test_rows = sum(split.test_rows for split in splits)
     areas = roc_areas(scored, ["model_id", "fitted"], "probability", "label", test_rows)
-    horizons = spark.createDataFrame(
+    horizons = small_frame(
+        spark,
         [(no, FORECAST_HORIZONS[no], split.train_rows) for no, split in enumerate(splits)],
         "model_id INT, months_ahead INT, train_rows BIGINT",
     )
     auc = F.when(F.col("fitted"), F.col("auc")).alias("auc")
-    compared = horizons.join(areas, "model_id", "left")
+    compared = horizons.join(shuffled(areas), "model_id", "left")
     return compared.select("months_ahead", "train_rows", *_test_counts(), auc)
 
 

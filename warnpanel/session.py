@@ -1,12 +1,15 @@
-"""Starting a Spark session, and running independent actions on it side by side."""
+"""Starting a Spark session, and small helpers for working with one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # No job depends on these; they only save time and space.
 RECOMMENDED_SETTINGS = {
@@ -32,6 +35,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_frame(spark: SparkSession, rows: Iterable[tuple | dict], schema: str) -> DataFrame:
+    """A few local rows. Unlike a list, an Arrow table starts no Python worker to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, fields), schema)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

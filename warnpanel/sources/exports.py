@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import column_array
 from warnpanel.functions.text import parse_iso_date, parse_number, split_fields
+from warnpanel.operators.joins import shuffled
 from warnpanel.schema import TARGET
 from warnpanel.sources.csv_files import LOCALE, read_text_csv
 from warnpanel.sources.file_text import body_lines
@@ -42,7 +43,7 @@ def forecast_lines(files: DataFrame) -> DataFrame:
     """
     parts = files.where(_is_part_file())
     with_parts = parts.select("export_id").distinct()
-    fallbacks = files.where(_is_locale_file()).join(with_parts, "export_id", "left_anti")
+    fallbacks = files.where(_is_locale_file()).join(shuffled(with_parts), "export_id", "left_anti")
     chosen = parts.unionByName(fallbacks).withColumn("is_locale", _is_locale_file())
     lines = body_lines(chosen, "file_text", "file_id", "export_id", "area_id", "is_locale")
     fields = F.when(

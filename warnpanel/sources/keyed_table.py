@@ -9,7 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warnpanel.operators.joins import Lookup
 from warnpanel.operators.latest import latest
+from warnpanel.session import small_frame
 from warnpanel.sources.storage import child, list_names, write_text
 
 _COMMITS = "_commits"
@@ -63,7 +65,7 @@ class KeyedTable:
         """The table as it is now, or was before a version. Later upserts leave the frame alone."""
         commits = _needed([c for c in self._commits() if before is None or c.version < before])
         if not commits:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_frame(self.spark, [], self.schema)
         folders = [child(self.path, commit.folder) for commit in commits]
         reader = self.spark.read.schema(self.schema)
         if self.keys and len(folders) > 1:
@@ -83,13 +85,13 @@ class KeyedTable:
         keys = list(self.keys)
         numbered = [rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(changes)]
         changed = reduce(DataFrame.unionByName, numbered)
-        changed_keys = changed.select(*keys)
+        changed_keys = Lookup(changed.select(*keys), keys, row_bytes=96, stored=True)
         if self.combine is None:
             merged = latest(changed, keys, ["_age"]).drop("_age")
         else:
-            earlier = base.join(changed_keys, keys, "left_semi")
+            earlier = changed_keys.join_to(base, how="left_semi")
             merged = self.combine(earlier.unionByName(changed.drop("_age")))
-        return base.join(changed_keys, keys, "left_anti").unionByName(merged).to(base.schema)
+        return changed_keys.join_to(base, how="left_anti").unionByName(merged).to(base.schema)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{version:010d}-{kind}-{uuid.uuid4().hex}"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from warnpanel.functions.classification import ALARM_THRESHOLD
 from warnpanel.functions.numbers import sigmoid
 from warnpanel.models.stored import StoredLogistic
+from warnpanel.operators.joins import Lookup
 from warnpanel.plans.inputs import AREA_DATE, ROW_ARRIVAL, current_rows, type_rows
 from warnpanel.session import cached
 from warnpanel.sources.keyed_table import KeyedTable
@@ -36,9 +37,9 @@ def stream_recession_alerts(
     def amend(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             scores.upsert(current_rows(batch), batch_id)
-            areas = batch.select("area_id").distinct()
-            now = _changes_of_state(scores.read().join(areas, "area_id", "left_semi"))
-            before = alerts.read(before=batch_id).join(areas, "area_id", "left_semi")
+            areas = Lookup(batch.select("area_id").distinct(), ["area_id"], row_bytes=32)
+            now = _changes_of_state(areas.join_to(scores.read()))
+            before = areas.join_to(alerts.read(before=batch_id))
             alerts.upsert(_amendments(before, now), batch_id)
 
     raw, names = stream_wide_table(spark, data_dir, "indicator_rows", "STRING")

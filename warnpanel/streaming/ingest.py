@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import columns_ddl
 from warnpanel.functions.text import parse_numbers
+from warnpanel.operators.joins import Lookup, shuffled
 from warnpanel.operators.panel import pack, unpack
 from warnpanel.plans.inputs import AREA_DATE, ROW_ARRIVAL, with_row_date
 from warnpanel.plans.preparation.revisions import REVISION_ORDER, type_revisions
@@ -69,7 +70,9 @@ def stream_latest_revisions(
 
     def follow(batch: DataFrame, batch_id: int) -> None:
         revision = F.struct(*REVISION_ORDER, "value")
-        unseen = batch.distinct().join(seen.read(before=batch_id), "revision_id", "left_anti")
+        arrived = Lookup(batch.distinct(), ["revision_id"], row_bytes=96)
+        repeats = arrived.join_to(seen.read(before=batch_id), how="left_semi")
+        unseen = arrived.table.join(shuffled(repeats), "revision_id", "left_anti")
         counted = unseen.withColumns(
             {"revisions": F.lit(1), "earliest": revision, "latest": revision}
         )

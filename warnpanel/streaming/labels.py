@@ -32,21 +32,16 @@ def stream_label_maturity(
     labelled = KeyedTable(spark, child(folder, "labelled_rows"), _ROW_SCHEMA, ["row_id"])
 
     def label(batch: DataFrame, batch_id: int) -> None:
+        is_flag = F.col("flag_id").isNotNull()
         with cached(batch):
-            new_flags = batch.where(F.col("flag_id").isNotNull())
-            flags.upsert(current_flags(new_flags.drop("row_id", "target_date")), batch_id)
-
-            relabelled = labelled.read(before=batch_id).join(
-                new_flags.select(*_DUE).distinct(), _DUE, "left_semi"
-            )
-            new_rows = batch.where(F.col("row_id").isNotNull())
-            rows = new_rows.select(*_ROW).unionByName(relabelled.select(*_ROW))
-            outcomes = (
-                flags.read()
-                .withColumnsRenamed({"date": "target_date", "recession": TARGET})
-                .join(batch.select(*_DUE).distinct(), _DUE, "left_semi")
-            )
-            matched = Lookup(outcomes, _DUE).join_to(rows, ["row_id"], "left")
+            new_flags = batch.where(is_flag).drop("row_id", "target_date")
+            flags.upsert(current_flags(new_flags), batch_id)
+
+            due = Lookup(batch.groupBy(*_DUE).agg(F.bool_or(is_flag).alias("flag_came")), _DUE)
+            relabelled = due.join_to(labelled.read(before=batch_id), ["row_id"]).where("flag_came")
+            rows = batch.where(~is_flag).select(*_ROW).unionByName(relabelled.select(*_ROW))
+            outcomes = flags.read().withColumnsRenamed({"date": "target_date", "recession": TARGET})
+            matched = Lookup(due.join_to(outcomes), _DUE).join_to(rows, ["row_id"], "left")
             labelled.upsert(matched.select(*_ROW, "flag_id", TARGET), batch_id)
 
     row_feed = dated_rows(stream_table(spark, data_dir, "indicator_rows"))

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import squared_error
 from warnpanel.models.pipelines import Forecaster, fit_forecasters, forest, logistic
+from warnpanel.operators.joins import shuffled
 from warnpanel.operators.ranking import roc_areas
 from warnpanel.plans.training.dataset import model_path, save_models, score_all
 from warnpanel.schema import FOREST, HORIZON, LOGISTIC, TARGET
+from warnpanel.session import small_frame
 from warnpanel.sources.keyed_table import KeyedTable
 from warnpanel.sources.storage import child, output_folder
 from warnpanel.streaming.runner import process_available, stream_wide_table
@@ -44,7 +46,7 @@ def stream_retrain_and_promote(
             # A winner is saved under its batch first. Recording the trial is what promotes it, so
             # a stop at any point leaves either the old model in charge or the new one.
             results = _hold_trial(history.read(), names, folder, batch_id)
-            trials.upsert(spark.createDataFrame(results, _TRIAL_SCHEMA), batch_id)
+            trials.upsert(small_frame(spark, results, _TRIAL_SCHEMA), batch_id)
 
     process_available(rows, folder, retrain)
     return trials.read()
@@ -101,7 +103,7 @@ def _test(models: dict[str, Forecaster], rows: DataFrame) -> dict[str, dict]:
     )
     areas = roc_areas(scored, ["model_name"], "prob_recession", TARGET)
     figures = F.struct("test_rows", F.col("positives").alias("test_positives"), "auc", "brier")
-    tested = errors.join(areas, "model_name").select("model_name", figures)
+    tested = errors.join(shuffled(areas), "model_name").select("model_name", figures)
     return {contestant: result.asDict() for contestant, result in tested.collect()}
 
 
