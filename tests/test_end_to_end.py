@@ -52,7 +52,9 @@ def test_three_commands_lead_from_csv_files_to_the_dashboard(run, tmp_path):
     source = ["--training-set-dir", prepared / "training_set"]
     run("train_from_folder", *source, "--output-dir", trained, "--single-csv-file")
     assert list(pd.read_parquet(trained / "metrics").auc) == [1.0, 1.0]
-    assert len(list(trained.glob("forecasts/*.csv"))) == 1
+    (standard,), (locale,) = trained.glob("forecasts/*.csv"), trained.glob("forecasts_bi.csv/*.csv")
+    assert pd.read_csv(standard).date.is_monotonic_increasing
+    assert pd.read_csv(locale, sep=";", decimal=",").equals(pd.read_csv(standard))
 
     run("dashboard_from_folder", "--export-dir", trained / "forecasts", "--output-dir", shown)
     (headline,) = pd.read_parquet(shown / "headline").itertuples()

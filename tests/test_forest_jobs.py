@@ -12,7 +12,7 @@ from tests.awkward_data import INDICATORS, awkward_rows
 from tests.brute_force import Forest, filled, read_training_rows, roc_area, split
 from tests.tables import month
 from warnpanel import jobs
-from warnpanel.plans.training.dataset import model_path
+from warnpanel.plans.training.dataset import TrainingSet, model_path
 from warnpanel.schema import FOREST, LOGISTIC, TARGET
 
 
@@ -80,6 +80,25 @@ def test_loaded_models_score_as_the_fitted_ones(spark, awkward_dir):
         assert roc_area(own[TARGET], own.loaded_probability) > 0.65
 
 
+def test_published_tables_score_complete_rows_as_the_fitted_models(spark, awkward_dir, tables):
+    usage = jobs.publish_model_tables(spark, awkward_dir, tables.dir).collect()
+    assert sorted(row.indicator_name for row in usage) == sorted(INDICATORS)
+    assert ("constant", 0, 0) in usage
+
+    # The half steps lie exactly on the forest's thresholds for this indicator.
+    rows = pd.DataFrame(np.random.default_rng(3).normal(size=(200, 6)), columns=INDICATORS)
+    rows["S&P 500"] = 1e5 + rows.index % 12 / 2
+    tables.add("indicator_rows", rows.map(repr).assign(sasdate="1/1/2020").to_dict("records"))
+    typed = spark.createDataFrame(rows.assign(row_id=rows.index + 1))
+    fitted = TrainingSet.read(spark, awkward_dir).fit_both()
+    for name, job in ((FOREST, jobs.score_saved_forest), (LOGISTIC, jobs.score_saved_logistic)):
+        from_tables, expected = (
+            dict(scored.select("row_id", "prob_recession").collect())
+            for scored in (job(spark, tables.dir), fitted[name].score(typed, "row_id"))
+        )
+        assert from_tables == pytest.approx(expected, abs=1e-8)
+
+
 @pytest.mark.parametrize("only_class", [0, 1])
 def test_a_single_training_class_is_certain(spark, tables, only_class):
     targets = [only_class] * 8 + [0, 1]

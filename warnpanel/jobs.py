@@ -85,6 +85,7 @@ from warnpanel.plans.training.logistic_studies import (
     models_by_economy,
     walk_forward_backtest,
 )
+from warnpanel.plans.training.publishing import publish_model_tables
 from warnpanel.plans.training.splits import (
     approx_split_date,
     chronological_split,
@@ -138,6 +139,7 @@ JOBS = {
         balanced_logistic_forecasts,
         train_and_compare_models,
         reload_models_and_score,
+        publish_model_tables,
         tune_forest_depth,
         forest_indicator_importance,
         logistic_coefficients,

@@ -73,8 +73,8 @@ class FeatureScaling:
             melt(pack(rows, names))
             .groupBy("position")
             .agg(
-                F.zeroifnull(F.avg(value)),
-                F.zeroifnull(sample_deviation(value) * F.sqrt(filled_share)),
+                F.zeroifnull(finite(F.avg(value))),
+                F.zeroifnull(finite(sample_deviation(value) * F.sqrt(filled_share))),
             )
         )
         _, means, deviations = zip(*sorted(statistics.collect()))
@@ -92,6 +92,14 @@ class FeatureScaling:
             VectorAssembler(inputCols=list(features), outputCol="features"),
         ]
 
+    def unscaled(self, position: int, limit: float) -> float:
+        """The greatest value of an indicator whose feature is at most ``limit``."""
+        factor = 1 / self.std_devs[position]
+        value = limit / factor
+        # Rounding can put the quotient a step off, and data often lies exactly on a limit.
+        neighbours = (math.nextafter(value, -math.inf), value, math.nextafter(value, math.inf))
+        return max(each for each in neighbours if each * factor <= limit)
+
 
 @dataclass(frozen=True)
 class Forecaster:

@@ -22,8 +22,9 @@ from warnpanel.plans.training.dataset import (
 )
 from warnpanel.schema import FOREST, LOGISTIC, TARGET
 from warnpanel.session import run_together
-from warnpanel.sources.csv_files import store_csv, write_csv
-from warnpanel.sources.storage import child, output_folder, store_parquet, write_report
+from warnpanel.sources.csv_files import LOCALE, STANDARD, store_csv, write_csv
+from warnpanel.sources.exports import LOCALE_FILE
+from warnpanel.sources.storage import child, materialize, output_folder, store_parquet, write_report
 
 FORECASTS = "forecasts"
 
@@ -33,17 +34,19 @@ def train_from_folder(
 ) -> DataFrame:
     """Fit, compare and save both models on a prepared training set, and export the forest's tests.
 
-    The forecasts go to the CSV folder ``forecasts/`` whichever model scores better. Returns each
-    model's confusion counts and metrics on the test rows.
+    The forecasts go to the CSV folder ``forecasts/`` whichever model scores better, and with
+    semicolons and decimal commas to ``forecasts_bi.csv/``. Returns each model's confusion counts
+    and metrics on the test rows.
     """
     data = TrainingSet.read_prepared(spark, training_set_dir)
     models = data.fit_both()
-    forecasts = data.forecasts(models[FOREST])
-    metrics, _ = run_together(
-        spark,
-        lambda: save_and_compare(data, models, output_dir),
-        lambda: write_csv(forecasts, child(output_dir, FORECASTS), single_file=single_csv_file),
-    )
+
+    def export() -> None:
+        forecasts = materialize(data.forecasts(models[FOREST])).orderBy("date", *data.ids)
+        for name, dialect in ((FORECASTS, STANDARD), (LOCALE_FILE, LOCALE)):
+            write_csv(forecasts, child(output_dir, name), dialect, single_file=single_csv_file)
+
+    metrics, _ = run_together(spark, lambda: save_and_compare(data, models, output_dir), export)
     return metrics
 
 

@@ -19,10 +19,15 @@ from warnpanel.sources.storage import child, list_names
 
 PART_FILES = "part-*.csv"
 LOCALE_FILE = "forecasts_bi.csv"
-# The fields of a forecast file, in order.
-FORECAST_FIELDS = ("date", "recession", TARGET, "prediction", "prob_no_recession", "prob_recession")
-_CLASS_FIELDS = FORECAST_FIELDS[1:4]
-_PROBABILITY_FIELDS = FORECAST_FIELDS[4:]
+# The fields of a forecast file in order, and their types. The integers are classes, 0 or 1.
+FORECAST_FIELDS = {
+    "date": "date",
+    "recession": "int",
+    TARGET: "int",
+    "prediction": "int",
+    "prob_no_recession": "double",
+    "prob_recession": "double",
+}
 
 
 def export_sources(files: DataFrame) -> DataFrame:
@@ -76,30 +81,25 @@ def _type_fields(lines: DataFrame, optional: str | None = None) -> DataFrame:
 
     ``optional`` names a class field that may be empty.
     """
-    kept = [column for column in lines.columns if column != "fields"]
-    parsed = lines.select(
-        *kept,
-        "fields",
-        parse_iso_date(F.get("fields", 0)).alias("date"),
-        *(
-            parse_number(F.get("fields", index)).alias(name)
-            for index, name in enumerate(FORECAST_FIELDS[1:], start=1)
-        ),
-    )
-    sound = (F.size("fields") == len(FORECAST_FIELDS)) & F.col("date").isNotNull()
-    for index, name in enumerate(_CLASS_FIELDS, start=1):
-        is_class = F.col(name).isin(0.0, 1.0)
-        sound &= (is_class | F.get("fields", index).isNull()) if name == optional else is_class
-    for name in _PROBABILITY_FIELDS:
-        sound &= F.col(name).between(0, 1)
-    valid = F.col("valid")
-    return parsed.withColumn("valid", F.coalesce(sound, F.lit(False))).select(
-        *kept,
-        "valid",
-        F.when(valid, F.col("date")).alias("date"),
-        *(F.when(valid, F.col(name)).cast("int").alias(name) for name in _CLASS_FIELDS),
-        *(F.when(valid, F.col(name)).alias(name) for name in _PROBABILITY_FIELDS),
-    )
+    values, sound = {}, F.size("fields") == len(FORECAST_FIELDS)
+    for index, (name, data_type) in enumerate(FORECAST_FIELDS.items()):
+        text = F.get("fields", index)
+        values[name] = parse_iso_date(text) if data_type == "date" else parse_number(text)
+        fits = _fits(F.col(name), data_type)
+        sound &= (fits | text.isNull()) if name == optional else fits
+
+    typed = [
+        F.when(F.col("valid"), F.col(name)).cast(data_type).alias(name)
+        for name, data_type in FORECAST_FIELDS.items()
+    ]
+    judged = lines.withColumns(values).withColumn("valid", F.coalesce(sound, F.lit(False)))
+    return judged.select(*lines.drop("fields").columns, "valid", *typed)
+
+
+def _fits(value: Column, data_type: str) -> Column:
+    if data_type == "date":
+        return value.isNotNull()
+    return value.isin(0.0, 1.0) if data_type == "int" else value.between(0, 1)
 
 
 def _with_decimal_points(text: Column) -> Column:
