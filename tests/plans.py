@@ -22,10 +22,13 @@ def plan_of(frame: DataFrame) -> str:
 
 def hazards(frames: list[DataFrame]) -> set[str]:
     """The kinds of hazard in the plans of these frames."""
-    plans = "\n".join(map(plan_of, frames))
-    found = {name for name, pattern in _HAZARDS.items() if re.search(pattern, plans)}
-    if plans.count("BroadcastExchange") > sum(map(_requested_broadcasts, frames)):
-        found.add("a broadcast that rests on an estimated size")
+    found = set()
+    for frame in frames:
+        plan = plan_of(frame)
+        found |= {name for name, pattern in _HAZARDS.items() if re.search(pattern, plan)}
+        broadcasts = plan.count("BroadcastExchange")
+        if broadcasts and broadcasts > _requested_broadcasts(frame):
+            found.add("a broadcast that rests on an estimated size")
     return found
 
 

@@ -12,6 +12,7 @@ from tests.tables import month
 from warnpanel import cli, jobs
 from warnpanel.plans import end_to_end
 from warnpanel.schema import TARGET
+from warnpanel.sources.raw_csv import import_csv_files
 
 HEADER = f"date,recession,{TARGET},prediction,prob_no_recession,prob_recession"
 
@@ -66,6 +67,15 @@ def test_three_commands_lead_from_csv_files_to_the_dashboard(run, tmp_path):
     assert list(series.date) == [month(n) for n in range(80, 100)]
 
 
+def test_one_command_forecasts_the_held_out_recessions(spark, tmp_path, tables):
+    indicators, labels = tmp_path / "indicators.csv", tmp_path / "labels.csv"
+    write_area_files(indicators, labels, months=103)
+    import_csv_files(spark, str(indicators), str(labels), tables.dir)
+    forecasts = jobs.raw_to_dashboard(spark, tables.dir).toPandas().sort_values("date")
+    assert list(forecasts.date) == [month(n) for n in range(80, 100)]
+    assert list(forecasts.prediction) == list(forecasts[TARGET])
+
+
 def test_folders_named_by_area_keep_their_series_apart(spark, tmp_path, output):
     for area, months in ((7, 10), (8, 4), (9, 3)):
         files = (tmp_path / kind / f"area_id={area}" / "file.csv" for kind in ("rows", "flags"))
@@ -88,7 +98,9 @@ def test_dashboard_reads_all_parts_and_the_locale_copy_only_without_them(spark,
     assert figures() == (2, 1, 0.25)
 
 
-def test_a_missing_export_ends_the_command_with_a_message(run, tmp_path, output):
+def test_missing_input_ends_the_command_with_a_message(run, tmp_path, output):
+    with pytest.raises(SystemExit, match="past_forecasts.parquet"):
+        run("model_scorecard", "--data-dir", tmp_path)
     with pytest.raises(SystemExit, match="holds neither"):
         run("dashboard_from_folder", "--export-dir", tmp_path, "--output-dir", output)
 

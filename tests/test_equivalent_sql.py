@@ -1,6 +1,13 @@
-"""Every job that has an SQL statement returns the statement's columns, types and rows."""
+"""Every job that has an SQL statement returns the statement's columns, types and rows.
+
+On small tables a job mostly waits for its planning, so the jobs run side by side.
+"""
+
+from collections import defaultdict
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.awkward_data import INDICATORS, awkward_rows
 from tests.compare import assert_matches_sql
@@ -10,49 +17,71 @@ from warnpanel.equivalent_sql import equivalent_sql
 from warnpanel.jobs import JOBS
 from warnpanel.operators import joins
 
-STATED = [pytest.param(job, id=name) for name, job in JOBS.items() if equivalent_sql(job)]
 FIXED_TABLES = ("indicator_catalog", "logistic_terms", "forest_nodes")
 
+pytestmark = pytest.mark.parametrize("name", [name for name in JOBS if equivalent_sql(JOBS[name])])
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    tables = Tables(tmp_path_factory.mktemp("empty"))
-    for name, rows in awkward_rows().items():
-        tables.add(name, rows if name in FIXED_TABLES else [], INDICATORS)
-    return tables.dir
 
+def compare_selected_jobs(request, spark, data_dir: str) -> dict[str, Future]:
+    """By job name: its result, or the reason why it does not match its statement."""
+
+    def compare(name: str) -> DataFrame:
+        spark.sparkContext.setLocalProperty("job", name)
+        result = JOBS[name](spark, data_dir)
+        assert_matches_sql(result, JOBS[name], data_dir)
+        return result
 
-@pytest.fixture
-def stored_frames(spark, monkeypatch) -> list:
-    """Every frame that is written or checkpointed during the test."""
-    frames, frame_type = [], type(spark.range(0))
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def stored_frames(spark):
+    """By job name: every frame that it writes or checkpoints."""
+    frames, frame_type = defaultdict(list), type(spark.range(0))
 
     def recording(method):
         def record(frame):
-            frames.append(frame)
+            frames[spark.sparkContext.getLocalProperty("job")].append(frame)
             return method(frame)
 
         return record
 
-    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
-    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
-    return frames
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+        patch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+        yield frames
+
+
+@pytest.fixture(scope="module")
+def on_generated_data(request, spark, data_root, stored_frames):
+    return compare_selected_jobs(request, spark, str(data_root / "sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        return compare_selected_jobs(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    tables = Tables(tmp_path_factory.mktemp("empty"))
+    for table, rows in awkward_rows().items():
+        tables.add(table, rows if table in FIXED_TABLES else [], INDICATORS)
+    return compare_selected_jobs(request, spark, tables.dir)
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_generated_data_with_plans_that_scale(spark, data_root, job, stored_frames):
-    data_dir = str(data_root / "sf0.01")
-    result = job(spark, data_dir)
-    assert_matches_sql(result, job, data_dir)
-    assert not hazards([result, *stored_frames])
+def test_generated_data_with_plans_that_scale(on_generated_data, stored_frames, name):
+    assert not hazards([on_generated_data[name].result(), *stored_frames[name]])
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_awkward_data_with_lookups_too_large_to_broadcast(spark, awkward_dir, job, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    assert_matches_sql(job(spark, awkward_dir), job, awkward_dir)
+def test_awkward_data_with_lookups_too_large_to_broadcast(on_awkward_data, name):
+    on_awkward_data[name].result()
 
 
-@pytest.mark.parametrize("job", STATED)
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), job, empty_dir)
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

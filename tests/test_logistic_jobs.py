@@ -54,7 +54,10 @@ def test_class_weights_act_like_copies_of_the_rare_class(spark, tables):
         {"obs_date": month(n), TARGET: int(n % 4 == 0), "x": draws.normal(n % 4 == 0)}
         for n in range(200)
     ]
-    tables.add("training_rows", [*samples[:-1], samples[-1] | {"x": 50.0}])
+    samples[-1]["x"] = 50.0
+    for sample, value in zip(samples, [2.0, 2.0, np.nan, np.inf]):
+        sample["mostly_empty"] = value
+    tables.add("training_rows", samples)
     train, test = split(read_training_rows(tables.dir))
     balanced = pd.concat([train, *[train[train[TARGET] == 1]] * 2])
     forecasts = in_order_of(test, jobs.balanced_logistic_forecasts(spark, tables.dir))

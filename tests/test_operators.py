@@ -14,6 +14,7 @@ from tests.tables import month
 from warnpanel.operators import blocks, joins
 from warnpanel.operators.blocks import BLOCK, BlockLayout
 from warnpanel.operators.correlation import pairwise_correlations
+from warnpanel.operators.imputation import column_means
 from warnpanel.operators.joins import Lookup
 from warnpanel.operators.panel import melt, melt_columns, pack, unpack
 from warnpanel.operators.ranking import estimated_roc_areas, roc_areas
@@ -61,7 +62,7 @@ def test_row_numbers_and_running_totals_equal_a_plain_window(skewed, keys):
         F.sum("value").over(series),
     )
     shown = result.select("id", "row_no", "series_rows", "running_value", "total_value")
-    assert layout.size > 8
+    assert len(layout.starts) > 8
     assert_same_rows(shown.collect(), expected.collect())
 
 
@@ -138,6 +139,11 @@ def test_correlations_survive_gaps_and_a_large_offset(spark):
         assert correlation == pytest.approx(np.corrcoef(both[:, a], both[:, b])[0, 1], abs=1e-7)
 
 
+def test_the_mean_of_a_constant_column_is_that_constant(spark):
+    rows = spark.range(1_000).selectExpr("array(0.1D, double(NULL), id) AS indicators")
+    assert column_means(rows, 3) == [0.1, None, 499.5]
+
+
 def test_packing_and_melting_keep_odd_names_and_column_order(spark):
     names = [f"S&P {number}.`{number}`" for number in range(40)]
     rows = spark.createDataFrame([(7, *map(float, range(40)))], ["id", *names])

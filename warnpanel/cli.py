@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from warnpanel.jobs import FILE_JOBS, JOBS
 from warnpanel.session import start_session
 from warnpanel.sources.storage import log, store_parquet
@@ -20,6 +22,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = job(start_session(f"warnpanel {job.__name__}"), **options)
     except FileNotFoundError as error:
         raise SystemExit(str(error)) from error
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise SystemExit(str(error)) from error
     if result_dir:
         result = store_parquet(result, result_dir)
     result.show(show)

@@ -35,7 +35,7 @@ def fit_calibration(
         scored.groupBy(*keys, "start").agg(F.sum(label).alias("hits"), F.count("*").alias("rows"))
     )
     steps = steps.groupBy(*keys, BLOCK).applyInArrow(_pool_violators, steps.schema)
-    if layout.size > 2 * _BLOCKS_PER_MERGE:
+    if len(layout.starts) > 2 * _BLOCKS_PER_MERGE:
         neighbours = steps.withColumn(BLOCK, F.col(BLOCK) - F.col(BLOCK) % _BLOCKS_PER_MERGE)
         steps = neighbours.groupBy(*keys, BLOCK).applyInArrow(_pool_violators, steps.schema)
     steps = steps.groupBy(*keys).applyInArrow(_pool_violators, steps.schema)

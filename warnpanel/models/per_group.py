@@ -19,7 +19,7 @@ from warnpanel.functions.arrow import as_matrix
 from warnpanel.models import newton
 from warnpanel.models.logistic_table import model_lookup, model_table
 from warnpanel.session import shuffle_partitions
-from warnpanel.sources.storage import materialize
+from warnpanel.sources.storage import materialize, output_folder, store_parquet
 
 # About 20 MB with 126 indicators.
 MAX_TASK_ROWS = 20_000
@@ -77,7 +77,9 @@ def _fit_in_passes(blocks: DataFrame, width: int, penalty: float) -> DataFrame:
             # All fits are in the same pass, so any of them tells how to merge.
             summaries = _merge_lanes(summaries, unfinished.table.first().asDict())
         together = fits.groupBy("model_id").cogroup(summaries.groupBy("model_id"))
-        fits = materialize(together.applyInArrow(advance, _FIT_SCHEMA))
+        # A checkpoint would keep Spark's estimate of the size, which squares with every pass.
+        folder = output_folder(blocks.sparkSession, None, "fits")
+        fits = store_parquet(together.applyInArrow(advance, _FIT_SCHEMA), folder)
         unfinished = model_lookup(fits.where(~F.col("done")), "model_id", width)
     return fits
 
@@ -101,8 +103,8 @@ def _pack_blocks(piece: pa.Table) -> pa.Table:
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One summary for each run of blocks of a piece. A block comes joined to its group's fit."""
     blocks = (block for batch in batches for block in batch.to_pylist())
-    for (model_id, piece), run in groupby(blocks, itemgetter("model_id", "piece")):
-        run = list(run)
+    for (model_id, piece), same_piece in groupby(blocks, itemgetter("model_id", "piece")):
+        run = list(same_piece)
         features, labels = (
             np.frombuffer(b"".join(block[name] for block in run)) for name in ("features", "labels")
         )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from warnpanel.functions.classification import forecast_columns
 from warnpanel.functions.columns import double_sql, quoted
 from warnpanel.functions.numbers import finite, sample_deviation
-from warnpanel.operators.panel import melt, pack
+from warnpanel.operators.panel import melt_columns
 from warnpanel.schema import FOREST, LOGISTIC, TARGET
 from warnpanel.session import run_together
 from warnpanel.sources.storage import child, materialize, read_text, write_text
@@ -70,7 +70,7 @@ class FeatureScaling:
         value = finite(F.col("value"))
         filled_share = F.try_divide(F.count(value) - 1, F.count("*") - 1)
         statistics = (
-            melt(pack(rows, names))
+            melt_columns(rows, names)
             .groupBy("position")
             .agg(
                 F.zeroifnull(finite(F.avg(value))),

@@ -12,7 +12,7 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from warnpanel.session import shuffle_partitions
 
@@ -30,15 +30,14 @@ _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 class BlockLayout:
     """Where the series of a frame are cut.
 
-    A row's ``place`` is its ``(series, position)``. ``starts`` is a sorted constant array of the
-    places at which the ``size`` blocks begin. Rows of a series that is not cut are in block 0.
+    A row's place is its ``(series, position)``. ``starts`` lists in order, as JSON, the places at
+    which blocks 1, 2, ... begin. Rows of a series that is not cut are in block 0.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
-    place: Column
-    starts: Column
-    size: int
+    starts: Sequence[str]
+    place_type: StructType
 
     @classmethod
     def of(
@@ -53,8 +52,7 @@ class BlockLayout:
         tasks = min(shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
         blocks = max(1, min(tasks * _BLOCKS_PER_TASK, MAX_BLOCKS, count // _MIN_BLOCK_ROWS))
         wanted = blocks * _SAMPLES_PER_BLOCK
-        place = _place(keys, order)
-        places = rows.select(place.alias("place"))
+        places = rows.select(_place(keys, order).alias("place"))
         sample = (
             places.sample(min(1.0, wanted / max(count, 1)), seed=0)
             .orderBy("place")
@@ -71,28 +69,26 @@ class BlockLayout:
             if len(cuts) > too_many:
                 starts.append(f'{{"series":{series},"position":null}}')
                 starts.extend(cuts[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK])
-        place_type = places.schema["place"].dataType.toNullable()
-        array = F.from_json(F.lit(f"[{','.join(starts)}]"), ArrayType(place_type), _JSON_OPTIONS)
-        return cls(keys, order, place.cast(place_type), F.sort_array(array), len(starts))
+        return cls(keys, order, starts, places.schema["place"].dataType.toNullable())
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the `BLOCK` column, by a binary search unrolled into projections that compile."""
+        """Add the `BLOCK` column by binary search, with one projection for each of its levels."""
         if BLOCK in rows.columns:
             return rows
-        if not self.size:
+        if not self.starts:
             return rows.withColumn(BLOCK, F.lit(0))
-        placed = rows.withColumns({"_place": self.place, "_starts": self.starts, BLOCK: F.lit(0)})
-        for bit in reversed(range(self.size.bit_length())):
-            probe = f"{BLOCK} + {1 << bit}"
-            placed = placed.withColumn(
-                BLOCK, F.expr(f"if(get(_starts, {probe} - 1) <= _place, {probe}, {BLOCK})")
-            )
-        own_block = f"if(get(_starts, {BLOCK} - 1).series = _place.series, {BLOCK}, 0)"
-        # A filter on the block cannot pass the explode. Pushed through the search, its expression
-        # would triple in size with every step.
-        return placed.withColumn(BLOCK, F.expr(f"explode(array({own_block}))")).drop(
-            "_place", "_starts"
+        place, block = F.col("_place"), F.col(BLOCK)
+        placed = rows.withColumns(
+            {"_place": _place(self.keys, self.order).cast(self.place_type), BLOCK: F.lit(0)}
         )
+        for level in reversed(range(len(self.starts).bit_length())):
+            pivots = self._array(self.starts[2**level - 1 :: 2 ** (level + 1)])
+            upper_half = F.when(F.get(pivots, block) <= place, 1).otherwise(0)
+            placed = placed.withColumn(BLOCK, 2 * block + upper_half)
+        own_block = F.when(self._series_of_block == place["series"], block).otherwise(0)
+        # A filter on the block cannot pass the explode. Pushed through the search, its expression
+        # would double in size with every level.
+        return placed.withColumn(BLOCK, F.explode(F.array(own_block))).drop("_place")
 
     @property
     def within_block(self) -> WindowSpec:
@@ -102,7 +98,15 @@ class BlockLayout:
     @property
     def across_blocks(self) -> WindowSpec:
         """For a frame with one row per block above 0: the blocks of one series, in order."""
-        return Window.partitionBy(F.get(self.starts, F.col(BLOCK) - 1)["series"]).orderBy(BLOCK)
+        return Window.partitionBy(self._series_of_block).orderBy(BLOCK)
+
+    @property
+    def _series_of_block(self) -> Column:
+        return F.get(self._array(self.starts)["series"], F.col(BLOCK) - 1)
+
+    def _array(self, places: Sequence[str]) -> Column:
+        text = F.lit(f"[{','.join(places)}]")
+        return F.from_json(text, ArrayType(self.place_type), _JSON_OPTIONS)
 
 
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:

@@ -36,5 +36,6 @@ def fill_null_and_nan(values: Column | str, fills: Column | str) -> Column:
 
 
 def _mean(finite_only: bool) -> Column:
-    value = F.col("value")
-    return F.avg(finite(value) if finite_only else value).alias("mean")
+    """Exact for a constant column, which would otherwise be filled with a rounding error."""
+    value = finite(F.col("value")) if finite_only else F.col("value")
+    return F.when(F.min(value) == F.max(value), F.min(value)).otherwise(F.avg(value)).alias("mean")

@@ -16,7 +16,7 @@ def with_running_totals(rows: DataFrame, layout: BlockLayout, *columns: str) ->
     """Add ``running_<c>``, the sum up to and including the row, and the series' ``total_<c>``."""
     placed = layout.assign(rows)
     result = placed.withColumns(_sums(columns, layout.within_block))
-    if not layout.size:
+    if not layout.starts:
         return result
 
     block_sums = (
@@ -49,7 +49,7 @@ def with_lead(
     placed = layout.assign(rows)
     block = layout.within_block
     result = placed.withColumn(name, F.lead(value, steps).over(block))
-    if not layout.size:
+    if not layout.starts:
         return result
 
     first_values = F.sort_array(F.collect_list(F.struct("_rank", value.alias("value"))))["value"]

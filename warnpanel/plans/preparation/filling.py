@@ -38,7 +38,8 @@ def fill_with_economy_means(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, names = read_panel(spark, data_dir)
     ids = ["row_id", "economy_id", "area_id", "date"]
     rows = materialize(panel.select(*ids, "indicators"))
-    means = Lookup(group_means(rows, ["economy_id"]), ["economy_id"], 9 * len(names) + 64)
+    keys = ["economy_id"]
+    means = Lookup(group_means(rows, keys), keys, row_bytes=9 * len(names) + 64)
     means_used = F.zip_with(
         "indicators", "means", lambda value, mean: F.when(finite(value).isNull(), mean)
     )

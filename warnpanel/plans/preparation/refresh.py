@@ -48,9 +48,8 @@ class LabelledPanel:
         rows written, only for the dates that changed.
         """
         stored = pack(self.table.read(), self.names)
-        changed = Lookup(
-            _changed_dates(stored, _arrivals(new_rows, new_flags)), ["row_id", "keeps_row"], 96
-        )
+        dates = _changed_dates(stored, _arrivals(new_rows, new_flags))
+        changed = Lookup(dates, ["row_id", "keeps_row"], row_bytes=96)
         kept = stored.select("row_id", "indicators", F.lit(True).alias("keeps_row"))
         arrived = new_rows.select("row_id", "indicators", F.lit(False))
         cells = kept.union(arrived)

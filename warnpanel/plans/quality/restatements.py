@@ -38,7 +38,8 @@ def indicator_revision_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.collect_list(F.struct("position", "published_at", "value")).alias("_revisions"))
     )
     # Only the rows that have a revision are parsed.
-    revised = type_rows(Lookup(by_row, ["row_id"], 48 * len(names)).join_to(raw), names)
+    lookup = Lookup(by_row, ["row_id"], row_bytes=48 * len(names))
+    revised = type_rows(lookup.join_to(raw), names)
     first = finite(F.get("indicators", "position"))
     cells = (
         revised.select("received_at", "indicators", F.inline("_revisions"))

@@ -32,11 +32,11 @@ FORECASTS = "forecasts"
 def train_from_folder(
     spark: SparkSession, training_set_dir: str, output_dir: str, *, single_csv_file: bool = False
 ) -> DataFrame:
-    """Fit, compare and save both models on a prepared training set, and export the forest's tests.
+    """Fit, compare and save both models on a prepared training set, and export test forecasts.
 
-    The forecasts go to the CSV folder ``forecasts/`` whichever model scores better, and with
-    semicolons and decimal commas to ``forecasts_bi.csv/``. Returns each model's confusion counts
-    and metrics on the test rows.
+    The forest's forecasts go to the CSV folder ``forecasts/`` whichever model scores better, and
+    with semicolons and decimal commas to ``forecasts_bi.csv/``. Returns each model's confusion
+    counts and metrics on the test rows.
     """
     data = TrainingSet.read_prepared(spark, training_set_dir)
     models = data.fit_both()
