@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.plans import hazards, plan_of
 from warnpanel import jobs
 from warnpanel.plans.training.dataset import TrainingSet
+from warnpanel.sources.tables import read_table
 
 
 def scan_detail(frame, detail: str) -> str:
@@ -39,6 +40,18 @@ def test_forecast_filters_and_columns_reach_the_scan(spark, awkward_dir):
     assert re.search(r"WindowGroupLimit\n.*\n.*10, Partial", plan_of(top))
 
 
+def test_only_a_table_that_few_tasks_would_read_is_spread(spark, tables, monkeypatch):
+    def is_spread() -> bool:
+        return "Exchange" in plan_of(read_table(spark, tables.dir, "events", spread=True))
+
+    monkeypatch.setattr("warnpanel.sources.tables._TINY_BYTES", 0)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    tables.add("events", [{"event_type": "click"}])
+    assert is_spread()
+    tables.add("events", [{"event_type": "click"}])
+    assert not is_spread()
+
+
 def test_date_audits_read_no_indicator(spark, awkward_dir):
     for job in (jobs.calendar_gaps, jobs.join_coverage_audit):
         columns = scan_detail(job(spark, awkward_dir), "ReadSchema")

@@ -14,6 +14,7 @@ from warnpanel.session import run_together
 from warnpanel.sources.csv_files import LOCALE, STANDARD, Dialect, store_csv
 from warnpanel.sources.exports import (
     FORECAST_FIELDS,
+    LOCALE_FILE,
     export_sources,
     forecast_lines,
     read_export_folder,
@@ -96,12 +97,15 @@ def build_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None =
     return summary
 
 
-def dashboard_from_folder(spark: SparkSession, export_dir: str, output_dir: str) -> DataFrame:
+def dashboard_from_folder(
+    spark: SparkSession, export_dir: str, output_dir: str, *, locale_file: str = LOCALE_FILE
+) -> DataFrame:
     """Build the dashboard tables of one export folder on the file system; return its headline.
 
-    Raises ``FileNotFoundError`` if the folder holds no forecast file.
+    All ``part-*.csv`` files are read. Without any, ``locale_file`` is read with semicolons and
+    decimal commas; if that is missing too, the job raises ``FileNotFoundError``.
     """
-    lines = read_export_folder(spark, export_dir)
+    lines = read_export_folder(spark, export_dir, locale_file)
     forecasts = materialize(lines.orderBy("date", "prob_recession"))
     summary = materialize(summarise(forecasts, [], F.count_if(~F.col("valid")).alias("bad_lines")))
     write_dashboard(forecasts.where("valid"), summary, [], output_dir)

@@ -57,7 +57,7 @@ def forecast_lines(files: DataFrame) -> DataFrame:
     return _type_fields(lines.withColumn("fields", fields).drop("is_locale"))
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_export_folder(spark: SparkSession, folder: str, locale_file: str) -> DataFrame:
     """The lines of one export on the file system: ``valid`` and, if it is, the six typed fields.
 
     Fields are found by header name. An ``area_id`` field is kept, and any others are ignored.
@@ -67,11 +67,11 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     fields = column_array(FORECAST_FIELDS, "string")
     if any(fnmatchcase(name, PART_FILES) for name in names):
         text = read_text_csv(spark, folder, pathGlobFilter=PART_FILES)
-    elif LOCALE_FILE in names:
-        text = read_text_csv(spark, child(folder, LOCALE_FILE), LOCALE)
+    elif locale_file in names:
+        text = read_text_csv(spark, child(folder, locale_file), LOCALE)
         fields = F.transform(fields, _with_decimal_points)
     else:
-        raise FileNotFoundError(f"{folder} holds neither {PART_FILES} nor {LOCALE_FILE}.")
+        raise FileNotFoundError(f"{folder} holds neither {PART_FILES} nor {locale_file}.")
     area = [F.col("area_id").try_cast("bigint")] if "area_id" in text.columns else []
     return _type_fields(text.select(*area, fields.alias("fields")), optional="recession")
 
