@@ -24,6 +24,18 @@ def shuffled(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
+def join_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join an aggregate by ``keys`` to rows, in a shuffle whose hot keys Spark splits among tasks.
+
+    Adaptive execution splits a skewed partition only if both sides were shuffled for the join
+    itself. ``greatest(key, key)`` hides that the aggregate is already laid out by its keys.
+    """
+    reshuffled = summary.withColumns({key: F.greatest(key, key) for key in keys})
+    return rows.join(shuffled(reshuffled), list(keys), how)
+
+
 class Lookup:
     """A table with a few rows per key, computed once and measured.
 
@@ -32,12 +44,17 @@ class Lookup:
     """
 
     def __init__(
-        self, table: DataFrame, keys: Sequence[str], row_bytes: int = 64, *, stored: bool = False
+        self,
+        table: DataFrame,
+        keys: Sequence[str],
+        row_bytes: int | Column = 64,
+        *,
+        stored: bool = False,
     ):
-        """``row_bytes`` bounds one row's size. A ``stored`` table is not stored again."""
+        """``row_bytes`` bounds a row's size. A ``stored`` table is not stored again."""
         self.table = table if stored else materialize(table)
         self.keys = list(keys)
-        self.size = row_bytes * self.table.count()
+        self.size = self.table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
 
     def join_to(self, rows: DataFrame, row_id: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)``, inner or of a left kind.

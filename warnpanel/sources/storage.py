@@ -46,12 +46,26 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
     return str(output_dir or child(shared_folder(spark), f"{name}-{uuid.uuid4().hex}"))
 
 
+def scratch_folder(spark: SparkSession, name: str) -> str:
+    """Make a new folder in the shared one. It is removed when the application ends."""
+    folder = output_folder(spark, None, name)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, where losing an executor cannot hurt it."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def materialize_columns(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet: compressed, and readers get only the columns they use."""
+    return store_parquet(frame, child(scratch_folder(frame.sparkSession, "columns"), "rows"))
+
+
 def store_parquet(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     frame.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
