@@ -29,7 +29,7 @@ def jump_hash(key: Column, shards: int) -> Column:
         return F.pmod(value, F.expr(f"{2**64}BD")).cast("decimal(20, 0)")
 
     def leaving(shard: Column, state: Column) -> Column:
-        advanced = unsigned(state * F.expr(f"{_MULTIPLIER}BD"))
+        advanced = unsigned(state * F.expr(f"{_MULTIPLIER}BD") + 1)
         return F.struct(shard.cast("long").alias("shard"), advanced.alias("state"))
 
     def jump(at: Column, _: Column) -> Column:

@@ -28,7 +28,7 @@ def deal_tiles(rows: DataFrame, meetings: Sequence[tuple[int, int]], load: Colum
     seats = [_seats(number, *meeting) for number, meeting in enumerate(meetings)]
     return (
         join_summary(rows, chunks, ["group"])
-        .withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")[F.col("side")]))
+        .withColumn("chunk", F.pmod(F.xxhash64("node"), F.get("chunks", "side")))
         .select(*rows.columns, F.inline(F.flatten(F.array_compact(F.array(*seats)))))
     )
 
