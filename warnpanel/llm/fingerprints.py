@@ -37,10 +37,9 @@ def fingerprint_texts(
     text = text_or_empty(text_col)
     keys = {f"key_{number}": name for number, name in enumerate(key_cols)}
     terms = F.sort_array(F.transform(words(F.lower(text)), lambda word: F.xxhash64(word)))
-    draws = {f"draw_{number}": F.xxhash64("term", F.lit(number)) for number in range(samples)}
-    lowest_bids = ", ".join(f"min({_log_bid(draw)})" for draw in draws)
+    lowest_bids = ", ".join(f"min(log_bid) FILTER (WHERE sample = {n})" for n in range(samples))
     digits = F.transform("bids", lambda bid: F.format_string("%08x", F.hash(bid)))
-    return (
+    weighted = (
         docs.select(
             *(column(name).alias(key) for key, name in keys.items()),
             F.xxhash64(text).alias("text_hash"),
@@ -48,7 +47,9 @@ def fingerprint_texts(
         )
         .withColumn("total", F.size("terms").cast("double"))
         .select(*keys, "text_hash", "total", F.inline_outer(_weighted(F.col("terms"))))
-        .withColumns(draws)
+    )
+    return (
+        _low_bids(weighted, samples)
         .groupBy(*keys, "text_hash")
         .agg(F.expr(f"array({lowest_bids})").alias("bids"))
         .select(
@@ -80,14 +81,27 @@ def _weighted(terms: Column) -> Column:
     return evaluated_once(F.array_compact(run_ends), runs)
 
 
-def _log_bid(draw: str) -> str:
-    """SQL for ``ln(a)`` from a 64-bit ``draw``, or for null if the bid is hopeless.
+def _low_bids(terms: DataFrame, samples: int) -> DataFrame:
+    """A row for each term and ``sample`` in which its bid is not hopeless, with the ``log_bid``.
 
-    With ``r = -ln(p)`` and ``c = -ln(q)``, a bid is at least ``p * (1 - q) / weight``.
+    With ``r = -ln(p)`` and ``c = -ln(q)``, a bid is at least ``c * p / weight``, and ``c`` is at
+    least ``2 * (1 - q) / (1 + q)``. At weight 1, the commonest, the bid is ``c * p ** (1 - beta)``,
+    which a harmonic mean of ``sqrt(p)`` and 1 bounds more closely. That rules most bids out before
+    any logarithm is taken. A text without words has a null term, which passes with null bids.
     """
-    uniforms = [f"((shiftright({draw}, {shift}) & 65535) + 0.5D)" for shift in (0, 16, 32, 48)]
-    p, q = (f"({uniforms[i]} * {uniforms[i + 1]} * {2.0**-32!r}D)" for i in (0, 2))
-    beta = f"(shiftrightunsigned(xxhash64({draw}), 11) * {2.0**-53!r}D)"
-    step = f"if(weight = 1, 0, floor({beta} - ln(weight) / ln({p})))"
-    in_reach = f"{p} * (1 - {q}) * total < {_HOPELESS} * weight"
-    return f"if({in_reach}, ln(-ln({q})) + ln({p}) * ({step} - {beta} + 1), NULL)"
+    draw, weight = F.col("draw"), F.col("weight")
+    u1, u2, u3, u4 = (F.shiftright(draw, 16 * i).bitwiseAND(0xFFFF) + 0.5 for i in range(4))
+    p, q = u1 * u2 * 2.0**-32, u3 * u4 * 2.0**-32
+    r, c, beta = F.col("r"), -F.ln(q), F.shiftrightunsigned(F.xxhash64(draw), 11) * 2.0**-53
+    step = F.when(weight == 1, 0).otherwise(F.floor(F.ln(weight) / r + beta))
+
+    least, limit = p * 2 * (1 - q) * F.col("total"), _HOPELESS * (1 + q) * weight
+    divisor = 1 - beta * (1 - F.sqrt(p))
+    in_reach = (least < limit) & ((weight > 1) | (least < limit * divisor * divisor))
+    return (
+        terms.withColumn("sample", F.explode(F.sequence(F.lit(0), F.lit(samples - 1))))
+        .withColumn("draw", F.xxhash64(F.col("term").bitwiseXOR(F.col("sample"))))
+        .where(weight.isNull() | in_reach)
+        .withColumn("r", -F.ln(p))
+        .withColumn("log_bid", F.ln(c) - r * (step - beta + 1))
+    )
