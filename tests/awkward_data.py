@@ -23,6 +23,7 @@ _NON_FINITE_CELLS = ["NaN", "nan", "inf", "-Infinity", "1e999"]
 _BAD_DATES = [
     *(None, "", "Transform:", " TRANSFORM: "),
     *("2/30/2021", "2020-1-01", " 1/1/2020", "4/1/23"),
+    *("1/1/0000", "0000-01-01", "a note\nwith a line break"),
 ]
 _FILE_NAMES = [
     *("part-0.csv", "part-.csv", "forecasts_bi.csv"),

@@ -10,6 +10,8 @@ from pathlib import Path
 
 # Stands for ``$number`` in the shared expressions: the text of a cell that is a number.
 _NUMBER = r"'(?i) *([+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?|inf|infinity)|nan) *'"
+# Stands for ``$year``: four digits other than 0000.
+_YEAR = r"([1-9]\d{3}|0[1-9]\d\d|00[1-9]\d|000[1-9])"
 
 
 def equivalent_sql(job: Callable) -> str | None:
@@ -19,4 +21,5 @@ def equivalent_sql(job: Callable) -> str | None:
         return None
     inputs = Path(__file__).with_name("typed_inputs.sql").read_text(encoding="utf-8")
     query = statement.read_text(encoding="utf-8")
-    return f"{inputs.replace('$number', _NUMBER)}SELECT * FROM (\n{query})"
+    inputs = inputs.replace("$number", _NUMBER).replace("$year", _YEAR)
+    return f"{inputs}SELECT * FROM (\n{query})"

@@ -14,8 +14,9 @@ MISSING_MARKERS = ("", ".", "NA", "#N/A")
 # The date field of the row of transformation codes that follows an indicator file's header.
 TRANSFORM_MARKER = "transform:"
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
-_MONTH_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+# The calendar has no year 0000, although Spark would read one.
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_MONTH_FIRST_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _NUMBER = rf"^ *+(?:[+-]?+(?:{_DECIMAL}|(?i:inf(?:inity)?))|(?i:nan)) *+\z"
 # The characters of ordinary numbers and markers. On text made of them a cast accepts exactly what

@@ -1,38 +1,48 @@
 """Loading downloaded indicator and label files into the raw input tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial, reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.columns import quoted
 from warnpanel.session import run_together
 from warnpanel.sources.csv_files import read_text_csv
-from warnpanel.sources.storage import store_parquet
+from warnpanel.sources.storage import child, store_parquet
 from warnpanel.sources.tables import declared_schema, table_path
 
 
 def import_csv_files(
     spark: SparkSession, indicator_csv: str, label_csv: str, data_dir: str
-) -> None:
+) -> int:
     """Replace ``indicator_rows`` and ``recession_flags`` in ``data_dir`` by the lines of CSV files.
 
     Each source is a file, or a folder of files with equal headers. A line has the month and then
     the indicators, or the flag; the month and the flag may have any title. All of these stay text.
 
     The ids and ``received_at`` come from fields or ``name=value`` folders of those names. Without
-    them the lines are numbered, belong to economy 1 and area 1, and take their file's time.
+    them the lines are numbered, belong to economy 1 and area 1, and take their file's time. A line
+    in which one of them is unreadable, such as the rest of a note with a line break, is set aside
+    in ``unreadable_lines/``. Returns how many were.
     """
 
-    def load(path: str, table: str) -> None:
-        store_parquet(_as_table(read_text_csv(spark, path), table), table_path(data_dir, table))
+    def load(path: str, table: str) -> int:
+        lines = read_text_csv(spark, path)
+        ids = _loader_columns(lines, table)
+        given = (ids[name].isNotNull() for name in ids if name in lines.columns)
+        readable = reduce(and_, given, F.lit(True))
+        rows = lines.select(*_as_table(lines, table, ids)).dropna(subset=list(ids))
+        store_parquet(rows, table_path(data_dir, table))
+        aside = child(data_dir, "unreadable_lines", table)
+        return store_parquet(lines.where(~readable), aside).count()
 
-    run_together(
-        spark,
-        lambda: load(indicator_csv, "indicator_rows"),
-        lambda: load(label_csv, "recession_flags"),
-    )
+    sources = {"indicator_rows": indicator_csv, "recession_flags": label_csv}
+    return sum(run_together(spark, *(partial(load, path, name) for name, path in sources.items())))
 
 
-def _as_table(lines: DataFrame, table: str) -> DataFrame:
+def _loader_columns(lines: DataFrame, table: str) -> dict[str, Column]:
+    """The ids and ``received_at`` by name, each null where its text is unreadable."""
     schema = declared_schema(table)
     defaults = {
         schema.names[0]: F.monotonically_increasing_id(),
@@ -40,13 +50,16 @@ def _as_table(lines: DataFrame, table: str) -> DataFrame:
         "area_id": F.lit(1),
         "received_at": F.col("_metadata.file_modification_time"),
     }
-    set_by_loader = [
-        (F.col(name) if name in lines.columns else default).cast(schema[name].dataType).alias(name)
+    return {
+        name: (F.col(name) if name in lines.columns else default).try_cast(schema[name].dataType)
         for name, default in defaults.items()
-    ]
-    fields = [quoted(title) for title in lines.columns if title not in defaults]
-    declared = schema.names[len(defaults) :]
+    }
+
+
+def _as_table(lines: DataFrame, table: str, ids: dict[str, Column]) -> list[Column | str]:
+    fields = [quoted(title) for title in lines.columns if title not in ids]
+    declared = declared_schema(table).names[len(ids) :]
     if len(fields) < len(declared):
         raise ValueError(f"The files for {table} need a field for each of {', '.join(declared)}.")
-    renamed = [F.col(field).alias(name) for field, name in zip(fields, declared)]
-    return lines.select(*set_by_loader, *renamed, *fields[len(declared) :])
+    named = ids | {name: F.col(field) for field, name in zip(fields, declared)}
+    return [*(value.alias(name) for name, value in named.items()), *fields[len(declared) :]]

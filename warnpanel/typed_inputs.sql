@@ -7,9 +7,9 @@ raw_names AS (
 ),
 raw_rows AS (
     SELECT row_id, economy_id, area_id, received_at, sasdate,
-           CASE WHEN regexp_full_match(sasdate, '\d{4}-\d\d-\d\d')
+           CASE WHEN regexp_full_match(sasdate, '$year-\d\d-\d\d')
                 THEN try_strptime(sasdate, '%Y-%m-%d')
-                WHEN regexp_full_match(sasdate, '\d\d?/\d\d?/\d{4}')
+                WHEN regexp_full_match(sasdate, '\d\d?/\d\d?/$year')
                 THEN try_strptime(sasdate, '%m/%d/%Y') END::DATE AS date,
            list_value(*COLUMNS(* EXCLUDE (row_id, economy_id, area_id, received_at, sasdate)))
                AS texts
@@ -36,7 +36,7 @@ current_rows AS (
 ),
 typed_flags AS (
     SELECT flag_id, area_id, received_at,
-           CASE WHEN regexp_full_match(observation_date, '\d{4}-\d\d-\d\d')
+           CASE WHEN regexp_full_match(observation_date, '$year-\d\d-\d\d')
                 THEN try_cast(observation_date AS DATE) END AS date,
            CASE trim(rec_flag, ' ') WHEN '0' THEN 0 WHEN '1' THEN 1 END AS recession
     FROM recession_flags
@@ -108,9 +108,9 @@ delivery_lines AS (
     SELECT *, list_transform(regexp_extract_all(line || ',', '("[^"]*"|[^,]*),', 1),
                              lambda field: regexp_replace(field, '^"([^"]*)"$', '\1')) AS fields,
            CASE WHEN line_no = 1 THEN NULL
-                WHEN regexp_full_match(fields[1], '\d{4}-\d\d-\d\d')
+                WHEN regexp_full_match(fields[1], '$year-\d\d-\d\d')
                 THEN try_strptime(fields[1], '%Y-%m-%d')
-                WHEN file = 'indicator_csv' AND regexp_full_match(fields[1], '\d\d?/\d\d?/\d{4}')
+                WHEN file = 'indicator_csv' AND regexp_full_match(fields[1], '\d\d?/\d\d?/$year')
                 THEN try_strptime(fields[1], '%m/%d/%Y') END::DATE AS date
     FROM (SELECT delivery_id, area_id, received_at, file,
                  unnest(regexp_split_to_array(text, '\r?\n')) AS line,
@@ -156,7 +156,7 @@ export_lines AS (
                        AND numbers[2] IN (0, 1) AND numbers[3] IN (0, 1) AND numbers[4] IN (0, 1)
                        AND numbers[5] BETWEEN 0 AND 1
                        AND numbers[6] BETWEEN 0 AND 1, false) AS valid
-    FROM (SELECT *, CASE WHEN regexp_full_match(fields[1], '\d{4}-\d\d-\d\d')
+    FROM (SELECT *, CASE WHEN regexp_full_match(fields[1], '$year-\d\d-\d\d')
                          THEN try_cast(fields[1] AS DATE) END AS date,
                  list_transform(fields, lambda field:
                      CASE WHEN regexp_full_match(field, $number)
