@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_same_rows
+from tests.plans import plan_of
 from tests.tables import month
 from warnpanel.operators import blocks, joins
 from warnpanel.operators.blocks import BLOCK, BlockLayout
 from warnpanel.operators.correlation import pairwise_correlations
 from warnpanel.operators.imputation import column_means
-from warnpanel.operators.joins import Lookup
+from warnpanel.operators.joins import Lookup, join_repeats, join_summary
 from warnpanel.operators.panel import melt, melt_columns, pack, unpack
 from warnpanel.operators.ranking import estimated_roc_areas, roc_areas
-from warnpanel.operators.series import with_lead, with_row_numbers, with_running_totals
+from warnpanel.operators.series import (
+    join_in_order,
+    with_lead,
+    with_row_numbers,
+    with_running_totals,
+)
 from warnpanel.operators.split import split_by_time
 
 ROWS = 6_000
@@ -84,6 +90,47 @@ def test_hot_series_are_spread_over_the_tasks(skewed, keys, fixed_partitions):
     assert largest_task_share(with_row_numbers(skewed, layout)) < 0.25
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+@pytest.mark.parametrize("count", [2_000, 20_000])
+def test_blocks_stay_small_as_the_input_grows(spark, keys, count, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(blocks, "_MAX_RANGES", 16)
+    rows = spark.range(count).selectExpr("id", "id % 3 AS key", "hash(id) % 100 AS time")
+    layout = BlockLayout.of(rows, keys, ["time", "id"])
+    assert len(layout.starts) < 25
+    assert layout.assign(rows).groupBy(BLOCK).count().agg(F.max("count")).first()[0] < 200
+
+    result = with_lead(with_row_numbers(rows, layout), layout, F.col("id"), 3, "ahead")
+    series = Window.partitionBy(*keys).orderBy("time", "id")
+    plain = rows.select("id", F.row_number().over(series), F.lead("id", 3).over(series))
+    assert sorted(result.select("id", "row_no", "ahead").collect()) == sorted(plain.collect())
+
+
+def test_a_key_repeated_on_both_sides_is_paired_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_GRID_SIDE_ROWS", 16)
+    left = spark.range(300).selectExpr("if(id < 200, 0, id) AS key", "id AS a")
+    right = spark.range(250).selectExpr("if(id < 150, 0, id) AS key", "id AS b")
+    pairs = join_repeats(left, right, ["key"], "a", "b")
+    assert sorted(pairs.collect()) == sorted(left.join(right, "key").collect())
+    assert largest_task_share(pairs) < 0.25
+
+
+def test_spark_splits_the_hot_key_of_a_join_with_its_summary(spark):
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "8k")
+    rows = session.range(20_000, numPartitions=8).selectExpr("id", "if(id % 9 > 0, 0, id) AS key")
+    joined = join_summary(rows, rows.groupBy("key").count(), ["key"])
+    assert largest_task_share(joined) < 0.25
+
+
+def test_a_join_comes_out_sorted_from_one_shuffle_of_each_side(spark, skewed):
+    wide = spark.range(100).selectExpr("int(id) AS time", "repeat('x', 50) AS cells")
+    joined = join_in_order(skewed, wide, ["time"], "id")
+    assert joined.collect() == skewed.join(wide, "time").orderBy("time", "id").collect()
+    assert plan_of(joined).count(") Exchange") == 2
+
+
 def test_a_row_keeps_its_block_however_the_input_is_partitioned(skewed):
     layout = BlockLayout.of(skewed, ["key"], ["time", "id"])
     first, again = (layout.assign(skewed.repartition(n)).select("id", BLOCK) for n in (2, 7))

@@ -2,12 +2,16 @@
 
 A window sends all rows of a key to one task. `BlockLayout` finds the keys that are too large for
 that and cuts them into ranges of their sort order. The cut points come from a sample but are then
-constants of the plan: a row's block depends on its values alone, so a retried task agrees with its
-first attempt, and the sample can only affect the balance of the work, never a result.
+fixed: a row's block depends on its values alone, so a retried task agrees with its first attempt,
+and the sample can only affect the balance of the work, never a result.
+
+Some thousand cut points are constants of the plan. Where those would leave blocks too large, each
+range between them is cut further by the points of a stored table.
 """
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,10 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from warnpanel.session import shuffle_partitions
+from warnpanel.sources.storage import materialize
 
 BLOCK = "_block"
-MAX_BLOCKS = 16_384
+BLOCK_ROWS = 4_000_000
+# Bounds what is broadcast. Blocks outgrow `BLOCK_ROWS` only beyond eight trillion rows.
+MAX_BLOCKS = 1 << 21
 
+_MAX_RANGES = 16_384
 # Blocks are hashed to tasks; many small ones even out the luck of the hash.
 _BLOCKS_PER_TASK = 16
 _MIN_BLOCK_ROWS = 64
@@ -31,13 +39,17 @@ class BlockLayout:
     """Where the series of a frame are cut.
 
     A row's place is its ``(series, position)``. ``starts`` lists in order, as JSON, the places at
-    which blocks 1, 2, ... begin. Rows of a series that is not cut are in block 0.
+    which ranges 1, 2, ... begin; rows of a series that is not cut are in range 0. Without
+    ``finer_cuts`` the ranges are the blocks. With them, a range has ``2 ** finer_levels`` numbers
+    for its blocks.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     starts: Sequence[str]
     place_type: StructType
+    finer_cuts: DataFrame | None = None
+    finer_levels: int = 0
 
     @classmethod
     def of(
@@ -49,9 +61,9 @@ class BlockLayout:
         the cheap input of an aggregate rather than its result.
         """
         count = rows.count() if count is None else count
-        tasks = min(shuffle_partitions(rows.sparkSession), MAX_BLOCKS)
-        blocks = max(1, min(tasks * _BLOCKS_PER_TASK, MAX_BLOCKS, count // _MIN_BLOCK_ROWS))
-        wanted = blocks * _SAMPLES_PER_BLOCK
+        tasks, by_size = shuffle_partitions(rows.sparkSession), math.ceil(count / BLOCK_ROWS)
+        blocks = max(1, by_size, min(tasks * _BLOCKS_PER_TASK, count // _MIN_BLOCK_ROWS))
+        wanted = min(blocks, _MAX_RANGES) * _SAMPLES_PER_BLOCK
         places = rows.select(_place(keys, order).alias("place"))
         sample = (
             places.sample(min(1.0, wanted / max(count, 1)), seed=0)
@@ -61,15 +73,19 @@ class BlockLayout:
             .collect()
         )
 
-        # A series is cut once it is more than half of one task's fair share.
-        too_many = max(len(sample) / (2 * tasks), 2 * _SAMPLES_PER_BLOCK) if keys else 0
+        # A series is cut once it is more than a block, or than half of one task's fair share.
+        too_many = max(len(sample) / max(2 * tasks, by_size), 2 * _SAMPLES_PER_BLOCK) if keys else 0
         starts = []
         for series, sampled in groupby(sample, key=lambda row: row[0]):
             cuts = [place for _, place in sampled]
             if len(cuts) > too_many:
                 starts.append(f'{{"series":{series},"position":null}}')
                 starts.extend(cuts[_SAMPLES_PER_BLOCK::_SAMPLES_PER_BLOCK])
-        return cls(keys, order, starts, places.schema["place"].dataType.toNullable())
+        layout = cls(keys, order, starts, places.schema["place"].dataType.toNullable())
+        if blocks <= _MAX_RANGES or not starts:
+            return layout
+        share = min(1.0, min(blocks, MAX_BLOCKS) * _SAMPLES_PER_BLOCK / count)
+        return layout._cut_finer(rows.select(*keys, *order).sample(share, seed=1))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the `BLOCK` column by binary search, with one projection for each of its levels."""
@@ -85,10 +101,14 @@ class BlockLayout:
             pivots = self._array(self.starts[2**level - 1 :: 2 ** (level + 1)])
             upper_half = F.when(F.get(pivots, block) <= place, 1).otherwise(0)
             placed = placed.withColumn(BLOCK, 2 * block + upper_half)
-        own_block = F.when(self._series_of_block == place["series"], block).otherwise(0)
-        # A filter on the block cannot pass the explode. Pushed through the search, its expression
-        # would double in size with every level.
-        return placed.withColumn(BLOCK, F.explode(F.array(own_block))).drop("_place")
+        own_range = F.when(self._series_of_range(block) == place["series"], block).otherwise(0)
+        placed = _settle(placed, own_range)
+        return (self._search_finer(placed) if self.finer_levels else placed).drop("_place")
+
+    def run_of_blocks(self, runs: int) -> Column:
+        """For one series: in which of ``runs`` equal runs of blocks, from 0, a row's block lies."""
+        first, count = 1 << self.finer_levels, max(len(self.starts), 1) << self.finer_levels
+        return F.expr(f"int(greatest({BLOCK} - {first}, 0) * {runs}L div {count})")
 
     @property
     def within_block(self) -> WindowSpec:
@@ -98,17 +118,47 @@ class BlockLayout:
     @property
     def across_blocks(self) -> WindowSpec:
         """For a frame with one row per block above 0: the blocks of one series, in order."""
-        return Window.partitionBy(self._series_of_block).orderBy(BLOCK)
-
-    @property
-    def _series_of_block(self) -> Column:
-        return F.get(self._array(self.starts)["series"], F.col(BLOCK) - 1)
+        series = self._series_of_range(F.shiftright(BLOCK, self.finer_levels))
+        return Window.partitionBy(series).orderBy(BLOCK)
+
+    def _cut_finer(self, sample: DataFrame) -> "BlockLayout":
+        """Store every so many of each range's sampled positions as its further cut points."""
+        position = _place(self.keys, self.order).cast(self.place_type)["position"]
+        in_order = F.sort_array(F.collect_list(position))
+        cuts = F.filter(in_order, lambda _, index: (index > 0) & (index % _SAMPLES_PER_BLOCK == 0))
+        in_ranges = self.assign(sample).where(F.col(BLOCK) > 0)
+        table = materialize(in_ranges.groupBy(BLOCK).agg(cuts.alias("_cuts")))
+        most = table.agg(F.max(F.size("_cuts"))).first()[0] or 0
+        return replace(self, finer_cuts=table, finer_levels=most.bit_length())
+
+    def _search_finer(self, placed: DataFrame) -> DataFrame:
+        """Turn range numbers into block numbers, spread evenly over those of the range."""
+        passed = F.col("_passed")
+        placed = placed.join(F.broadcast(self.finer_cuts), BLOCK, "left")
+        placed = placed.withColumn("_passed", F.lit(0))
+        for level in reversed(range(self.finer_levels)):
+            beyond = F.get("_cuts", passed + (2**level - 1)) <= F.col("_place.position")
+            placed = placed.withColumn("_passed", passed + F.when(beyond, 2**level).otherwise(0))
+        share = passed / (F.zeroifnull(F.array_size("_cuts")) + 1)
+        block = ((F.col(BLOCK) + share) * 2**self.finer_levels).cast("int")
+        return _settle(placed, block).drop("_cuts", "_passed")
+
+    def _series_of_range(self, number: Column) -> Column:
+        return F.get(self._array(self.starts)["series"], number - 1)
 
     def _array(self, places: Sequence[str]) -> Column:
         text = F.lit(f"[{','.join(places)}]")
         return F.from_json(text, ArrayType(self.place_type), _JSON_OPTIONS)
 
 
+def _settle(rows: DataFrame, block: Column) -> DataFrame:
+    """Set the block behind an explode, which no filter on it can pass.
+
+    Pushed through a search, the filter's expression would double in size with every level.
+    """
+    return rows.withColumn(BLOCK, F.explode(F.array(block)))
+
+
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     series = F.struct(*keys) if keys else F.struct(F.lit(0).alias("whole"))
     return F.struct(series.alias("series"), F.struct(*order).alias("position"))

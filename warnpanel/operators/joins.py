@@ -17,6 +17,8 @@ MAX_BROADCAST_BYTES = 64 << 20
 
 _MAX_SALTS = 2_048
 _SAMPLES_PER_TASK = 64
+_GRID_SIDE_ROWS = 512
+_GRID = ["_left_part", "_right_part"]
 
 
 def shuffled(side: DataFrame) -> DataFrame:
@@ -84,3 +86,33 @@ class Lookup:
         sample = rows.select(self._key_hash().alias("key")).sample(fraction, seed=0)
         hot = sample.groupBy("key").count().where(F.col("count") > _SAMPLES_PER_TASK // 2)
         return [row["key"] for row in hot.collect()]
+
+
+def join_repeats(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """An inner join of sides that both repeat keys. The two ids tell each side's rows apart.
+
+    A key that is small on either side can still make billions of pairs, which Spark does not see
+    coming. So the rows of frequent keys are hashed into parts on both sides, and every pair of
+    parts joins on its own. All pairs are kept.
+    """
+    sides = left.select(*keys, F.lit(True).alias("left")).union(right.select(*keys, F.lit(False)))
+    counts = F.count_if("left"), F.count_if(~F.col("left"))
+    parts = [F.ceil(count / _GRID_SIDE_ROWS).alias(name) for count, name in zip(counts, _GRID)]
+    grids = Lookup(sides.groupBy(*keys).agg(*parts).where(f"{' * '.join(_GRID)} > 1"), keys)
+    if not grids.size:
+        return left.join(shuffled(right), list(keys))
+
+    def on_grid(rows: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
+        return (
+            grids.join_to(rows, [row_id], "left")
+            .fillna(1, _GRID)
+            .withColumn(own, F.pmod(F.xxhash64(row_id), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            # A stated number of tasks keeps Spark from merging them for their small input.
+            .repartition(shuffle_partitions(rows.sparkSession), *keys, *_GRID)
+        )
+
+    left, right = on_grid(left, left_id, *_GRID), on_grid(right, right_id, *reversed(_GRID))
+    return left.join(shuffled(right), [*keys, *_GRID]).drop(*_GRID)

@@ -3,13 +3,16 @@
 Each operator equals a window over the whole series. It runs that window inside the blocks of a
 `BlockLayout` and corrects the result with a summary of the other blocks. Summaries have one row
 per block, and a layout's blocks are bounded whatever the input, so they are safe to broadcast.
-The results keep the block column, which lets several operators share one shuffle.
+Each summary reads the input again, but shuffles only partial results. The rows themselves are
+shuffled once, also for several operators in a row, since the results keep the block column.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from warnpanel.operators.blocks import BLOCK, BlockLayout
+from warnpanel.operators.joins import shuffled
+from warnpanel.session import shuffle_partitions
 
 
 def with_running_totals(rows: DataFrame, layout: BlockLayout, *columns: str) -> DataFrame:
@@ -72,6 +75,25 @@ def with_lead(
     )
 
 
+def join_in_order(
+    narrow: DataFrame, wide: DataFrame, keys: list[str], *tie_breaks: str
+) -> DataFrame:
+    """The inner join, sorted by its keys across partitions, for one shuffle of each side.
+
+    Both sides go to the same ranges of the keys, which are found on ``narrow`` alone. A join and
+    then a sort would shuffle the wide rows twice, and compute them once more to sample the ranges.
+    """
+    layout = BlockLayout.of(narrow, [], keys)
+    tasks = shuffle_partitions(narrow.sparkSession)
+
+    def in_ranges(rows: DataFrame) -> DataFrame:
+        placed = layout.assign(rows).withColumn(BLOCK, layout.run_of_blocks(tasks))
+        return placed.repartitionById(tasks, BLOCK)
+
+    joined = in_ranges(narrow).join(shuffled(in_ranges(wide)), [BLOCK, *keys])
+    return joined.sortWithinPartitions(BLOCK, *keys, *tie_breaks).drop(BLOCK)
+
+
 def _sums(columns: tuple[str, ...], window: WindowSpec) -> dict[str, Column]:
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = {f"running_{column}": F.sum(column).over(so_far) for column in columns}

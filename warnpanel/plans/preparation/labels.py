@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warnpanel.operators.blocks import BlockLayout
-from warnpanel.operators.joins import shuffled
+from warnpanel.operators.joins import join_repeats
 from warnpanel.operators.series import with_lead, with_row_numbers
 from warnpanel.plans.inputs import AREA_DATE, read_current_flags, read_dated_flags, read_row_dates
 from warnpanel.schema import HORIZON, TARGET
@@ -24,7 +24,7 @@ def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = read_row_dates(spark, data_dir).select(*AREA_DATE, "row_id")
     flags = read_dated_flags(spark, data_dir).select(*AREA_DATE, "flag_id", "recession")
-    pairs = materialize(rows.join(shuffled(flags), AREA_DATE))
+    pairs = materialize(join_repeats(rows, flags, AREA_DATE, "row_id", "flag_id"))
     layout = BlockLayout.of(pairs, ["area_id"], PAIR_ORDER)
     return (
         with_lead(pairs, layout, F.struct("date", "recession"), HORIZON, "ahead")

@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 from warnpanel.functions.columns import double_array
 from warnpanel.functions.numbers import finite
 from warnpanel.operators.imputation import column_means, fill_non_finite, fill_null_and_nan
-from warnpanel.operators.joins import shuffled
 from warnpanel.operators.panel import list_every_indicator, melt, pack, unpack
+from warnpanel.operators.series import join_in_order
 from warnpanel.plans.inputs import read_panel
 from warnpanel.plans.preparation.labels import PAIR_ORDER, labelled_pairs
 from warnpanel.schema import LABELS, PREPARED_IDS
 from warnpanel.session import run_together
 from warnpanel.sources.csv_files import store_csv, write_csv
 from warnpanel.sources.raw_csv import import_csv_files
-from warnpanel.sources.storage import child, materialize, output_folder, store_parquet, write_report
+from warnpanel.sources.storage import (
+    child,
+    log,
+    materialize,
+    output_folder,
+    store_parquet,
+    write_report,
+)
 from warnpanel.sources.tables import collect_fixed_table, read_wide_table
 
 TRAINING_SET = "training_set"
@@ -41,12 +48,11 @@ def prepare_training_set(
     """
     folder = output_folder(spark, output_dir, "prepare_training_set")
     panel, names = read_panel(spark, data_dir)
-    cells = panel.select("row_id", "economy_id", "indicators")
-    labelled = labelled_pairs(spark, data_dir).join(shuffled(cells), "row_id")
-    # Parsed and sorted once; the means and both copies are read from this in its order.
-    ordered = materialize(
-        labelled.select(*PREPARED_IDS, "indicators", *LABELS).orderBy(*PAIR_ORDER)
-    )
+    cells = panel.select("date", "row_id", "economy_id", "indicators")
+    pairs = materialize(labelled_pairs(spark, data_dir))
+    labelled = join_in_order(pairs, cells, ["date", "row_id"], "flag_id")
+    # Parsed, shuffled and sorted once; the means and both copies are read from this in its order.
+    ordered = materialize(labelled.select(*PREPARED_IDS, "indicators", *LABELS))
 
     means = column_means(ordered, len(names), finite_only=finite_means)
     if finite_means:
@@ -79,7 +85,8 @@ def prepare_from_csv_files(
     kept in ``tables/``, which can serve as the data folder of other jobs.
     """
     tables = child(output_dir, "tables")
-    import_csv_files(spark, indicator_csv, label_csv, tables)
+    if unreadable := import_csv_files(spark, indicator_csv, label_csv, tables):
+        log.warning("Set aside %d lines with unreadable ids in %s.", unreadable, tables)
     return prepare_training_set(spark, tables, output_dir, single_csv_file=single_csv_file)
 
 
