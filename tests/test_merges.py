@@ -1,12 +1,14 @@
 """Upserts are all or nothing, and repeating them changes nothing."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.stops import stopped_before_commit
 from warnpanel import jobs
-from warnpanel.plans.inputs import read_current_panel, read_flags, read_panel
+from warnpanel.plans.inputs import read_flags, read_panel
 from warnpanel.plans.preparation.refresh import LabelledPanel
 from warnpanel.plans.preparation.revisions import RevisedPanel, type_revisions
 from warnpanel.sources.keyed_table import KeyedTable
@@ -22,13 +24,47 @@ def add_up(rows):
 @pytest.mark.parametrize(
     ("combine", "expected"), [(None, {0: 5, 1: 4, 2: 5}), (add_up, {0: 15, 1: 6, 2: 9})]
 )
-def test_versions_combine_across_snapshots_and_replays(spark, output, combine, expected):
-    table = KeyedTable(spark, output, SCHEMA, ["key"], combine, snapshot_every=3)
+def test_versions_combine_across_merged_layers_and_replays(spark, output, combine, expected):
+    table = KeyedTable(spark, output, SCHEMA, ["key"], combine, max_layers=3)
     for version in (1, 2, 2, 3, 4, 4, 5):
         rows = [(0, version), (1 + version % 2, version)]
         table.upsert(spark.createDataFrame(rows, SCHEMA), version)
     assert dict(table.read().collect()) == expected
-    assert len(table.unused_folders()) == 4
+    assert len(table.unused_folders()) == 3
+
+
+def test_small_upserts_leave_a_large_layer_alone_and_a_grown_table_regroups(spark, output):
+    def table(buckets: int) -> KeyedTable:
+        schema = "key BIGINT, area_id BIGINT, value INT"
+        return KeyedTable(spark, output, schema, ["key"], buckets=buckets, max_layers=2)
+
+    def rows(count: int, value: int):
+        return spark.range(count).selectExpr("id AS key", "id % 50 AS area_id", f"{value} AS value")
+
+    table(2).upsert(rows(1_000, 0))
+    first_files = set(table(2).read().inputFiles())
+    for value in (1, 2, 3):
+        table(2).upsert(rows(1, value))
+    files = set(table(2).read().inputFiles())
+    assert first_files < files and len(files - first_files) == 1
+
+    table(8).upsert(rows(0, 0))
+    assert len({Path(file).parent.name for file in table(8).read().inputFiles()}) == 8
+    assert table(8).read().agg(F.count("*"), F.sum("value")).first() == (1_000, 3)
+
+
+@pytest.mark.parametrize("job", [jobs.merge_indicator_revisions, jobs.refresh_labelled_months])
+def test_a_second_run_changes_nothing_whether_it_stops_or_ends(spark, awkward_dir, output, job):
+    def commits() -> dict:
+        return {path: path.read_text() for path in Path(output).glob("*/_commits/*/[0-9]*")}
+
+    first, committed = job(spark, awkward_dir, output).collect(), commits()
+    with stopped_before_commit():
+        job(spark, awkward_dir, output)
+    assert commits() == committed
+    assert_same_rows(job(spark, awkward_dir, output).collect(), first)
+    (only_commit,) = commits().keys() - committed.keys()
+    assert only_commit.read_text() == committed[max(committed)]
 
 
 def test_a_stopped_upsert_is_invisible(spark, output):
@@ -66,15 +102,14 @@ def test_labelled_panel_keeps_its_cells_through_stops_and_repeats(spark, awkward
 
 
 def test_revisions_merge_alike_in_any_order_and_any_number_of_times(spark, awkward_dir, output):
-    rows, names = read_current_panel(spark, awkward_dir)
+    rows, names = read_panel(spark, awkward_dir)
     typed = type_revisions(read_table(spark, awkward_dir, "indicator_revisions"), names)
     revisions, newer = typed.where("reason IS NULL"), F.year("published_at") == 2025
     panel = RevisedPanel(spark, output, names)
-    panel.load(rows)
-    panel.merge(revisions.where(newer))
+    panel.merge(rows.where("row_id < 0"), revisions.where(newer))
     with stopped_before_commit():
-        panel.merge(revisions)
-    panel.merge(revisions.where(~newer))
-    panel.merge(revisions.where(newer))
+        panel.merge(rows, revisions)
+    panel.merge(rows.where("row_id >= 0"), revisions.where(~newer))
+    panel.merge(rows.where("row_id < 0"), revisions.where(~newer))
     merged = panel.read().select("area_id", "date", "row_id", F.size("revised"), "indicators")
     assert_same_rows(merged.collect(), jobs.merge_indicator_revisions(spark, awkward_dir).collect())

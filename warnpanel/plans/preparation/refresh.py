@@ -10,9 +10,8 @@ from warnpanel.operators.joins import Lookup, shuffled
 from warnpanel.operators.panel import pack, unpack
 from warnpanel.plans.inputs import AREA_DATE, read_flags, read_panel, readable_flags
 from warnpanel.schema import HORIZON, TARGET
-from warnpanel.session import run_together
-from warnpanel.sources.keyed_table import KeyedTable
-from warnpanel.sources.storage import child, materialize, output_folder
+from warnpanel.sources.keyed_table import KeyedTable, buckets_for
+from warnpanel.sources.storage import child, output_folder
 
 FIRST_LOAD_BEFORE = "2025-01-01"
 
@@ -29,17 +28,17 @@ class LabelledPanel:
     complete them. One upsert therefore covers a whole merge, and it is visible entirely or not.
     """
 
-    def __init__(self, spark: SparkSession, path: str, names: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, names: Sequence[str], buckets: int = 1):
         self.names = names
         schema = f"""
             area_id BIGINT, date DATE, row_received_at TIMESTAMP_NTZ, row_id BIGINT,
             flag_received_at TIMESTAMP_NTZ, flag_id BIGINT, recession INT, {TARGET} INT,
             {columns_ddl(names, "DOUBLE")}"""
-        self.table = KeyedTable(spark, path, schema, AREA_DATE)
+        self.table = KeyedTable(spark, path, schema, AREA_DATE, buckets=buckets)
 
-    def labelled(self) -> DataFrame:
-        """The dates that have a row, a flag and a target."""
-        return self.table.read().where(F.col(TARGET).isNotNull())
+    def labelled(self, merges: int | None = None) -> DataFrame:
+        """The dates that have a row, a flag and a target, now or after that many ``merges``."""
+        return self.table.read(before=merges).where(F.col(TARGET).isNotNull())
 
     def merge(self, new_rows: DataFrame, new_flags: DataFrame) -> None:
         """Merge typed indicator and flag rows. Merging the same rows again changes nothing.
@@ -47,8 +46,10 @@ class LabelledPanel:
         The areas concerned are relabelled on ids and dates alone. Indicators are then fetched, and
         rows written, only for the dates that changed.
         """
-        stored = pack(self.table.read(), self.names)
-        dates = _changed_dates(stored, _arrivals(new_rows, new_flags))
+        arrivals = _arrivals(new_rows, new_flags)
+        areas = Lookup(arrivals.select("area_id").distinct(), ["area_id"], row_bytes=32)
+        stored = pack(self.table.read(areas=areas.table), self.names)
+        dates = _changed_dates(areas.join_to(stored), arrivals)
         changed = Lookup(dates, ["row_id", "keeps_row"], row_bytes=96)
         kept = stored.select("row_id", "indicators", F.lit(True).alias("keeps_row"))
         arrived = new_rows.select("row_id", "indicators", F.lit(False))
@@ -70,22 +71,23 @@ def refresh_labelled_months(
     Returns the final panel, with ``change`` saying whether the second merge ``inserted`` a date,
     ``updated`` its row, flag or target, or left it ``unchanged``. A late month also updates the
     dates before it, because targets count rows. The panel is kept in ``labelled_panel/``.
+
+    Run again, the job merges whatever is new and still compares with the first stored panel.
     """
     rows, names = read_panel(spark, data_dir)
     flags = read_flags(spark, data_dir)
     folder = output_folder(spark, output_dir, "refresh_labelled_months")
-    panel = LabelledPanel(spark, child(folder, "labelled_panel"), names)
+    buckets = buckets_for(spark, data_dir, "indicator_rows")
+    panel = LabelledPanel(spark, child(folder, "labelled_panel"), names, buckets)
     early = F.col("received_at") < F.lit(first_load_before).cast("timestamp_ntz")
     shown = ["row_id", "recession", TARGET]
 
-    late_rows, _ = run_together(
-        spark,
-        lambda: materialize(rows.where(~early)),
-        lambda: panel.merge(rows.where(early), flags.where(early)),
-    )
-    first = panel.labelled().select(*AREA_DATE, F.struct(*shown).alias("before"))
-    panel.merge(late_rows, flags.where(~early))
+    if not panel.table.has_version(0):
+        panel.merge(rows.where(early), flags.where(early))
+        rows, flags = rows.where(~early), flags.where(~early)
+    panel.merge(rows, flags)
 
+    first = panel.labelled(merges=1).select(*AREA_DATE, F.struct(*shown).alias("before"))
     change = (
         F.when(F.col("before").isNull(), "inserted")
         .when(F.col("before") == F.struct(*shown), "unchanged")
@@ -104,10 +106,7 @@ def _arrivals(new_rows: DataFrame, new_flags: DataFrame) -> DataFrame:
 
 def _changed_dates(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """The new state of the dates that differ from the stored one, and whether it ``keeps_row``."""
-    areas = Lookup(arrivals.select("area_id").distinct(), ["area_id"], row_bytes=32)
-    known = areas.join_to(stored).select(
-        *AREA_DATE, *_ROW, *_FLAG, F.struct(*_STATE).alias("before")
-    )
+    known = stored.select(*AREA_DATE, *_ROW, *_FLAG, F.struct(*_STATE).alias("before"))
     current = (
         known.unionByName(arrivals, allowMissingColumns=True)
         .groupBy(*AREA_DATE)

@@ -10,9 +10,9 @@ from warnpanel.functions.text import is_rejected, parse_number
 from warnpanel.operators.joins import Lookup, shuffled
 from warnpanel.operators.latest import latest
 from warnpanel.operators.panel import pack, unpack
-from warnpanel.plans.inputs import AREA_DATE, read_current_panel
+from warnpanel.plans.inputs import AREA_DATE, ROW_ARRIVAL, read_panel
 from warnpanel.session import run_together
-from warnpanel.sources.keyed_table import KeyedTable
+from warnpanel.sources.keyed_table import KeyedTable, buckets_for
 from warnpanel.sources.storage import child, output_folder, store_parquet
 from warnpanel.sources.tables import read_table
 
@@ -50,64 +50,36 @@ class RevisedPanel:
     independent of copies, of arrival order and of how the feed is cut into merges.
     """
 
-    def __init__(self, spark: SparkSession, path: str, names: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, names: Sequence[str], buckets: int = 1):
         self.names = names
         schema = f"""
             area_id BIGINT, date DATE, row_id BIGINT, received_at TIMESTAMP_NTZ,
             revised {_STAMPS_TYPE}, {columns_ddl(names, "DOUBLE")}"""
-        self.table = KeyedTable(spark, path, schema, AREA_DATE)
+        self.table = KeyedTable(spark, path, schema, AREA_DATE, buckets=buckets)
 
-    def read(self) -> DataFrame:
-        """The panel, its indicators as one array."""
-        return pack(self.table.read(), self.names)
+    def read(self, areas: DataFrame | None = None) -> DataFrame:
+        """The panel, or the buckets that hold some ``areas``, its indicators as one array."""
+        return pack(self.table.read(areas=areas), self.names)
 
-    def load(self, rows: DataFrame) -> None:
-        """Store typed indicator rows, one per area and date, unrevised, over their dates."""
-        unrevised = F.create_map().cast(_STAMPS_TYPE).alias("revised")
-        panel = rows.select(*AREA_DATE, "row_id", "received_at", unrevised, "indicators")
-        self.table.upsert(unpack(panel, self.names))
+    def merge(self, rows: DataFrame, revisions: DataFrame) -> None:
+        """Merge typed indicator rows and usable typed revisions in one commit of what they change.
 
-    def merge(self, revisions: DataFrame) -> None:
-        """Apply usable typed revisions, and write the rows that they change or insert.
-
-        A cell's last published revision applies if it is later than both the row and the revision
-        that the cell already holds.
+        A row replaces the stored one of its date if it was received later. A cell's last published
+        revision applies if it is later than both the row and the revision that the cell holds.
         """
-        winners = last_revisions(revisions)
+        stored = self.read(rows.select("area_id").union(revisions.select("area_id")))
+        newer = Lookup(_newer_rows(rows, stored), [*AREA_DATE, "row_id"])
+        new_row = F.struct(*ROW_ARRIVAL, "indicators").alias("new")
         entry = F.struct("position", F.struct(F.struct(*REVISION_ORDER).alias("stamp"), "value"))
-        offered = winners.groupBy(*AREA_DATE).agg(
-            F.map_from_entries(F.collect_list(entry)).alias("offered")
-        )
-        stamps = F.coalesce("revised", F.create_map().cast(_STAMPS_TYPE))
-
-        def applies(position: Column, revision: Column) -> Column:
-            stamp, held = revision["stamp"], F.try_element_at(stamps, position)
-            after_row = F.col("row_id").isNull() | (stamp["published_at"] > F.col("received_at"))
-            return after_row & (held.isNull() | (stamp > held))
-
-        def cell(position: Column) -> Column:
-            revision = F.try_element_at("applied", position)
-            unrevised = F.get("indicators", position)
-            return F.when(revision.isNull(), unrevised).otherwise(revision["value"])
-
-        def stamp(_: Column, held: Column, revision: Column) -> Column:
-            return F.coalesce(revision["stamp"], held)
-
-        positions = F.sequence(F.lit(0), F.lit(len(self.names) - 1))
-        concerned = Lookup(revisions.select(*AREA_DATE).distinct(), AREA_DATE).join_to(self.read())
-        changed = (
-            offered.join(shuffled(concerned), AREA_DATE, "left")
-            .withColumn("applied", F.map_filter("offered", applies))
-            .where(F.size("applied") > 0)
-            .select(
-                *AREA_DATE,
-                "row_id",
-                "received_at",
-                F.map_zip_with(stamps, "applied", stamp).alias("revised"),
-                F.transform(positions, cell).alias("indicators"),
-            )
-        )
-        self.table.upsert(unpack(changed, self.names))
+        offered = F.map_from_entries(F.collect_list(entry)).alias("offered")
+        offers = last_revisions(revisions).groupBy(*AREA_DATE).agg(offered)
+        dates = newer.table.select(*AREA_DATE).union(revisions.select(*AREA_DATE)).distinct()
+        concerned = Lookup(dates, AREA_DATE)
+        new_rows = newer.join_to(rows).select(*AREA_DATE, new_row)
+        together = concerned.table
+        for side in (offers, new_rows, concerned.join_to(stored)):
+            together = together.join(shuffled(side), AREA_DATE, "left")
+        self.table.upsert(unpack(_changed_rows(together, len(self.names)), self.names))
 
 
 def merge_indicator_revisions(
@@ -118,17 +90,72 @@ def merge_indicator_revisions(
     A revision of a date that has no row inserts one, and a missing value withdraws the cell.
     Revisions without a date, a known indicator or a readable value go to ``ignored_revisions/``
     with the reason. Returns the merged ``panel/`` and how many of each row's cells were revised.
+
+    Rows and revisions become visible together, and running the job again changes only what is new.
     """
-    rows, names = read_current_panel(spark, data_dir)
+    rows, names = read_panel(spark, data_dir)
     revisions = type_revisions(read_table(spark, data_dir, "indicator_revisions"), names)
     folder = output_folder(spark, output_dir, "merge_indicator_revisions")
-    panel = RevisedPanel(spark, child(folder, "panel"), names)
+    buckets = buckets_for(spark, data_dir, "indicator_rows")
+    panel = RevisedPanel(spark, child(folder, "panel"), names, buckets)
     ignored = revisions.where(F.col("reason").isNotNull()).drop("position", "value")
     run_together(
         spark,
-        lambda: panel.load(rows),
+        lambda: panel.merge(rows, revisions.where(F.col("reason").isNull())),
         lambda: store_parquet(ignored, child(folder, "ignored_revisions")),
     )
-    panel.merge(revisions.where(F.col("reason").isNull()))
     revised_cells = F.size("revised").alias("revised_cells")
     return panel.read().select(*AREA_DATE, "row_id", revised_cells, "indicators")
+
+
+def _newer_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The dates and ids of the current rows that came after the stored ones; no cell is read."""
+    arrival = F.struct(*ROW_ARRIVAL)
+    held = stored.select(*AREA_DATE, arrival.alias("held"))
+    return (
+        latest(rows, AREA_DATE, ROW_ARRIVAL, ROW_ARRIVAL)
+        .join(shuffled(held), AREA_DATE, "left")
+        .where(F.col("held").isNull() | (arrival > F.col("held")))
+        .select(*AREA_DATE, "row_id")
+    )
+
+
+def _changed_rows(together: DataFrame, width: int) -> DataFrame:
+    """The stored rows as their ``new`` row and their ``offered`` revisions change them."""
+    is_new = F.col("new").isNotNull()
+
+    def after_row(stamp: Column) -> Column:
+        return F.col("row_id").isNull() | (stamp["published_at"] > F.col("received_at"))
+
+    def applies(position: Column, revision: Column) -> Column:
+        stamp, held = revision["stamp"], F.try_element_at("revised", position)
+        return after_row(stamp) & (held.isNull() | (stamp > held))
+
+    def cell(position: Column) -> Column:
+        revision = F.try_element_at("applied", position)
+        from_new_row = is_new & F.try_element_at("revised", position).isNull()
+        return (
+            F.when(revision.isNotNull(), revision["value"])
+            .when(from_new_row, F.get("new.indicators", position))
+            .otherwise(F.get("indicators", position))
+        )
+
+    def stamp(_: Column, held: Column, revision: Column) -> Column:
+        return F.coalesce(revision["stamp"], held)
+
+    stamps = F.coalesce("revised", F.create_map().cast(_STAMPS_TYPE))
+    cells = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), cell)
+    unrevised = F.col("applied").isNull() & (F.size("revised") == 0)
+    return (
+        together.withColumns({name: F.coalesce(f"new.{name}", name) for name in ROW_ARRIVAL})
+        .withColumn("revised", F.map_filter(stamps, lambda _, held: after_row(held)))
+        .withColumn("applied", F.map_filter("offered", applies))
+        .where(is_new | (F.size("applied") > 0))
+        .select(
+            *AREA_DATE,
+            "row_id",
+            "received_at",
+            F.coalesce(F.map_zip_with("revised", "applied", stamp), "revised").alias("revised"),
+            F.when(unrevised, F.col("new.indicators")).otherwise(cells).alias("indicators"),
+        )
+    )

@@ -1,9 +1,12 @@
 """Upserts on plain Parquet, for clusters without a table format that has ``MERGE``."""
 
+import json
+import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,30 +15,43 @@ from pyspark.sql import functions as F
 from warnpanel.operators.joins import Lookup
 from warnpanel.operators.latest import latest
 from warnpanel.session import small_frame
-from warnpanel.sources.storage import child, list_names, write_text
+from warnpanel.sources.storage import child, footprint, list_names, move, read_text, write_text
+from warnpanel.sources.tables import table_path
 
 _COMMITS = "_commits"
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_COMMITS_PER_FOLDER = 1_000
+_BUCKET = "area_bucket"
+_BUCKET_BYTES = 1 << 30
+_MIN_BUCKETS, _MAX_BUCKETS = 8, 1 << 16
+
+# A bucket's layers, oldest first: the ``folder`` and the number of ``rows`` of each.
+_Layers = list[dict]
 
 
 class _Commit(NamedTuple):
     version: int
-    kind: str
-    folder: str
+    buckets: list[_Layers]
+
+
+def buckets_for(spark: SparkSession, data_dir: str, name: str) -> int:
+    """How many buckets suit a table that is fed from this input table."""
+    size = footprint(spark, table_path(data_dir, name)).size
+    return min(max(math.ceil(size / _BUCKET_BYTES), _MIN_BUCKETS), _MAX_BUCKETS)
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as a snapshot and the changes made since.
+    """A table with one row per key, hashed by ``area_id`` into ``buckets`` of stacked layers.
 
-    An upsert writes only its own rows, to a new folder, and then a marker that makes them visible.
-    So it costs as much as the change and not as the table, a stop half-way leaves the earlier table
-    readable, and replaying a version does nothing. There is one writer at a time.
+    An upsert adds a layer to the buckets of its rows, merges the top layers of those that have
+    grown too many, and then commits a list of all layers. So it touches no other bucket, a stop
+    half-way leaves the earlier table readable, and replaying a version does nothing. Only asking
+    for four times as many buckets rewrites the table. There is one writer at a time.
 
     By default a key's newest row replaces the others. ``combine`` instead reduces any rows to one
     per key in an order-free way, such as by adding counts. Rows that fail ``live`` count as
-    deleted. Without ``keys`` rows are only ever added, and never rewritten into snapshots.
+    deleted. Without ``keys`` rows are only ever added. A key must never change its area, and a
+    table of one bucket needs no ``area_id``.
     """
 
     spark: SparkSession
@@ -44,42 +60,64 @@ class KeyedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame] | None = None
     live: Column | None = None
-    snapshot_every: int = 16
+    buckets: int = 1
+    max_layers: int = 8
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit ``rows``, one per key, as ``version`` (default: the next), unless it is there."""
-        commits = self._commits()
-        if version is None:
-            version = commits[-1].version + 1 if commits else 0
-        elif self.has_version(version):
+        last = self._last_commit()
+        version = last.version + 1 if version is None else version
+        if version <= last.version:
             return
-        self._commit(rows, version, _CHANGES)
-        if self.keys and len(_needed(commits)) >= self.snapshot_every:
-            self._commit(self.read(), version, _SNAPSHOT)
+        folder, buckets = f"{version:010d}-{uuid.uuid4().hex}", last.buckets
+        if self.buckets >= 4 * len(buckets):
+            buckets = [[] for _ in range(self.buckets)]
+            if any(last.buckets):
+                self._add_layer(self._rows_of(last.buckets), buckets, child(folder, "regrouped"))
+        self._add_layer(rows, buckets, child(folder, "changes"))
+        if tops := [_take_top(layers) for layers in buckets if len(layers) > self.max_layers]:
+            self._add_layer(self._rows_of(tops), buckets, child(folder, "merged"))
+
+        listing = child(self.path, folder, "_layers.json")
+        write_text(self.spark, listing, json.dumps(buckets))
+        group = f"{version // _COMMITS_PER_FOLDER:07d}"
+        move(self.spark, listing, child(self.path, _COMMITS, group, f"{version:010d}"))
 
     def has_version(self, version: int) -> bool:
-        """Whether this version is committed."""
-        return any(commit.version == version for commit in self._commits())
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or was before a version. Later upserts leave the frame alone."""
-        commits = _needed([c for c in self._commits() if before is None or c.version < before])
-        if not commits:
-            return small_frame(self.spark, [], self.schema)
-        folders = [child(self.path, commit.folder) for commit in commits]
-        reader = self.spark.read.schema(self.schema)
-        if self.keys and len(folders) > 1:
-            rows = self._merge(*map(reader.parquet, folders))
-        else:
-            rows = reader.parquet(*folders)
+        """Whether this version, or a later one, is committed."""
+        return version <= self._last_commit().version
+
+    def read(self, before: int | None = None, areas: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or was before a version. Later upserts leave the frame alone.
+
+        Given a frame of ``areas``, only the buckets that hold them are read.
+        """
+        buckets = self._last_commit(before).buckets
+        if areas is not None and any(buckets):
+            wanted = areas.select(_bucket_of(len(buckets))).distinct().collect()
+            buckets = [buckets[number] for (number,) in wanted]
+        rows = self._rows_of(buckets)
         return rows if self.live is None else rows.where(self.live)
 
     def unused_folders(self) -> list[str]:
-        """Folders replaced by a snapshot or never finished, for a retention job to remove."""
-        used = {commit.folder for commit in _needed(self._commits())} | {_COMMITS}
+        """Folders that only earlier or unfinished versions use, for a retention job to remove."""
+        layers = (layer for layers in self._last_commit().buckets for layer in layers)
+        used = {layer["folder"].partition("/")[0] for layer in layers} | {_COMMITS}
         names = list_names(self.spark, self.path)
         return [child(self.path, name) for name in names if name not in used]
 
+    def _rows_of(self, buckets: Iterable[_Layers]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        levels = [
+            reader.parquet(*(child(self.path, layer["folder"]) for layer in level if layer))
+            for level in zip_longest(*buckets)
+        ]
+        if not levels:
+            return small_frame(self.spark, [], self.schema)
+        if self.keys and len(levels) > 1:
+            return self._merge(*levels)
+        return reduce(DataFrame.union, levels)
+
     def _merge(self, base: DataFrame, *changes: DataFrame) -> DataFrame:
         """Only changed keys are regrouped; the other rows of the base pass through."""
         keys = list(self.keys)
@@ -93,20 +131,35 @@ class KeyedTable:
             merged = self.combine(earlier.unionByName(changed.drop("_age")))
         return changed_keys.join_to(base, how="left_anti").unionByName(merged).to(base.schema)
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        folder = f"{version:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(child(self.path, folder))
-        write_text(self.spark, child(self.path, _COMMITS, folder), "")
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for folder in list_names(self.spark, child(self.path, _COMMITS)):
-            version, kind, _ = folder.split("-")
-            commits.append(_Commit(int(version), kind, folder))
-        return commits
-
-
-def _needed(commits: list[_Commit]) -> list[_Commit]:
-    """The last snapshot, if there is one, and the changes after it."""
-    snapshots = [index for index, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-    return commits[max(snapshots, default=0) :]
+    def _add_layer(self, rows: DataFrame, buckets: list[_Layers], folder: str) -> None:
+        """Write the rows to a new folder, and put its parts on top of their buckets."""
+        path, placed = child(self.path, folder), rows.withColumn(_BUCKET, _bucket_of(len(buckets)))
+        if len(buckets) > 1:
+            placed = placed.hint("rebalance", _BUCKET)
+        placed.write.partitionBy(_BUCKET).parquet(path)
+        written = self.spark.read.schema(placed.schema).parquet(path)
+        for number, count in written.groupBy(_BUCKET).count().collect():
+            buckets[number].append({"folder": child(folder, f"{_BUCKET}={number}"), "rows": count})
+
+    def _last_commit(self, before: int | None = None) -> _Commit:
+        commits = child(self.path, _COMMITS)
+        for group in reversed(list_names(self.spark, commits)):
+            for version in reversed(list_names(self.spark, child(commits, group))):
+                if before is None or int(version) < before:
+                    listing = read_text(self.spark, child(commits, group, version))
+                    return _Commit(int(version), json.loads(listing))
+        return _Commit(-1, [])
+
+
+def _bucket_of(buckets: int) -> Column:
+    if buckets == 1:
+        return F.lit(0)
+    return F.pmod(F.xxhash64(F.col("area_id").cast("bigint")), F.lit(buckets)).cast("int")
+
+
+def _take_top(layers: _Layers) -> _Layers:
+    """Take off the layers worth merging. A large one stays until those above amount to half it."""
+    top = [layers.pop(-2), layers.pop()]
+    while layers and layers[-1]["rows"] <= 2 * sum(layer["rows"] for layer in top):
+        top.insert(0, layers.pop())
+    return top

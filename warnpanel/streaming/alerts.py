@@ -1,5 +1,7 @@
 """Raising and clearing each area's warning as its indicator rows arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from warnpanel.models.stored import StoredLogistic
 from warnpanel.operators.joins import Lookup
 from warnpanel.plans.inputs import AREA_DATE, ROW_ARRIVAL, current_rows, type_rows
 from warnpanel.session import cached
-from warnpanel.sources.keyed_table import KeyedTable
+from warnpanel.sources.keyed_table import KeyedTable, buckets_for
 from warnpanel.sources.storage import child, output_folder
 from warnpanel.streaming.runner import process_available, stream_wide_table
 
@@ -29,17 +31,17 @@ def stream_recession_alerts(
     a batch are judged again from ``scores/``, and alerts that no longer hold leave ``alerts/``.
     """
     folder = output_folder(spark, output_dir, "stream_recession_alerts")
-    scores = KeyedTable(spark, child(folder, "scores"), _SCORE_SCHEMA, AREA_DATE, current_rows)
-    alerts = KeyedTable(
-        spark, child(folder, "alerts"), _ALERT_SCHEMA, AREA_DATE, live=F.col("alert").isNotNull()
-    )
+    buckets = buckets_for(spark, data_dir, "indicator_rows")
+    table = partial(KeyedTable, spark, keys=AREA_DATE, buckets=buckets)
+    scores = table(child(folder, "scores"), _SCORE_SCHEMA, combine=current_rows)
+    alerts = table(child(folder, "alerts"), _ALERT_SCHEMA, live=F.col("alert").isNotNull())
 
     def amend(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             scores.upsert(current_rows(batch), batch_id)
             areas = Lookup(batch.select("area_id").distinct(), ["area_id"], row_bytes=32)
-            now = _changes_of_state(areas.join_to(scores.read()))
-            before = areas.join_to(alerts.read(before=batch_id))
+            now = _changes_of_state(areas.join_to(scores.read(areas=areas.table)))
+            before = areas.join_to(alerts.read(before=batch_id, areas=areas.table))
             alerts.upsert(_amendments(before, now), batch_id)
 
     raw, names = stream_wide_table(spark, data_dir, "indicator_rows", "STRING")

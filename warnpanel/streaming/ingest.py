@@ -1,5 +1,7 @@
 """Keeping the typed panel and the revised cells current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from warnpanel.plans.inputs import AREA_DATE, ROW_ARRIVAL, with_row_date
 from warnpanel.plans.preparation.revisions import REVISION_ORDER, type_revisions
 from warnpanel.schema import TABLE_COLUMNS
 from warnpanel.session import cached
-from warnpanel.sources.keyed_table import KeyedTable
+from warnpanel.sources.keyed_table import KeyedTable, buckets_for
 from warnpanel.sources.storage import child, output_folder
 from warnpanel.sources.tables import collect_fixed_table
 from warnpanel.streaming.runner import process_available, stream_table, stream_wide_table
@@ -36,7 +38,8 @@ def stream_ingest_indicators(
     """
     folder = output_folder(spark, output_dir, "stream_ingest_indicators")
     raw, names = stream_wide_table(spark, data_dir, "indicator_rows", "STRING")
-    panel = KeyedTable(spark, child(folder, "panel"), _PANEL_SCHEMA, AREA_DATE, _combine_versions)
+    table = partial(KeyedTable, spark, buckets=buckets_for(spark, data_dir, "indicator_rows"))
+    panel = table(child(folder, "panel"), _PANEL_SCHEMA, AREA_DATE, _combine_versions)
     raw_schema = f"{TABLE_COLUMNS['indicator_rows']}, {columns_ddl(names, 'STRING')}"
     undated = KeyedTable(spark, child(folder, "undated_rows"), raw_schema, keys=[])
     has_date, cells = F.col("date").isNotNull(), F.col("indicators")
@@ -65,20 +68,22 @@ def stream_latest_revisions(
     """
     folder = output_folder(spark, output_dir, "stream_latest_revisions")
     catalog = collect_fixed_table(spark, data_dir, "indicator_catalog")
-    cells = KeyedTable(spark, child(folder, "cells"), _CELL_SCHEMA, _CELL, _combine_revisions)
-    seen = KeyedTable(spark, child(folder, "seen_revisions"), "revision_id BIGINT", keys=[])
+    table = partial(KeyedTable, spark, buckets=buckets_for(spark, data_dir, "indicator_revisions"))
+    cells = table(child(folder, "cells"), _CELL_SCHEMA, _CELL, _combine_revisions)
+    seen = table(child(folder, "seen_revisions"), "area_id BIGINT, revision_id BIGINT", keys=[])
 
     def follow(batch: DataFrame, batch_id: int) -> None:
         revision = F.struct(*REVISION_ORDER, "value")
         arrived = Lookup(batch.distinct(), ["revision_id"], row_bytes=96)
-        repeats = arrived.join_to(seen.read(before=batch_id), how="left_semi")
+        earlier = seen.read(before=batch_id, areas=arrived.table).select("revision_id")
+        repeats = arrived.join_to(earlier, how="left_semi")
         unseen = arrived.table.join(shuffled(repeats), "revision_id", "left_anti")
         counted = unseen.withColumns(
             {"revisions": F.lit(1), "earliest": revision, "latest": revision}
         )
         with cached(unseen):
             cells.upsert(_combine_revisions(counted), batch_id)
-            seen.upsert(unseen.select("revision_id"), batch_id)
+            seen.upsert(unseen.select("area_id", "revision_id"), batch_id)
 
     feed = stream_table(spark, data_dir, "indicator_revisions")
     typed = type_revisions(feed, [entry.indicator_name for entry in catalog])

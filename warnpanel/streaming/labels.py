@@ -1,5 +1,7 @@
 """Attaching outcomes to indicator rows as their flags arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from warnpanel.operators.joins import Lookup
 from warnpanel.plans.inputs import AREA_DATE, current_flags, dated_rows, readable_flags, type_flags
 from warnpanel.schema import HORIZON, TARGET
 from warnpanel.session import cached
-from warnpanel.sources.keyed_table import KeyedTable
+from warnpanel.sources.keyed_table import KeyedTable, buckets_for
 from warnpanel.sources.storage import child, output_folder
 from warnpanel.streaming.runner import process_available, stream_table
 
@@ -28,8 +30,9 @@ def stream_label_maturity(
     do neither the correcting nor the unbounded waiting, so both sides are kept as tables.
     """
     folder = output_folder(spark, output_dir, "stream_label_maturity")
-    flags = KeyedTable(spark, child(folder, "flags"), _FLAG_SCHEMA, AREA_DATE, current_flags)
-    labelled = KeyedTable(spark, child(folder, "labelled_rows"), _ROW_SCHEMA, ["row_id"])
+    table = partial(KeyedTable, spark, buckets=buckets_for(spark, data_dir, "indicator_rows"))
+    flags = table(child(folder, "flags"), _FLAG_SCHEMA, AREA_DATE, current_flags)
+    labelled = table(child(folder, "labelled_rows"), _ROW_SCHEMA, ["row_id"])
 
     def label(batch: DataFrame, batch_id: int) -> None:
         is_flag = F.col("flag_id").isNotNull()
@@ -38,9 +41,11 @@ def stream_label_maturity(
             flags.upsert(current_flags(new_flags), batch_id)
 
             due = Lookup(batch.groupBy(*_DUE).agg(F.bool_or(is_flag).alias("flag_came")), _DUE)
-            relabelled = due.join_to(labelled.read(before=batch_id), ["row_id"]).where("flag_came")
+            waiting = labelled.read(before=batch_id, areas=due.table)
+            relabelled = due.join_to(waiting, ["row_id"]).where("flag_came")
             rows = batch.where(~is_flag).select(*_ROW).unionByName(relabelled.select(*_ROW))
-            outcomes = flags.read().withColumnsRenamed({"date": "target_date", "recession": TARGET})
+            known = flags.read(areas=due.table)
+            outcomes = known.withColumnsRenamed({"date": "target_date", "recession": TARGET})
             matched = Lookup(due.join_to(outcomes), _DUE).join_to(rows, ["row_id"], "left")
             labelled.upsert(matched.select(*_ROW, "flag_id", TARGET), batch_id)
 
