@@ -1,14 +1,18 @@
 """Streams give the result of the whole input, across batches, stops and restarts."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tests.awkward_data import INDICATORS, awkward_rows
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stopped_before_commit
 from tests.tables import month
 from warnpanel import jobs
 from warnpanel.schema import TARGET
+from warnpanel.sources.keyed_table import KeyedTable
+from warnpanel.streaming import runner
 from warnpanel.streaming.retraining import promoted_model
 
 FEEDS = ("indicator_rows", "recession_flags", "indicator_revisions", "past_forecasts")
@@ -56,40 +60,82 @@ def test_a_correction_withdraws_an_alert(spark, tables, output):
     assert alerts() == []
 
 
-def test_a_model_is_replaced_only_by_a_better_one(spark, tables, output):
-    draws = np.random.default_rng(0)
+def deliver_months(tables, months, per_month: int = 5, slope: int = 1, level: float = 0) -> None:
+    """A file of training rows whose target follows ``slope * x``."""
+    draws = np.random.default_rng(months[0])
+    rows = [
+        {"obs_date": month(n), "x": x, TARGET: int(slope * x + draws.normal(0, 0.3) > level)}
+        for n in months
+        for x in draws.normal(size=per_month)
+    ]
+    tables.add("training_rows", [*rows[:-1], rows[-1] | {"x": None}])
 
-    def deliver(months: range, per_month: int, slope: int) -> None:
-        rows = [
-            {"obs_date": month(n), "x": x, TARGET: int(slope * x + draws.normal(0, 0.3) > 0)}
-            for n in months
-            for x in draws.normal(size=per_month)
-        ]
-        tables.add("training_rows", [*rows, rows[0] | {"x": None}])
 
-    def promotions() -> list[int]:
+def test_a_model_is_replaced_only_by_a_better_one(spark, tables, output):
+    def promoted() -> dict[int, bool]:
         trials = jobs.stream_retrain_and_promote(spark, tables.dir, output)
-        return sorted(row.batch_id for row in trials.collect() if row.promoted)
+        return dict(sorted(trials.select("trial_no", "promoted").collect()))
 
     def alarm_at_high_x() -> float:
         row = spark.createDataFrame([(2.0,)], "x double")
         return promoted_model(spark, output).score(row).first().prediction
 
-    deliver(range(10), 5, slope=1)
-    assert promotions() == []
+    deliver_months(tables, range(10))
+    assert promoted() == {0: False}
     assert promoted_model(spark, output) is None
 
-    deliver(range(10, 40), 5, slope=1)
+    deliver_months(tables, range(10, 40))
     with stopped_before_commit(2):
-        promotions()
+        promoted()
     assert promoted_model(spark, output) is None
-    assert promotions() == [1]
+    assert promoted() == {0: False, 1: True}
+
+    # A lone row far in the future starts no trial, and blocks no later one.
+    deliver_months(tables, [400], per_month=1)
+    assert promoted() == {0: False, 1: True}
 
     # Late rows that contradict the newest months spoil the candidates.
-    deliver(range(20), 30, slope=-1)
-    assert promotions() == [1]
+    deliver_months(tables, range(20), per_month=15, slope=-1)
+    deliver_months(tables, [40])
+    assert promoted() == {0: False, 1: True, 2: False}
     assert alarm_at_high_x() == 1
 
-    deliver(range(40, 60), 5, slope=-1)
-    assert promotions() == [1, 3]
+    deliver_months(tables, range(41, 60), slope=-1)
+    assert promoted() == {0: False, 1: True, 2: False, 3: True}
     assert alarm_at_high_x() == 0
+
+
+def test_a_history_of_one_class_is_refused_once(spark, tables, output):
+    deliver_months(tables, range(40), level=99)
+    for _ in range(2):
+        trials = jobs.stream_retrain_and_promote(spark, tables.dir, output)
+        assert trials.select("refused").collect() == [("the training rows lack a class",)]
+    assert promoted_model(spark, output) is None
+
+
+def test_a_backlog_costs_one_trial_whatever_the_size_of_a_batch(spark, tables, monkeypatch):
+    for first in range(0, 40, 10):
+        deliver_months(tables, range(first, first + 10))
+    in_one_batch = jobs.stream_retrain_and_promote(spark, tables.dir).collect()
+    monkeypatch.setattr(runner, "_BATCH_BYTES_PER_CORE", 1)
+    assert_same_rows(jobs.stream_retrain_and_promote(spark, tables.dir).collect(), in_one_batch)
+    assert [row.trial_no for row in in_one_batch] == [0, 0]
+
+
+@pytest.mark.parametrize("name", list(STREAMS)[:4])
+def test_a_batch_of_one_area_touches_only_its_bucket(spark, tables, output, name, monkeypatch):
+    job, rows = jobs.JOBS[name], awkward_rows()
+    for table in rows:
+        tables.add(table, rows[table][::2] if table in FEEDS else rows[table], INDICATORS)
+    job(spark, tables.dir, output)
+    before = set(Path(output).rglob("area_bucket=*"))
+    for feed in FEEDS:
+        tables.add(feed, [row for row in rows[feed][1::2] if row["area_id"] == 1], INDICATORS)
+
+    reads, read = [], KeyedTable.read
+    monkeypatch.setattr(KeyedTable, "read", lambda *a, **k: reads.append(read(*a, **k)) or reads[-1])
+    job(spark, tables.dir, output)
+    written = set(Path(output).rglob("area_bucket=*")) - before
+    opened = {Path(file).parent for frame in reads[:-1] for file in frame.inputFiles()}
+    touched = {path.name for path in written | opened if "undated_rows" not in path.parts}
+    assert len(touched) == 1 < len({path.name for path in before})

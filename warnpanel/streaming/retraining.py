@@ -1,9 +1,13 @@
 """Retraining as labelled months arrive, and promoting a new model only if it is better."""
 
+import datetime
+import statistics
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import squared_error
+from warnpanel.functions.months import month_number
 from warnpanel.models.pipelines import Forecaster, fit_forecasters, forest, logistic
 from warnpanel.operators.joins import shuffled
 from warnpanel.operators.ranking import roc_areas
@@ -15,40 +19,44 @@ from warnpanel.sources.storage import child, output_folder
 from warnpanel.streaming.runner import process_available, stream_wide_table
 
 TEST_MONTHS = 12
+# A month is full once it has this share of the median month's rows.
+FULL_MONTH_SHARE = 0.25
 
 _INCUMBENT = "incumbent"
 _TRIAL_SCHEMA = """
-    batch_id BIGINT, role STRING, model_name STRING, trained_in_batch BIGINT, train_rows BIGINT,
+    trial_no BIGINT, role STRING, model_name STRING, trained_in_trial BIGINT, train_rows BIGINT,
     test_from DATE, test_to DATE, test_rows BIGINT, test_positives BIGINT, auc DOUBLE,
-    brier DOUBLE, promoted BOOLEAN"""
+    brier DOUBLE, promoted BOOLEAN, refused STRING"""
 
 
 def stream_retrain_and_promote(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Refit both models on each batch of training rows, and promote one if it beats the saved one.
+    """Refit both models when a new month is labelled, and promote one if it beats the saved one.
 
-    The newest twelve months of ``history/`` test. The two candidates train on the rows whose
-    outcomes were known before those months, and the incumbent, which trained on still older ones,
-    takes the same test. The lowest Brier score wins, as it is defined even for a year without a
-    recession; a tie keeps the incumbent. Until the history is long enough nothing is fitted.
+    All training rows that have arrived go to ``history/`` first, so a backlog costs one trial. The
+    test period is the newest twelve months that end in a full month and are at least half full; a
+    few stray rows therefore move nothing. The two candidates train on the rows whose outcomes were
+    known before it, and the incumbent, which trained on still older ones, takes the same test. The
+    lowest Brier score wins, as it is defined even without a recession; a tie keeps the incumbent.
 
-    Returns ``trials/``: a row per batch and contestant. `promoted_model` loads the current winner.
+    Returns ``trials/``: a row per trial and contestant, or one that says why a trial was
+    ``refused``. `promoted_model` loads the current winner.
     """
     folder = output_folder(spark, output_dir, "stream_retrain_and_promote")
     rows, names = stream_wide_table(spark, data_dir, "training_rows", "DOUBLE")
     history = KeyedTable(spark, child(folder, "history"), rows.schema.toDDL(), keys=[])
-    trials = _trials(spark, folder)
-
-    def retrain(batch: DataFrame, batch_id: int) -> None:
-        history.upsert(batch, batch_id)
-        if not trials.has_version(batch_id):
-            # A winner is saved under its batch first. Recording the trial is what promotes it, so
-            # a stop at any point leaves either the old model in charge or the new one.
-            results = _hold_trial(history.read(), names, folder, batch_id)
-            trials.upsert(small_frame(spark, results, _TRIAL_SCHEMA), batch_id)
+    process_available(rows, folder, history.upsert)
 
-    process_available(rows, folder, retrain)
+    trials = _trials(spark, folder)
+    last = _newest(trials.read())
+    plan = _plan_trial(history.read())
+    if plan and _is_due(plan, last, _newest(trials.read().where("refused IS NULL"))):
+        plan["trial_no"] = last.trial_no + 1 if last else 0
+        # A winner is saved under its trial first. Recording the trial is what promotes it, so a
+        # stop at any point leaves either the old model in charge or the new one.
+        results = [plan] if plan["refused"] else _hold_trial(history.read(), names, folder, plan)
+        trials.upsert(small_frame(spark, results, _TRIAL_SCHEMA), plan["trial_no"])
     return trials.read()
 
 
@@ -58,42 +66,59 @@ def promoted_model(spark: SparkSession, output_dir: str) -> Forecaster | None:
     return promotion and _load(spark, output_dir, promotion)
 
 
-def _hold_trial(history: DataFrame, names: list[str], folder: str, batch_id: int) -> list[dict]:
+def _plan_trial(history: DataFrame) -> dict | None:
+    """The test months and the training rows that the history offers, and any reason to refuse."""
+    by_month = history.groupBy(month_number("obs_date")).agg(F.count("*"), F.sum(TARGET)).collect()
+    if not by_month:
+        return None
+    enough = FULL_MONTH_SHARE * statistics.median(rows for _, rows, _ in by_month)
+    full = {month for month, rows, _ in by_month if rows >= enough}
+    periods = (range(month + 1 - TEST_MONTHS, month + 1) for month in sorted(full, reverse=True))
+    period = next((each for each in periods if 2 * len(full & set(each)) >= TEST_MONTHS), None)
+    if period is None:
+        return {"test_to": None, "promoted": False, "refused": "too few full months to test on"}
+
+    training = [counts for month, *counts in by_month if month < period[0] - HORIZON]
+    rows, positives = map(sum, zip((0, 0), *training))
+    return {
+        "test_from": _first_day(period[0]),
+        "test_to": _first_day(period[-1]),
+        "train_rows": rows,
+        "promoted": False,
+        "refused": None if 0 < positives < rows else "the training rows lack a class",
+    }
+
+
+def _is_due(plan: dict, last: Row | None, last_held: Row | None) -> bool:
+    """Whether the plan tests a newer month than any trial did, and is no repeated refusal."""
+    if last_held and (plan["test_to"] is None or plan["test_to"] <= last_held.test_to):
+        return False
+    return not (last and plan.items() <= last.asDict().items())
+
+
+def _hold_trial(history: DataFrame, names: list[str], folder: str, plan: dict) -> list[dict]:
     """Fit and test the contestants, save a winning candidate, and return their rows."""
-    spark = history.sparkSession
-    newest = F.max("obs_date")
-    test_from, test_to = history.agg(
-        F.add_months(F.trunc(newest, "month"), 1 - TEST_MONTHS), newest
-    ).first()
-    train = history.where(F.col("obs_date") < F.add_months(F.lit(test_from), -HORIZON))
-    train_rows = train.count()
-    if not train_rows:
-        return []
-
-    fitted = fit_forecasters(train, names, [forest(), logistic()], ["sample_id"], train_rows)
+    spark, date, test_from = history.sparkSession, F.col("obs_date"), F.lit(plan["test_from"])
+    train = history.where(date < F.add_months(test_from, -HORIZON))
+    test = history.where(date.between(test_from, F.last_day(F.lit(plan["test_to"]))))
+    classifiers = {FOREST: forest(), LOGISTIC: logistic()}
+    fitted = fit_forecasters(train, names, classifiers.values(), ["sample_id"], plan["train_rows"])
+
     models, entries = {}, {}
     if promotion := _last_promotion(spark, folder):
+        origin = {key: promotion[key] for key in ("model_name", "trained_in_trial", "train_rows")}
         models[_INCUMBENT] = _load(spark, folder, promotion)
-        entries[_INCUMBENT] = promotion.asDict() | {"role": _INCUMBENT}
-    for name, model in zip((FOREST, LOGISTIC), fitted):
-        models[name] = model
-        entries[name] = {
-            "role": "candidate",
-            "model_name": name,
-            "trained_in_batch": batch_id,
-            "train_rows": train_rows,
-        }
-
-    figures = _test(models, history.where(F.col("obs_date") >= test_from))
+        entries[_INCUMBENT] = origin | {"role": _INCUMBENT}
+    candidate = {"role": "candidate", "trained_in_trial": plan["trial_no"]}
+    for name, model in zip(classifiers, fitted):
+        models[name], entries[name] = model, candidate | {"model_name": name}
+
+    figures = _test(models, test)
     winner = min(models, key=lambda contestant: figures[contestant]["brier"])
-    promoted = {} if winner == _INCUMBENT else {winner: models[winner]}
-    if promoted:
-        save_models(spark, _batch_folder(folder, batch_id), promoted)
-    trial = {"batch_id": batch_id, "test_from": test_from, "test_to": test_to}
-    return [
-        entry | trial | figures[contestant] | {"promoted": contestant in promoted}
-        for contestant, entry in entries.items()
-    ]
+    if winner != _INCUMBENT:
+        save_models(spark, _trial_folder(folder, plan["trial_no"]), {winner: models[winner]})
+        entries[winner]["promoted"] = True
+    return [plan | entry | figures[contestant] for contestant, entry in entries.items()]
 
 
 def _test(models: dict[str, Forecaster], rows: DataFrame) -> dict[str, dict]:
@@ -107,18 +132,26 @@ def _test(models: dict[str, Forecaster], rows: DataFrame) -> dict[str, dict]:
     return {contestant: result.asDict() for contestant, result in tested.collect()}
 
 
+def _first_day(month: int) -> datetime.date:
+    return datetime.date(month // 12, month % 12 + 1, 1)
+
+
 def _trials(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, child(folder, "trials"), _TRIAL_SCHEMA, keys=[])
 
 
+def _newest(trials: DataFrame) -> Row | None:
+    return trials.orderBy(F.desc("trial_no")).first()
+
+
 def _last_promotion(spark: SparkSession, folder: str) -> Row | None:
-    return _trials(spark, folder).read().where("promoted").orderBy(F.desc("batch_id")).first()
+    return _newest(_trials(spark, folder).read().where("promoted"))
 
 
 def _load(spark: SparkSession, folder: str, promotion: Row) -> Forecaster:
-    path = model_path(_batch_folder(folder, promotion.trained_in_batch), promotion.model_name)
+    path = model_path(_trial_folder(folder, promotion.trained_in_trial), promotion.model_name)
     return Forecaster.load(spark, path)
 
 
-def _batch_folder(folder: str, batch_id: int) -> str:
-    return child(folder, "promoted", f"batch-{batch_id}")
+def _trial_folder(folder: str, trial_no: int) -> str:
+    return child(folder, "promoted", f"trial-{trial_no}")
