@@ -1,5 +1,6 @@
 """The jobs that fit forests, against an independent forest and their own invariants."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -10,10 +11,15 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClass
 
 from tests.awkward_data import INDICATORS, awkward_rows
 from tests.brute_force import Forest, filled, read_training_rows, roc_area, split
+from tests.stops import stopped_at
 from tests.tables import month
 from warnpanel import jobs
+from warnpanel.operators.panel import unpack
+from warnpanel.plans.inputs import read_panel
 from warnpanel.plans.training.dataset import TrainingSet, model_path
+from warnpanel.plans.training.publishing import fit_for_tables
 from warnpanel.schema import FOREST, LOGISTIC, TARGET
+from warnpanel.sources import tables as table_files
 
 
 def test_held_out_accuracy_and_importances_match_an_independent_forest(spark, data_root, output):
@@ -80,23 +86,59 @@ def test_loaded_models_score_as_the_fitted_ones(spark, awkward_dir):
         assert roc_area(own[TARGET], own.loaded_probability) > 0.65
 
 
-def test_published_tables_score_complete_rows_as_the_fitted_models(spark, awkward_dir, tables):
-    usage = jobs.publish_model_tables(spark, awkward_dir, tables.dir).collect()
-    assert sorted(row.indicator_name for row in usage) == sorted(INDICATORS)
-    assert ("constant", 0, 0) in usage
+def test_forecasts_do_not_depend_on_the_size_of_the_cluster(spark, tables, monkeypatch):
+    values = np.random.default_rng(0).normal(size=(15_000, 3))
+    rows = [{"obs_date": month(0), "x": x, "y": y, TARGET: int(x + z > 1)} for x, y, z in values]
+    tables.add("training_rows", rows)
 
-    # The half steps lie exactly on the forest's thresholds for this indicator.
-    rows = pd.DataFrame(np.random.default_rng(3).normal(size=(200, 6)), columns=INDICATORS)
-    rows["S&P 500"] = 1e5 + rows.index % 12 / 2
-    tables.add("indicator_rows", rows.map(repr).assign(sasdate="1/1/2020").to_dict("records"))
-    typed = spark.createDataFrame(rows.assign(row_id=rows.index + 1))
-    fitted = TrainingSet.read(spark, awkward_dir).fit_both()
+    def probabilities(cores: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        spark.conf.set("spark.sql.shuffle.partitions", cores)
+        return sorted(jobs.train_and_export_forecasts(spark, tables.dir).collect())
+
+    assert probabilities(2) == probabilities(8)
+
+
+def assert_tables_score_as_fitted(spark, training_dir: str, data_dir: str) -> None:
+    fitted = fit_for_tables(TrainingSet.read(spark, training_dir))
+    typed = unpack(*read_panel(spark, data_dir))
     for name, job in ((FOREST, jobs.score_saved_forest), (LOGISTIC, jobs.score_saved_logistic)):
         from_tables, expected = (
             dict(scored.select("row_id", "prob_recession").collect())
-            for scored in (job(spark, tables.dir), fitted[name].score(typed, "row_id"))
+            for scored in (job(spark, data_dir), fitted[name].score(typed, "row_id"))
         )
-        assert from_tables == pytest.approx(expected, abs=1e-8)
+        assert from_tables == pytest.approx(expected, abs=1e-9 if name == FOREST else 1e-8)
+
+
+def test_published_tables_score_rows_on_thresholds_as_fitted(spark, awkward_dir, tables):
+    usage = jobs.publish_model_tables(spark, awkward_dir, tables.dir).collect()
+    assert sorted(row.indicator_name for row in usage) == sorted(INDICATORS)
+    assert ("empty", 0, 0) in usage
+
+    # The quarter steps lie exactly on the forest's thresholds for this indicator.
+    rows = pd.DataFrame(np.random.default_rng(3).normal(size=(200, 6)), columns=INDICATORS)
+    rows["S&P 500"] = 1e5 + rows.index % 24 / 4
+    tables.add("indicator_rows", rows.map(repr).assign(sasdate="1/1/2020").to_dict("records"))
+    assert_tables_score_as_fitted(spark, awkward_dir, tables.dir)
+
+
+def test_published_tables_score_rows_with_gaps_as_fitted(spark, data_root, tmp_path):
+    shutil.copy(data_root / "sf0.01" / "indicator_rows.parquet", tmp_path)
+    jobs.publish_model_tables(spark, str(data_root / "sf0.01"), str(tmp_path))
+    assert_tables_score_as_fitted(spark, str(data_root / "sf0.01"), str(tmp_path))
+
+
+@pytest.mark.parametrize("stop", [1, 2, 3, 4])
+def test_a_stopped_replacement_leaves_all_old_tables(spark, tables, stop):
+    def sizes() -> list[int]:
+        return [spark.read.parquet(f"{tables.dir}/{name}.parquet").count() for name in "ab"]
+
+    table_files.replace_tables(spark, tables.dir, dict.fromkeys("ab", spark.range(1)))
+    with stopped_at(table_files, "move", stop):
+        table_files.replace_tables(spark, tables.dir, dict.fromkeys("ab", spark.range(2)))
+    assert sizes() == [1, 1]
+    table_files.replace_tables(spark, tables.dir, dict.fromkeys("ab", spark.range(2)))
+    assert sizes() == [2, 2]
 
 
 @pytest.mark.parametrize("only_class", [0, 1])

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from warnpanel.models.pipelines import Forecaster
 from warnpanel.schema import TABLE_COLUMNS
 from warnpanel.session import small_frame
-from warnpanel.sources.storage import child, output_folder
+from warnpanel.sources.storage import child, scratch_folder
 
 
 def logistic_terms(spark: SparkSession, model: Forecaster) -> DataFrame:
@@ -23,7 +23,7 @@ def forest_nodes(spark: SparkSession, model: Forecaster) -> DataFrame:
     PySpark shows a forest's nodes only in its saved form. Their number is bounded by the number
     and depth of the trees, whatever the forest was trained on.
     """
-    saved = output_folder(spark, None, "forest")
+    saved = child(scratch_folder(spark, "forest"), "model")
     model.classifier.save(saved)
     nodes = spark.read.parquet(child(saved, "data")).select("treeID", "nodeData.*")
     calm, recessions = (F.zeroifnull(F.get("impurityStats", label)) for label in (0, 1))

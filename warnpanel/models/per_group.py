@@ -19,7 +19,7 @@ from warnpanel.functions.arrow import as_matrix
 from warnpanel.models import newton
 from warnpanel.models.logistic_table import model_lookup, model_table
 from warnpanel.session import shuffle_partitions
-from warnpanel.sources.storage import materialize, output_folder, store_parquet
+from warnpanel.sources.storage import materialize, materialize_columns
 
 # About 20 MB with 126 indicators.
 MAX_TASK_ROWS = 20_000
@@ -78,8 +78,7 @@ def _fit_in_passes(blocks: DataFrame, width: int, penalty: float) -> DataFrame:
             summaries = _merge_lanes(summaries, unfinished.table.first().asDict())
         together = fits.groupBy("model_id").cogroup(summaries.groupBy("model_id"))
         # A checkpoint would keep Spark's estimate of the size, which squares with every pass.
-        folder = output_folder(blocks.sparkSession, None, "fits")
-        fits = store_parquet(together.applyInArrow(advance, _FIT_SCHEMA), folder)
+        fits = materialize_columns(together.applyInArrow(advance, _FIT_SCHEMA))
         unfinished = model_lookup(fits.where(~F.col("done")), "model_id", width)
     return fits
 

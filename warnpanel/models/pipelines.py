@@ -6,7 +6,7 @@ any Spark application can load it and score rows that have had no preparation.
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, astuple, dataclass
 from functools import partial
 
@@ -32,6 +32,10 @@ _FEATURES_FILE = "features.json"
 _MIN_FOREST_TASK_ROWS = 1_000
 _MIN_LOGISTIC_TASK_ROWS = 10_000
 _MAX_TASK_ROWS = 500_000
+# Tasks and their rows grow together, with this many rows in a task for each task there is.
+_TASK_ROWS_PER_TASK = 400
+# Stands for a gap above all values. Twice it, which MLlib may form, is still finite.
+_ABOVE_ALL = 1e307
 
 
 def forest(max_depth: int = 6) -> RandomForestClassifier:
@@ -77,9 +81,15 @@ class FeatureScaling:
                 F.zeroifnull(finite(sample_deviation(value) * F.sqrt(filled_share))),
             )
         )
-        _, means, deviations = zip(*sorted(statistics.collect()))
+        found = {position: figures for position, *figures in statistics.collect()}
+        means, deviations = zip(*(found.get(place, (0.0, 0.0)) for place in range(len(names))))
         return cls(list(names), list(means), list(deviations))
 
+    @classmethod
+    def with_gaps_last(cls, names: Sequence[str]) -> "FeatureScaling":
+        """Values as they are and gaps above them all, so that every split sends gaps right."""
+        return cls(list(names), [_ABOVE_ALL] * len(names), [1.0] * len(names))
+
     def stages(self) -> list[Transformer]:
         """Fill, scale to unit variance without centring, and assemble; constants become 0."""
         features = {
@@ -134,22 +144,24 @@ class Forecaster:
 def fit_forecasters(
     train: DataFrame,
     names: Sequence[str],
-    classifiers: Sequence[Estimator],
+    classifiers: Collection[Estimator],
     row_id: Sequence[str],
     count: int,
+    scaling: FeatureScaling | None = None,
 ) -> list[Forecaster]:
     """Fit several classifiers side by side on one stored copy of the ``count`` scaled rows.
 
     A forest draws its bootstrap samples by partition and row order. Arranging the rows by
-    ``row_id`` makes the fit repeatable whatever the files look like, and after a task is retried.
+    ``row_id``, in a number of partitions that their count decides, gives the same model whatever
+    the files and the cluster look like, and after a task is retried.
     """
     if not count:
         raise ValueError("There are no training rows to fit a model on.")
     spark = train.sparkSession
-    scaling = FeatureScaling.learn(train, names)
+    scaling = scaling or FeatureScaling.learn(train, names)
     stages = scaling.stages()
     weights = {each.getWeightCol() for each in classifiers if each.isSet("weightCol")}
-    tasks = _task_count(spark, count, _MIN_FOREST_TASK_ROWS)
+    tasks = _task_count(count, _MIN_FOREST_TASK_ROWS)
     arranged = train.repartition(tasks, *row_id).sortWithinPartitions(*row_id)
     assembled = PipelineModel(stages).transform(arranged)
     vectors = materialize(assembled.select("features", TARGET, *weights))
@@ -157,7 +169,7 @@ def fit_forecasters(
     def fit(classifier: Estimator) -> Forecaster:
         rows = vectors
         if isinstance(classifier, LogisticRegression):
-            rows = vectors.coalesce(_task_count(spark, count, _MIN_LOGISTIC_TASK_ROWS))
+            rows = vectors.coalesce(_task_count(count, _MIN_LOGISTIC_TASK_ROWS))
         return Forecaster(PipelineModel([*stages, classifier.fit(rows)]), scaling)
 
     return run_together(spark, *(partial(fit, classifier) for classifier in classifiers))
@@ -170,8 +182,7 @@ def _scaled_sql(column: str, fill_value: float, std_dev: float) -> str:
     return f"{filled} * {double_sql(1 / std_dev)}"
 
 
-def _task_count(spark: SparkSession, rows: int, min_task_rows: int) -> int:
-    """A task per core, or several where partitions would get too large."""
-    cores = spark.sparkContext.defaultParallelism
-    waves = math.ceil(rows / (cores * _MAX_TASK_ROWS))
-    return min(cores * waves, math.ceil(rows / min_task_rows))
+def _task_count(rows: int, min_task_rows: int) -> int:
+    """7 tasks for 20,000 rows, 500 for 100 million, and more where tasks would get too large."""
+    balanced = min(round(math.sqrt(rows / _TASK_ROWS_PER_TASK)), math.ceil(rows / min_task_rows))
+    return max(balanced, math.ceil(rows / _MAX_TASK_ROWS))

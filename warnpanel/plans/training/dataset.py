@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.functions.classification import CONFUSION_CELLS, confusion_cells, weighted_metrics
-from warnpanel.models.pipelines import MODEL_FOLDERS, Forecaster, fit_forecasters, forest, logistic
+from warnpanel.models.pipelines import (
+    MODEL_FOLDERS,
+    FeatureScaling,
+    Forecaster,
+    fit_forecasters,
+    forest,
+    logistic,
+)
 from warnpanel.operators.joins import shuffled
 from warnpanel.operators.panel import pack
 from warnpanel.operators.ranking import roc_areas
@@ -24,7 +31,7 @@ METRICS = ("auc", "accuracy", "precision", "recall", "f1")
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows with ``date``, ``area_id``, both labels, the indicators ``names`` and unique ``ids``."""
+    """Rows with ``date``, both labels, the indicators ``names`` and unique ``ids``."""
 
     rows: DataFrame
     names: Sequence[str]
@@ -38,10 +45,20 @@ class TrainingSet:
 
     @classmethod
     def read_prepared(cls, spark: SparkSession, path: str) -> "TrainingSet":
-        """The Parquet folder that the preparation job wrote."""
+        """A Parquet set of ``date``, both labels and features, with or without the usual ids.
+
+        Rows without a date or target are left out. Without ids, a row's place in the files is one.
+        """
         rows = spark.read.parquet(str(path))
         names = [column for column in rows.columns if column not in PREPARED_IDS + LABELS]
-        return cls(rows, names, ["row_id", "flag_id"])
+        ids = ["row_id", "flag_id"]
+        if not set(ids) <= set(rows.columns):
+            places = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+            ids = ["_file", "_row"]
+            rows = rows.withColumns(dict(zip(ids, places)))
+        types = {"date": "date"} | dict.fromkeys(LABELS, "int")
+        typed = rows.withColumns({name: F.col(name).cast(types[name]) for name in types})
+        return cls(typed.dropna(subset=["date", TARGET]), names, ids)
 
     @cached_property
     def split(self) -> TimeSplit:
@@ -63,10 +80,12 @@ class TrainingSet:
         """The rows with their indicators as one array."""
         return pack(self.rows, self.names)
 
-    def fit(self, *classifiers: Estimator) -> list[Forecaster]:
+    def fit(
+        self, *classifiers: Estimator, scaling: FeatureScaling | None = None
+    ) -> list[Forecaster]:
         """Fit on the training rows. Neither test rows nor ``recession`` reach a model."""
         return fit_forecasters(
-            self.train.rows, self.names, classifiers, self.ids, self.split.train_rows
+            self.train.rows, self.names, classifiers, self.ids, self.split.train_rows, scaling
         )
 
     def fit_both(self) -> dict[str, Forecaster]:
@@ -75,7 +94,8 @@ class TrainingSet:
 
     def forecasts(self, model: Forecaster) -> DataFrame:
         """The model's forecasts for the test rows, in the columns of an export."""
-        return model.score(self.test, *self.ids, "area_id", "date", "recession", TARGET)
+        area = {"area_id"}.intersection(self.rows.columns)
+        return model.score(self.test, *self.ids, *area, "date", *LABELS)
 
     def describe(self) -> list[str]:
         """Report lines with the numbers of features and rows."""

@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from warnpanel.models.as_tables import forest_nodes, logistic_terms
+from warnpanel.models.pipelines import FeatureScaling, Forecaster, forest, logistic
 from warnpanel.plans.training.dataset import TrainingSet
 from warnpanel.schema import FOREST, LOGISTIC, TARGET
-from warnpanel.sources.storage import output_folder, store_parquet
-from warnpanel.sources.tables import table_path
+from warnpanel.session import run_together
+from warnpanel.sources.storage import output_folder
+from warnpanel.sources.tables import read_table, replace_tables
 
 
 def publish_model_tables(
@@ -15,19 +17,36 @@ def publish_model_tables(
 ) -> DataFrame:
     """Fit both models and replace the tables ``logistic_terms`` and ``forest_nodes`` by them.
 
-    The tables are written to ``output_dir``. If that is a data folder, its scoring and alert jobs
-    use the new models from then on. Returns for each indicator what the models make of it: its
-    logistic ``weight`` per deviation, and the number of the forest's splits that test it.
+    The tables are written to ``output_dir``, and earlier ones move to ``table_versions/``. If that
+    is a data folder, its scoring and alert jobs use the new models from then on. Returns for each
+    indicator what the models make of it: its logistic ``weight`` per deviation, and the number of
+    the forest's splits that test it.
     """
     data = TrainingSet.read(spark, data_dir)
     if data.train.rows.select(TARGET).distinct().count() < 2:
         raise ValueError("Models are only published if their training rows hold both classes.")
-    models = data.fit_both()
+    models = fit_for_tables(data)
     folder = output_folder(spark, output_dir, "publish_model_tables")
-    terms, nodes = logistic_terms(spark, models[LOGISTIC]), forest_nodes(spark, models[FOREST])
-    terms = store_parquet(terms, table_path(folder, "logistic_terms"))
-    nodes = store_parquet(nodes, table_path(folder, "forest_nodes"))
+    tables = {
+        "logistic_terms": logistic_terms(spark, models[LOGISTIC]),
+        "forest_nodes": forest_nodes(spark, models[FOREST]),
+    }
+    replace_tables(spark, folder, tables)
 
+    terms, nodes = (read_table(spark, folder, name) for name in tables)
     splits = nodes.groupBy("indicator_name").agg(F.count("*").alias("forest_splits"))
     weights = terms.where("term <> 'intercept'").selectExpr("term AS indicator_name", "weight")
     return weights.join(F.broadcast(splits), "indicator_name", "left").fillna(0, "forest_splits")
+
+
+def fit_for_tables(data: TrainingSet) -> dict[str, Forecaster]:
+    """Both models, each treating gaps the way its table is scored.
+
+    Terms carry a fill value. Nodes have none and send gaps right, so the forest learns it that way.
+    """
+    (trees,), (regression,) = run_together(
+        data.rows.sparkSession,
+        lambda: data.fit(forest(), scaling=FeatureScaling.with_gaps_last(data.names)),
+        lambda: data.fit(logistic()),
+    )
+    return {FOREST: trees, LOGISTIC: regression}

@@ -1,11 +1,15 @@
 """The input tables: one Parquet file or folder ``<name>.parquet`` each, in a data folder."""
 
+import uuid
+from collections.abc import Mapping
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from warnpanel.schema import TABLE_COLUMNS
-from warnpanel.sources.storage import child, footprint
+from warnpanel.sources.storage import child, exists, footprint, move
 
 # A table with less than this per core is too small for Spark to split among all cores by size.
 _SMALL_BYTES_PER_CORE = 64 << 20
@@ -44,6 +48,26 @@ def collect_fixed_table(spark: SparkSession, data_dir: str, name: str) -> list[R
     return rows
 
 
+def replace_tables(spark: SparkSession, data_dir: str, tables: Mapping[str, DataFrame]) -> None:
+    """Replace several tables of a data folder together, keeping the old in ``table_versions/``.
+
+    All are written there first. The live tables then change by renames alone, which are undone if
+    one fails.
+    """
+    versions, moves = child(data_dir, "table_versions", uuid.uuid4().hex), []
+    for name, rows in tables.items():
+        live, new = table_path(data_dir, name), table_path(versions, f"new_{name}")
+        rows.write.parquet(new)
+        if exists(spark, live):
+            moves.append((live, table_path(versions, name)))
+        moves.append((new, live))
+    with ExitStack() as undo:
+        for source, target in moves:
+            move(spark, source, target)
+            undo.callback(move, spark, target, source)
+        undo.pop_all()
+
+
 def declared_schema(name: str) -> StructType:
     """The fixed columns of a table."""
     return StructType.fromDDL(TABLE_COLUMNS[name])
