@@ -4,15 +4,19 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_data import INDICATORS, awkward_rows
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stopped_at
 from tests.tables import month
 from warnpanel import cli, jobs
+from warnpanel.functions.columns import quoted
 from warnpanel.plans import end_to_end
 from warnpanel.schema import TARGET
+from warnpanel.sources.csv_files import write_csv
 from warnpanel.sources.raw_csv import import_csv_files
+from warnpanel.sources.tables import read_wide_table
 
 HEADER = f"date,recession,{TARGET},prediction,prob_no_recession,prob_recession"
 
@@ -36,6 +40,12 @@ def write_area_files(indicators: Path, labels: Path, months: int) -> None:
         path.write_text("\n".join(text))
 
 
+def read_export(folder: Path, **dialect) -> pd.DataFrame:
+    """The lines of an export, its files in name order."""
+    parts = (pd.read_csv(part, **dialect) for part in sorted(folder.glob("part-*.csv")))
+    return pd.concat(parts, ignore_index=True)
+
+
 def test_three_commands_lead_from_csv_files_to_the_dashboard(run, tmp_path):
     indicators, labels = tmp_path / "indicators.csv", tmp_path / "labels.csv"
     prepared, trained, shown = (tmp_path / name for name in ("prepared", "trained", "shown"))
@@ -67,6 +77,40 @@ def test_three_commands_lead_from_csv_files_to_the_dashboard(run, tmp_path):
     assert list(series.date) == [month(n) for n in range(80, 100)]
 
 
+def test_a_set_without_ids_leads_to_a_dashboard_from_the_locale_copy(spark, tmp_path):
+    targets = [int(n % 10 >= 7) for n in range(100)]
+    plain = pd.DataFrame({"date": [month(n // 3) for n in range(100)], "recession": 0})
+    plain = plain.assign(**{"S&P 500": [100 - 20 * target for target in targets], TARGET: targets})
+    plain[::-1].to_parquet(tmp_path / "plain.parquet", index=False)
+    trained = tmp_path / "trained"
+    metrics = jobs.train_from_folder(spark, str(tmp_path / "plain.parquet"), str(trained))
+    assert metrics.select("train_rows", "test_rows", "auc").collect() == [(80, 20, 1.0)] * 2
+
+    standard = read_export(trained / "forecasts")
+    assert ",".join(standard.columns) == HEADER
+    assert list(standard.date) == [str(month(n // 3)) for n in range(80, 100)]
+    assert read_export(trained / "forecasts_bi.csv", sep=";", decimal=",").equals(standard)
+
+    copy = trained / "forecasts_bi.csv"
+    for locale_file in (copy.name, f"../{copy.name}", str(copy), copy.as_uri()):
+        folders = str(trained / "absent"), str(tmp_path / "shown")
+        headline = jobs.dashboard_from_folder(spark, *folders, locale_file=locale_file)
+        assert headline.select("records", "bad_lines").first() == (20, 0)
+
+
+def test_lines_broken_by_a_note_are_set_aside(spark, awkward_dir, tmp_path, output):
+    copies = {name: str(tmp_path / name) for name in ("indicator_rows", "recession_flags")}
+    for name, path in copies.items():
+        rows, names = read_wide_table(spark, awkward_dir, name)
+        # Only notes keep their line break: one in a cell would cut off the cells after it.
+        cells = {n: F.translate(F.col(quoted(n)), "\n", "?") for n in names}
+        write_csv(rows.withColumns(cells), path)
+    prepared = jobs.prepare_from_csv_files(spark, *copies.values(), output)
+    assert_matches_sql(prepared, jobs.prepare_training_set, awkward_dir)
+    notes = [row for row in awkward_rows()["indicator_rows"] if "\n" in (row["sasdate"] or "")]
+    assert len(pd.read_parquet(f"{output}/tables/unreadable_lines/indicator_rows")) == len(notes) > 0
+
+
 def test_one_command_forecasts_the_held_out_recessions(spark, tmp_path, tables):
     indicators, labels = tmp_path / "indicators.csv", tmp_path / "labels.csv"
     write_area_files(indicators, labels, months=103)
@@ -101,7 +145,7 @@ def test_dashboard_reads_all_parts_and_the_locale_copy_only_without_them(spark,
 def test_missing_input_ends_the_command_with_a_message(run, tmp_path, output):
     with pytest.raises(SystemExit, match="past_forecasts.parquet"):
         run("model_scorecard", "--data-dir", tmp_path)
-    with pytest.raises(SystemExit, match="holds neither"):
+    with pytest.raises(SystemExit, match="Found neither"):
         run("dashboard_from_folder", "--export-dir", tmp_path, "--output-dir", output)
 
 
@@ -118,7 +162,7 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, tables, output):
     rows = awkward_rows()
     for name in ("indicator_rows", "recession_flags"):
         tables.add(name, rows[name], INDICATORS)
-    with stopped_at(end_to_end, "write_csv"):
+    with stopped_at(end_to_end, "write_export"):
         jobs.raw_to_dashboard(spark, tables.dir, output)
     finished = files_of("preparation") | files_of("training")
     Path(output, "export").mkdir(exist_ok=True)
@@ -131,6 +175,7 @@ def test_a_stopped_run_resumes_at_the_unfinished_stage(spark, tables, output):
     tested = pairs[len(pairs) * 4 // 5 :]
     assert_same_rows(exported.select(shown).collect(), tested)
     assert pd.read_parquet(f"{output}/dashboard/headline").records[0] == len(tested)
+    assert list(read_export(Path(output, "export")).row_id) == [pair.row_id for pair in tested]
 
     tables.add("recession_flags", [{"observation_date": str(month(3)), "rec_flag": "1"}])
     with stopped_at(end_to_end, "prepare_training_set"):

@@ -14,7 +14,8 @@ from warnpanel.plans.reporting.exports import dashboard_from_folder
 from warnpanel.plans.training.dataset import TrainingSet, model_path
 from warnpanel.plans.training.fitting import save_and_compare
 from warnpanel.schema import FOREST, TARGET
-from warnpanel.sources.csv_files import read_csv, write_csv
+from warnpanel.sources.csv_files import read_csv
+from warnpanel.sources.exports import write_export
 from warnpanel.sources.storage import (
     child,
     exists,
@@ -81,7 +82,8 @@ class _Run:
     def export(self) -> None:
         saved = model_path(self.path("training"), FOREST)
         forest = self.forest or Forecaster.load(self.spark, saved)
-        write_csv(self.training_set.forecasts(forest), self.path("export"))
+        data = self.training_set
+        write_export(data.forecasts(forest), data.ids, self.path("export"))
 
     def build_dashboard(self) -> None:
         dashboard_from_folder(self.spark, self.path("export"), self.path("dashboard"))

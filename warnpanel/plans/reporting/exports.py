@@ -102,8 +102,9 @@ def dashboard_from_folder(
 ) -> DataFrame:
     """Build the dashboard tables of one export folder on the file system; return its headline.
 
-    All ``part-*.csv`` files are read. Without any, ``locale_file`` is read with semicolons and
-    decimal commas; if that is missing too, the job raises ``FileNotFoundError``.
+    All ``part-*.csv`` files are read. Without any, or without the folder, ``locale_file`` is read
+    with semicolons and decimal commas: a path, or a name in the folder or beside it, where the
+    training jobs put it. If that is missing too, the job raises ``FileNotFoundError``.
     """
     lines = read_export_folder(spark, export_dir, locale_file)
     forecasts = materialize(lines.orderBy("date", "prob_recession"))

@@ -1,7 +1,8 @@
 """The training job: fit on the earliest 80% of the rows, save, evaluate and export.
 
 Every model fills non-finite indicators with the training rows' finite mean and divides them by
-their training deviation. Both are saved with it, in ``models/`` of the output folder.
+their training deviation. Both are saved with it, in ``models/`` of the output folder. Exports
+are in date order, with the decimal-comma copy ``forecasts_bi.csv/`` beside them.
 """
 
 from functools import reduce
@@ -22,29 +23,38 @@ from warnpanel.plans.training.dataset import (
 )
 from warnpanel.schema import FOREST, LOGISTIC, TARGET
 from warnpanel.session import run_together
-from warnpanel.sources.csv_files import LOCALE, STANDARD, store_csv, write_csv
-from warnpanel.sources.exports import LOCALE_FILE
-from warnpanel.sources.storage import child, materialize, output_folder, store_parquet, write_report
+from warnpanel.sources.exports import write_export
+from warnpanel.sources.storage import child, output_folder, store_parquet, write_report
 
 FORECASTS = "forecasts"
 
 
 def train_from_folder(
-    spark: SparkSession, training_set_dir: str, output_dir: str, *, single_csv_file: bool = False
+    spark: SparkSession,
+    training_set_dir: str,
+    output_dir: str,
+    *,
+    export_dir: str = "",
+    locale_copy: str = "",
+    single_csv_file: bool = False,
 ) -> DataFrame:
-    """Fit, compare and save both models on a prepared training set, and export test forecasts.
+    """Fit, compare and save both models on a stored training set, and export test forecasts.
 
-    The forest's forecasts go to the CSV folder ``forecasts/`` whichever model scores better, and
-    with semicolons and decimal commas to ``forecasts_bi.csv/``. Returns each model's confusion
+    The set is any Parquet with ``date``, ``recession`` and ``target_recession_3m``. All other
+    columns but the preparation job's ids are features, and no id is needed.
+
+    The forest's forecasts are exported in date order whichever model scores better: as CSV to
+    ``export_dir`` (default: ``forecasts/``), and with semicolons and decimal commas to
+    ``locale_copy`` (default: ``forecasts_bi.csv/`` beside it). Returns each model's confusion
     counts and metrics on the test rows.
     """
     data = TrainingSet.read_prepared(spark, training_set_dir)
     models = data.fit_both()
 
     def export() -> None:
-        forecasts = materialize(data.forecasts(models[FOREST])).orderBy("date", *data.ids)
-        for name, dialect in ((FORECASTS, STANDARD), (LOCALE_FILE, LOCALE)):
-            write_csv(forecasts, child(output_dir, name), dialect, single_file=single_csv_file)
+        forecasts, folder = data.forecasts(models[FOREST]), child(output_dir, FORECASTS)
+        places = export_dir or folder, locale_copy
+        write_export(forecasts, data.ids, *places, single_file=single_csv_file)
 
     metrics, _ = run_together(spark, lambda: save_and_compare(data, models, output_dir), export)
     return metrics
@@ -141,7 +151,7 @@ def _fit_and_export(data: TrainingSet, name: str, classifier: Estimator, folder:
     (model,) = data.fit(classifier)
     exported, _ = run_together(
         spark,
-        lambda: store_csv(data.forecasts(model), child(folder, FORECASTS)),
+        lambda: write_export(data.forecasts(model), data.ids, child(folder, FORECASTS)),
         lambda: save_models(spark, folder, {name: model}),
     )
     write_report(spark, folder, data.describe())

@@ -1,10 +1,14 @@
-"""Finding and reading exported forecasts.
+"""Writing, finding and reading exported forecasts.
 
 An export is a folder. Its forecasts are all its ``part-*.csv`` files or, only if it has none, the
 semicolon and decimal-comma copy made for reporting tools.
 """
 
+import posixpath
+from collections.abc import Sequence
 from fnmatch import fnmatchcase
+from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +17,10 @@ from warnpanel.functions.columns import column_array
 from warnpanel.functions.text import parse_iso_date, parse_number, split_fields
 from warnpanel.operators.joins import shuffled
 from warnpanel.schema import TARGET
-from warnpanel.sources.csv_files import LOCALE, read_text_csv
+from warnpanel.session import run_together
+from warnpanel.sources.csv_files import LOCALE, STANDARD, read_csv, read_text_csv, write_csv
 from warnpanel.sources.file_text import body_lines
-from warnpanel.sources.storage import child, list_names
+from warnpanel.sources.storage import child, exists, list_names, materialize
 
 PART_FILES = "part-*.csv"
 LOCALE_FILE = "forecasts_bi.csv"
@@ -30,6 +35,28 @@ FORECAST_FIELDS = {
 }
 
 
+def write_export(
+    forecasts: DataFrame,
+    ids: Sequence[str],
+    folder: str,
+    locale_copy: str | None = None,
+    *,
+    single_file: bool = False,
+) -> DataFrame:
+    """Replace an export and its decimal-comma copy, by default beside it; return the export's rows.
+
+    With their files in name order, both run by date and then by ``ids``. Ids that start with an
+    underscore only sort, and are not exported.
+    """
+    hidden = [name for name in ids if name.startswith("_")]
+    # Stored before the sort as well, or sampling its ranges would score every row twice.
+    ordered = materialize(materialize(forecasts).orderBy("date", *ids)).drop(*hidden)
+    write = partial(write_csv, ordered, single_file=single_file)
+    spark, locale_copy = forecasts.sparkSession, locale_copy or _beside(folder, LOCALE_FILE)
+    run_together(spark, lambda: write(folder, STANDARD), lambda: write(locale_copy, LOCALE))
+    return read_csv(spark, folder, ordered.schema)
+
+
 def export_sources(files: DataFrame) -> DataFrame:
     """Per ``export_id``, the ``source`` of its forecasts: ``parts``, ``locale`` or ``missing``."""
     source = (
@@ -60,22 +87,28 @@ def forecast_lines(files: DataFrame) -> DataFrame:
 def read_export_folder(spark: SparkSession, folder: str, locale_file: str) -> DataFrame:
     """The lines of one export on the file system: ``valid`` and, if it is, the six typed fields.
 
+    ``locale_file`` is a path, or a name that is looked for in the folder and then beside it.
     Fields are found by header name. An ``area_id`` field is kept, and any others are ignored.
     ``recession`` may be empty, since the training job also exports months with an unreadable flag.
     """
-    names = list_names(spark, folder)
+    places = [child(folder, locale_file), _beside(folder, locale_file)]
+    places = [locale_file] if urlsplit(locale_file).scheme else places
     fields = column_array(FORECAST_FIELDS, "string")
-    if any(fnmatchcase(name, PART_FILES) for name in names):
+    if any(fnmatchcase(name, PART_FILES) for name in list_names(spark, folder)):
         text = read_text_csv(spark, folder, pathGlobFilter=PART_FILES)
-    elif locale_file in names:
-        text = read_text_csv(spark, child(folder, locale_file), LOCALE)
+    elif copy := next((place for place in places if exists(spark, place)), None):
+        text = read_text_csv(spark, copy, LOCALE)
         fields = F.transform(fields, _with_decimal_points)
     else:
-        raise FileNotFoundError(f"{folder} holds neither {PART_FILES} nor {locale_file}.")
+        raise FileNotFoundError(f"Found neither {child(folder, PART_FILES)} nor {locale_file}.")
     area = [F.col("area_id").try_cast("bigint")] if "area_id" in text.columns else []
     return _type_fields(text.select(*area, fields.alias("fields")), optional="recession")
 
 
+def _beside(folder: str, name: str) -> str:
+    return child(posixpath.dirname(str(folder).rstrip("/")), name)
+
+
 def _type_fields(lines: DataFrame, optional: str | None = None) -> DataFrame:
     """Replace the text array ``fields`` by ``valid`` and the typed fields, null if not valid.
 
