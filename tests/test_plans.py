@@ -1,7 +1,9 @@
 """Scans read only what they need, and the plan check sees what it is meant to see."""
 
 import re
+from itertools import pairwise
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -52,6 +54,40 @@ def test_only_a_table_that_few_tasks_would_read_is_spread(spark, tables, monkeyp
     assert not is_spread()
 
 
+@pytest.fixture
+def large_table_plans(spark, monkeypatch) -> list[str]:
+    """The plans of all frames stored during the test, as they are for tables too large to spread."""
+    plans, frame_type = [], type(spark.range(0))
+
+    def recording(method):
+        return lambda frame: plans.append(plan_of(frame)) or method(frame)
+
+    monkeypatch.setattr("warnpanel.sources.tables._SMALL_BYTES_PER_CORE", 0)
+    monkeypatch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint))
+    monkeypatch.setattr(frame_type, "write", property(recording(frame_type.write.fget)))
+    return plans
+
+
+def test_deliveries_are_prepared_in_one_scan_and_no_shuffle(spark, awkward_dir, large_table_plans):
+    jobs.prepare_csv_deliveries(spark, awkward_dir)
+    (plan,) = large_table_plans
+    assert plan.count(") Scan") == 1 and "Exchange" not in plan
+
+
+def test_preparation_reads_and_shuffles_the_cells_once(spark, awkward_dir, large_table_plans):
+    jobs.prepare_training_set(spark, awkward_dir)
+    plans = "".join(large_table_plans)
+    assert len(re.findall(r"\) Exchange\nInput.*indicators", plans)) == 1
+    assert len(re.findall(r"ReadSchema.*output", plans)) == 1
+
+
+def test_one_long_series_is_shuffled_whole_only_once(spark, awkward_dir):
+    plan = plan_of(jobs.label_ahead_single_series(spark, awkward_dir))
+    steps = plan.split("\n\n")
+    feeding = [before for before, step in pairwise(steps) if re.match(r"\(\d+\) Exchange", step)]
+    assert len([step for step in feeding if not re.search("Aggregate|GroupLimit", step)]) == 1
+
+
 def test_date_audits_read_no_indicator(spark, awkward_dir):
     for job in (jobs.calendar_gaps, jobs.join_coverage_audit):
         columns = scan_detail(job(spark, awkward_dir), "ReadSchema")

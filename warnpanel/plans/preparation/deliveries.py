@@ -1,24 +1,35 @@
 """Reading and preparing delivered CSV files, each of which has a header of its own."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from warnpanel.functions.arrow import as_matrix
+from warnpanel.functions.columns import constant
 from warnpanel.functions.text import (
     parse_flag,
     parse_indicator_date,
     parse_iso_date,
     parse_numbers,
     split_fields,
+    split_lines,
 )
-from warnpanel.operators.imputation import fill_null_and_nan, group_means
-from warnpanel.operators.joins import shuffled
-from warnpanel.operators.panel import melt
+from warnpanel.operators.panel import melt, name_at
+from warnpanel.plans.inputs import AREA_DATE
 from warnpanel.schema import HORIZON, TARGET
 from warnpanel.session import small_frame
 from warnpanel.sources.file_text import body_lines, header_titles
 from warnpanel.sources.storage import child, output_folder, store_parquet
 from warnpanel.sources.tables import collect_fixed_table, read_table
 
+_PREPARED_COLUMNS = f"""
+    delivery_id BIGINT, row_no BIGINT, area_id BIGINT, date DATE, indicators ARRAY<DOUBLE>,
+    recession INT, {TARGET} INT, titles ARRAY<STRING>"""
+_PAIRS_PER_BATCH = 4_096
+
 
 def read_indicator_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -51,63 +62,153 @@ def prepare_csv_deliveries(
     ``indicators`` follows the delivery's own header. A null, empty or header-only file just gives
     no rows. Replaces ``prepared/``, whose rows also carry the header's ``titles``.
 
-    All lines of a delivery come from one input row, so windows by delivery stay small.
+    A delivery is one input row, so it is prepared where it is read: one scan and no shuffle.
     """
     deliveries = read_table(spark, data_dir, "csv_deliveries", spread=True)
-    in_order = Window.partitionBy("delivery_id").orderBy("date", "line_no", "label_line_no")
-    labelled = (
-        _indicator_lines(deliveries)
-        .drop("titles")
-        .join(shuffled(_label_lines(deliveries)), ["delivery_id", "date"])
-        .withColumn("row_no", F.row_number().over(in_order).cast("bigint"))
-        .withColumn(TARGET, F.lead("recession", HORIZON).over(in_order))
-        .where(F.col(TARGET).isNotNull())
-    )
-    titles = header_titles(F.col("indicator_csv")).alias("titles")
-    headers = deliveries.select("delivery_id", titles)
-    means = group_means(labelled, ["delivery_id"], finite_only=False)
-    # A header that has only the date has no means.
-    per_delivery = headers.join(shuffled(means), "delivery_id", "left")
-    prepared = labelled.join(shuffled(per_delivery), "delivery_id").select(
+    parsed = deliveries.withColumn("titles", header_titles(F.col("indicator_csv"))).select(
         "delivery_id",
-        "row_no",
         "area_id",
-        "date",
-        fill_null_and_nan("indicators", F.coalesce("means", F.array())).alias("indicators"),
-        "recession",
-        TARGET,
         "titles",
+        _dated_lines("indicator_csv", _indicator_fields).alias("lines"),
+        _dated_lines("label_csv", _label_fields).alias("flags"),
     )
+    prepared = parsed.mapInArrow(_prepare_each, _PREPARED_COLUMNS)
     folder = output_folder(spark, output_dir, "prepare_csv_deliveries")
     return store_parquet(prepared, child(folder, "prepared")).drop("titles")
 
 
+def revisions_from_deliveries(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """List the cells that each download of an area's indicator file changed since an earlier one.
+
+    A file states a value, perhaps null, for each of its dates and each catalog title in its header;
+    the last line of a date and the first column of a title count. A revision is a stated value that
+    differs as a number from the one stated before. Replaces ``revisions/`` and returns it.
+
+    Lines are shuffled once and whole. Most repeat the download before, and drop out before they
+    are taken apart into cells.
+    """
+    catalog = collect_fixed_table(spark, data_dir, "indicator_catalog")
+    known = constant((entry.title for entry in catalog), "array<string>")
+    titles = header_titles(F.col("indicator_csv"))
+    deliveries = read_table(spark, data_dir, "csv_deliveries", spread=True)
+    fields = F.transform(known, lambda title: F.array_position("titles", title).cast("int") - 1)
+    titled = deliveries.withColumn("titles", titles).withColumn("fields", fields)
+    titled = titled.withColumn("stated", F.transform("fields", lambda field: field >= 0))
+    arrival = ["received_at", "delivery_id"]
+    lines = body_lines(titled, "indicator_csv", *arrival, "area_id", "titles", "fields", "stated")
+    in_catalog_order = F.transform("fields", lambda field: F.get("indicators", field))
+    statements = (
+        lines.withColumns(_indicator_fields(F.col("line")))
+        .where(F.col("date").isNotNull())
+        .withColumn("statement", F.struct("stated", in_catalog_order.alias("indicators")))
+    )
+
+    history = Window.partitionBy(*AREA_DATE).orderBy(*arrival, "line_no")
+    statement, delivery = F.col("statement"), F.col("delivery_id")
+    neighbour = F.coalesce(F.lag(delivery).over(history), F.lead(delivery).over(history))
+    changed = (
+        statements.withColumn("overruled", delivery.eqNullSafe(F.lead(delivery).over(history)))
+        .where("NOT overruled")
+        .withColumn("repeated", statement.eqNullSafe(F.lag(statement).over(history)))
+        .where("NOT repeated")
+        .withColumn("alone", neighbour.isNull())
+        .where("NOT alone")
+        .select(*AREA_DATE, *arrival, "statement.*")
+    )
+    cell = Window.partitionBy(*AREA_DATE, "position").orderBy(*arrival)
+    revisions = (
+        melt(changed, *AREA_DATE, *arrival, "stated")
+        .where(F.get("stated", "position"))
+        .select(
+            "delivery_id",
+            "date",
+            name_at([entry.indicator_name for entry in catalog]),
+            "area_id",
+            F.col("received_at").alias("published_at"),
+            F.lag(delivery).over(cell).alias("previous_delivery_id"),
+            F.lag("value").over(cell).alias("old_value"),
+            F.col("value").alias("new_value"),
+        )
+        .where("previous_delivery_id IS NOT NULL AND old_value IS DISTINCT FROM new_value")
+    )
+    folder = output_folder(spark, output_dir, "revisions_from_deliveries")
+    return store_parquet(revisions, child(folder, "revisions"))
+
+
 def _indicator_lines(deliveries: DataFrame) -> DataFrame:
     """The dated lines, with one element of ``indicators`` for each of the header's ``titles``."""
     titled = deliveries.withColumn("titles", header_titles(F.col("indicator_csv")))
     lines = body_lines(titled, "indicator_csv", "delivery_id", "area_id", "titles")
+    typed = lines.withColumns(_indicator_fields(F.col("line")))
+    return typed.where(F.col("date").isNotNull()).drop("line")
+
+
+def _indicator_fields(line: Column) -> dict[str, Column]:
     # A date holds no comma, so the rest of the line need not be split to tell whether it has one.
-    date_text = F.get(split_fields(F.substring_index("line", ",", 1)), 0)
-    cells = F.slice(split_fields(F.col("line")), 2, F.size("titles"))
+    date_text = F.get(split_fields(F.substring_index(line, ",", 1)), 0)
+    cells = F.slice(split_fields(line), 2, F.size("titles"))
     # zip_with pads a short line with nulls.
     numbers = F.zip_with(parse_numbers(cells), "titles", lambda number, _: number)
-    return (
-        lines.withColumns({"date": parse_indicator_date(date_text), "indicators": numbers})
-        .where(F.col("date").isNotNull())
-        .drop("line")
-    )
+    return {"date": parse_indicator_date(date_text), "indicators": numbers}
 
 
-def _label_lines(deliveries: DataFrame) -> DataFrame:
-    """The dated lines of the label files."""
-    fields = split_fields(F.col("line"))
-    return (
-        body_lines(deliveries, "label_csv", "delivery_id")
-        .select(
-            "delivery_id",
-            F.col("line_no").alias("label_line_no"),
-            parse_iso_date(F.get(fields, 0)).alias("date"),
-            parse_flag(F.get(fields, 1)).alias("recession"),
-        )
-        .where(F.col("date").isNotNull())
-    )
+def _label_fields(line: Column) -> dict[str, Column]:
+    fields = split_fields(line)
+    return {"date": parse_iso_date(F.get(fields, 0)), "recession": parse_flag(F.get(fields, 1))}
+
+
+def _dated_lines(file: str, fields: Callable[[Column], dict[str, Column]]) -> Column:
+    """An array with a struct of the ``fields`` for each dated line after the header."""
+
+    def typed(line: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in fields(line).items()))
+
+    lines = F.transform(split_lines(F.col(file)), typed)
+    return F.filter(lines, lambda line, index: (index > 0) & line["date"].isNotNull())
+
+
+def _prepare_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for row in range(len(batch)):
+            lines, flags = (batch[name][row : row + 1].flatten() for name in ("lines", "flags"))
+            pairs = _labelled_pairs(lines, flags)
+            if not len(pairs):
+                continue
+            uses = np.bincount(pairs["line"].to_numpy(), minlength=len(lines))
+            filled = _filled(lines.field("indicators"), uses)
+            delivery = batch.select(["delivery_id", "area_id", "titles"])
+            for some in pairs.to_batches(_PAIRS_PER_BATCH):
+                ids, areas, titles = delivery.take(np.full(len(some), row)).columns
+                cells = filled.take(some["line"])
+                labels = some["recession"], some[TARGET]
+                columns = [ids, some["row_no"], areas, some["date"], cells, *labels, titles]
+                yield pa.record_batch(columns, names=_PREPARED_COLUMNS.split()[::2])
+
+
+def _labelled_pairs(lines: pa.StructArray, flags: pa.StructArray) -> pa.Table:
+    """One delivery's pairs that have a target, each with the position of its indicator ``line``."""
+    dates = pa.table({"date": lines.field("date"), "line": np.arange(len(lines))})
+    labels = pa.table(flags.flatten() + [np.arange(len(flags))], ["date", "recession", "flag"])
+    pairs = dates.join(labels, "date", join_type="inner", use_threads=False)
+    pairs = pairs.sort_by([(name, "ascending") for name in ("date", "line", "flag")])
+    targets = pairs["recession"][HORIZON:]
+    numbered = pairs[: len(targets)].append_column("row_no", [np.arange(len(targets)) + 1])
+    return numbered.append_column(TARGET, targets).filter(targets.is_valid())
+
+
+def _filled(cells: pa.ListArray, uses: np.ndarray) -> pa.ListArray:
+    """Null and NaN cells as the mean of their column's non-null ones, lines counting ``uses``."""
+    values = as_matrix(cells)
+    counted = np.asarray(cells.flatten().is_valid()).reshape(values.shape) & (uses[:, None] > 0)
+    with np.errstate(invalid="ignore", over="ignore"):
+        means = np.sum(values * uses[:, None], axis=0, where=counted) / (uses @ counted)
+    # A constant column is filled exactly, not with a rounding error.
+    first = values[counted.argmax(axis=0), np.arange(values.shape[1])]
+    means = np.where((values == first).all(axis=0, where=counted), first, means)
+    gaps = np.isnan(values)
+    unfilled = (gaps & ~counted.any(axis=0)).ravel()
+    offsets = np.arange(len(cells) + 1, dtype=np.int32) * values.shape[1]
+    flat = pa.array(np.where(gaps, means, values).ravel(), mask=unfilled)
+    return pa.ListArray.from_arrays(offsets, flat)
