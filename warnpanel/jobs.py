@@ -1,6 +1,7 @@
 """Every job under one import, and by name for the command line."""
 
 from warnpanel.plans.analysis.distributions import approx_indicator_bins, train_test_drift
+from warnpanel.plans.analysis.factors import extract_common_factors
 from warnpanel.plans.analysis.signals import (
     indicator_correlation_matrix,
     indicator_lead_correlation,
@@ -29,7 +30,11 @@ from warnpanel.plans.evaluation.validity import (
     validate_forecasts,
 )
 from warnpanel.plans.preparation.cleaning import clean_indicator_panel, type_recession_flags
-from warnpanel.plans.preparation.deliveries import prepare_csv_deliveries, read_indicator_files
+from warnpanel.plans.preparation.deliveries import (
+    prepare_csv_deliveries,
+    read_indicator_files,
+    revisions_from_deliveries,
+)
 from warnpanel.plans.preparation.filling import fill_with_economy_means, fill_with_training_means
 from warnpanel.plans.preparation.labels import label_ahead_horizons, label_ahead_single_series
 from warnpanel.plans.preparation.refresh import refresh_labelled_months
@@ -40,6 +45,7 @@ from warnpanel.plans.preparation.training_set import (
     prepare_training_set,
     publish_training_set,
 )
+from warnpanel.plans.preparation.vintages import point_in_time_training_set
 from warnpanel.plans.quality.cells import (
     approx_reporting_areas,
     indicator_coverage_by_area,
@@ -113,6 +119,7 @@ JOBS = {
         type_recession_flags,
         read_indicator_files,
         prepare_csv_deliveries,
+        revisions_from_deliveries,
         fill_with_training_means,
         fill_with_economy_means,
         detrend_indicators,
@@ -122,6 +129,7 @@ JOBS = {
         merge_indicator_revisions,
         prepare_training_set,
         publish_training_set,
+        point_in_time_training_set,
         quarantine_indicator_rows,
         indicator_quality_profile,
         indicator_coverage_by_area,
@@ -187,6 +195,7 @@ JOBS = {
         indicator_roc_areas,
         indicator_lead_correlation,
         indicator_correlation_matrix,
+        extract_common_factors,
         stream_recession_alerts,
         stream_ingest_indicators,
         stream_latest_revisions,
