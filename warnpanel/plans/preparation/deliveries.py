@@ -86,8 +86,7 @@ def revisions_from_deliveries(
     the last line of a date and the first column of a title count. A revision is a stated value that
     differs as a number from the one stated before. Replaces ``revisions/`` and returns it.
 
-    Lines are shuffled once and whole. Most repeat the download before, and drop out before they
-    are taken apart into cells.
+    Lines are shuffled once and whole, and only those next to a change are taken apart into cells.
     """
     catalog = collect_fixed_table(spark, data_dir, "indicator_catalog")
     known = constant((entry.title for entry in catalog), "array<string>")
@@ -107,14 +106,12 @@ def revisions_from_deliveries(
 
     history = Window.partitionBy(*AREA_DATE).orderBy(*arrival, "line_no")
     statement, delivery = F.col("statement"), F.col("delivery_id")
-    neighbour = F.coalesce(F.lag(delivery).over(history), F.lead(delivery).over(history))
+    before, after = F.lag(statement).over(history), F.lead(statement).over(history)
     changed = (
         statements.withColumn("overruled", delivery.eqNullSafe(F.lead(delivery).over(history)))
         .where("NOT overruled")
-        .withColumn("repeated", statement.eqNullSafe(F.lag(statement).over(history)))
-        .where("NOT repeated")
-        .withColumn("alone", neighbour.isNull())
-        .where("NOT alone")
+        .withColumn("at_change", (statement != before) | (statement != after))
+        .where("at_change")
         .select(*AREA_DATE, *arrival, "statement.*")
     )
     cell = Window.partitionBy(*AREA_DATE, "position").orderBy(*arrival)
