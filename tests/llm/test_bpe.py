@@ -52,8 +52,9 @@ def test_null_and_unknown_ids_give_no_text(bpe):
     assert bpe.decode(ids).to_pylist() == ["", "", "a"]
 
 
-def test_long_words_with_tied_ranks_merge_leftmost_first(bpe, library):
-    texts = ["a" * 4_097, " " * 3_000, "".join(random.Random(0).choices("the", k=8_000))]
+@pytest.mark.parametrize("length", [1_023, 1_024, 100_001])
+def test_long_words_with_tied_ranks_merge_leftmost_first(bpe, library, length):
+    texts = ["a" * length, " " * length, "".join(random.Random(0).choices("the", k=length))]
     assert bpe.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 

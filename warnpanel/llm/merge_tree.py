@@ -13,6 +13,8 @@ import numpy as np
 _NO_MERGE = np.iinfo(np.int32).max
 _GONE = -1
 _LEAVES_PER_STEP = 1 << 16
+# Words with deeper trees are too few to a step for arrays to pay.
+_MAX_SHARED_DEPTH = 11
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,10 @@ class Merges:
                 places = (offsets[some, None] + np.arange(1 << depth))[used]
                 rows = np.full(used.shape, _GONE, np.int64)
                 rows[used] = merged[places]
-                self._merge_rows(rows, depth)
+                if depth <= _MAX_SHARED_DEPTH:
+                    self._merge_rows(rows, depth)
+                else:
+                    rows[:] = [self._merge_one(row) for row in rows.tolist()]
                 merged[places] = rows[used]
         left = merged != _GONE
         return merged[left].astype(np.int32), np.append(0, np.cumsum(left))[offsets]
@@ -84,3 +89,26 @@ class Merges:
                 least = np.minimum(least, nodes[bases + (path ^ 1)])
                 path >>= 1
                 nodes[bases + path] = least
+
+    def _merge_one(self, symbols: list[int]) -> list[int]:
+        """`_merge_rows` for a single row, on lists."""
+        width, ranks = len(symbols), dict(zip(self.pairs.tolist(), self.ranks.tolist()))
+        before, after = [width - 1, *range(width - 1)], [*range(1, width), 0]
+
+        def leaf(at: int) -> int:
+            return ranks.get(symbols[at] << 32 | symbols[after[at]], _NO_MERGE) << 32 | at
+
+        tree = [0] * width + [leaf(at) for at in range(width)]
+        for node in reversed(range(1, width)):
+            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        while (rank := tree[1] >> 32) != _NO_MERGE:
+            left = tree[1] & 0xFFFFFFFF
+            right = after[left]
+            symbols[left], symbols[right] = self.result.item(rank), _GONE
+            after[left], before[after[right]] = after[right], left
+            for at in (before[left], right, left):
+                node, least = width + at, leaf(at)
+                while node and tree[node] != least:
+                    tree[node] = least
+                    node, least = node >> 1, min(least, tree[node ^ 1])
+        return symbols
