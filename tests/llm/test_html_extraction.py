@@ -34,6 +34,8 @@ def texts_of(spark, markups: list[str]) -> list[str]:
         ("<header>no</header><article><header>yes</header><aside>no</aside></article>", ["yes"]),
         ('<div class="x cookie-bar">no</div><p hidden>no<div class="has-sidebar">yes', ["yes"]),
         ('<ul><li class="ad">no<li>yes</ul><form>no</form>', ["yes"]),
+        ('<form>no<article>yes</article><div id="comments"><article>no', ["yes"]),
+        pytest.param(f"a&#{'9' * 5_000};b", ["a\ufffdb"], id="huge reference"),
     ],
 )
 def test_blocks_of_one_page(markup, blocks):
@@ -42,7 +44,8 @@ def test_blocks_of_one_page(markup, blocks):
 
 @given(st.lists(st.sampled_from([*"<>/=\"' &;#x!-", "p", "div", "td", "script", "<li>", "</tr>"])))
 def test_any_string_is_a_page(parts):
-    assert all(text and text == " ".join(text.split()) for _, text, _ in Page("".join(parts)).blocks)
+    for _, text, _ in Page("".join(parts)).blocks:
+        assert text and text == " ".join(text.split())
 
 
 def test_the_template_finds_an_article_that_the_markup_does_not_name(spark, as_on_a_cluster):
@@ -55,7 +58,8 @@ def test_the_template_finds_an_article_that_the_markup_does_not_name(spark, as_o
             <div class="s"><p>{"<p>".join(article(n))}<p>Tell your friends about us.</div>
             <div class="t">{"".join(replies)}</div><div class="u">Printed on day {n}</div>"""
 
-    assert texts_of(spark, [page(n) for n in range(12)]) == ["\n".join(article(n)) for n in range(12)]
+    found = texts_of(spark, [page(n) for n in range(12)])
+    assert found == ["\n".join(article(n)) for n in range(12)]
 
 
 def test_lines_whose_order_varies_are_no_template(spark):

@@ -39,6 +39,8 @@ _FURNITURE_NAMES = frozenset(
     " navigation newsletter notice pagination popup promo related share sidebar social sponsor"
     " sponsored subscribe".split()
 )
+# Marks that do not count for these elements: some sites wrap whole pages in a form or the like.
+_OVERRULED = {"article": {"form"}, "main": _FURNITURE_TAGS | _FURNITURE_NAMES}
 # Words that open a class name which tells a state, as in "has-sidebar", rather than a role.
 _STATE_NAMES = frozenset("category has is no tag with without".split())
 
@@ -50,6 +52,8 @@ _MARKUP = re.compile(
     r"|[!?/][^>]*>?)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Far beyond the last code point, and perhaps too long for Python to read as a number.
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -57,12 +61,13 @@ _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 class Token:
     """A token on one page. Positions count the page's tokens; ``second`` is None for a single one.
 
+    ``furniture`` has the words by which it or an element around it is marked as no article.
     ``chars`` is the length of all text at or below it that is neither link nor furniture.
     """
 
     parent: int
     tag: str
-    furniture: bool
+    furniture: frozenset[str]
     first: int
     second: int | None = None
     count: int = 1
@@ -76,7 +81,7 @@ class Page:
     """
 
     def __init__(self, markup: str | None):
-        self.tokens = {ROOT: Token(ROOT, "body", False, 0)}
+        self.tokens = {ROOT: Token(ROOT, "body", frozenset(), 0)}
         self.blocks: list[tuple[int, str, int]] = []
         self._stack, self._open, self._position = [ROOT], Counter(), 0
         self._text, self._link_chars = [], 0
@@ -84,7 +89,7 @@ class Page:
         parts, in_link = _MARKUP.split(markup or "") + [None] * 4, False
         for text, _, closing, tag, attributes in zip(*[iter(parts)] * 5):
             if text:
-                self._text.append(html.unescape(text))
+                self._text.append(html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)))
                 self._link_chars += in_link * len(self._text[-1].strip())
             tag = tag and tag.lower()
             if tag == "a":
@@ -110,8 +115,8 @@ class Page:
         marks = _FURNITURE_NAMES.intersection(names) | _FURNITURE_TAGS.intersection([tag])
         if self._open["article"]:
             marks -= {"header"}
-        inherited = self.tokens[self._stack[-1]].furniture
-        furniture = hidden or (tag != "main" and (inherited or bool(marks)))
+        marks |= self.tokens[self._stack[-1]].furniture
+        furniture = frozenset(["hidden"]) if hidden else marks - _OVERRULED.get(tag, set())
         self._stack.append(self._occur(tag, f"<{tag} {' '.join(names)} {hidden}", furniture))
         self._open[tag] += 1
 
@@ -128,11 +133,11 @@ class Page:
         text, link_chars = " ".join("".join(self._text).split()), self._link_chars
         self._text, self._link_chars = [], 0
         if text and not self.tokens[self._stack[-1]].furniture:
-            token_id = self._occur(TEXT, f">{text}", False)
+            token_id = self._occur(TEXT, f">{text}", frozenset())
             self.tokens[token_id].chars += max(0, len(text) - link_chars)
             self.blocks.append((token_id, text, link_chars))
 
-    def _occur(self, tag: str, content: str, furniture: bool) -> int:
+    def _occur(self, tag: str, content: str, furniture: frozenset[str]) -> int:
         parent = self._stack[-1]
         token_id = xxhash.xxh3_64_intdigest(content.encode(), parent) >> 1
         self._position += 1
