@@ -23,7 +23,8 @@ def test_links_across_cells_and_in_a_dense_cluster(spark, as_on_a_cluster, dimen
     spread = draws.normal(size=(400, dimensions))
     noise = draws.normal(size=(200, dimensions)) * draws.uniform(0, 0.3, size=(200, 1))
     points = np.vstack([spread, 1 + noise, 7 * spread[:20], np.tile(spread[0], (50, 1))])
-    rows = [(n, point, int(n % 5 == 0)) for n, point in enumerate(draws.permutation(points).tolist())]
+    draws.shuffle(points)
+    rows = [(n, point, int(n % 5 == 0)) for n, point in enumerate(points.tolist())]
     result = near_duplicate_vectors(vectors(spark, rows), threshold, "label", cell_rows=32)
     assert_same_rows(result.collect(), brute_force.near_duplicate_vectors(rows, threshold))
 

@@ -37,7 +37,7 @@ def profiles(spark):
 
 
 def test_unseen_sentences_and_texts_without_letters(spark, profiles):
-    texts = ["THEY ARE WITH THE CHILD", "Die Freunde sind schön", "Дети в саду", "12 -- 3!", "", None]
+    texts = ["THEY ARE WITH THE CHILD", "Die Freunde sind schön", "Дети в саду", "12-3!", "", None]
     found = predictions(spark, profiles, texts)
     assert profiles.languages == ["de", "en", "ru"]
     assert [lang for lang, _ in found[:3]] == ["en", "de", "ru"]
@@ -78,7 +78,8 @@ def test_odd_rows(spark, profiles):
     result = identify_languages(docs, profiles)
     rows = result.collect()
     assert len(rows) == len(odd_rows()) and all(0 <= row.score <= 1 for row in rows)
-    assert len({(row.text, row.lang_pred, row.score) for row in rows}) == len({r.text for r in rows})
+    outcomes = {(row.text, row.lang_pred, row.score) for row in rows}
+    assert len(outcomes) == len({row.text for row in rows})
     assert_clashes_survive(result)
 
 

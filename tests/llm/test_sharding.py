@@ -68,7 +68,8 @@ def test_a_shard_count_out_of_range_is_refused(spark):
 
 
 def test_the_job_describes_every_document(spark, corpus_dir):
-    texts = {key: text.encode() for key, text in read_rows(corpus_dir, "documents", "doc_id", "text")}
+    given = read_rows(corpus_dir, "documents", "doc_id", "text")
+    texts = {key: text.encode() for key, text in given}
     rows = document_shards(spark, corpus_dir).collect()
     described = {row.doc_id: (row.size, row.text_crc32) for row in rows}
     assert described == {key: (len(text) + 1, zlib.crc32(text)) for key, text in texts.items()}

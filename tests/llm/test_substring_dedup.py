@@ -28,7 +28,8 @@ def assert_like_brute_force(result, rows, window: int) -> None:
 
 
 def test_all_occurrences_go_and_the_rest_keeps_its_spacing(spark):
-    rows = [(1, "x\ny a b c d z"), (2, "a  b\tc q b c d"), (3, " A b c "), (4, "k k k k"), (5, None)]
+    rows = [(1, "x\ny a b c d z"), (2, "a  b\tc q b c d"), (3, " A b c "), (4, "k k k k")]
+    rows.append((5, None))
     assert sorted(remove_repeated_passages(documents(spark, rows), 3).collect()) == [
         (1, "x\ny z", [(2, 6)], 4),
         (2, "q ", [(0, 3), (4, 7)], 6),
