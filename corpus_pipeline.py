@@ -4,6 +4,8 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 the last return the columns of their input.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from warnpanel.llm.line_dedup import drop_common_lines
 from warnpanel.llm.minhash_dedup import Similarity, drop_near_duplicates
 from warnpanel.llm.rows import SPACE, column
 from warnpanel.llm.substring_dedup import remove_repeated_passages
+from warnpanel.session import start_session
 from warnpanel.sources.storage import child, scratch_folder
 
 
@@ -65,7 +68,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, and return the packed pieces.
 
-    Each stage's result is written as Parquet to the sub-folder of its name, and the next stage
+    Each stage's result is written as Parquet to a new sub-folder of its name, and the next stage
     reads it from there. Without ``output_dir`` they last only as long as the application.
     """
     folder = output_dir or scratch_folder(spark, "corpus")
@@ -91,3 +94,11 @@ def _rewritten(docs: DataFrame, cut: DataFrame, removed: Column) -> DataFrame:
     return cut.where((removed == 0) | F.col("text").rlike(f"[^{SPACE}]")).select(
         *(fresh.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
     )
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="DATA_DIR", help="the folder with documents.parquet")
+    parser.add_argument("output_dir", metavar="OUTPUT_DIR", help="gets a new folder for each stage")
+    folders = vars(parser.parse_args())
+    run(start_session("corpus pipeline"), **folders)
