@@ -28,14 +28,15 @@ def child(folder: str, *names: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach and that outlives them: ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting unset; it then gets a temporary folder.
+    Only a local session may leave the setting unset; it then gets a temporary folder, which is
+    removed when the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="warnpanel-")
+        folder = _until_exit(spark, tempfile.mkdtemp(prefix="warnpanel-"))
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -48,11 +49,7 @@ def output_folder(spark: SparkSession, output_dir: str | None, name: str) -> str
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """Make a new folder in the shared one. It is removed when the application ends."""
-    folder = output_folder(spark, None, name)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return folder
+    return _until_exit(spark, output_folder(spark, None, name))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -129,6 +126,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _until_exit(spark: SparkSession, new_folder: str) -> str:
+    """Make a folder, under a name that this run has just drawn, that lasts as long as the run."""
+    file_system, location = _locate(spark, new_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return new_folder
+
+
 def _locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects, for which PySpark has no wrapper."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
