@@ -108,7 +108,8 @@ def test_lines_broken_by_a_note_are_set_aside(spark, awkward_dir, tmp_path, outp
     prepared = jobs.prepare_from_csv_files(spark, *copies.values(), output)
     assert_matches_sql(prepared, jobs.prepare_training_set, awkward_dir)
     notes = [row for row in awkward_rows()["indicator_rows"] if "\n" in (row["sasdate"] or "")]
-    assert len(pd.read_parquet(f"{output}/tables/unreadable_lines/indicator_rows")) == len(notes) > 0
+    set_aside = pd.read_parquet(f"{output}/tables/unreadable_lines/indicator_rows")
+    assert len(set_aside) == len(notes) > 0
 
 
 def test_one_command_forecasts_the_held_out_recessions(spark, tmp_path, tables):

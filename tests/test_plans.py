@@ -56,7 +56,7 @@ def test_only_a_table_that_few_tasks_would_read_is_spread(spark, tables, monkeyp
 
 @pytest.fixture
 def large_table_plans(spark, monkeypatch) -> list[str]:
-    """The plans of all frames stored during the test, as they are for tables too large to spread."""
+    """The plans of all frames that the test stores, as for tables too large to spread."""
     plans, frame_type = [], type(spark.range(0))
 
     def recording(method):

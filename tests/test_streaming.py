@@ -133,7 +133,12 @@ def test_a_batch_of_one_area_touches_only_its_bucket(spark, tables, output, name
         tables.add(feed, [row for row in rows[feed][1::2] if row["area_id"] == 1], INDICATORS)
 
     reads, read = [], KeyedTable.read
-    monkeypatch.setattr(KeyedTable, "read", lambda *a, **k: reads.append(read(*a, **k)) or reads[-1])
+
+    def recorded_read(*args, **options):
+        reads.append(read(*args, **options))
+        return reads[-1]
+
+    monkeypatch.setattr(KeyedTable, "read", recorded_read)
     job(spark, tables.dir, output)
     written = set(Path(output).rglob("area_bucket=*")) - before
     opened = {Path(file).parent for frame in reads[:-1] for file in frame.inputFiles()}

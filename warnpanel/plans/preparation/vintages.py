@@ -57,11 +57,10 @@ def point_in_time_training_set(
         moment = F.col(at).alias("at"), F.lit(kind).alias("kind"), F.col(event_id).alias("id")
         return [*AREA_DATE, "known_from", *moment]
 
-    events = (
-        rows.select(*event(_ROW, *ROW_ARRIVAL), "indicators")
-        .unionByName(revisions.select(*event(_REVISION, *REVISION_ORDER), "position", "value"), True)
-        .unionByName(_due_forecasts(dates, read_current_flags(spark, data_dir)), True)
-    )
+    events = rows.select(*event(_ROW, *ROW_ARRIVAL), "indicators")
+    revised = revisions.select(*event(_REVISION, *REVISION_ORDER), "position", "value")
+    for more in (revised, _due_forecasts(dates, read_current_flags(spark, data_dir))):
+        events = events.unionByName(more, allowMissingColumns=True)
     width = len(names)
     known = events.groupBy("area_id").applyInArrow(lambda area: _replay(area, width), _COLUMNS)
     ordered = unpack(materialize(known).orderBy("date", "area_id"), names)
@@ -107,13 +106,14 @@ def _replay(area: pa.Table, width: int) -> pa.Table:
             carried.append(np.count_nonzero(age))
 
     flat = np.array(known, float).ravel()
+    finite = pa.array(flat, mask=~np.isfinite(flat))
     offsets = np.arange(len(due) + 1, dtype=np.int32) * width
     return pa.table(
         {
             "area_id": due["area_id"],
             "date": due["date"],
             "as_of": due["known_from"],
-            "indicators": pa.ListArray.from_arrays(offsets, pa.array(flat, mask=~np.isfinite(flat))),
+            "indicators": pa.ListArray.from_arrays(offsets, finite),
             "carried_cells": pa.array(carried, pa.int32()),
             TARGET: due[TARGET],
         }
