@@ -70,7 +70,7 @@ def test_cuts_cost_as_little_as_any_others(steps):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text(" \n ́~.'sΣİe7") | st.text() | st.just("a<|endoftext|>b")))
+@given(st.lists(st.text(" \n ́~.,'sSJΣİe7") | st.text() | st.just("Ab<|endoftext|>b.")))
 def test_words_tokenize_like_whole_texts(tokenizer, ids_of, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(word_tokens, "_MAX_KNOWN_WORDS", 20)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from warnpanel.llm.batches import offsets_of, ranges, split_words
+from warnpanel.llm.batches import binaries_of, offsets_of, ranges, split_words
 
 # A word that ends a sentence: a closing mark, perhaps followed by quotes or brackets.
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
@@ -27,14 +27,20 @@ class WordTokenizer:
         probe = " It's one,\ttwo  words.\n\n3 é "
         if self._encode(probe) != [*chain.from_iterable(map(self._encode, probe.split()))]:
             raise ValueError("the tokenizer must cut at white space and drop it")
+        added = [token.content for token in self._library.get_added_tokens_decoder().values()]
+        probe = " ".join(f"{word}. {word.capitalize()}," for word in ["it's", "xyzzy", *added])
+        (plainer,) = _plainer(pa.array([probe])).to_pylist()
+        self._takes_plainer = self._encode(plainer) == self._encode(probe)
 
+        self._separator = self._encode(_SEPARATOR)
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self._ends_sentence = np.zeros(0, bool)
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts, whether each id ends a sentence, and the offsets of the texts."""
-        words, text_offsets = split_words(texts.cast(pa.string()))
+        texts = _plainer(texts) if self._takes_plainer else texts.cast(pa.string())
+        words, text_offsets = split_words(texts)
         known = min(len(self._words), _MAX_KNOWN_WORDS)
         coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
         self._learn(coded.dictionary, known)
@@ -60,10 +66,10 @@ class WordTokenizer:
 
     def _encode_words(self, some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the words and how many each has: in one call, unless one has the separator."""
-        words, separator = some.to_numpy(zero_copy_only=False), self._encode(_SEPARATOR)
-        if len(separator) == 1:
+        words = some.to_numpy(zero_copy_only=False)
+        if len(self._separator) == 1:
             ids = np.array(self._encode(f" {_SEPARATOR} ".join(words)), np.uint32)
-            marks = np.flatnonzero(ids == separator[0])
+            marks = np.flatnonzero(ids == self._separator[0])
             if len(marks) == len(words) - 1:
                 return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
         each = [self._encode(word) for word in words]
@@ -71,3 +77,20 @@ class WordTokenizer:
 
     def _encode(self, text: str) -> list[int]:
         return self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _plainer(texts: pa.Array) -> pa.Array:
+    """The texts with "Word," spelled "word ,", which leaves a third fewer distinct words.
+
+    Only ASCII between ASCII changes. That gives the same ids if a tokenizer ignores case and cuts
+    before punctuation.
+    """
+    encoded = texts.fill_null("").cast(pa.binary()).to_pylist()
+    data = np.frombuffer(bytearray(b" ").join([b"", *encoded, b""]), np.uint8)
+    space, lower = (data == ord(" ")) | (data == ord("\n")), data - np.uint8(ord("a")) < 26
+    upper, mark = data - np.uint8(ord("A")) < 26, (data == ord(".")) | (data == ord(","))
+    data[1:-1][space[:-2] & upper[1:-1] & lower[2:]] += ord("a") - ord("A")
+    marks = np.flatnonzero(lower[:-2] & mark[1:-1] & space[2:]) + 1
+    offsets = offsets_of([len(text) + 1 for text in encoded])
+    spaced = np.insert(data, marks, ord(" "))
+    return binaries_of(offsets + np.searchsorted(marks, offsets), spaced).view(pa.string())
