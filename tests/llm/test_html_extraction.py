@@ -6,6 +6,7 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import assert_clashes_survive, prose, read_rows, with_clashes
@@ -86,13 +87,32 @@ def test_odd_rows(spark):
     assert_clashes_survive(result)
 
 
-def test_the_job_returns_the_generated_articles(spark, corpus_dir):
-    def article(markup: str) -> tuple[str, int]:
-        inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", inside))
-        text = "\n".join(filter(None, blocks))
-        return text, len(text)
+def generated_article(markup: str) -> str:
+    inside = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(part).split()) for part in re.split("<[^>]*>", inside))
+    return "\n".join(filter(None, blocks))
+
 
+def test_the_job_returns_the_generated_articles(spark, corpus_dir):
     rows = read_rows(corpus_dir, "pages", "page_id", "url", "html")
-    expected = [(page_id, url, *article(markup)) for page_id, url, markup in rows]
+    articles = [(page_id, url, generated_article(markup)) for page_id, url, markup in rows]
+    expected = [(*row, len(row[2])) for row in articles]
     assert_same_rows(page_main_texts(spark, corpus_dir).collect(), expected)
+
+
+def test_templates_find_the_generated_articles_without_any_hint_in_the_markup(spark, data_root):
+    def without_hints(markup: str) -> str:
+        markup = re.sub("<(nav|article|footer)>", r'<div class="x\1">', markup)
+        markup = re.sub("</(nav|article|footer)>", "</div>", markup)
+        return markup.replace('"ad"', '"x"').replace("h1>", "h2>")
+
+    rows = read_rows(data_root / "sf0.1", "pages", "page_id", "url", "html")
+    articles = {page_id: generated_article(markup) for page_id, _, markup in rows}
+    plain = pages(spark, [(page_id, url, without_hints(markup)) for page_id, url, markup in rows])
+
+    def mistakes(frame) -> int:
+        found = extract_main_text(frame).select("page_id", "text").collect()
+        return sum(text != articles[page_id] for page_id, text in found)
+
+    assert mistakes(plain) == 0
+    assert mistakes(plain.withColumn("url", F.lit(""))) > 10

@@ -56,13 +56,13 @@ def _extract_each(markups: pa.Array, templates: pa.Array) -> pa.Array:
 
 
 def _extract(page: Page, template: list[dict]) -> str:
+    """The template chooses the slot. What the markup calls the article can only narrow it."""
     fixed = {part["token"] for part in template if part["fixed"]}
+    shares = {part["token"]: part["share"] for part in template}
     blocks = [block for block in page.blocks if block[0] not in fixed]
-    slot = _main_slot(page, blocks, {part["token"]: part["share"] for part in template})
-    inside = {slot}
-    for token_id, token in page.tokens.items():
-        if token.parent in inside:
-            inside.add(token_id)
+    start = ROOT if template else _marked_article(page, ROOT)
+    slot = _marked_article(page, _main_slot(page, start, blocks, shares))
+    inside = _subtree(page, slot)
     # Outside an article element, a block that is nearly all links is an item of a menu.
     trusted = page.tokens[slot].tag == "article"
     return "\n".join(
@@ -72,11 +72,11 @@ def _extract(page: Page, template: list[dict]) -> str:
     )
 
 
-def _main_slot(page: Page, blocks: list[tuple], shares: dict[int, float]) -> int:
-    """Walk down from the page's one article or main element, or else its root, to the main slot.
+def _main_slot(page: Page, slot: int, blocks: list[tuple], shares: dict[int, float]) -> int:
+    """Walk down from a slot for as long as one container, occurring once, has most of its text.
 
-    A step leads into a container that occurs once and has most of the slot text, by the template's
-    figures where it has them. The walk stops at an article, and leaves no headline behind.
+    The template's ``shares`` count where it has them, so a short article is found like the long
+    ones of its host. The walk stops at an article element, and leaves no headline behind.
     """
     tokens = page.tokens
     children, headlines = defaultdict(list), set()
@@ -93,14 +93,27 @@ def _main_slot(page: Page, blocks: list[tuple], shares: dict[int, float]) -> int
     def share(token_id: int) -> float:
         return shares.get(token_id, tokens[token_id].chars / tokens[tokens[token_id].parent].chars)
 
-    slot = ROOT
-    for tag in ("main", "article"):
-        marked = [key for key, token in tokens.items() if token.tag == tag and token.chars]
-        if len(marked) == 1 and tokens[marked[0]].count == 1:
-            slot = marked[0]
     while tokens[slot].tag != "article" and children[slot]:
         best = max(children[slot], key=share)
         if share(best) < _MAIN_SHARE or (slot in headlines and best not in headlines):
             break
         slot = best
     return slot
+
+
+def _marked_article(page: Page, slot: int) -> int:
+    """The one article element in a slot, or else its one main element, or else the slot."""
+    filled = [token_id for token_id in _subtree(page, slot) if page.tokens[token_id].chars]
+    for tag in ("article", "main"):
+        marked = [token_id for token_id in filled if page.tokens[token_id].tag == tag]
+        if len(marked) == 1 and page.tokens[marked[0]].count == 1:
+            return marked[0]
+    return slot
+
+
+def _subtree(page: Page, top: int) -> set[int]:
+    inside = {top}
+    for token_id, token in page.tokens.items():
+        if token.parent in inside:
+            inside.add(token_id)
+    return inside
