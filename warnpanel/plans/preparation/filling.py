@@ -10,7 +10,7 @@ from warnpanel.operators.joins import Lookup
 from warnpanel.operators.split import split_by_time, split_name
 from warnpanel.plans.inputs import read_panel, read_row_dates
 from warnpanel.session import run_together
-from warnpanel.sources.storage import materialize
+from warnpanel.sources.storage import materialize_columns
 
 
 def fill_with_training_means(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def fill_with_training_means(spark: SparkSession, data_dir: str) -> DataFrame:
     panel, names = read_panel(spark, data_dir)
     rows, split = run_together(
         spark,
-        lambda: materialize(panel.select("row_id", "area_id", "date", "indicators")),
+        lambda: materialize_columns(panel.select("row_id", "area_id", "date", "indicators")),
         lambda: split_by_time(read_row_dates(spark, data_dir), ["date", "row_id"]),
     )
     means = double_array(column_means(rows.where(split.is_train), len(names)))
@@ -37,7 +37,7 @@ def fill_with_economy_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     panel, names = read_panel(spark, data_dir)
     ids = ["row_id", "economy_id", "area_id", "date"]
-    rows = materialize(panel.select(*ids, "indicators"))
+    rows = materialize_columns(panel.select(*ids, "indicators"))
     keys = ["economy_id"]
     means = Lookup(group_means(rows, keys), keys, row_bytes=9 * len(names) + 64)
     means_used = F.zip_with(
