@@ -3,10 +3,12 @@
 No step lists the pairs of a bucket or caps its size:
 
 1. Documents with equal shingle sets become one node, however many they are.
-2. Each node is compared with the first node of each of its buckets. That alone connects nearly
-   all of a large group of near copies, at linear cost.
-3. Where a bucket still spans several components, the nodes outside the largest are compared with
-   everything in it, in tiles of bounded size.
+2. Buckets with the same first node, their leader, become one group. Near copies, which meet in
+   many bands, are thus compared only once or a few times.
+3. Groups are cut into chunks, and each is searched together with the leader. That settles a small
+   group, and connects nearly all of a large group of near copies, at linear cost.
+4. Where a large group still spans several components, the nodes outside the largest are compared
+   with everything in it, in tiles of bounded size.
 """
 
 from dataclasses import dataclass
@@ -15,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warnpanel.llm.batches import lists_of, offsets_of, sliced_udf, struct_of
@@ -28,6 +30,8 @@ from warnpanel.sources.storage import materialize, materialize_columns
 
 _NODE = ["node", "n_shingles"]
 _CHUNK_SHINGLES = 1 << 19
+# The first search copies only leaders, so its chunks can be this much smaller at no cost.
+_FIRST_CHUNK_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -104,14 +108,15 @@ def _classify(texts: DataFrame, similarity: Similarity) -> DataFrame:
         .groupBy("set_digest", "n_shingles")
         .agg(F.min("key").alias("node"), F.first("buckets").alias("buckets"))
     )
-    members = materialize(_bucket_members(nodes))
+    members = materialize(_candidate_groups(nodes))
     candidates = Lookup(members.select("node").distinct(), ["node"], 128)
     wanted = candidates.join_to(texts.withColumnRenamed("key", "node"), how="left_semi")
     verifier = _Verifier(materialize_columns(wanted.dropDuplicates(["node"])), similarity)
 
-    components = connected_components(verifier.links_to_leaders(members))
-    further = verifier.links_across_components(with_roots(members, components))
-    components = connected_components(components.union(further))
+    components = connected_components(verifier.links_within_chunks(members))
+    undecided = materialize(verifier.undecided_groups(with_roots(members, components)))
+    if undecided.count():
+        components = connected_components(components.union(verifier.remaining_links(undecided)))
 
     roots = with_roots(nodes, components).select("set_digest", "root")
     classed = signed.join(shuffled(roots), "set_digest", "left")
@@ -135,13 +140,13 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.select("key", signature("text").alias("signature")).select("key", "signature.*")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The nodes of every bucket that has several, with the bucket's first node as ``leader``."""
+def _candidate_groups(nodes: DataFrame) -> DataFrame:
+    """The nodes of all buckets that have several, with the bucket's leader as ``group``."""
     entries = nodes.select(*_NODE, F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
     members = materialize(join_summary(entries, shared, ["bucket"]))
-    leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"))
-    return join_summary(members, leaders, ["bucket"])
+    leaders = members.groupBy("bucket").agg(F.min("node").alias("group"))
+    return join_summary(members, leaders, ["bucket"]).select("group", *_NODE).distinct()
 
 
 @dataclass(frozen=True)
@@ -151,43 +156,46 @@ class _Verifier:
     texts: DataFrame
     similarity: Similarity
 
-    def links_to_leaders(self, members: DataFrame) -> DataFrame:
-        """The links between each bucket's leader and its other nodes."""
-        follows = (F.col("node") != F.col("leader")).cast("int")
-        stars = members.select(F.col("leader").alias("group"), follows.alias("side"), *_NODE)
-        return self._links(stars.distinct(), [(0, 1)])
-
-    def links_across_components(self, members: DataFrame) -> DataFrame:
-        """All other links within buckets that could still join two components."""
-        followers = members.where(F.col("node") != F.col("leader"))
-        parts = followers.groupBy("bucket", "root").agg(
-            F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes")
-        )
-        # Near copies meet in many bands. Buckets of the same nodes are searched only once.
-        undecided = (
-            parts.groupBy("bucket")
+    def links_within_chunks(self, members: DataFrame) -> DataFrame:
+        """The links within each chunk of a group and between it and the group's leader."""
+        sided = members.withColumn("side", (F.col("node") != F.col("group")).cast("int"))
+        seats = deal_tiles(sided, [(0, 1)], self._load(_FIRST_CHUNK_SHARE))
+        return self._links(seats.withColumns({"is_left": F.lit(True), "is_right": F.lit(True)}))
+
+    def undecided_groups(self, members: DataFrame) -> DataFrame:
+        """The groups of several chunks and several components, with the largest as ``side`` 1."""
+        followers = members.where(F.col("node") != F.col("group"))
+        groups = (
+            followers.groupBy("group", "root")
+            .agg(F.count("*").alias("size"), F.sum(self._load(_FIRST_CHUNK_SHARE)).alias("load"))
+            .groupBy("group")
             .agg(
                 F.max(F.struct("size", "root"))["root"].alias("largest"),
                 (F.sum("size") - F.max("size")).alias("outsiders"),
-                F.bit_xor("nodes").alias("nodes"),
+                F.sum("load").alias("chunks"),
             )
-            .where(F.col("outsiders") > 0)
-            .groupBy("largest", "outsiders", "nodes")
-            .agg(F.min("bucket").alias("bucket"))
+            # Not 1, since the sum that cut the chunks may have rounded the other way.
+            .where((F.col("outsiders") > 0) & (F.col("chunks") > 0.999))
         )
-        rows = materialize(
-            join_summary(followers, undecided, ["bucket"]).select(
-                F.col("bucket").alias("group"),
-                (F.col("root") == F.col("largest")).cast("int").alias("side"),
-                *_NODE,
-                (F.col("outsiders") > self.similarity.chunk_rows).alias("crowded"),
-            )
+        return join_summary(followers, groups, ["group"]).select(
+            "group",
+            (F.col("root") == F.col("largest")).cast("int").alias("side"),
+            *_NODE,
+            (F.col("outsiders") > self.similarity.chunk_rows).alias("crowded"),
         )
-        crowded = rows.where("crowded")
+
+    def remaining_links(self, undecided: DataFrame) -> DataFrame:
+        """All links within the `undecided_groups` that could still join two components."""
+        crowded = undecided.where("crowded")
         if crowded.count():
             hopeful = crowded.join(shuffled(self._loners(crowded)), "node", "left_anti")
-            rows = materialize(rows.where(~F.col("crowded")).unionByName(hopeful))
-        return self._links(rows, [(0, 0), (0, 1)])
+            undecided = materialize(undecided.where(~F.col("crowded")).unionByName(hopeful))
+        return self._links(deal_tiles(undecided, [(0, 0), (0, 1)], self._load()))
+
+    def _load(self, share: float = 1) -> Column:
+        """How much of a chunk a node takes up, if a chunk has that ``share`` of the usual rows."""
+        by_rows = F.lit(1 / (share * self.similarity.chunk_rows))
+        return F.least(F.greatest(by_rows, F.col("n_shingles") / _CHUNK_SHINGLES), F.lit(1.0))
 
     def _loners(self, rows: DataFrame) -> DataFrame:
         """The nodes that have too many shingles of their own to link with any other of ``rows``.
@@ -214,8 +222,8 @@ class _Verifier:
         can_link = self.similarity.is_reached(F.col("n") - F.col("count"), F.col("n"))
         return unshared.where(~can_link).select("node")
 
-    def _links(self, rows: DataFrame, meetings: list[tuple[int, int]]) -> DataFrame:
-        """Compare the sides of each group. A tile returns at most one link for each of its rows."""
+    def _links(self, seats: DataFrame) -> DataFrame:
+        """Compare the two sides of each tile, which returns at most one link per row."""
         similarity = self.similarity
 
         def verify(tile: pa.Table) -> pa.Table:
@@ -228,7 +236,5 @@ class _Verifier:
             linked = np.flatnonzero(roots != np.arange(len(sets)))
             return pa.table({"node": nodes.take(linked), "root": nodes.take(roots[linked])})
 
-        load = F.greatest(F.lit(1 / similarity.chunk_rows), F.col("n_shingles") / _CHUNK_SHINGLES)
-        seats = deal_tiles(rows, meetings, F.least(load, F.lit(1.0)))
         tiles = seats.join(shuffled(self.texts), "node").groupBy(*TILE)
         return tiles.applyInArrow(verify, f"node {KEY_TYPE}, root {KEY_TYPE}")
