@@ -76,21 +76,21 @@ def with_lead(
 
 
 def join_in_order(
-    narrow: DataFrame, wide: DataFrame, keys: list[str], *tie_breaks: str
+    left: DataFrame, right: DataFrame, keys: list[str], *tie_breaks: str
 ) -> DataFrame:
     """The inner join, sorted by its keys across partitions, for one shuffle of each side.
 
-    Both sides go to the same ranges of the keys, which are found on ``narrow`` alone. A join and
-    then a sort would shuffle the wide rows twice, and compute them once more to sample the ranges.
+    Both sides go to the same ranges of the keys, which are found on the keys alone. A join and
+    then a sort would shuffle wide rows twice, and compute them once more to sample the ranges.
     """
-    layout = BlockLayout.of(narrow, [], keys)
-    tasks = shuffle_partitions(narrow.sparkSession)
+    layout = BlockLayout.of(left.select(*keys).union(right.select(*keys)), [], keys)
+    tasks = shuffle_partitions(left.sparkSession)
 
     def in_ranges(rows: DataFrame) -> DataFrame:
         placed = layout.assign(rows).withColumn(BLOCK, layout.run_of_blocks(tasks))
         return placed.repartitionById(tasks, BLOCK)
 
-    joined = in_ranges(narrow).join(shuffled(in_ranges(wide)), [BLOCK, *keys])
+    joined = in_ranges(left).join(shuffled(in_ranges(right)), [BLOCK, *keys])
     return joined.sortWithinPartitions(BLOCK, *keys, *tie_breaks).drop(BLOCK)
 
 
