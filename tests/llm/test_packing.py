@@ -74,6 +74,7 @@ def test_cuts_cost_as_little_as_any_others(steps):
 def test_words_tokenize_like_whole_texts(tokenizer, ids_of, texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(word_tokens, "_MAX_KNOWN_WORDS", 20)
+        patch.setattr(word_tokens, "_WORDS_PER_CALL", 2)
         ids, _, offsets = tokenizer.tokenize(pa.array(texts, pa.string()))
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == list(map(ids_of, texts))
 

@@ -1,5 +1,6 @@
 """Inside a task: token ids and sentence ends, from a tokenizer that ignores white space."""
 
+import os
 from itertools import chain
 
 import numpy as np
@@ -13,7 +14,6 @@ from warnpanel.llm.batches import binaries_of, offsets_of, ranges, split_words
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 _MAX_KNOWN_WORDS = 1 << 19
 _WORDS_PER_CALL = 256
-_SEPARATOR = "~"
 
 
 class WordTokenizer:
@@ -32,20 +32,23 @@ class WordTokenizer:
         (plainer,) = _plainer(pa.array([probe])).to_pylist()
         self._takes_plainer = self._encode(plainer) == self._encode(probe)
 
-        self._separator = self._encode(_SEPARATOR)
+        suffix = getattr(self._library.model, "end_of_word_suffix", None) or ()
+        vocabulary = self._library.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self._ends_sentence = np.zeros(0, bool)
 
     def tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all texts, whether each id ends a sentence, and the offsets of the texts."""
+        # A task has one core, but the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         texts = _plainer(texts) if self._takes_plainer else texts.cast(pa.string())
         words, text_offsets = split_words(texts)
-        known = min(len(self._words), _MAX_KNOWN_WORDS)
-        coded = pa.concat_arrays([self._words[:known], words]).dictionary_encode()
-        self._learn(coded.dictionary, known)
-
-        order = coded.indices.to_numpy()[known:]
+        coded = words.dictionary_encode()
+        order = self._look_up(coded.dictionary)[coded.indices.to_numpy()]
         lengths = np.diff(self._offsets)[order]
         offsets = offsets_of(lengths)
         cut_before = np.zeros(offsets[-1] + 1, bool)
@@ -53,26 +56,46 @@ class WordTokenizer:
         ids = self._ids[ranges(self._offsets[order], lengths)]
         return ids, cut_before[1:], offsets[text_offsets]
 
-    def _learn(self, words: pa.Array, known: int) -> None:
-        """Remember ``words``, of which the first ``known`` are remembered already."""
-        new = words[known:]
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        remembered = self._ids[: self._offsets[known]], np.diff(self._offsets[: known + 1])
-        ids, lengths = zip(remembered, *map(self._encode_words, calls))
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """The places of some distinct words among the remembered ones, after learning any new."""
+        known = self._words[:_MAX_KNOWN_WORDS]
+        found = pc.index_in(known, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(known) + np.arange(len(new))
+        self._learn(distinct.take(new), len(known))
+        return places
+
+    def _learn(self, new: pa.Array, known: int) -> None:
+        """Keep the first ``known`` of the remembered words, and add the ``new`` ones."""
+        letters = pc.utf8_is_alpha(new).to_numpy(zero_copy_only=False)
+        order = np.argsort(~letters, kind="stable")
+        calls = np.split(order, range(_WORDS_PER_CALL, len(order), _WORDS_PER_CALL))
+        texts = new.to_numpy(zero_copy_only=False)
+        answers = (self._encode_words(texts[call], letters[call].all()) for call in calls)
+        ids, lengths = map(np.concatenate, zip(*answers))
+        back = np.argsort(order)
+        ids, lengths = ids[ranges(offsets_of(lengths)[back], lengths[back])], lengths[back]
+
         ends = pc.match_substring_regex(new, _SENTENCE_END).to_numpy(zero_copy_only=False)
-        self._words, self._ids = words, np.concatenate(ids)
-        self._offsets = offsets_of(np.concatenate(lengths))
+        self._words = pa.concat_arrays([self._words[:known], new])
+        self._ids = np.append(self._ids[: self._offsets[known]], ids)
+        self._offsets = np.append(self._offsets[:known], self._offsets[known] + offsets_of(lengths))
         self._ends_sentence = np.append(self._ends_sentence[:known], ends)
 
-    def _encode_words(self, some: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words and how many each has: in one call, unless one has the separator."""
-        words = some.to_numpy(zero_copy_only=False)
-        if len(self._separator) == 1:
-            ids = np.array(self._encode(f" {_SEPARATOR} ".join(words)), np.uint32)
-            marks = np.flatnonzero(ids == self._separator[0])
-            if len(marks) == len(words) - 1:
-                return np.delete(ids, marks), np.diff(marks, prepend=-1, append=len(ids)) - 1
-        each = [self._encode(word) for word in words]
+    def _encode_words(self, words: np.ndarray, only_letters: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words and how many each has.
+
+        One text of many words is twice as fast, and can be cut apart if each has one closing id.
+        """
+        if only_letters:
+            ids = np.array(self._encode(" ".join(words)), np.uint32)
+            closing = np.flatnonzero(self._ends_word[ids])
+            if len(closing) == len(words):
+                return ids, np.diff(closing, prepend=-1)
+        encodings = self._library.encode_batch_fast(list(words), add_special_tokens=False)
+        each = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(each), np.uint32), np.array([*map(len, each)])
 
     def _encode(self, text: str) -> list[int]:
