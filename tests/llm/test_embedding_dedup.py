@@ -8,6 +8,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import read_rows, with_clashes
+from warnpanel.llm import embedding_dedup
 from warnpanel.llm.embedding_dedup import near_duplicate_vectors
 from warnpanel.llm.jobs import near_duplicate_embeddings
 from warnpanel.session import small_frame
@@ -17,15 +18,22 @@ def vectors(spark, rows):
     return small_frame(spark, rows, "vec_id long, embedding array<double>, label int")
 
 
+@pytest.fixture
+def small_cells(as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "_PIVOTS_PER_ROOT", 1)
+    monkeypatch.setattr(embedding_dedup, "_PAIRS_PER_STEP", 400)
+    monkeypatch.setattr(embedding_dedup, "MAX_PIVOTS", 16)
+
+
 @pytest.mark.parametrize(("dimensions", "threshold"), [(3, 0.99), (8, 0.85)])
-def test_links_across_cells_and_in_a_dense_cluster(spark, as_on_a_cluster, dimensions, threshold):
+def test_links_across_cells_and_in_a_dense_cluster(spark, small_cells, dimensions, threshold):
     draws = np.random.default_rng(0)
     spread = draws.normal(size=(400, dimensions))
     noise = draws.normal(size=(200, dimensions)) * draws.uniform(0, 0.3, size=(200, 1))
     points = np.vstack([spread, 1 + noise, 7 * spread[:20], np.tile(spread[0], (50, 1))])
     draws.shuffle(points)
     rows = [(n, point, int(n % 5 == 0)) for n, point in enumerate(points.tolist())]
-    result = near_duplicate_vectors(vectors(spark, rows), threshold, "label", cell_rows=32)
+    result = near_duplicate_vectors(vectors(spark, rows), threshold, "label", tile_values=2_048)
     assert_same_rows(result.collect(), brute_force.near_duplicate_vectors(rows, threshold))
 
 

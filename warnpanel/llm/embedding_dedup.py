@@ -27,6 +27,12 @@ from warnpanel.sources.storage import materialize, materialize_columns
 
 MAX_PIVOTS = 1024
 
+# A label of n vectors gets sqrt(n) times this many pivots. More would skip more comparisons, but
+# copy vectors to more cells, and a comparison is far cheaper than a copy.
+_PIVOTS_PER_ROOT = 1 / 16
+_PAIRS_PER_STEP = 1 << 21
+# Shorter vectors count as this long, or their tiles would hold too many pairs.
+_MIN_ROW_VALUES = 64
 _PIVOT, _VECTOR = range(2)
 _CORE, _RIM, _GUEST = range(3)
 # Wider than any rounding error in a distance, so that a bound never cuts off a true partner.
@@ -40,7 +46,7 @@ def near_duplicate_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     *,
-    cell_rows: int = 1024,
+    tile_values: int = 1 << 20,
 ) -> DataFrame:
     """For each row: its id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -50,7 +56,7 @@ def near_duplicate_vectors(
 
     Rows with a null label, or a vector that is null, zero or has a null or non-finite component,
     link with nothing. Rows that share an id are separate vectors, so equal rows link to each other.
-    Cells, and the sides of a tile, have about ``cell_rows`` vectors; that changes no result.
+    Each side of a tile has about ``tile_values`` vector components; that changes no result.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine is from -1 to 1")
@@ -69,7 +75,7 @@ def near_duplicate_vectors(
         .agg(F.min("key").alias("node"), F.count("*").alias("copies"))
     )
 
-    join = _RangeJoin(threshold, cell_rows)
+    join = _RangeJoin(threshold, tile_values)
     cells = materialize_columns(join.place_in_cells(nodes.drop("digest")))
     found = materialize(join.links_by_comparison(cells).unionByName(_links_in_cores(cells)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -91,7 +97,7 @@ def near_duplicate_vectors(
 @dataclass(frozen=True)
 class _RangeJoin:
     threshold: float
-    cell_rows: int
+    tile_values: int
 
     @property
     def radius(self) -> float:
@@ -101,14 +107,14 @@ class _RangeJoin:
         """Each node in its own cell and those it visits: the cell as ``group``, and a ``side``."""
         draw = F.pmod(F.xxhash64(F.lit("pivot"), "node"), F.lit(2**53)) / 2**53
         count = F.count("*")
-        rate = F.least(F.ceil(count / self.cell_rows), F.lit(MAX_PIVOTS)) / count
+        rate = F.least(F.ceil(F.sqrt(count) * _PIVOTS_PER_ROOT), F.lit(MAX_PIVOTS)) / count
         limits = nodes.groupBy("group").agg(F.greatest(rate, F.min(draw)).alias("limit"))
         pivots = join_summary(nodes, limits, ["group"]).where(draw <= F.col("limit")).drop("limit")
         both = materialize(pivots.withColumn("side", F.lit(_PIVOT))).unionByName(
             nodes.withColumn("side", F.lit(_VECTOR))
         )
         # All of a label's pivots form one chunk, so that every tile sees them all.
-        load = F.when(F.col("side") == _PIVOT, 1e-9).otherwise(1 / self.cell_rows)
+        load = F.when(F.col("side") == _PIVOT, 1e-9).otherwise(MAX_PIVOTS / _PAIRS_PER_STEP)
         columns = nodes.select("*", F.lit(0).alias("cell"), F.lit(0).alias("side")).schema
         names = nodes.columns
 
@@ -125,10 +131,10 @@ class _RangeJoin:
 
     def _cells_of(self, members: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, ...]:
         """The row, cell and side of every copy of the members."""
-        pivots = as_matrix(candidates["vector"])
+        pivots = _matrix(candidates)
         # Pivots that lie close together would cut a dense cluster into several cores.
         pivots = pivots[~np.tril(_distances(pivots, pivots) <= self.radius, -1).any(axis=1)]
-        to_pivots = _distances(as_matrix(members["vector"]), pivots)
+        to_pivots = _distances(_matrix(members), pivots)
         home, to_home = to_pivots.argmin(axis=1)[:, None], to_pivots.min(axis=1)[:, None]
 
         reach, cells = self.radius + _SLACK, np.arange(len(pivots))
@@ -145,17 +151,23 @@ class _RangeJoin:
         """For each tile and linked ``node``: how many rows it ``links`` to, and its ``root``."""
 
         def compare(tile: pa.Table) -> pa.Table:
-            (left, right), vectors = tile_sides(tile), as_matrix(tile["vector"])
-            close = _cosines(vectors[left], vectors[right]) >= self.threshold
-            a, b = np.nonzero(np.triu(close, 1) if np.array_equal(left, right) else close)
-            a, b, copies = left[a], right[b], tile["copies"].to_numpy()
-            links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-            roots = tile["node"].take(local_roots(len(tile), a, b))
-            found = pa.table({"node": tile["node"], "links": links.astype(np.int64), "root": roots})
+            (left, right), vectors, count = tile_sides(tile), _matrix(tile), len(tile)
+            others, copies = vectors[right], tile["copies"].to_numpy()
+            two_sided = not np.array_equal(left, right)
+            links, roots = np.zeros(count), np.arange(count)
+            for some in np.array_split(left, len(left) * len(right) // _PAIRS_PER_STEP + 1):
+                a, b = np.nonzero(_cosines(vectors[some], others) >= self.threshold)
+                once = (some[a] < right[b]) | two_sided
+                a, b = some[a[once]], right[b[once]]
+                links += np.bincount(a, copies[b], count) + np.bincount(b, copies[a], count)
+                roots = local_roots(count, roots[a], roots[b])[roots]
+            nodes, links = tile["node"], links.astype(np.int64)
+            found = pa.table({"node": nodes, "links": links, "root": nodes.take(roots)})
             return found.filter(links > 0)
 
         meetings = [(_RIM, _RIM), (_RIM, _CORE), (_RIM, _GUEST), (_CORE, _GUEST)]
-        tiles = deal_tiles(cells, meetings, F.lit(1 / self.cell_rows)).groupBy(*TILE)
+        load = F.greatest("group.length", F.lit(_MIN_ROW_VALUES)) / self.tile_values
+        tiles = deal_tiles(cells, meetings, load).groupBy(*TILE)
         return tiles.applyInArrow(compare, f"node {KEY_TYPE}, links long, root {KEY_TYPE}")
 
 
@@ -171,9 +183,13 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
+def _matrix(rows: pa.Table) -> np.ndarray:
+    """The vectors scaled by powers of two, which changes no digit but keeps squares in range."""
+    vectors = as_matrix(rows["vector"])
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    # Scaling by a power of two changes no digit, and keeps squares from overflowing or vanishing.
-    left, right = (np.ldexp(m, -np.frexp(np.abs(m).max(axis=1))[1][:, None]) for m in (left, right))
     products = left @ right.T
     products /= np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
     return products
