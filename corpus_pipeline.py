@@ -9,6 +9,7 @@ import argparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from warnpanel.llm.batches import use_small_batches
 from warnpanel.llm.jobs import pack_for_training, read_corpus_table
 from warnpanel.llm.language_id import keep_known_languages, learn_languages
 from warnpanel.llm.line_dedup import drop_common_lines
@@ -24,6 +25,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Null texts and texts without a letter go. A document needs no ``lang`` of its own to stay.
     """
+    use_small_batches(spark)
     return keep_known_languages(docs, learn_languages(docs))
 
 
@@ -40,6 +42,7 @@ def dedup_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Documents without words link with nothing. Of rows equal in id and text, one stays.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
@@ -48,11 +51,13 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A document that loses all its words goes; one that had none stays.
     """
+    use_small_batches(spark)
     return _rewritten(docs, remove_repeated_passages(_wrapped(docs), window=50), F.col("n_removed"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every row's tokens into the pieces of 2,048-token sequences. No text is one end token."""
+    use_small_batches(spark)
     return pack_for_training(docs)
 
 

@@ -7,12 +7,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few slices at a time instead of up to 64 MB.
+
+    An executor holds each batch several times outside its heap, and frees those copies late.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES, row_bytes: int = 256) -> Iterator[slice]:
     """Cut a column into runs of about ``size`` bytes, where each row counts ``row_bytes`` more."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + row_bytes, dtype=np.int64)

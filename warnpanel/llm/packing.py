@@ -143,6 +143,8 @@ def _token_stream(
         ids.append(np.insert(some_ids, offsets[1:], end_id))
         ends_sentence.append(np.insert(some_ends, offsets[1:], False))
         lengths.append(np.diff(offsets) + 1)
+    # The worker lives on, and would otherwise hold the slices' memory through later jobs.
+    pa.default_memory_pool().release_unused()
     doc_offsets, ends_sentence = offsets_of(np.concatenate(lengths)), np.concatenate(ends_sentence)
     # The end id belongs to the last sentence.
     ends_sentence[np.maximum(doc_offsets[1:] - 2, 0)] = False
