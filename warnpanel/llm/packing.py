@@ -7,6 +7,7 @@ shuffled once, to their block.
 
 import math
 from collections import deque
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +31,8 @@ _PIECE_COLUMNS = (
 )
 _ROW_BYTES = 64
 _TASK_BYTES = 64 << 20
-_SLICE_BYTES = 4 << 20
+# A block of the usual size is tokenized in one step.
+_SLICE_BYTES = 5 << 20
 
 
 @dataclass(frozen=True)
@@ -48,17 +50,16 @@ class CutCosts:
         self, ends_sentence: np.ndarray, doc_offsets: np.ndarray, capacity: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The places where a stream of tokens may be cut, from 0 to its end, and their costs."""
-        costs = np.append(np.int32(0), np.where(ends_sentence, np.int32(self.sentence), -1))
-        costs[doc_offsets] = 0
-        boundaries = np.flatnonzero(costs >= 0)
+        boundaries = np.union1d(np.flatnonzero(ends_sentence) + 1, doc_offsets)
+        costs = np.where(np.isin(boundaries, doc_offsets), 0, self.sentence)
         lengths = np.diff(boundaries)
         long = lengths > min(self.mid_sentence, capacity)
-        costs[ranges(boundaries[:-1][long] + 1, lengths[long] - 1)] = self.mid_sentence
-        places = np.flatnonzero(costs >= 0)
-        return places, costs[places]
+        inside = ranges(boundaries[:-1][long] + 1, lengths[long] - 1)
+        at = np.searchsorted(boundaries, inside)
+        return np.insert(boundaries, at, inside), np.insert(costs, at, self.mid_sentence)
 
 
-def cheapest_cuts(places: list[int], costs: list[int], capacity: int) -> list[int]:
+def cheapest_cuts(places: Sequence[int], costs: Sequence[int], capacity: int) -> list[int]:
     """The places, first and last included, that minimise padding plus the costs of the cuts.
 
     The tokens are fixed, so padding is ``capacity`` per sequence less a constant. The best total up
@@ -89,7 +90,7 @@ def pack_documents(
     capacity: int = 2048,
     costs: CutCosts = CutCosts(),
     *,
-    block_bytes: int = 8 << 20,
+    block_bytes: int = 4 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -113,7 +114,7 @@ def pack_documents(
         block = block.sort_by("key")
         ids, ends_sentence, doc_offsets = _token_stream(block["text"], tokenizer, end_id)
         places, prices = costs.candidates(ends_sentence, doc_offsets, capacity)
-        cuts = np.array(cheapest_cuts(places.tolist(), prices.tolist(), capacity))
+        cuts = np.array(cheapest_cuts(memoryview(places), memoryview(prices), capacity))
         edges = np.union1d(cuts, doc_offsets)
         doc, sequence = (np.searchsorted(at, edges[:-1], "right") - 1 for at in (doc_offsets, cuts))
         return pa.table(

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from warnpanel.llm.batches import binaries_of, offsets_of, ranges, split_words
+from warnpanel.llm.batches import binaries_of, lists_of, offsets_of, ranges, split_words
 
 # A word that ends a sentence: a closing mark, perhaps followed by quotes or brackets.
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
@@ -49,11 +49,10 @@ class WordTokenizer:
         words, text_offsets = split_words(texts)
         coded = words.dictionary_encode()
         order = self._look_up(coded.dictionary)[coded.indices.to_numpy()]
-        lengths = np.diff(self._offsets)[order]
-        offsets = offsets_of(lengths)
+        tokens = lists_of(self._offsets, self._ids).take(order)
+        ids, offsets = tokens.values.to_numpy(), tokens.offsets.to_numpy()
         cut_before = np.zeros(offsets[-1] + 1, bool)
         cut_before[offsets[1:][self._ends_sentence[order]]] = True
-        ids = self._ids[ranges(self._offsets[order], lengths)]
         return ids, cut_before[1:], offsets[text_offsets]
 
     def _look_up(self, distinct: pa.Array) -> np.ndarray:
