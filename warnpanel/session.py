@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def start_session(app_name: str = "warnpanel") -> SparkSession:
     """The session of the command line. Master, memory and folders come from ``spark-submit``."""
@@ -49,6 +51,21 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in a ``with`` block as soon as it ends.
+
+    They would otherwise stay on the executors' disks until their plan is garbage-collected, beside
+    those of the next steps. This suits actions that store their result.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions of a ``with`` block. Lost blocks are recomputed."""
