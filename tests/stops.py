@@ -1,10 +1,11 @@
-"""Stopping a job at a chosen point, as a lost application would."""
+"""Interrupting a job at a chosen point, as a lost application or executor would."""
 
 import itertools
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from warnpanel.sources import keyed_table
 
@@ -28,3 +29,31 @@ def stopped_at(module, function: str, call: int = 1) -> Iterator[None]:
 def stopped_before_commit(call: int = 1):
     """Stop when the rows of that upsert are written, but not yet visible."""
     return stopped_at(keyed_table, "write_text", call)
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all that the executors of a local session hold: shuffle output and cached blocks."""
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
+@contextmanager
+def executors_lost_between_steps(spark: SparkSession) -> Iterator[None]:
+    """`lose_executors` after each action that stores or fetches a result."""
+
+    def then_lose(action):
+        def run(*args, **kwargs):
+            result = action(*args, **kwargs)
+            lose_executors(spark)
+            return result
+
+        return run
+
+    frame = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "count", "toArrow"):
+            patch.setattr(frame, name, then_lose(getattr(frame, name)))
+        patch.setattr(DataFrameWriter, "parquet", then_lose(DataFrameWriter.parquet))
+        yield

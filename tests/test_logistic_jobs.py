@@ -8,6 +8,7 @@ import pytest
 
 from tests import brute_force
 from tests.brute_force import Logistic, filled, read_training_rows, roc_area, split
+from tests.stops import executors_lost_between_steps
 from tests.tables import month
 from warnpanel import jobs
 from warnpanel.models import per_group, per_label
@@ -81,6 +82,13 @@ def test_coefficients(spark, awkward_dir, rows, output, tasks_per_merge, monkeyp
     assert "converged: True" in Path(output, "report.txt").read_text()
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows_after_every_pass(spark, awkward_dir):
+    expected = jobs.logistic_coefficients(spark, awkward_dir).toPandas()
+    with executors_lost_between_steps(spark):
+        terms = jobs.logistic_coefficients(spark, awkward_dir).toPandas()
+    pd.testing.assert_frame_equal(terms, expected, rtol=1e-9)
+
+
 def test_separable_classes_give_finite_coefficients(spark, tables, output):
     samples = [{"obs_date": month(n), TARGET: n % 2, "x": n % 2 * 1.0} for n in range(20)]
     tables.add("training_rows", samples)

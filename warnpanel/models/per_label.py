@@ -1,27 +1,29 @@
 """A few logistic regressions on the same rows, fitted in the same passes: one per label.
 
 The rows stay spread out, cached as matrices. A pass sends each task the current coefficients and
-adds up, in a tree, the derivatives that come back; their size depends only on the number of
-indicators. Such a loop is what the RDD API is for.
+adds up, in a tree, the derivatives that come back. Their size depends only on the number of
+indicators, and the tree's top has a bounded number of them whatever the number of tasks.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from warnpanel.functions.arrow import as_matrix
 from warnpanel.models import newton
 from warnpanel.models.logistic_table import model_table
+from warnpanel.session import cached
 
-_TASKS_PER_MERGE = 64
+_TASKS_PER_MERGE = 32
+_BLOCK_SCHEMA = "rows INT, features BINARY, labels BINARY"
+_SUMMARY_SCHEMA = "model_id BIGINT, lane BIGINT, summary BINARY"
 
-_Summaries = dict[int, np.ndarray]
+_Fits = dict[int, dict]
 
 
 def fit_per_label(rows: DataFrame, labels: Sequence[Column]) -> DataFrame:
@@ -30,25 +32,20 @@ def fit_per_label(rows: DataFrame, labels: Sequence[Column]) -> DataFrame:
     A row trains the models for which its label is 0 or 1, not null. ``model_id`` is the label's
     position, and a label that is always null has no model.
     """
-    blocks = (
+    packed = (
         rows.select("indicators", F.array(*labels).cast("array<int>").alias("labels"))
-        .mapInArrow(_pack_blocks, "rows INT, features BINARY, labels BINARY")
-        .rdd.map(_unpack_block)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .mapInArrow(_pack_blocks, _BLOCK_SCHEMA)
+        .withColumn("lane", F.spark_partition_id())
     )
-    depth = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _TASKS_PER_MERGE))
     unfinished = {number: {"model_id": number} for number in range(len(labels))}
     finished = []
-    try:
+    with cached(packed) as blocks:
+        lanes = 1 + blocks.agg(F.zeroifnull(F.max("lane"))).first()[0]
         while unfinished:
-            merge = partial(_merge, unfinished)
-            per_task = blocks.mapPartitions(partial(_summarise_task, unfinished))
-            summaries = per_task.treeAggregate({}, merge, merge, depth)
+            summaries = _summarise_all(unfinished, blocks, lanes)
             fits = [newton.advance(unfinished[number], summaries[number]) for number in summaries]
             finished += [fit for fit in fits if fit["done"]]
             unfinished = {fit["model_id"]: fit for fit in fits if not fit["done"]}
-    finally:
-        blocks.unpersist()
     fitted = pa.Table.from_pylist(finished, newton.FIT_SCHEMA)
     return model_table(rows.sparkSession.createDataFrame(fitted))
 
@@ -60,20 +57,50 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"rows": rows, "features": features, "labels": labels})
 
 
-def _unpack_block(block: Row) -> tuple[np.ndarray, ...]:
-    return tuple(np.frombuffer(data).reshape(block.rows, -1) for data in block[1:])
+def _summarise_all(fits: _Fits, blocks: DataFrame, lanes: int) -> dict[int, np.ndarray]:
+    """One pass. Each task sums its blocks, and neighbouring lanes merge until few are left."""
 
+    def merge_lane(key: tuple, lane: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_as_rows(_totals(fits, _from_rows(lane)), key[1].as_py()))
 
-def _summarise_task(fits: dict[int, dict], blocks: Iterable[tuple]) -> Iterator[_Summaries]:
-    summaries = (
-        {number: newton.summarise(fit, features, labels[:, number])}
-        for features, labels in blocks
-        for number, fit in fits.items()
-        if not np.isnan(labels[:, number]).all()
-    )
-    yield reduce(partial(_merge, fits), summaries, {})
+    summaries = blocks.mapInArrow(partial(_summarise_task, fits), _SUMMARY_SCHEMA)
+    while lanes > _TASKS_PER_MERGE:
+        lanes = math.ceil(lanes / _TASKS_PER_MERGE)
+        wider = summaries.withColumn("lane", F.expr(f"lane div {_TASKS_PER_MERGE}"))
+        summaries = wider.groupBy("model_id", "lane").applyInArrow(merge_lane, _SUMMARY_SCHEMA)
+    return _totals(fits, _from_rows(summaries.toArrow()))
+
+
+def _summarise_task(fits: _Fits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals, lane = {}, 0
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        features, labels = (
+            np.frombuffer(block[name]).reshape(block["rows"], -1) for name in ("features", "labels")
+        )
+        of_block = [
+            (number, newton.summarise(fit, features, labels[:, number]))
+            for number, fit in fits.items()
+            if not np.isnan(labels[:, number]).all()
+        ]
+        totals, lane = _totals(fits, [*totals.items(), *of_block]), block["lane"]
+    yield from _as_rows(totals, lane)
+
+
+def _totals(fits: _Fits, summaries: Iterable[tuple[int, np.ndarray]]) -> dict[int, np.ndarray]:
+    totals = {}
+    for number, summary in summaries:
+        earlier = [totals[number]] if number in totals else []
+        totals[number] = newton.merge(fits[number], [*earlier, summary])
+    return totals
+
+
+def _as_rows(totals: dict[int, np.ndarray], lane: int) -> list[pa.RecordBatch]:
+    return [
+        pa.record_batch({"model_id": [number], "lane": [lane], "summary": [total.tobytes()]})
+        for number, total in totals.items()
+    ]
 
 
-def _merge(fits: dict[int, dict], first: _Summaries, second: _Summaries) -> _Summaries:
-    in_both = first.keys() & second.keys()
-    return first | second | {n: newton.merge(fits[n], [first[n], second[n]]) for n in in_both}
+def _from_rows(rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    summaries = (np.frombuffer(each.as_buffer()) for each in rows["summary"])
+    return zip(rows["model_id"].to_pylist(), summaries)
