@@ -18,6 +18,7 @@ from warnpanel.llm.batches import slices, split_words
 from warnpanel.llm.rows import SPACE, column, keyed_texts, row_key, with_findings
 from warnpanel.llm.super_kmers import COUNTED_COLUMNS, PACKED_COLUMNS, Crowds, Packer, find_runs
 from warnpanel.operators.joins import join_summary
+from warnpanel.session import shuffles_released
 from warnpanel.sources.storage import materialize, materialize_columns
 
 _MAX_CROWDS = 1 << 20
@@ -75,12 +76,14 @@ def repeated_spans(texts: DataFrame, window: int, bucket_rows: int) -> DataFrame
         for batch in batches:
             yield from (packer.pack(batch[rows], crowds) for rows in slices(batch["text"]))
 
-    counted = materialize_columns(
-        texts.mapInArrow(pack, PACKED_COLUMNS)
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(lambda batches: map(packer.count, batches), COUNTED_COLUMNS)
-    )
+    # This shuffle is the largest by far, and must be gone before the texts move to their spans.
+    with shuffles_released(texts.sparkSession):
+        counted = materialize_columns(
+            texts.mapInArrow(pack, PACKED_COLUMNS)
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
+            .mapInArrow(lambda batches: map(packer.count, batches), COUNTED_COLUMNS)
+        )
     undecided = counted.where(F.col("window").isNotNull())
     twins = undecided.groupBy("window").count().where(F.col("count") > 1).select("window")
     repeated = counted.where(F.col("window").isNull())
