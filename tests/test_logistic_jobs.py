@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.brute_force import Logistic, filled, read_training_rows, roc_area, split
@@ -89,6 +90,26 @@ def test_a_fit_survives_the_loss_of_its_cached_rows_after_every_pass(spark, awkw
     pd.testing.assert_frame_equal(terms, expected, rtol=1e-9)
 
 
+def test_a_worker_gets_a_large_partition_a_few_megabytes_at_a_time(spark, monkeypatch):
+    summarise = per_label._summarise_task
+
+    def checked(batch):
+        assert batch.nbytes < 5 << 20
+        return batch
+
+    monkeypatch.setattr(
+        per_label, "_summarise_task", lambda fits, batches: summarise(fits, map(checked, batches))
+    )
+    wide = spark.range(20_000, numPartitions=1).selectExpr(
+        "id", "transform(sequence(1, 126), n -> double(hash(id, n))) AS indicators"
+    )
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    model = per_label.fit_per_label(wide, [F.col("id") % 2]).first()
+    assert (model.train_rows, model.train_positives, model.converged) == (20_000, 10_000, True)
+    assert spark.conf.get(setting) == before
+
+
 def test_separable_classes_give_finite_coefficients(spark, tables, output):
     samples = [{"obs_date": month(n), TARGET: n % 2, "x": n % 2 * 1.0} for n in range(20)]
     tables.add("training_rows", samples)

@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 from warnpanel.functions.arrow import as_matrix
 from warnpanel.models import newton
 from warnpanel.models.logistic_table import model_table
-from warnpanel.session import cached
+from warnpanel.session import cached, temporary_setting
 
 _TASKS_PER_MERGE = 32
+# Spark counts a block as one row, so only a limit in bytes keeps blocks from piling up in a worker.
+_BATCH_BYTES = 2 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_SCHEMA = "rows INT, features BINARY, labels BINARY"
 _SUMMARY_SCHEMA = "model_id BIGINT, lane BIGINT, summary BINARY"
 
@@ -39,7 +42,8 @@ def fit_per_label(rows: DataFrame, labels: Sequence[Column]) -> DataFrame:
     )
     unfinished = {number: {"model_id": number} for number in range(len(labels))}
     finished = []
-    with cached(packed) as blocks:
+    small_batches = temporary_setting(rows.sparkSession, _BATCH_SETTING, _BATCH_BYTES)
+    with small_batches, cached(packed) as blocks:
         lanes = 1 + blocks.agg(F.zeroifnull(F.max("lane"))).first()[0]
         while unfinished:
             summaries = _summarise_all(unfinished, blocks, lanes)
@@ -57,6 +61,17 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"rows": rows, "features": features, "labels": labels})
 
 
+def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each block's lane, features and labels. The matrices are views of the batch, not copies."""
+    for batch in batches:
+        for block, rows in enumerate(batch["rows"].to_pylist()):
+            features, labels = (
+                np.frombuffer(batch[name][block].as_buffer()).reshape(rows, -1)
+                for name in ("features", "labels")
+            )
+            yield batch["lane"][block].as_py(), features, labels
+
+
 def _summarise_all(fits: _Fits, blocks: DataFrame, lanes: int) -> dict[int, np.ndarray]:
     """One pass. Each task sums its blocks, and neighbouring lanes merge until few are left."""
 
@@ -73,16 +88,13 @@ def _summarise_all(fits: _Fits, blocks: DataFrame, lanes: int) -> dict[int, np.n
 
 def _summarise_task(fits: _Fits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals, lane = {}, 0
-    for block in (block for batch in batches for block in batch.to_pylist()):
-        features, labels = (
-            np.frombuffer(block[name]).reshape(block["rows"], -1) for name in ("features", "labels")
-        )
+    for lane, features, labels in _unpack_blocks(batches):
         of_block = [
             (number, newton.summarise(fit, features, labels[:, number]))
             for number, fit in fits.items()
             if not np.isnan(labels[:, number]).all()
         ]
-        totals, lane = _totals(fits, [*totals.items(), *of_block]), block["lane"]
+        totals = _totals(fits, [*totals.items(), *of_block])
     yield from _as_rows(totals, lane)
 
 

@@ -51,6 +51,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
         return [future.result() for future in futures]
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, name: str, value: str | int | bool) -> Iterator[None]:
+    """Change a setting of the session for the actions of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @contextmanager
 def shuffles_released(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of each action in a ``with`` block as soon as it ends.
@@ -58,12 +69,8 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
     They would otherwise stay on the executors' disks until their plan is garbage-collected, beside
     those of the next steps. This suits actions that store their result.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
+    with temporary_setting(spark, _RELEASE_SHUFFLES, True):
         yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 @contextmanager
