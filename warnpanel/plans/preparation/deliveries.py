@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from warnpanel.functions.arrow import as_matrix
-from warnpanel.functions.columns import constant
+from warnpanel.functions.columns import constant, evaluated_once
 from warnpanel.functions.text import (
     parse_flag,
     parse_indicator_date,
@@ -86,22 +86,21 @@ def revisions_from_deliveries(
     the last line of a date and the first column of a title count. A revision is a stated value that
     differs as a number from the one stated before. Replaces ``revisions/`` and returns it.
 
-    Lines are shuffled once and whole, and only those next to a change are taken apart into cells.
+    Lines are parsed and shuffled once, with just the values that they state, and only those next
+    to a change are taken apart into cells.
     """
     catalog = collect_fixed_table(spark, data_dir, "indicator_catalog")
     known = constant((entry.title for entry in catalog), "array<string>")
-    titles = header_titles(F.col("indicator_csv"))
     deliveries = read_table(spark, data_dir, "csv_deliveries", spread=True)
-    fields = F.transform(known, lambda title: F.array_position("titles", title).cast("int") - 1)
-    titled = deliveries.withColumn("titles", titles).withColumn("fields", fields)
-    titled = titled.withColumn("stated", F.transform("fields", lambda field: field >= 0))
+    located = deliveries.withColumn("columns", _known_columns(F.col("indicator_csv"), known))
     arrival = ["received_at", "delivery_id"]
-    lines = body_lines(titled, "indicator_csv", *arrival, "area_id", "titles", "fields", "stated")
-    in_catalog_order = F.transform("fields", lambda field: F.get("indicators", field))
+    lines = body_lines(located, "indicator_csv", *arrival, "area_id", "columns")
+    numbers = parse_numbers(_fields_at(F.col("line"), F.col("columns.field")))
+    stated = F.struct(F.col("columns.indicator").alias("stated"), numbers.alias("indicators"))
     statements = (
-        lines.withColumns(_indicator_fields(F.col("line")))
+        lines.withColumn("date", _indicator_date(F.col("line")))
         .where(F.col("date").isNotNull())
-        .withColumn("statement", F.struct("stated", in_catalog_order.alias("indicators")))
+        .withColumn("statement", stated)
     )
 
     history = Window.partitionBy(*AREA_DATE).orderBy(*arrival, "line_no")
@@ -114,14 +113,14 @@ def revisions_from_deliveries(
         .where("at_change")
         .select(*AREA_DATE, *arrival, "statement.*")
     )
-    cell = Window.partitionBy(*AREA_DATE, "position").orderBy(*arrival)
+    cell = Window.partitionBy(*AREA_DATE, "indicator").orderBy(*arrival)
     revisions = (
         melt(changed, *AREA_DATE, *arrival, "stated")
-        .where(F.get("stated", "position"))
+        .withColumn("indicator", F.get("stated", "position"))
         .select(
             "delivery_id",
             "date",
-            name_at([entry.indicator_name for entry in catalog]),
+            name_at([entry.indicator_name for entry in catalog], "indicator"),
             "area_id",
             F.col("received_at").alias("published_at"),
             F.lag(delivery).over(cell).alias("previous_delivery_id"),
@@ -142,13 +141,36 @@ def _indicator_lines(deliveries: DataFrame) -> DataFrame:
     return typed.where(F.col("date").isNotNull()).drop("line")
 
 
-def _indicator_fields(line: Column) -> dict[str, Column]:
+def _known_columns(file: Column, known: Column) -> Column:
+    """For each ``known`` title in the header: its index, ``indicator``, and its first ``field``."""
+
+    def locate(titles: Column) -> Column:
+        def column(title: Column, index: Column) -> Column:
+            field = F.array_position(titles, title).cast("int")
+            return F.struct(index.alias("indicator"), field.alias("field"))
+
+        return F.filter(F.transform(known, column), lambda found: found["field"] > 0)
+
+    return evaluated_once(header_titles(file), locate)
+
+
+def _fields_at(line: Column, places: Column) -> Column:
+    """The line's fields at these places, counted from 0; null beyond its end."""
+    return evaluated_once(
+        split_fields(line), lambda fields: F.transform(places, lambda place: F.get(fields, place))
+    )
+
+
+def _indicator_date(line: Column) -> Column:
     # A date holds no comma, so the rest of the line need not be split to tell whether it has one.
-    date_text = F.get(split_fields(F.substring_index(line, ",", 1)), 0)
+    return parse_indicator_date(F.get(split_fields(F.substring_index(line, ",", 1)), 0))
+
+
+def _indicator_fields(line: Column) -> dict[str, Column]:
     cells = F.slice(split_fields(line), 2, F.size("titles"))
     # zip_with pads a short line with nulls.
     numbers = F.zip_with(parse_numbers(cells), "titles", lambda number, _: number)
-    return {"date": parse_indicator_date(date_text), "indicators": numbers}
+    return {"date": _indicator_date(line), "indicators": numbers}
 
 
 def _label_fields(line: Column) -> dict[str, Column]:
