@@ -17,6 +17,7 @@ from warnpanel.operators.blocks import BLOCK, BlockLayout
 from warnpanel.operators.correlation import pairwise_correlations
 from warnpanel.operators.imputation import column_means
 from warnpanel.operators.joins import Lookup, join_repeats, join_summary
+from warnpanel.operators.monthly import FlagLookup, flags_ahead
 from warnpanel.operators.panel import melt, melt_columns, pack, unpack
 from warnpanel.operators.ranking import estimated_roc_areas, roc_areas
 from warnpanel.operators.series import (
@@ -199,3 +200,19 @@ def test_packing_and_melting_keep_odd_names_and_column_order(spark):
     expected = [(7, position, float(position)) for position in range(40)]
     assert sorted(melt(packed, "id").collect()) == expected
     assert sorted(melt_columns(rows, names, "id").collect()) == expected
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_packed_flags_join_as_plain_ones_on_any_day(spark, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    rows = spark.range(ROWS).selectExpr(
+        "id",
+        "nullif(id % 3, 2) AS area_id",
+        "if(id % 97 = 0, NULL, date_add(DATE '1967-01-01', int(id div 3))) AS date",
+    )
+    flags = rows.where("pmod(hash(id), 3) = 0").withColumn("recession", F.expr("int(id % 5 = 0)"))
+    horizons = (0, 1, 12)
+    expected = rows.join(flags_ahead(flags, horizons), ["area_id", "date"])
+    joined = FlagLookup(flags, horizons).join_to(rows, ["id"])
+    assert sorted(joined.columns) == sorted(expected.columns)
+    assert sorted(joined.select(expected.columns).collect()) == sorted(expected.collect())

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.plans import hazards, plan_of
+from tests.tables import month
 from warnpanel import jobs
 from warnpanel.plans.training.dataset import TrainingSet
 from warnpanel.sources.tables import read_table
@@ -81,6 +82,17 @@ def test_preparation_reads_and_shuffles_the_cells_once(spark, awkward_dir, large
     assert len(re.findall(r"ReadSchema.*output", plans)) == 1
 
 
+def test_horizons_shuffle_no_indicators_when_a_row_per_flag_is_too_much_to_broadcast(
+    spark, tables, large_table_plans, monkeypatch
+):
+    monkeypatch.setattr("warnpanel.operators.joins.MAX_BROADCAST_BYTES", 4_000)
+    rows = [{"obs_date": month(n), "recession": n % 2, "x": float(n % 7)} for n in range(240)]
+    tables.add("training_rows", rows)
+    result = sorted(jobs.compare_forecast_horizons(spark, tables.dir).collect())
+    assert [row.train_rows + row.test_rows for row in result] == [240, 237, 234, 228]
+    assert not re.search(r"\) Exchange\nInput.*indicators", "".join(large_table_plans))
+
+
 def test_one_long_series_is_shuffled_whole_only_once(spark, awkward_dir):
     plan = plan_of(jobs.label_ahead_single_series(spark, awkward_dir))
     steps = plan.split("\n\n")

@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from warnpanel.functions.months import month_number
+from warnpanel.operators.joins import Lookup
+
+# A flag is unknown, 0 or 1, so two bits hold it and a bigint holds this many.
+_MONTHS_PER_WORD = 32
 
 
 def value_in_month(column: str, keys: Sequence[str], offset: int) -> Column:
@@ -55,3 +59,40 @@ def flags_ahead(flags: DataFrame, horizons: Sequence[int]) -> DataFrame:
     )
     per_horizon = ", ".join(f"max(if(horizon = {h}, recession, NULL))" for h in horizons)
     return sent_back.groupBy("area_id", "date").agg(F.expr(f"array({per_horizon})").alias("flags"))
+
+
+class FlagLookup:
+    """`flags_ahead` of flags that are 0 or 1, packed for joining to wide rows.
+
+    With a row per date, the flags soon outgrow a broadcast, and the wide rows must be shuffled to
+    meet them. Here one row holds an area's flags for the same day of 32 consecutive months.
+    """
+
+    def __init__(self, flags: DataFrame, horizons: Sequence[int]):
+        self.words = [f"_word_{number}" for number in range(len(horizons))]
+        codes = (F.col("flags")[number].cast("bigint") + 1 for number in range(len(horizons)))
+        words = (F.bit_or(F.call_function("shiftleft", code, _bit_in_word())) for code in codes)
+        spans = flags_ahead(flags, horizons).groupBy("area_id", _span().alias("_span"))
+        packed = spans.agg(*(word.alias(name) for word, name in zip(words, self.words)))
+        self.lookup = Lookup(packed, ["area_id", "_span"], row_bytes=64 + 8 * len(horizons))
+
+    def join_to(self, rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+        """The rows whose area and date have a flag for any horizon, with the array ``flags``."""
+        shifted = (F.call_function("shiftright", F.col(w), _bit_in_word()) for w in self.words)
+        flags = [F.nullifzero(word.bitwiseAND(3).cast("int")) - 1 for word in shifted]
+        return (
+            self.lookup.join_to(rows.withColumn("_span", _span()), row_id)
+            .where(F.coalesce(*flags).isNotNull())
+            .withColumn("flags", F.array(*flags))
+            .drop("_span", *self.words)
+        )
+
+
+def _span() -> Column:
+    """What the dates of one word share: its first month, a multiple of 32, plus their day."""
+    month = month_number("date")
+    return month - F.pmod(month, _MONTHS_PER_WORD) + F.dayofmonth("date")
+
+
+def _bit_in_word() -> Column:
+    return 2 * F.pmod(month_number("date"), _MONTHS_PER_WORD)

@@ -1,6 +1,7 @@
 """Studies that need converged or many logistic regressions: per year, horizon or economy."""
 
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from warnpanel.models.logistic_table import fitted_probability, model_lookup
 from warnpanel.models.per_group import fit_per_group
 from warnpanel.models.per_label import fit_per_label
 from warnpanel.operators.joins import Lookup, shuffled
-from warnpanel.operators.monthly import flags_ahead
+from warnpanel.operators.monthly import FlagLookup
 from warnpanel.operators.ranking import roc_areas
 from warnpanel.operators.split import number_and_split, split_by_time
 from warnpanel.plans.inputs import AREA_DATE
@@ -90,7 +91,7 @@ def compare_forecast_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*AREA_DATE)
         .agg(F.max_by("recession", "sample_id").alias("recession"))
     )
-    ahead = Lookup(flags_ahead(flags, FORECAST_HORIZONS), AREA_DATE, row_bytes=96)
+    ahead = FlagLookup(flags, FORECAST_HORIZONS)
     labels = [F.col("flags")[number] for number in range(len(FORECAST_HORIZONS))]
     keys = materialize(ahead.join_to(samples, ["sample_id"]).select(*TIME_ORDER, "flags"))
     splits = run_together(
@@ -99,11 +100,14 @@ def compare_forecast_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     data = TrainingSet.read(spark, data_dir, spread=True)
-    rows = ahead.join_to(data.packed, data.ids)
+    # Each period is cut out before the join, so a join that has to shuffle moves only that period.
+    early = data.packed.where(reduce(or_, (split.is_train for split in splits)))
+    late = data.packed.where(reduce(or_, (~split.is_train for split in splits)))
+    train, test = (ahead.join_to(period, data.ids) for period in (early, late))
     train_labels = [F.when(split.is_train, label) for split, label in zip(splits, labels)]
     test_labels = [F.when(~split.is_train, label) for split, label in zip(splits, labels)]
-    models = fit_per_label(rows, train_labels)
-    tests = rows.select(
+    models = fit_per_label(train, train_labels)
+    tests = test.select(
         *data.ids, "indicators", F.posexplode(F.array(*test_labels)).alias("model_id", "label")
     ).where(F.col("label").isNotNull())
     lookup = model_lookup(models.where(_has_both_classes()), "model_id", len(data.names))
