@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 
 from tests.awkward_data import INDICATORS, awkward_rows
@@ -14,6 +15,8 @@ from tests.brute_force import Forest, filled, read_training_rows, roc_area, spli
 from tests.stops import stopped_at
 from tests.tables import month
 from warnpanel import jobs
+from warnpanel.models.pipelines import forest
+from warnpanel.models.shallower import score_at_depths
 from warnpanel.operators.panel import unpack
 from warnpanel.plans.inputs import read_panel
 from warnpanel.plans.training.dataset import TrainingSet, model_path
@@ -175,6 +178,35 @@ def test_tuning_picks_a_depth_that_can_learn_the_pattern(spark, tables, output):
     assert PipelineModel.load(model_path(output, FOREST)).stages[-1].getMaxDepth() == 6
 
 
+def test_tuning_grows_one_forest_for_all_candidates(spark, tables, monkeypatch):
+    fit, grown = RandomForestClassifier.fit, []
+
+    def recording(classifier, rows):
+        grown.append((classifier.getMaxDepth(), rows.count()))
+        return fit(classifier, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording)
+    rows = [{"obs_date": month(n), TARGET: int(n > 16), "x": float(n)} for n in range(25)]
+    tables.add("training_rows", rows)
+    result = sorted(jobs.tune_forest_depth(spark, tables.dir).collect())
+    assert result == [(depth, 16, 4, 0.5, depth == 4, None) for depth in (4, 6, 8)]
+    assert grown == [(8, 16), (4, 20)]
+
+
+def test_a_cut_forest_scores_exactly_as_one_fitted_to_that_depth(spark, awkward_dir):
+    data, depths = TrainingSet.read(spark, awkward_dir), (1, 4, 6, 8)
+    models = data.fit(*map(forest, depths))
+    expected = [
+        (row.sample_id, depth, row.prob_recession)
+        for depth, model in zip(depths, models)
+        for row in model.score(data.rows, "sample_id").collect()
+    ]
+    cut = score_at_depths(models[-1], data.rows, depths, "sample_id")
+    assert sorted(cut.collect()) == sorted(expected)
+    with pytest.raises(ValueError, match="only fitted to depth 1"):
+        score_at_depths(models[0], data.rows, depths)
+
+
 def test_the_warning_is_for_the_last_received_row_of_the_newest_month(spark, tables, output):
     history = [{"obs_date": month(n), TARGET: int(n % 4 == 0)} for n in range(80)]
     samples = [row | {"x": -9.0 if row[TARGET] else 1.0, "y": 0.0} for row in history]

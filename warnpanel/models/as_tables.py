@@ -17,15 +17,20 @@ def logistic_terms(spark: SparkSession, model: Forecaster) -> DataFrame:
     return small_frame(spark, [*terms, intercept], TABLE_COLUMNS["logistic_terms"])
 
 
-def forest_nodes(spark: SparkSession, model: Forecaster) -> DataFrame:
-    """A row for each node, its threshold in the indicator's own units.
+def saved_nodes(spark: SparkSession, model: Forecaster) -> DataFrame:
+    """A row for each node of a forest, with its ``treeID`` and MLlib's description of it.
 
     PySpark shows a forest's nodes only in its saved form. Their number is bounded by the number
     and depth of the trees, whatever the forest was trained on.
     """
     saved = child(scratch_folder(spark, "forest"), "model")
     model.classifier.save(saved)
-    nodes = spark.read.parquet(child(saved, "data")).select("treeID", "nodeData.*")
+    return spark.read.parquet(child(saved, "data")).select("treeID", "nodeData.*")
+
+
+def forest_nodes(spark: SparkSession, model: Forecaster) -> DataFrame:
+    """A row for each node, its threshold in the indicator's own units."""
+    nodes = saved_nodes(spark, model)
     calm, recessions = (F.zeroifnull(F.get("impurityStats", label)) for label in (0, 1))
     described = nodes.select(
         "treeID",

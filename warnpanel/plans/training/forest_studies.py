@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from warnpanel.models.pipelines import Forecaster, forest
+from warnpanel.models.shallower import score_at_depths
 from warnpanel.operators.ranking import roc_areas
 from warnpanel.plans.training.dataset import TrainingSet, save_models, score_all
 from warnpanel.schema import FOREST, TARGET
 from warnpanel.session import run_together, small_frame
-from warnpanel.sources.storage import output_folder
+from warnpanel.sources.storage import materialize, output_folder
 
 DEPTHS = (4, 6, 8)
 
@@ -19,11 +20,13 @@ def tune_forest_depth(
 
     The depth with the best validation ROC area wins, the shallowest on a tie. Only it is refitted
     on all training rows, saved and shown the test rows, so ``test_auc`` is an honest estimate.
+
+    The candidates are grown together: the shallower forests are the upper levels of the deepest.
     """
     folder = output_folder(spark, output_dir, "tune_forest_depth")
     data = TrainingSet.read(spark, data_dir)
     tuning = data.train
-    validation = _test_areas(tuning, dict(zip(DEPTHS, tuning.fit(*map(forest, DEPTHS)))))
+    validation = _validation_areas(tuning)
     best = max(DEPTHS, key=lambda depth: validation[depth] or 0.0)
     (model,) = data.fit(forest(best))
     tested, _ = run_together(
@@ -56,6 +59,15 @@ def forest_indicator_importance(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def _validation_areas(tuning: TrainingSet) -> dict[int, float | None]:
+    """Each depth's ROC area on the set's test rows, when fitted on its training rows."""
+    (deepest,) = tuning.fit(forest(max(DEPTHS)))
+    scored = materialize(score_at_depths(deepest, tuning.test, DEPTHS, TARGET))
+    count = len(DEPTHS) * tuning.split.test_rows
+    areas = roc_areas(scored, ["max_depth"], "prob_recession", TARGET, count)
+    return dict(areas.select("max_depth", "auc").collect())
+
+
 def _test_areas(data: TrainingSet, models: dict[int, Forecaster]) -> dict[int, float | None]:
     """Each depth's ROC area on the set's test rows."""
     scored, count = score_all(models, data.test), len(models) * data.split.test_rows
